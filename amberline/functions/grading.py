@@ -14,7 +14,6 @@ from amberline.functions.indicators import INDICATORS, Indicator
 from amberline.functions.sql import added, how_many, literal
 
 GREEN, AMBER, RED = 0, 1, 2
-LIGHTS = ("Green", "Amber", "Red")
 UNITS_PER_WEIGHT = 10_000
 
 WEIGHT_UNITS = f"bigint(weight * {UNITS_PER_WEIGHT})"
@@ -25,15 +24,12 @@ CAN_GRADE = f"{HAS_BOUNDS} AND weight IS NOT NULL"
 
 
 def level(value: str, greenmax: str = "greenmax", ambermax: str = "ambermax") -> str:
-    """The level of a value; on a bound it gets the better one. Null without a value or bounds."""
-    return (
-        f"CASE WHEN {value} <= {greenmax} THEN {GREEN} WHEN {value} <= {ambermax} THEN {AMBER}"
-        f" WHEN {value} > {ambermax} THEN {RED} END"
-    )
+    """The level of a value against two bounds, none of them null. On a bound it is the better one."""
+    return f"if({value} <= {greenmax}, {GREEN}, if({value} <= {ambermax}, {AMBER}, {RED}))"
 
 
 def light(grade: str) -> str:
-    return f"array{LIGHTS}[{grade}]"
+    return f"CASE {grade} WHEN {GREEN} THEN 'Green' WHEN {AMBER} THEN 'Amber' WHEN {RED} THEN 'Red' END"
 
 
 def points(grade: str) -> str:

@@ -83,7 +83,7 @@ class Indicator:
             prefix + name if name in EVENT_COMPONENTS else name
             for name in (self.numerator, self.denominator)
         )
-        return f"if({denominator} > 0, {numerator} / {denominator} * {self.scale}, 0D)"
+        return f"coalesce({numerator} / if({denominator} > 0, {denominator}, NULL) * {self.scale}, 0D)"
 
 
 _PER_1K_TXN = ("transactions_count", 1_000)

@@ -47,8 +47,8 @@ def added(terms: Iterable[str]) -> str:
 
 
 def how_many(conditions: Iterable[str]) -> str:
-    """The number of conditions that hold for a row."""
-    return added(f"if({condition}, 1, 0)" for condition in conditions)
+    """The number of conditions that hold for a row; none of them may be null."""
+    return added(f"bigint({condition})" for condition in conditions)
 
 
 def record(columns: Iterable[str]) -> str:
@@ -62,13 +62,13 @@ def one_row_each(entries: Iterable[Mapping[str, str]]) -> Column:
     return F.expr(f"inline(array({', '.join(structs)}))")
 
 
-def computed_once(**expressions: str) -> Column:
-    """The expressions as columns of a one-row generator, which filters can't be pushed through.
+def computed_once(*kept: str, **expressions: str) -> Column:
+    """Columns `kept` and the expressions as a one-row generator, which no filter is pushed through.
 
-    A filter on a plain projection is rewritten in terms of its inputs, so costly parsing would run
-    once for the filter, or once for each mention in it, and again for the result.
+    A filter on a plain projection is rewritten in terms of its inputs, so a costly expression would
+    run once for each mention in the filter and again for the result.
     """
-    return one_row_each([expressions])
+    return one_row_each([{name: name for name in kept} | expressions])
 
 
 def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:

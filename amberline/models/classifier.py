@@ -3,40 +3,42 @@
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amberline.functions.sql import named
+from amberline.functions.sql import added, literal, named
 from amberline.session import materialize
 
-HASH_BUCKETS = 2**15
+# Only the commonest categories get a coefficient, so free text can't swell the model.
+MAX_CATEGORIES, MIN_ROWS_PER_CATEGORY = 1_000, 5
 # The inverse variance of the prior on each coefficient; it keeps rare categories near the average.
 PRIOR_STRENGTH = 4.0
 MAX_ITERATIONS = 30
 
 
-def with_probability(
-    past: DataFrame, cases: DataFrame, traits: Mapping[str, str], outcome: str, column: str
-) -> DataFrame:
-    """Add to `cases` the probability that boolean `outcome` is true, as learned from `past`.
+def learn_probability(past: DataFrame, traits: Mapping[str, str], outcome: str) -> str:
+    """An expression for the probability that boolean `outcome` is true, as learned from `past`.
 
-    `traits` are expressions whose values are taken as categories, null included. They are hashed, so
-    the model's size is fixed whatever free text they hold, and an unseen value adds nothing. Past rows
-    with equal traits are counted once and weighted, so iterations don't run over the raw rows.
+    `traits` are expressions whose values are taken as categories, null included. A rare or unseen value
+    adds nothing. Past rows with equal traits are counted once and weighted, so the iterations don't run
+    over the raw rows, and the result is plain SQL that scores new rows within their scan.
     """
-    inputs = {f"trait_{name}": f"coalesce(concat('=', string({sql})), '')" for name, sql in traits.items()}
+    labels = {
+        name: f"concat({literal(name + ':')}, coalesce(concat('=', string({sql})), ''))"
+        for name, sql in traits.items()
+    }
     counts = materialize(
         past.where(f"{outcome} IS NOT NULL")
-        .groupBy(*named(**inputs, label=f"double({outcome})"))
+        .groupBy(*named(**labels, label=f"double({outcome})"))
         .agg(*named(weight="double(count(*))"))
-    )
+    ).select("label", "weight", *named(categories=f"array({', '.join(labels)})"))
     total, positive = counts.agg(F.sum("weight"), F.expr("sum(weight * label)")).fillna(0).first()
-    if positive in (0, total):
-        return cases.withColumn(column, F.lit((positive + 1) / (total + 2)))
+    categories = _commonest(counts)
+    if positive in (0, total) or not categories:
+        return literal((positive + 1) / (total + 2))
 
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASH_BUCKETS)
+    encoder = CountVectorizerModel.from_vocabulary(categories, "categories", "features")
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -44,6 +46,22 @@ def with_probability(
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
-    ).fit(hasher.transform(counts))
-    scored = model.transform(hasher.transform(cases.select("*", *named(**inputs))))
-    return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias(column))
+    ).fit(encoder.transform(counts))
+
+    log_odds = [literal(model.intercept)]
+    effects = dict(zip(categories, model.coefficients.toArray()))
+    for name, label in labels.items():
+        own = [f"{literal(c)}, {literal(effect)}" for c, effect in effects.items() if c.startswith(f"{name}:")]
+        if own:
+            log_odds.append(f"coalesce(map({', '.join(own)})[{label}], 0D)")
+    return f"1 / (1 + exp(-{added(log_odds)}))"
+
+
+def _commonest(counts: DataFrame) -> list[str]:
+    frequencies = (
+        counts.select("weight", *named(category="explode(categories)"))
+        .groupBy("category")
+        .agg(*named(rows="sum(weight)"))
+        .where(f"rows >= {MIN_ROWS_PER_CATEGORY}")
+    )
+    return [row.category for row in frequencies.orderBy(F.desc("rows"), "category").take(MAX_CATEGORIES)]

@@ -13,29 +13,37 @@ from amberline.functions.events import DAYS_TO_CLOSE, is_over_sla
 from amberline.functions.grading import RED, Scorecard
 from amberline.functions.indicators import INDICATORS
 from amberline.functions.sql import UP_TO_THIS_ROW, literal, named, one_row_each, over
-from amberline.models.classifier import with_probability
+from amberline.models.classifier import learn_probability
 from amberline.operators.scoring import with_levels
 from amberline.schemas import DEFAULT_CUTOFF, GRAIN, SLICE
 from amberline.session import materialize
 
 DEFAULT_SPLIT = date(2025, 7, 1)
 
-_OPENING_TRAITS = {
+_COMPLAINT_TRAITS = {
     "severity": "severity",
     "root_cause": "root_cause",
-    "team": "team",
-    "product": "product",
     "is_repeat": "is_repeat",
     "magnitude": "floor(log10(1 + abs(amount_chf)))",
 }
 _BREACH_TRAITS = {
-    **{name: _OPENING_TRAITS[name] for name in ("severity", "root_cause", "team")},
     "event_type": "event_type",
     "sla_days": "sla_days",
     "type_and_sla": "struct(event_type, sla_days)",
+    "severity": "severity",
+    "root_cause": "root_cause",
+    "team": "team",
     "source_system": "source_system",
     "incomplete": "mandatory_fields_missing_count > 0",
 }
+_RED_TRAITS = {
+    "kri_id": "kri_id",
+    "kri_and_grade": "struct(kri_id, grade)",
+    "red_tenths": "red_tenths",
+    "usual_grade": "usual_grade",
+    "recent_grade": "recent_grade",
+    "strain_band": "strain_band",
+}
 
 
 def sla_breaches(
@@ -46,8 +54,8 @@ def sla_breaches(
         "*", *named(breached=f"close_date IS NULL OR {DAYS_TO_CLOSE} > sla_days")
     )
     past, cases = _split(decided, "event_date", split)
-    scored = with_probability(past, cases, _BREACH_TRAITS, "breached", "breach_probability")
-    return scored.select("event_id", "breached", "breach_probability")
+    chance = learn_probability(past, _BREACH_TRAITS, "breached")
+    return cases.select("event_id", "breached", *named(breach_probability=chance))
 
 
 def complaint_outcomes(events: DataFrame, split: date = DEFAULT_SPLIT) -> DataFrame:
@@ -56,8 +64,8 @@ def complaint_outcomes(events: DataFrame, split: date = DEFAULT_SPLIT) -> DataFr
         "*", *named(substantiated="CASE is_substantiated WHEN 1 THEN true WHEN 0 THEN false END")
     )
     past, cases = _split(complaints, "event_date", split)
-    scored = with_probability(past, cases, _OPENING_TRAITS, "substantiated", "probability")
-    return scored.select("event_id", "substantiated", "probability")
+    chance = learn_probability(past, _COMPLAINT_TRAITS, "substantiated")
+    return cases.select("event_id", "substantiated", *named(probability=chance))
 
 
 def red_next_month(
@@ -98,11 +106,9 @@ def red_next_month(
             ),
         )
     )
-    traits = {name: name for name in ("kri_id", "red_tenths", "usual_grade", "recent_grade", "strain_band")}
-    traits["kri_and_grade"] = "struct(kri_id, grade)"
     past, cases = _split(record, "year_month", split)
-    scored = with_probability(past, cases, traits, "red_next_month", "red_probability")
-    return scored.select(*GRAIN, "kri_id", "red_next_month", "red_probability")
+    chance = learn_probability(past, _RED_TRAITS, "red_next_month")
+    return cases.select(*GRAIN, "kri_id", "red_next_month", *named(red_probability=chance))
 
 
 def _split(rows: DataFrame, day: str, split: date) -> tuple[DataFrame, DataFrame]:

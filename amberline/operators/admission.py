@@ -20,11 +20,11 @@ def file_verdicts(
         event_lines.where("fault IS NULL")
         .groupBy("event_id")
         .agg(*named(line_id="min(line_id)"))
-        .join(stored_events, "event_id", "anti")
+        .join(stored_events.hint("merge"), "event_id", "anti")
         .select("line_id", *named(first_use="true"))
     )
     judged = [*FILE, "line_no", *named(malformed="fault IS NOT NULL")]
-    events = event_lines.join(first_uses, "line_id", "left").select(
+    events = event_lines.join(first_uses.hint("merge"), "line_id", "left").select(
         *judged, *named(clashes="fault IS NULL AND first_use IS NULL")
     )
     return (

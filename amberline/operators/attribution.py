@@ -7,7 +7,7 @@ from amberline.functions import grading
 from amberline.functions.dates import month_number
 from amberline.functions.grading import RED, Scorecard
 from amberline.functions.indicators import INDICATORS
-from amberline.functions.sql import added, all_present, literal, named, one_row_each, over
+from amberline.functions.sql import added, literal, named, one_row_each, over
 from amberline.operators.dimensions import ReportingMonths
 from amberline.operators.indicators import event_contributions
 from amberline.operators.scoring import with_levels

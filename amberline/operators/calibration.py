@@ -8,7 +8,7 @@ from amberline.functions import grading
 from amberline.functions.dates import month_number, quarter_label
 from amberline.functions.grading import AMBER, GREEN, RED, Scorecard
 from amberline.functions.indicators import INDICATORS, KRI_COLUMNS
-from amberline.functions.sql import all_present, how_many, literal, named, one_row_each
+from amberline.functions.sql import all_present, computed_once, how_many, literal, named, one_row_each
 from amberline.operators.indicators import to_long
 from amberline.operators.percentiles import kri_percentiles
 from amberline.operators.scoring import with_levels
@@ -148,7 +148,7 @@ def weight_sensitivity(kris: DataFrame, scorecard: Scorecard) -> DataFrame:
     )
     return (
         with_levels(kris, scorecard)
-        .select("*", *named(all_parts=scorecard.weighted_levels()))
+        .select(computed_once("year_month", *scorecard.levels(), all_parts=scorecard.weighted_levels()))
         .select("year_month", "all_parts", one_row_each(cases))
         .select(
             "year_month",

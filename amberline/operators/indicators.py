@@ -11,7 +11,7 @@ from amberline.functions.indicators import (
     KRI_COLUMNS,
     VOLUME_COMPONENTS,
 )
-from amberline.functions.sql import all_present, named, sums
+from amberline.functions.sql import all_present, any_of, named, sums
 from amberline.operators.backlog import with_lifetime
 from amberline.operators.dimensions import ReportingMonths
 from amberline.schemas import SLICE
@@ -48,31 +48,30 @@ def components(
 ) -> DataFrame:
     """The numerators and denominators of all KRIs, for each month and slice that has volume.
 
-    Both facts are scanned once and meet in a single aggregation, so there is one shuffle of partial
-    sums and no join. Each keyword names a condition on events; the event components are then also
-    given for just those events, with the keyword and an underscore before their names.
+    Each fact is scanned once and summed before its shuffle. The two sets of totals are then unique on
+    the same key and partitioned alike, so their join has no hot key and needs no further shuffle.
+
+    Each keyword names a condition on events. The event components are then also given for just those
+    events, with the keyword and an underscore before their names.
     """
-    counted = {name: name for name in EVENT_COMPONENTS}
+    counted = {name: f"sum({name})" for name in EVENT_COMPONENTS}
     for subset, condition in subsets.items():
-        counted |= {f"{subset}_{name}": f"if({condition}, {name}, 0)" for name in EVENT_COMPONENTS}
-    from_events = event_contributions(events, months).select(
-        "month",
-        *SLICE,
-        *named(volume_rows="0", **dict.fromkeys(VOLUME_COMPONENTS, "int(NULL)"), **counted),
-    )
-    from_volume = volume.select(
-        *named(month=month_number("date")),
-        *SLICE,
-        *named(volume_rows="1"),
-        *VOLUME_COMPONENTS,
-        *named(**dict.fromkeys(counted, "0")),
-    )
-    return (
-        from_events.union(from_volume)
-        .groupBy("month", *SLICE)
-        .agg(*sums(["volume_rows", *VOLUME_COMPONENTS, *counted]))
-        .where("volume_rows > 0")
-        .select(*named(year_month=month_start("month")), *SLICE, *VOLUME_COMPONENTS, *counted)
+        counted |= {f"{subset}_{name}": f"sum(if({condition}, {name}, 0))" for name in EVENT_COMPONENTS}
+    event_totals = event_contributions(events, months).groupBy("month", *SLICE).agg(*named(**counted))
+    return _with_volume(volume, event_totals, list(counted), "left")
+
+
+def component_changes(events: DataFrame, volume: DataFrame, months: ReportingMonths) -> DataFrame:
+    """What volume rows, and events with a `sign` of 1 or -1, add to the components of each month.
+
+    Unlike `components` this keeps months without volume, which later volume may bring to light, and
+    counts `volume_rows` to tell them apart. Months in which everything cancels out are left out.
+    """
+    signed = {name: f"sum(bigint(sign) * {name})" for name in EVENT_COMPONENTS}
+    event_totals = event_contributions(events, months).groupBy("month", *SLICE).agg(*named(**signed))
+    counts = ["volume_rows", *EVENT_COMPONENTS]
+    return _with_volume(volume, event_totals, counts, "full").where(
+        any_of(f"{name} != 0" for name in counts)
     )
 
 
@@ -102,3 +101,18 @@ def to_wide(long: DataFrame, sent_order: str) -> DataFrame:
         .groupBy(*named(year_month=month_of("year_month")), *SLICE)
         .agg(*named(**last_sent))
     )
+
+
+def _with_volume(volume: DataFrame, event_totals: DataFrame, counts: list[str], how: str) -> DataFrame:
+    """Monthly volume joined to the event totals, reading missing `counts` as 0."""
+    return (
+        volume.groupBy(*named(month=month_number("date")), *SLICE)
+        .agg(*sums(VOLUME_COMPONENTS), *named(volume_rows="count(*)"))
+        .join(event_totals, ["month", *SLICE], how)
+        .select(
+            *named(year_month=month_start("month")),
+            *SLICE,
+            *VOLUME_COMPONENTS,
+            *named(**{name: f"coalesce({name}, 0L)" for name in counts}),
+        )
+    )

@@ -22,7 +22,9 @@ from amberline.skew.joins import lookup
 
 _FAILURE = ["booking_location", "root_cause"]
 _CELL = [*_FAILURE, "event_date", "team", "product"]
-_MERGES_PER_SWEEP = 3
+_BY_DAY = "event_date, cell_no"
+# Most groups are small and settle at once; the few that remain get longer sweeps.
+_MERGES_IN_FIRST_SWEEP, _MERGES_IN_LATER_SWEEPS = 1, 4
 
 
 def linked_groups(events: DataFrame) -> DataFrame:
@@ -32,11 +34,16 @@ def linked_groups(events: DataFrame) -> DataFrame:
         caused.groupBy(*_CELL)
         .agg(*named(first_id="min(event_id)", cell_size="count(*)"))
         .repartition(*_FAILURE)
+        # These numbers name runs. They are given out and used up within one task, so a retry is safe.
+        .select("*", *named(cell_no="monotonically_increasing_id()"))
     )
-    for name, within in {"episode": [], "by_product": ["product"], "by_team": ["team"]}.items():
-        cells = _with_run(cells, name, within)
+    has_company = f"cell_size > 1 OR {_is_near('lag', _FAILURE)} OR {_is_near('lead', _FAILURE)}"
+    cells = _with(cells, has_company=has_company).where("has_company").drop("has_company")
+    cells = _with_run(cells, "episode", within=[])
+    cells = _with_run(cells, "by_product", within=["episode", "product"])
+    cells = _with_run(cells, "by_team", within=["episode", "team"])
     # A cell without a team is linked through its product alone.
-    cells = _with(cells, by_team="if(team IS NULL, first_id, by_team)")
+    cells = _with(cells, by_team="if(team IS NULL, cell_no, by_team)")
 
     whole_group = over(["by_product"])
     group = {
@@ -55,11 +62,15 @@ def linked_groups(events: DataFrame) -> DataFrame:
 
 
 def _with_run(cells: DataFrame, name: str, within: list[str]) -> DataFrame:
-    """Name each cell's unbroken stretch of days after the first event of that stretch."""
-    keys, order = [*_FAILURE, *within], "event_date, first_id"
-    continues = f"datediff(event_date, lag(event_date) {over(keys, order)}) <= 1"
-    cells = _with(cells, **{name: f"if({continues}, NULL, first_id)"})
-    return _with(cells, **{name: f"last({name}, true) {over(keys, order, UP_TO_THIS_ROW)}"})
+    """Name each cell's unbroken stretch of days after the first cell of that stretch."""
+    keys = [*within, *_FAILURE]
+    cells = _with(cells, **{name: f"if({_is_near('lag', keys)}, NULL, cell_no)"})
+    return _with(cells, **{name: f"last({name}, true) {over(keys, _BY_DAY, UP_TO_THIS_ROW)}"})
+
+
+def _is_near(neighbour: str, keys: list[str]) -> str:
+    """The cell before (`lag`) or after (`lead`) this one is at most a day away."""
+    return f"abs(datediff(event_date, {neighbour}(event_date) {over(keys, _BY_DAY)})) <= 1"
 
 
 def _merge_runs(cells: DataFrame) -> DataFrame:
@@ -72,12 +83,12 @@ def _merge_runs(cells: DataFrame) -> DataFrame:
     settled = []
     seeds = count()
     while True:
-        for _ in range(_MERGES_PER_SWEEP):
+        for _ in range(_MERGES_IN_LATER_SWEEPS if settled else _MERGES_IN_FIRST_SWEEP):
             seed = next(seeds)
             for run, other in (("by_product", "by_team"), ("by_team", "by_product")):
-                pick = f"min_by({other}, struct(xxhash64({seed}, {other}), {other}))"
-                cells = _with(cells, **{run: f"{pick} {over([*_FAILURE, run])}"})
-        agreed = f"bool_and(by_product = by_team) {over([*_FAILURE, 'episode'])}"
+                pick = f"min_by({other}, xxhash64({seed}, {other}))"
+                cells = _with(cells, **{run: f"{pick} {over([run, *_FAILURE])}"})
+        agreed = f"bool_and(by_product = by_team) {over(['episode', *_FAILURE])}"
         cells = materialize(_with(cells, settled=agreed))
         settled.append(cells.where("settled"))
         cells = cells.where("NOT settled")

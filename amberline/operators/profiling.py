@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from amberline.functions.sql import literal, named, one_row_each, sums
+from amberline.functions.sql import literal, named, one_row_each
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -56,26 +56,48 @@ def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`column_totals` with each column's exact number of distinct non-null values."""
-
-    def cells_of(table: str, rows: DataFrame) -> DataFrame:
-        # Adding zero makes -0.0 and 0.0 the same text.
-        texts = {
-            name: f"string({name} + 0D)" if kind == "double" else f"string({name})"
-            for name, kind in rows.dtypes
-        }
-        labelled = rows.select(*named(table_name=literal(table), **texts))
-        return labelled.unpivot("table_name", list(texts), "column_name", "cell")
-
-    column = ["table_name", "column_name"]
-    cells = reduce(DataFrame.union, (cells_of(table, rows) for table, rows in tables.items()))
-    distinct = cells.where("cell IS NOT NULL").distinct().select(*column, *named(distinct_count="1"))
+    """The figures of `column_totals` with each column's exact number of distinct non-null values.
+
+    All cells of all tables meet in one count by column and value, from which every figure follows.
+    """
+    columns: list[dict[str, str]] = []
+    cells = []
+    for table, rows in tables.items():
+        entries = []
+        for name, kind in rows.dtypes:
+            number = str(len(columns))
+            entries.append({"column_no": number, **_cell(name, kind)})
+            columns.append(
+                {
+                    "column_no": number,
+                    "table_name": literal(table),
+                    "column_name": literal(name),
+                    "is_text": str(kind == "string"),
+                }
+            )
+        cells.append(rows.select(one_row_each(entries)))
+    figures = (
+        reduce(DataFrame.union, cells)
+        .groupBy("column_no", "text", "whole")
+        .agg(*named(copies="count(*)"))
+        .groupBy("column_no")
+        .agg(
+            *named(
+                row_count="sum(copies)",
+                null_count="sum(if(text IS NULL AND whole IS NULL, copies, 0))",
+                distinct_count="count(text) + count(whole)",
+                letters="sum(copies * length(text))",
+            )
+        )
+    )
+    counts = ["row_count", "null_count", "distinct_count"]
+    # Starting from the list of columns keeps those of an empty table.
     return (
-        column_totals(tables)
-        .select("*", *named(distinct_count="0"))
-        .unionByName(distinct, allowMissingColumns=True)
-        .groupBy(*column)
-        .agg(*sums(["row_count", "null_count", "distinct_count", "text_length"]))
+        figures.sparkSession.range(1, numPartitions=1)
+        .select(one_row_each(columns))
+        .join(figures, "column_no", "left")
+        .fillna(0)
+        .select("table_name", "column_name", *counts, *named(text_length="if(is_text, letters, NULL)"))
     )
 
 
@@ -88,3 +110,12 @@ def control_totals(tables: Mapping[str, tuple[DataFrame, str]], by: tuple[str, .
         for table, (rows, column) in tables.items()
     )
     return reduce(DataFrame.union, totals)
+
+
+def _cell(name: str, kind: str) -> dict[str, str]:
+    """A value of any type as `text` or, where that is cheaper, as a `whole` number."""
+    if kind in ("int", "bigint", "date"):
+        whole = f"unix_date({name})" if kind == "date" else name
+        return {"text": "string(NULL)", "whole": f"bigint({whole})"}
+    # Adding zero makes -0.0 and 0.0 the same text.
+    return {"text": f"string({name} + 0D)" if kind == "double" else f"string({name})", "whole": "bigint(NULL)"}

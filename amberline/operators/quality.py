@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 from amberline.functions.dates import month_of
 from amberline.functions.events import LIFECYCLE_ISSUES, is_clean, quality_rules
 from amberline.functions.grading import Scorecard
-from amberline.functions.indicators import INDICATORS
-from amberline.functions.sql import any_of, how_many, literal, named, one_row_each
+from amberline.functions.sql import any_of, computed_once, how_many, literal, named, one_row_each
 from amberline.operators.dimensions import ReportingMonths
 from amberline.operators.indicators import components
 from amberline.schemas import DEFAULT_CUTOFF, EVENTS, GRAIN
@@ -110,15 +110,15 @@ def score_impact(
 
     Both sets of components come from the same pass over the facts.
     """
-    levels = {
-        prefix + kri.level_column: scorecard.level(kri, kri.formula(prefix))
-        for prefix in ("", "strict_")
-        for kri in INDICATORS
-    }
+    values, levels = {}, {}
+    for prefix, kri in product(("", "strict_"), scorecard.graded):
+        values[prefix + kri.column] = kri.formula(prefix)
+        levels[prefix + kri.level_column] = scorecard.level(kri, prefix + kri.column)
     changed = how_many(f"{kri.level_column} != strict_{kri.level_column}" for kri in scorecard.graded)
     return (
         components(events, volume, months, strict=f"NOT {_fails_any(cutoff)}")
-        .select(*GRAIN, *named(**levels))
+        .select(*GRAIN, *named(**values))
+        .select(computed_once(*GRAIN, **levels))
         .select(
             *GRAIN,
             *named(

@@ -1,5 +1,7 @@
 """Grading KRI values against thresholds and combining the grades into a risk score."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from amberline.functions import grading
 from amberline.functions.dates import month_number, month_of
 from amberline.functions.grading import AMBER, CAN_GRADE, RED, WEIGHT_UNITS, Scorecard, Threshold
 from amberline.functions.indicators import INDICATORS, IS_KNOWN_KRI
-from amberline.functions.sql import added, how_many, named, over
+from amberline.functions.sql import added, how_many, literal, named, over
 from amberline.schemas import GRAIN, SLICE
-from amberline.skew.joins import join_null_safe
+from amberline.session import materialize
+from amberline.skew.joins import join_null_safe, sized
 
 
 def read_scorecard(thresholds: DataFrame) -> Scorecard:
@@ -49,9 +52,10 @@ def grade(long: DataFrame, thresholds: DataFrame, keep_ungraded: bool = False) -
     A null or NaN value can't be graded, nor can a KRI that lacks a weight or a bound. Such rows are
     dropped, or with `keep_ungraded` kept with a null traffic light.
     """
+    gradable = "NOT isnan(value) AND value IS NOT NULL AND weight IS NOT NULL"
     graded = (
         long.join(_usable(thresholds), "kri_id", "left" if keep_ungraded else "inner")
-        .select("*", *named(grade=grading.level("nanvl(value, NULL)")))
+        .select("*", *named(grade=f"if({gradable}, {grading.level('value')}, NULL)"))
         .select(
             *long.columns,
             "greenmax",
@@ -64,7 +68,7 @@ def grade(long: DataFrame, thresholds: DataFrame, keep_ungraded: bool = False) -
             ),
         )
     )
-    return graded if keep_ungraded else graded.where("value IS NOT NULL AND NOT isnan(value)")
+    return graded if keep_ungraded else graded.where(gradable)
 
 
 def pooled_scores(graded: DataFrame) -> DataFrame:
@@ -90,37 +94,42 @@ def scores_as_approved(kris: DataFrame, history: DataFrame) -> DataFrame:
     dated = history.where(f"{IS_KNOWN_KRI} AND valid_from IS NOT NULL")
     newest = dated.agg(F.expr(f"coalesce(max({month_number('valid_from')}), 0)")).first()[0]
     version = f"if({CAN_GRADE}, struct(greenmax, ambermax, {WEIGHT_UNITS} AS units), NULL)"
+    # A KRI without a usable version gets no weight and bounds that nothing exceeds.
+    ungraded = {"greenmax": literal(math.inf), "ambermax": literal(math.inf), "units": "0L"}
+    terms = {
+        f"{kri.short_name}_{term}": (
+            f"coalesce(max(if(kri_id = '{kri.kri_id}', version.{term}, NULL)), {default})"
+        )
+        for kri in INDICATORS
+        for term, default in ungraded.items()
+    }
     schedule = (
         dated.groupBy("kri_id", *named(since=month_number("valid_from")))
         .agg(*named(version=f"max_by({version}, struct(valid_from, version_id))"))
         .select("*", *named(until=f"lead(since, 1, {newest + 1}) {over(['kri_id'], 'since')} - 1"))
         .select("kri_id", "version", *named(month="explode(sequence(since, until))"))
         .groupBy("month")
-        .agg(
-            *named(
-                **{k.short_name: f"max(if(kri_id = '{k.kri_id}', version, NULL))" for k in INDICATORS}
-            )
-        )
+        .agg(*named(graded="count(version)", total_units="sum(version.units)", **terms))
     )
     levels = {
-        k.level_column: grading.level(k.column, f"{k.short_name}.greenmax", f"{k.short_name}.ambermax")
-        for k in INDICATORS
+        kri.level_column: grading.level(
+            kri.column, f"{kri.short_name}_greenmax", f"{kri.short_name}_ambermax"
+        )
+        for kri in INDICATORS
     }
+    weighted_levels = added(f"{kri.short_name}_units * {kri.level_column}" for kri in INDICATORS)
     own_month = month_number("year_month")
     return (
         kris.select("*", *named(month=f"if({own_month} > {newest}, {newest}, {own_month})"))
-        # Twelve rows a year, however long the history is.
+        # Twelve rows a year, however many versions there are.
         .join(F.broadcast(schedule), "month", "left")
         .select("*", *named(**levels))
         .select(
             *GRAIN,
             *named(
-                graded_count=how_many(f"{column} IS NOT NULL" for column in levels),
-                red_count=how_many(f"{column} = {RED}" for column in levels),
-                risk_score=grading.score(
-                    added(f"coalesce({k.short_name}.units * {k.level_column}, 0)" for k in INDICATORS),
-                    added(f"coalesce({k.short_name}.units, 0)" for k in INDICATORS),
-                ),
+                graded_count="coalesce(graded, 0)",
+                red_count=f"if(graded > 0, {how_many(f'{name} = {RED}' for name in levels)}, 0)",
+                risk_score=grading.score(weighted_levels, "total_units"),
             ),
         )
     )
@@ -130,7 +139,7 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     """The graded long rows of `new` that `old` lacks or gives another value, with both lights."""
     key = [*GRAIN, "kri_id"]
     # The semi-join lets a small change filter the old table without shuffling it.
-    old = join_null_safe(old, new.select(*SLICE).distinct(), SLICE, "semi")
+    old = join_null_safe(old, sized(materialize(new.select(*GRAIN).distinct())), GRAIN, "semi")
     return (
         join_null_safe(
             new.select(*key, *named(new_value="value", new_light="traffic_light")),

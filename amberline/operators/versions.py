@@ -4,8 +4,6 @@ Only `delivery_id` says which version is newer. A stored row that no delivery br
 older than every delivery.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,8 @@ from amberline.functions.dates import utc_day
 from amberline.functions.sql import BEFORE_THIS_ROW, named, over, record
 from amberline.operators.percentiles import day_counts, day_percentile
 from amberline.schemas import EVENTS
+from amberline.session import materialize
+from amberline.skew.joins import sized
 from amberline.skew.ordering import cut_into_ranges
 
 _VERSION = record(EVENTS.columns)
@@ -42,23 +42,12 @@ def newer_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Column `replaced` holds the stored row that each one supersedes, and is null for a new event.
     """
-    newest = first_per_event(deliveries.select(*stored.columns), "delivery_id DESC")
-    # The semi-join lets a small batch filter the stored table without shuffling it.
-    known = stored.join(newest, "event_id", "semi").select(
-        "event_id", *named(replaced=record(stored.columns))
-    )
-    return (
-        newest.join(known, "event_id", "left")
-        .where("replaced.delivery_id IS NULL OR replaced.delivery_id < delivery_id")
-        .select(*stored.columns, "replaced")
+    newest = materialize(first_per_event(deliveries.select(*stored.columns), "delivery_id DESC"))
+    return _with_replaced(newest, stored).where(
+        "replaced.delivery_id IS NULL OR replaced.delivery_id < delivery_id"
     )
 
 
-def is_unchanged(columns: Sequence[str]) -> str:
-    """The condition that a row of `newer_versions` equals the one it replaces in `columns`."""
-    return f"({record(columns)} <=> {record(f'replaced.{column}' for column in columns)})"
-
-
 def signed(changes: DataFrame) -> DataFrame:
     """The rows of `newer_versions` with `sign` 1, and the rows that they replace with `sign` -1."""
     gained = changes.drop("replaced").select("*", *named(sign="1"))
@@ -71,14 +60,13 @@ def merge_outcomes(merged: DataFrame, before: DataFrame) -> DataFrame:
 
     Only rows that a delivery brought are compared; all others are the stored rows themselves.
     """
-    delivered = merged.where("delivery_id IS NOT NULL")
     outcome = f"""CASE
-        WHEN replaced IS NULL THEN 'inserted'
-        WHEN {is_unchanged(list(EVENTS.columns))} THEN 'unchanged'
+        WHEN replaced IS NULL THEN 'inserted' WHEN replaced = {_VERSION} THEN 'unchanged'
         ELSE 'updated'
     END"""
-    known = before.join(delivered, "event_id", "semi").select("event_id", *named(replaced=_VERSION))
-    compared = delivered.join(known, "event_id", "left").select(*EVENTS.columns, *named(outcome=outcome))
+    compared = _with_replaced(merged.where("delivery_id IS NOT NULL"), before).select(
+        *EVENTS.columns, *named(outcome=outcome)
+    )
     untouched = merged.where("delivery_id IS NULL").select(*EVENTS.columns, *named(outcome="'unchanged'"))
     return untouched.union(compared)
 
@@ -87,7 +75,7 @@ def history(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Every version of each event that differs from the one before, with the deliveries it held between."""
     stored = as_undelivered(stored.where("event_id IS NOT NULL"))
     delivered = feed.where("event_id IS NOT NULL").select(*stored.columns)
-    touched = delivered.select("event_id").distinct()
+    touched = sized(materialize(delivered.select("event_id").distinct()))
     versions = stored.join(touched, "event_id", "semi").unionByName(delivered.distinct())
     never_delivered = stored.join(touched, "event_id", "anti").select(
         "*", *named(version_no="1", to_delivery_id="bigint(NULL)")
@@ -108,7 +96,7 @@ def reporting_lateness(stored: DataFrame, feed: DataFrame) -> DataFrame:
     lags = (
         first_per_event(arrivals, "received_at, delivery_id")
         .where("event_date IS NOT NULL")
-        .join(stored, "event_id", "anti")
+        .join(stored.hint("merge"), "event_id", "anti")
         .select("*", *named(days=f"datediff({received}, event_date)"))
     )
     return (
@@ -126,6 +114,16 @@ def reporting_lateness(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _with_replaced(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each version the stored row with its event_id, as struct `replaced`.
+
+    The ids first filter the stored table, which a small batch can do without shuffling it.
+    """
+    known = stored.join(sized(versions.select("event_id")), "event_id", "semi")
+    known = known.select("event_id", *named(replaced=record(stored.columns)))
+    return versions.join(known, "event_id", "left").select(*versions.columns, "replaced")
+
+
 def _number_changes(versions: DataFrame) -> DataFrame:
     """Drop versions that repeat their predecessor; add `version_no` and `to_delivery_id`.
 

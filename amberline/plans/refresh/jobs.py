@@ -63,7 +63,7 @@ def refresh_full(
 def refresh_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Apply both feeds to the published graded KRIs, redoing only the slices that they touch.
+    """Apply both feeds to the published graded KRIs, redoing only the months that they move.
 
     Returns the values that the latest change added or restated. The first run copies the facts and
     publishes their KRIs beforehand; a run that finds nothing new changes nothing.
@@ -75,11 +75,9 @@ def refresh_incremental(
     report.start()
     with store.publishing():
         before = store.read(report.name)
-        redone = report.apply(book.read(EVENT_FEED), book.read(VOLUME_FEED))
-        if redone is not None:
-            store.replace("restated_kris", scoring.restatements(before, redone))
-        elif "restated_kris" not in store:
-            store.replace("restated_kris", scoring.restatements(before, before.limit(0)))
+        renewed = report.apply(book.read(EVENT_FEED), book.read(VOLUME_FEED))
+        if "restated_kris" not in store or not renewed.isEmpty():
+            store.replace("restated_kris", scoring.restatements(before, renewed))
     return store.read("restated_kris")
 
 

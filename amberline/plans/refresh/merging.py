@@ -4,20 +4,23 @@ Each step takes only what the store has not seen yet, so applying deliveries aga
 and neither their order nor their split into batches matters.
 """
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from amberline.functions.sql import named
 from amberline.operators import facts, indicators, versions
 from amberline.plans.book import RiskBook
-from amberline.schemas import EVENTS, SLICE, VOLUME, TableSpec
+from amberline.schemas import EVENTS, GRAIN, VOLUME, TableSpec
 from amberline.session import materialize, side_by_side
-from amberline.skew.joins import lookup
+from amberline.skew.joins import join_null_safe, sized
 from amberline.sources.store import Store
 from amberline.sources.tables import Tables
 
+TOTALS = "kri_totals"
 WITHOUT_ID = "deliveries_without_id"
 
 
@@ -36,7 +39,7 @@ def append_unseen(store: Store, name: str, deliveries: DataFrame) -> DataFrame:
     unseen = deliveries.distinct()
     if name in store:
         seen = store.read(name).where("delivery_id IS NOT NULL")
-        unseen = unseen.join(seen, "delivery_id", "anti")
+        unseen = unseen.join(seen.hint("merge"), "delivery_id", "anti")
     return store.append(name, unseen)
 
 
@@ -58,11 +61,27 @@ def merge_events(store: Store, deliveries: DataFrame) -> DataFrame:
     return changes
 
 
+def updated_totals(store: Store, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `changes`, which has one row per group, to the stored totals of just those groups."""
+    if name not in store:
+        return changes
+    changes = materialize(changes)
+    stored = join_null_safe(store.read(name), sized(changes.select(*keys)), keys, "semi")
+    amounts = {
+        column: f"CAST(sum({column}) AS {kind})"
+        for column, kind in changes.dtypes
+        if column not in keys
+    }
+    return changes.union(stored.select(*changes.columns)).groupBy(*keys).agg(*named(**amounts))
+
+
 @dataclass(frozen=True)
 class LiveReport:
     """A table derived row by row from the wide KRIs, kept current along with copies of the facts.
 
-    A slice's KRIs depend on its own facts alone, so only the slices that a change touches are redone.
+    The KRIs' components are stored too. They are additive, so a change takes back what the replaced
+    versions had added and adds what the new ones bring. The facts are not summed again, and only the
+    months and slices whose components move are derived anew.
     """
 
     book: RiskBook
@@ -71,35 +90,40 @@ class LiveReport:
     derive: Callable[[DataFrame], DataFrame]
 
     def start(self) -> None:
-        """Publish the whole table if it is new or the cutoff, calendar or thresholds have changed."""
-        settings = repr((self.book.cutoff, self.book.months, self.book.scorecard))
+        """Publish the whole table unless it already fits the facts, calendar and thresholds."""
         with self.store.publishing() as store:
             copy_facts(store, self.book, EVENTS, VOLUME)
-            if store.notes.get(self.name) != settings:
-                rows = self._rows(store.read(EVENTS.name), store.read(VOLUME.name))
-                store.replace(self.name, rows)
-                store.notes[self.name] = settings
-
-    def apply(self, event_deliveries: DataFrame, volume_deliveries: DataFrame) -> DataFrame | None:
-        """Within a publication, fold deliveries in. Returns the redone rows, or None for no change."""
+            if store.notes.get(self.name) != self._basis():
+                events = store.read(EVENTS.name).select("*", *named(sign="1"))
+                totals = store.replace(TOTALS, self._changes(events, store.read(VOLUME.name)))
+                store.replace(self.name, self._derived(totals))
+                store.notes[self.name] = self._basis()
+
+    def apply(self, event_deliveries: DataFrame, volume_deliveries: DataFrame) -> DataFrame:
+        """Within a publication, fold deliveries in. Returns the rows that were derived anew."""
         store = self.store
-        changes, added = side_by_side(
+        replacing, added = side_by_side(
             store.spark,
             partial(merge_events, store, event_deliveries),
             partial(append_unseen, store, VOLUME.name, volume_deliveries),
         )
-        # A corrected event can leave one slice and enter another.
-        moved = versions.signed(changes.where(f"NOT {versions.is_unchanged(list(EVENTS.columns))}"))
-        touched = materialize(moved.select(*SLICE).union(added.select(*SLICE)).distinct())
-        if touched.isEmpty():
-            return None
-        rows = self._rows(
-            lookup(store.read(EVENTS.name), touched, SLICE, ["event_id"], "semi"),
-            lookup(store.read(VOLUME.name), touched, SLICE, list(VOLUME.columns), "semi"),
-        )
-        return store.upsert(self.name, rows, SLICE, touched)
-
-    def _rows(self, raw: DataFrame, volume: DataFrame) -> DataFrame:
-        events = facts.clean_events(raw, self.book.cutoff)
-        totals = indicators.components(events, volume, self.book.months)
-        return self.derive(indicators.from_components(totals))
+        changes = self._changes(versions.signed(replacing), added)
+        totals = store.upsert(TOTALS, updated_totals(store, TOTALS, changes, GRAIN), GRAIN)
+        renewed = store.upsert(self.name, self._derived(totals), GRAIN, touched=totals)
+        store.notes[self.name] = self._basis()
+        return renewed
+
+    def _changes(self, signed_events: DataFrame, volume: DataFrame) -> DataFrame:
+        events = facts.clean_events(signed_events, self.book.cutoff)
+        return indicators.component_changes(events, volume, self.book.months)
+
+    def _derived(self, totals: DataFrame) -> DataFrame:
+        reported = totals.where("volume_rows > 0").drop("volume_rows")
+        return self.derive(indicators.from_components(reported))
+
+    def _basis(self) -> str:
+        """A fingerprint of all that the table rests on, so that changes by others are noticed."""
+        tables = (EVENTS.name, VOLUME.name, TOTALS, self.name)
+        stored = [self.store.version(name) for name in tables if name in self.store]
+        basis = repr((stored, self.book.cutoff, self.book.months, self.book.scorecard))
+        return hashlib.sha256(basis.encode()).hexdigest()

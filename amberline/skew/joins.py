@@ -1,4 +1,8 @@
-"""Joins on keys that may be null or hot."""
+"""Joins on keys that may be null or hot, against tables whose size has to be found out.
+
+Spark judges a table by its compressed files, which can understate it thirty times over. These joins
+broadcast a table only after measuring it, and sort-merge it otherwise.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from amberline.functions.sql import added, all_of, named
 
 BROADCAST_SETTING = "spark.amberline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_SHARE = 0.001
 
 
@@ -21,6 +25,11 @@ def join_null_safe(
     return left.join(right, same_key, how).drop(*(f"_other_{key}" for key in keys))
 
 
+def sized(table: DataFrame, size: int | None = None) -> DataFrame:
+    """A stored table marked for the join that suits its size, for keys that aren't hot."""
+    return F.broadcast(table) if _is_small(table, size) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,22 +39,21 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a stored `table` with one row per key.
 
-    The table is measured and broadcast if it is small. Otherwise the rows of each hot key are spread
-    over all partitions by the columns `spread_by`, and only those keys' table rows are copied.
-    Null equals null.
+    A small table is broadcast. Otherwise the rows of each hot key are spread over all partitions by the
+    columns `spread_by`, and only those keys' table rows are copied. Null equals null.
     """
-    settings = rows.sparkSession.conf
-    if size_in_bytes(table) <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if _is_small(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = f"xxhash64({', '.join(keys)})"
     # A one-pass sketch that returns at most 1 / HOT_SHARE candidates.
     hot = rows.select(*named(key_hash=key_hash)).freqItems(["key_hash"], HOT_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    salts = f"if({is_hot}, {int(settings.get('spark.sql.shuffle.partitions'))}, 1)"
+    salts = f"if({is_hot}, {partitions}, 1)"
     rows = rows.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {salts})"))
     table = table.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
-    return join_null_safe(rows, table, [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(rows, table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -53,3 +61,8 @@ def size_in_bytes(table: DataFrame) -> int:
     texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
     row_size = added([str(8 * (len(table.columns) + 1)), *texts])
     return table.agg(F.expr(f"coalesce(sum({row_size}), 0)")).first()[0]
+
+
+def _is_small(table: DataFrame, size: int | None = None) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (size_in_bytes(table) if size is None else size) <= limit

@@ -91,5 +91,5 @@ def _convert(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     text = f"array_join(array({', '.join(f'{name}_text' for name in columns)}), ',', '')"
     malformed = f"coalesce(unparsed, if({misfit}, {text}, NULL))"
     return fields.select("*", *named(**values)).select(
-        computed_once(**{name: name for name in columns}, malformed=malformed)
+        computed_once(*columns, malformed=malformed)
     )

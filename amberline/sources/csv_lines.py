@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions.fields import PLAIN_SHAPES, matches, typed
 from amberline.functions.sql import UP_TO_THIS_ROW, computed_once, literal, named, over
-from amberline.skew.ordering import running_totals
 from amberline.schemas import EVENTS, INBOX_LINES, LONG_KRIS, VOLUME, TableSpec
 from amberline.session import materialize
+from amberline.skew.ordering import running_totals
 
 LAYOUTS = {"events": EVENTS, "volume": VOLUME, "kri_long": LONG_KRIS}
 
@@ -49,13 +49,12 @@ def parse_lines(lines: DataFrame, layout: str) -> ParsedLines:
     values = {
         name: typed(f"{name}_text", kind, PLAIN_SHAPES) for name, kind in spec.columns.items()
     }
-    kept = {name: name for name in (*INBOX_LINES.columns, *spec.columns)}
     parsed = (
         lines.where(f"layout = {literal(layout)} AND line_no != 1")
         .select("*", *named(fields=fields))
         .select("*", *named(**texts))
         .select("*", *named(**values))
-        .select(computed_once(**kept, fault=_first_fault(spec)))
+        .select(computed_once(*INBOX_LINES.columns, *spec.columns, fault=_first_fault(spec)))
     )
     return ParsedLines(parsed, spec)
 

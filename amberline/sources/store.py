@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from amberline.folder import Folder
+from amberline.functions.sql import all_of
 from amberline.session import scratch_path, side_by_side
+from amberline.skew.joins import size_in_bytes, sized
 from amberline.sources.csv_files import read_csv, write_csv
-from amberline.folder import Folder
 
 # A table that has been changed this often is rewritten whole, which keeps reading it cheap.
 MAX_PARTS = 16
@@ -49,6 +51,10 @@ class Store:
         """The folders that hold a table's rows. A table that is only ever replaced has one."""
         return [(self.folder / part["rows"]).path for part in self._table(name)["parts"]]
 
+    def version(self, name: str) -> str:
+        """A token that is new after every change to the table."""
+        return self._table(name)["parts"][-1]["rows"]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table; within `publishing`, with the changes made so far."""
         table = self._table(name)
@@ -69,8 +75,9 @@ class Store:
         rows = numbered("rows", schema)
         if key := table.get("key"):
             replaced = numbered("keys", StructType([schema[column] for column in key]))
-            same_key = " AND ".join(f"rows.{column} <=> keys.{column}" for column in key)
-            rows = rows.join(replaced, F.expr(f"{same_key} AND rows._part < keys._part"), "anti")
+            same_key = all_of(f"rows.{column} <=> keys.{column}" for column in key)
+            outdated = F.expr(f"{same_key} AND rows._part < keys._part")
+            rows = rows.join(sized(replaced, table["key_bytes"]), outdated, "anti")
         return rows.select(*schema.names)
 
     def superseded(self) -> list[str]:
@@ -144,12 +151,13 @@ class Store:
         """
         if name not in self:
             return self.replace(name, rows)
-        if self._tables[name].get("key", list(key)) != list(key):
-            raise ValueError(f"{name} is keyed by {self._tables[name]['key']}, not {list(key)}")
+        table = self._tables[name]
+        if table.get("key", list(key)) != list(key):
+            raise ValueError(f"{name} is keyed by {table['key']}, not {list(key)}")
         part, written = self._write(name, self._conformed(name, rows))
         key_part, keys = (part, written) if touched is None else self._write(name, touched.select(*key))
-        if not keys.isEmpty():
-            self._tables[name]["key"] = list(key)
+        if size := size_in_bytes(keys.select(*key)):
+            table.update(key=list(key), key_bytes=table.get("key_bytes", 0) + size)
             self._add_part(name, {"rows": part, "keys": key_part})
         return written
 

@@ -16,7 +16,13 @@ from amberline.functions.sql import named, record
 from amberline.operators import facts, quality, scoring, versions
 from amberline.operators.exceptions import exception_list
 from amberline.plans.book import RiskBook
-from amberline.plans.refresh.merging import LiveReport, append_unseen, copy_facts, merge_versions
+from amberline.plans.refresh.merging import (
+    LiveReport,
+    append_unseen,
+    copy_facts,
+    merge_versions,
+    updated_totals,
+)
 from amberline.schemas import DEFAULT_CUTOFF, EVENT_FEED, GRAIN, SLICE, VOLUME, VOLUME_FEED
 from amberline.session import materialize, side_by_side
 from amberline.sources.store import Store
@@ -68,7 +74,7 @@ def stream_volume_append(
 
     def apply(batch: DataFrame) -> None:
         added = totals.volume_totals(append_unseen(store, VOLUME.name, batch))
-        store.upsert(name, totals.updated_totals(store, name, added, GRAIN), GRAIN)
+        store.upsert(name, updated_totals(store, name, added, GRAIN), GRAIN)
 
     drain(Inbox(spark, inbox_dir, files_per_batch).stream(VOLUME_FEED), store, apply)
     return store.read(name)
@@ -88,7 +94,7 @@ def stream_event_counts(
     def apply(batch: DataFrame) -> None:
         changes = merge_versions(store, "event_versions", batch.select(*_COUNT_INPUTS))
         moved = totals.event_count_changes(changes, cutoff)
-        counts = materialize(totals.updated_totals(store, name, moved, keys))
+        counts = materialize(updated_totals(store, name, moved, keys))
         store.upsert(name, counts.where("event_count > 0"), keys, touched=counts)
 
     drain(Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED), store, apply)
@@ -150,7 +156,7 @@ def stream_dq_monitor(
     def apply(batch: DataFrame) -> None:
         store.append("delivery_issues", quality.issues(records_of(batch, EVENT_FEED), cutoff))
         failures = totals.failures_per_day(batch, cutoff)
-        store.upsert(name, totals.updated_totals(store, name, failures, keys), keys)
+        store.upsert(name, updated_totals(store, name, failures, keys), keys)
 
     stream = Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED)
     drain(stream.dropDuplicates(["delivery_id", "malformed"]), store, apply)
@@ -184,7 +190,7 @@ def stream_incident_rate(
             partial(append_unseen, store, "volume_deliveries", records_of(batch, VOLUME_FEED)),
         )
         moved = totals.incident_rate_changes(changes, volume, cutoff)
-        rates = totals.with_incident_rate(totals.updated_totals(store, name, moved, GRAIN), light)
+        rates = totals.with_incident_rate(updated_totals(store, name, moved, GRAIN), light)
         store.upsert(name, rates, GRAIN)
 
     drain(Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED, VOLUME_FEED), store, apply)

@@ -1,6 +1,5 @@
 """Additive totals that batches add to and take from."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,19 +11,6 @@ from amberline.functions.indicators import INCIDENT_RATE, VOLUME_COMPONENTS
 from amberline.functions.sql import all_present, literal, named, sums
 from amberline.operators import quality, versions
 from amberline.schemas import GRAIN, SLICE
-from amberline.skew.joins import join_null_safe
-from amberline.sources.store import Store
-
-
-def updated_totals(store: Store, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new totals of the groups in `changes`, which has one row per group. Others aren't touched."""
-    if name not in store:
-        return changes
-    stored = join_null_safe(store.read(name), changes.select(*keys), keys, "semi")
-    amounts = {
-        column: f"CAST(sum({column}) AS {kind})" for column, kind in changes.dtypes if column not in keys
-    }
-    return changes.union(stored.select(*changes.columns)).groupBy(*keys).agg(*named(**amounts))
 
 
 def volume_totals(volume: DataFrame) -> DataFrame:
