@@ -52,7 +52,14 @@ def _fit(slices: DataFrame, groups: int, tasks: int) -> KMeansModel:
     try:
         attainable = min(groups, profiles.count())
         kmeans = KMeans(
-            k=groups, initSteps=groups, maxIter=200, tol=1e-6, weightCol="weight", predictionCol="cluster_id"
+            k=groups,
+            initSteps=groups,
+            maxIter=200,
+            tol=1e-6,
+            # The block solver fails when there are fewer distinct profiles than groups.
+            solver="row",
+            weightCol="weight",
+            predictionCol="cluster_id",
         )
         for seed in range(MAX_STARTS):
             model = kmeans.setSeed(seed).fit(profiles)

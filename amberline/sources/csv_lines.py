@@ -39,20 +39,13 @@ class ParsedLines:
 def parse_lines(lines: DataFrame, layout: str) -> ParsedLines:
     """Parse the lines of a layout, skipping each file's header. Fields bind by position."""
     spec = LAYOUTS[layout]
-    next_field = literal(rf"\G({_FIELD}),")
-    fields = f"""CASE
-        WHEN NOT contains(line_text, '"') THEN split(line_text, ',', -1)
-        WHEN {matches("line_text", f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")}
-        THEN regexp_extract_all(concat(line_text, ','), {next_field}, 1)
-    END"""
-    texts = {f"{name}_text": _unquoted(f"get(fields, {i})") for i, name in enumerate(spec.columns)}
     values = {
-        name: typed(f"{name}_text", kind, PLAIN_SHAPES) for name, kind in spec.columns.items()
+        name: typed(f"get(fields, {position})", kind, PLAIN_SHAPES)
+        for position, (name, kind) in enumerate(spec.columns.items())
     }
     parsed = (
         lines.where(f"layout = {literal(layout)} AND line_no != 1")
-        .select("*", *named(fields=fields))
-        .select("*", *named(**texts))
+        .select("*", *named(fields=_fields("line_text")))
         .select("*", *named(**values))
         .select(computed_once(*INBOX_LINES.columns, *spec.columns, fault=_first_fault(spec)))
     )
@@ -92,9 +85,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""
+def _fields(line: str) -> str:
+    """The fields of a line without their quotes, or null if a quote is out of place."""
+    next_field = literal(rf"\G({_FIELD}),")
+    as_written = f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+        WHEN {matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")}
+        THEN regexp_extract_all(concat({line}, ','), {next_field}, 1)
+    END"""
+    return f"""transform({as_written}, field -> CASE
+        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+        WHEN field != '' THEN field
+    END)"""
 
 
 def _first_fault(spec: TableSpec) -> str:
@@ -103,8 +105,9 @@ def _first_fault(spec: TableSpec) -> str:
         "wrong number of fields": f"size(fields) != {len(spec.columns)}",
     }
     if spec.key:
-        faults[f"missing {spec.key}"] = f"{spec.key}_text IS NULL"
-    for name, kind in spec.columns.items():
+        faults[f"missing {spec.key}"] = f"{spec.key} IS NULL"
+    for position, (name, kind) in enumerate(spec.columns.items()):
         if kind != "string":
-            faults[f"invalid {name}"] = f"{name}_text IS NOT NULL AND {name} IS NULL"
-    return f"CASE {' '.join(f'WHEN {test} THEN {literal(fault)}' for fault, test in faults.items())} END"
+            faults[f"invalid {name}"] = f"{name} IS NULL AND get(fields, {position}) IS NOT NULL"
+    cases = " ".join(f"WHEN {test} THEN {literal(fault)}" for fault, test in faults.items())
+    return f"CASE {cases} END"

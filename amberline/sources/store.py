@@ -42,6 +42,10 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     @property
     def notes(self) -> dict[str, str]:
         """Facts about the tables, such as the last batch applied, that are published with them."""
