@@ -78,12 +78,15 @@ class Scorecard:
         threshold = self.thresholds.get(kri.kri_id)
         return int(threshold.weight * UNITS_PER_WEIGHT) if threshold else 0
 
+    def bounds(self, kri: Indicator) -> dict[str, str]:
+        """The KRI's `greenmax` and `ambermax`; null if it is not graded."""
+        if threshold := self.thresholds.get(kri.kri_id):
+            return {"greenmax": literal(threshold.greenmax), "ambermax": literal(threshold.ambermax)}
+        return {"greenmax": "double(NULL)", "ambermax": "double(NULL)"}
+
     def level(self, kri: Indicator, value: str) -> str:
         """The level of `value` against the KRI's bounds; null if it is not graded."""
-        threshold = self.thresholds.get(kri.kri_id)
-        if threshold is None:
-            return "int(NULL)"
-        return level(value, literal(threshold.greenmax), literal(threshold.ambermax))
+        return level(value, **self.bounds(kri)) if kri.kri_id in self.thresholds else "int(NULL)"
 
     def levels(self, prefix: str = "") -> dict[str, str]:
         """The level columns of all KRIs, from their wide value columns."""

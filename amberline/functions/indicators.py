@@ -45,6 +45,15 @@ VOLUME_COMPONENTS = ("transactions_count", "clients_count")
 COMPONENTS = (*VOLUME_COMPONENTS, *EVENT_COMPONENTS)
 
 
+def rate(numerator: str, denominator: str, scale: int | str) -> str:
+    """A scaled ratio in doubles; 0 without a positive denominator.
+
+    Dividing comes before scaling: the other order can differ in the last bit, which changes the grade
+    of a value that lies exactly on a bound.
+    """
+    return f"coalesce({numerator} / if({denominator} > 0, {denominator}, NULL) * {scale}, 0D)"
+
+
 @dataclass(frozen=True)
 class Indicator:
     """A KRI: its column in the wide layout and the components that it is a ratio of."""
@@ -73,17 +82,12 @@ class Indicator:
         return self.denominator if self.denominator in EVENT_COMPONENTS else self.numerator
 
     def formula(self, prefix: str = "") -> str:
-        """The value from component columns; 0 without a positive denominator.
-
-        `prefix` picks another set of event components in the same row, over the same volume.
-        Dividing comes before scaling: the other order can differ in the last bit, which changes the
-        grade of a value that lies exactly on a bound.
-        """
+        """The value from component columns. `prefix` picks another set of event components."""
         numerator, denominator = (
             prefix + name if name in EVENT_COMPONENTS else name
             for name in (self.numerator, self.denominator)
         )
-        return f"coalesce({numerator} / if({denominator} > 0, {denominator}, NULL) * {self.scale}, 0D)"
+        return rate(numerator, denominator, self.scale)
 
 
 _PER_1K_TXN = ("transactions_count", 1_000)

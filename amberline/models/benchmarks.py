@@ -15,10 +15,11 @@ from amberline.schemas import GRAIN
 from amberline.session import materialize
 from amberline.skew.joins import lookup
 
-# Totals agree when they differ by no more than this share, or this many incidents.
-RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 0.0005, 0.05
+# Totals agree when they differ by no more than this share plus this many incidents.
+RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 0.0004, 0.04
 MAX_SWEEPS = 2_000
 MAX_SEGMENTS = 200_000
+_PASSES_PER_SWEEP = 20
 
 # Locations grow with the business. The combinations of the other three, its segments, normally don't.
 _SEGMENT = ["team", "product", "year_month"]
@@ -43,52 +44,63 @@ def _fit_by_segments(rows: DataFrame, segments: pa.Table) -> DataFrame:
     Given the segments' factors, each location's follows from its own rows. The pass returns the expected
     total of every segment, on which the three other factors are then fitted together.
     """
-    margins = [segments[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in _SEGMENT]
-    actual = [np.bincount(margin, segments["incidents"].to_numpy()) for margin in margins]
+    fit = SegmentFit(
+        [segments[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in _SEGMENT],
+        segments["incidents"].to_numpy(),
+    )
     numbered = segments.select(_SEGMENT).append_column("segment", pa.array(range(segments.num_rows)))
+    location, exposure = over(["booking_location"]), "transactions_count * factor"
+    scaled = _scaled(exposure, f"sum(incidents) {location}", f"sum({exposure}) {location}")
 
-    def expected_under(factors: np.ndarray, source: DataFrame) -> DataFrame:
-        table = rows.sparkSession.createDataFrame(numbered.append_column("factor", pa.array(factors)))
-        location, exposure = over(["booking_location"]), "transactions_count * factor"
-        scaled = _scaled(exposure, f"sum(incidents) {location}", f"sum({exposure}) {location}")
-        return source.join(F.broadcast(table), _SEGMENT).select(
+    def with_expected(source: DataFrame) -> DataFrame:
+        factors = rows.sparkSession.createDataFrame(numbered.append_column("factor", [fit.factors]))
+        return source.join(F.broadcast(factors), _SEGMENT).select(
             *rows.columns, "segment", *named(expected_incidents=scaled)
         )
 
     by_location = rows.repartition("booking_location").sortWithinPartitions("booking_location").persist()
     try:
-        factors = previous = np.ones(segments.num_rows)
-        streak, last_misfit = 0, np.inf
         for _ in range(MAX_SWEEPS):
-            totals = expected_under(factors, by_location).groupBy("segment").sum("expected_incidents")
-            expected = np.bincount(*(column.to_numpy() for column in totals.toArrow().columns))
-            misfits = np.concatenate(
-                [
-                    (np.bincount(margin, expected) - target)
-                    / np.maximum(RELATIVE_TOLERANCE * target, ABSOLUTE_TOLERANCE)
-                    for margin, target in zip(margins, actual)
-                ]
-            )
-            if np.abs(misfits).max() <= 1:
-                return expected_under(factors, rows).drop("segment")
-            # Where teams and locations nearly coincide, plain sweeps crawl. Momentum carries them on
-            # for as long as the fit keeps improving.
-            streak = streak + 1 if misfits @ misfits < last_misfit else 1
-            last_misfit = misfits @ misfits
-            fitted = factors * _correction(expected, margins, actual)
-            factors, previous = fitted * _ratio(fitted, previous) ** ((streak - 1) / (streak + 2)), fitted
+            totals = with_expected(by_location).groupBy("segment").sum("expected_incidents").toArrow()
+            expected = np.bincount(totals[0].to_numpy(), totals[1].to_numpy())
+            if fit.agrees(expected):
+                return with_expected(rows).drop("segment")
+            fit.improve(expected)
     finally:
         by_location.unpersist()
     raise RuntimeError(f"expected incidents did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _correction(expected: np.ndarray, margins: list[np.ndarray], actual: list[np.ndarray]) -> np.ndarray:
-    """What to multiply each segment by for its team, product and month totals to agree."""
-    correction = np.ones_like(expected)
-    for _ in range(20):
-        for margin, target in zip(margins, actual):
-            correction *= _ratio(target, np.bincount(margin, expected * correction))[margin]
-    return correction
+class SegmentFit:
+    """The factor of every segment, always a product of a team's, a product's and a month's.
+
+    `margins` number each segment's team, product and month.
+    """
+
+    def __init__(self, margins: list[np.ndarray], incidents: np.ndarray):
+        self._totals = [(margin, np.bincount(margin, incidents)) for margin in margins]
+        self.factors = self._last_fit = np.ones(len(incidents))
+        self._streak = 0
+
+    def agrees(self, expected: np.ndarray) -> bool:
+        """Whether the segments' expected incidents meet all totals."""
+        return all(
+            np.allclose(np.bincount(margin, expected), actual, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE)
+            for margin, actual in self._totals
+        )
+
+    def improve(self, expected: np.ndarray) -> None:
+        """Rescale the factors, given the expected incidents that they led to."""
+        correction = np.ones_like(expected)
+        for margin, actual in self._totals * _PASSES_PER_SWEEP:
+            correction *= _ratio(actual, np.bincount(margin, expected * correction))[margin]
+        fitted = self.factors * correction
+        stride = _ratio(fitted, self._last_fit)
+        # Where teams and locations nearly coincide, plain sweeps crawl. Momentum carries them on for
+        # as long as the corrections point the way that the factors are already going.
+        self._streak = self._streak + 1 if (expected * (correction - 1)) @ (stride - 1) > 0 else 1
+        self.factors = fitted * stride ** ((self._streak - 1) / (self._streak + 2))
+        self._last_fit = fitted
 
 
 def _fit_by_joins(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A logistic regression on categories, shared by the outcome models."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -48,12 +49,11 @@ def learn_probability(past: DataFrame, traits: Mapping[str, str], outcome: str)
         tol=1e-4,
     ).fit(encoder.transform(counts))
 
+    effects = defaultdict(list)
+    for category, effect in zip(categories, model.coefficients.toArray()):
+        effects[category.partition(":")[0]] += [literal(category), literal(effect)]
     log_odds = [literal(model.intercept)]
-    effects = dict(zip(categories, model.coefficients.toArray()))
-    for name, label in labels.items():
-        own = [f"{literal(c)}, {literal(effect)}" for c, effect in effects.items() if c.startswith(f"{name}:")]
-        if own:
-            log_odds.append(f"coalesce(map({', '.join(own)})[{label}], 0D)")
+    log_odds += [f"coalesce(map({', '.join(own)})[{labels[name]}], 0D)" for name, own in effects.items()]
     return f"1 / (1 + exp(-{added(log_odds)}))"
 
 

@@ -46,9 +46,7 @@ _RED_TRAITS = {
 }
 
 
-def sla_breaches(
-    events: DataFrame, split: date = DEFAULT_SPLIT, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def sla_breaches(events: DataFrame, split: date = DEFAULT_SPLIT, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The chance of breaching the SLA, for the events whose SLA ran out before the cutoff."""
     decided = events.where(is_over_sla(literal(cutoff))).select(
         "*", *named(breached=f"close_date IS NULL OR {DAYS_TO_CLOSE} > sla_days")
@@ -73,12 +71,11 @@ def red_next_month(
 ) -> DataFrame:
     """The chance that a slice's KRI is Red in the next month, from its record up to this one."""
     series = [*SLICE, "kri_id"]
-    amber_bounds = {kri_id: literal(bounds.ambermax) for kri_id, bounds in scorecard.thresholds.items()}
     values = (
         {
             "kri_id": literal(kri.kri_id),
             "grade": kri.level_column,
-            "strain": f"try_divide({kri.column}, {amber_bounds.get(kri.kri_id, '0D')})",
+            "strain": f"try_divide({kri.column}, {scorecard.bounds(kri)['ambermax']})",
         }
         for kri in INDICATORS
     )

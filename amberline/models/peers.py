@@ -16,9 +16,7 @@ PROFILES_PER_TASK = 100_000
 MAX_STARTS = 10
 
 
-def peer_groups(
-    kris: DataFrame, scorecard: Scorecard, groups: int = 5, min_months: int = 6
-) -> DataFrame:
+def peer_groups(kris: DataFrame, scorecard: Scorecard, groups: int = 5, min_months: int = 6) -> DataFrame:
     """Cluster the slices with at least `min_months` by their mean points on each KRI, with k-means."""
     mean_points = ", ".join(f"coalesce(avg({kri.level_column}) / {RED}, 0D)" for kri in INDICATORS)
     slices = materialize(

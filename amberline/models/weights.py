@@ -25,6 +25,8 @@ LOSS_TYPES = ("Incident", "Processing Error", "Complaint")
 HELD_OUT_MONTHS = 6
 # The weights in force count as much as this many months of slices.
 PRIOR_ROWS = 200
+# Every KRI keeps this share of its weight, since losses aren't the only harm that it watches for.
+KEPT_SHARE = 0.25
 
 _RESULT = pa.schema(
     {
@@ -145,5 +147,6 @@ def _fit(moments: _Moments, current: np.ndarray) -> np.ndarray:
             weights[i] = max(weights[i] + (slope[i] - curvature[i] @ weights) / curvature[i, i], 0)
     if not weights.any():
         return current
+    blended = KEPT_SHARE * current + (1 - KEPT_SHARE) * weights / weights.sum() * current.sum()
     # Taking differences of whole running totals keeps the overall total exact.
-    return np.diff(np.rint(weights.cumsum() / weights.sum() * current.sum()), prepend=0)
+    return np.diff(np.rint(blended.cumsum()), prepend=0)

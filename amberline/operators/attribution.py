@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from amberline.functions import grading
 from amberline.functions.dates import month_number
 from amberline.functions.grading import RED, Scorecard
-from amberline.functions.indicators import INDICATORS
+from amberline.functions.indicators import INDICATORS, VOLUME_COMPONENTS, rate
 from amberline.functions.sql import added, literal, named, one_row_each, over
 from amberline.operators.dimensions import ReportingMonths
 from amberline.operators.indicators import event_contributions
@@ -57,6 +57,31 @@ def riskiest_slices(kris: DataFrame, scorecard: Scorecard, count: int = 10) -> D
     )
 
 
+def fragile_lights(components: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """The Amber and Red rates that would show a better light with a single event fewer."""
+    rates = [kri for kri in INDICATORS if kri.denominator in VOLUME_COMPONENTS]
+    cases = (
+        {
+            "kri_id": literal(kri.kri_id),
+            "numerator": kri.numerator,
+            "denominator": kri.denominator,
+            "scale": str(kri.scale),
+            **scorecard.bounds(kri),
+        }
+        for kri in rates
+    )
+    lights = {
+        name: grading.light(grading.level(rate(numerator, "denominator", "scale")))
+        for name, numerator in {"traffic_light": "numerator", "light_without": "(numerator - 1)"}.items()
+    }
+    return (
+        components.select(*GRAIN, one_row_each(cases))
+        .where("numerator > 0 AND greenmax IS NOT NULL")
+        .select(*GRAIN, "kri_id", "numerator", "denominator", *named(**lights))
+        .where("traffic_light != light_without")
+    )
+
+
 def red_evidence(
     kris: DataFrame, scorecard: Scorecard, events: DataFrame, months: ReportingMonths
 ) -> DataFrame:

@@ -24,9 +24,7 @@ SKETCH_ACCURACY = 5_000
 _ALL_MONTHS = "array(0)"
 
 
-def calibrate(
-    kris: DataFrame, green: int = GREEN_PERCENTILE, amber: int = AMBER_PERCENTILE
-) -> DataFrame:
+def calibrate(kris: DataFrame, green: int = GREEN_PERCENTILE, amber: int = AMBER_PERCENTILE) -> DataFrame:
     """Each KRI's exact, interpolated percentiles over all its values, as `greenmax` and `ambermax`."""
     return kri_percentiles(_values(kris), _ALL_MONTHS, [green, amber]).select(
         "kri_id", "value_count", *named(greenmax=f"p{green}", ambermax=f"p{amber}")

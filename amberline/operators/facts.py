@@ -1,4 +1,4 @@
-"""Cleaning the events and summing both facts by month."""
+"""Cleaning the events, and counting both facts by month, by day and by cause."""
 
 from datetime import date
 
@@ -11,6 +11,8 @@ from amberline.functions.sql import literal, named, over, sums
 from amberline.schemas import DEFAULT_CUTOFF, SLICE
 from amberline.skew.ordering import running_totals
 
+SPIKE_DEVIATIONS = 6
+
 
 def clean_events(raw: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The events that can be placed in a location, a product and a month up to the cutoff.
@@ -74,6 +76,34 @@ def rolling_incident_rate(
     )
 
 
+def spikes(events: DataFrame, baseline_days: int = 28) -> DataFrame:
+    """The days on which a location has far more events than its daily mean over the days before.
+
+    Daily counts are close to Poisson, so the excess is measured in square roots of that mean. The mean
+    is taken as at least 1, which keeps a handful of events at a quiet location from standing out.
+    """
+    day = ["booking_location", "event_date"]
+    baseline = f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    before = over(["booking_location"], "unix_date(event_date)", baseline)
+    commonest = "min(struct(-events AS rarity, root_cause)) FILTER (WHERE root_cause IS NOT NULL)"
+    return (
+        events.groupBy(*day, "root_cause")
+        .agg(*named(events="count(*)"))
+        .groupBy(*day)
+        .agg(*named(event_count="sum(events)", commonest=commonest))
+        .select(
+            *day,
+            "event_count",
+            *named(
+                usual_count=f"coalesce(sum(event_count) {before}, 0) / {baseline_days}",
+                main_cause="commonest.root_cause",
+                main_cause_count="coalesce(-commonest.rarity, 0)",
+            ),
+        )
+        .where(f"event_count > usual_count + {SPIKE_DEVIATIONS} * sqrt(greatest(usual_count, 1))")
+    )
+
+
 def root_cause_pareto(events: DataFrame) -> DataFrame:
     """Each type's root causes, most frequent first, with their cumulative share of its events.
 

@@ -43,9 +43,7 @@ def event_contributions(events: DataFrame, months: ReportingMonths) -> DataFrame
     )
 
 
-def components(
-    events: DataFrame, volume: DataFrame, months: ReportingMonths, **subsets: str
-) -> DataFrame:
+def components(events: DataFrame, volume: DataFrame, months: ReportingMonths, **subsets: str) -> DataFrame:
     """The numerators and denominators of all KRIs, for each month and slice that has volume.
 
     Each fact is scanned once and summed before its shuffle. The two sets of totals are then unique on

@@ -1,15 +1,15 @@
-"""Whether the tables fit together: keys, dimensions, and volume for every event."""
+"""Whether the tables fit together: keys, dimensions, and complete volume and submissions."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.dates import month_number, month_of, month_start
 from amberline.functions.events import HIGH_SEVERITY
-from amberline.functions.indicators import VOLUME_COMPONENTS
-from amberline.functions.sql import all_present, literal, named, over, sums
+from amberline.functions.indicators import INDICATORS, VOLUME_COMPONENTS
+from amberline.functions.sql import all_present, how_many, literal, named, over, sums
 from amberline.schemas import EVENTS, GRAIN, SLICE, VOLUME
 
 
@@ -39,13 +39,7 @@ def dimension_violations(
 
     Each check reads only its own columns and counts their values before meeting the dimension.
     """
-    facts = raw.select(*named(table_name=literal(EVENTS.name), date="event_date"), *SLICE).union(
-        volume.select(*named(table_name=literal(VOLUME.name)), "date", *SLICE)
-    )
-
-    def counted(key: str, *others: str) -> DataFrame:
-        present = facts.where(f"{key} IS NOT NULL")
-        return present.groupBy("table_name", key, *others).agg(*named(row_count="count(*)"))
+    counted = partial(_value_counts, raw, volume)
 
     def reported(rows: DataFrame, check: str, key: str) -> DataFrame:
         return rows.select("table_name", *named(check_name=check, bad_value=f"string({key})"), "row_count")
@@ -68,6 +62,32 @@ def dimension_violations(
     return reduce(DataFrame.union, findings)
 
 
+def spelling_repairs(raw: DataFrame, volume: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Unlisted fact values that equal exactly one listed key but for case, outer spaces or Unicode form.
+
+    `dimensions` maps a key column to the dimension that lists its values.
+    """
+
+    def repairs(key: str, dimension: DataFrame) -> DataFrame:
+        spelling = named(spelling=f"collate(trim({key}), 'UNICODE_CI')")
+        listed = (
+            dimension.groupBy(*spelling)
+            .agg(*named(listed_value=f"min({key})", candidates="count(*)"))
+            .where("candidates = 1")
+        )
+        return (
+            _value_counts(raw, volume, key)
+            .select("*", *spelling)
+            .join(listed, "spelling")
+            .where(f"{key} != listed_value")
+            .select(
+                "table_name", *named(column_name=literal(key), bad_value=key), "listed_value", "row_count"
+            )
+        )
+
+    return reduce(DataFrame.union, (repairs(key, dimension) for key, dimension in dimensions.items()))
+
+
 def events_without_volume(events: DataFrame, volume: DataFrame) -> DataFrame:
     """The months and slices whose events reach no rate, or a rate of 0, for lack of usable volume."""
     from_events = events.select(
@@ -151,3 +171,36 @@ def volume_completeness(volume: DataFrame, calendar: DataFrame) -> DataFrame:
         )
         .where("row_count > 0 OR missing_days > 0")
     )
+
+
+def submission_faults(submitted: DataFrame) -> DataFrame:
+    """The months and slices of wide KRI submissions that are repeated, unusable or follow a gap."""
+    values = [kri.short_name for kri in INDICATORS]
+    missing = how_many(f"{value} IS NULL OR isnan({value})" for value in values)
+    negative = how_many(f"coalesce({value} < 0, false)" for value in values)
+    month = month_number("year_month")
+    skipped = f"coalesce({month} - lag({month}) {over(SLICE, 'year_month')} - 1, 0)"
+    fault_count = "submission_count - 1 + missing_values + negative_values + months_skipped"
+    return (
+        submitted.groupBy(*named(year_month=month_of("year_month")), *SLICE, *values)
+        .agg(*named(copies="count(*)"))
+        .groupBy(*GRAIN)
+        .agg(
+            *named(
+                submission_count="sum(copies)",
+                version_count="count(*)",
+                missing_values=f"sum(copies * {missing})",
+                negative_values=f"sum(copies * {negative})",
+            )
+        )
+        .select("*", *named(months_skipped=skipped))
+        .where(f"{fault_count} > 0 OR year_month IS NULL")
+    )
+
+
+def _value_counts(raw: DataFrame, volume: DataFrame, key: str, *others: str) -> DataFrame:
+    """The rows of each fact table per non-null value of `key` and values of the other columns."""
+    facts = raw.select(*named(table_name=literal(EVENTS.name), date="event_date"), *SLICE).union(
+        volume.select(*named(table_name=literal(VOLUME.name)), "date", *SLICE)
+    )
+    return facts.dropna(subset=key).groupBy("table_name", key, *others).agg(*named(row_count="count(*)"))

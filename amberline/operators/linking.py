@@ -22,7 +22,7 @@ from amberline.skew.joins import lookup
 
 _FAILURE = ["booking_location", "root_cause"]
 _CELL = [*_FAILURE, "event_date", "team", "product"]
-_BY_DAY = "event_date, cell_no"
+_BY_DAY = "event_date, first_id"
 # Most groups are small and settle at once; the few that remain get longer sweeps.
 _MERGES_IN_FIRST_SWEEP, _MERGES_IN_LATER_SWEEPS = 1, 4
 
@@ -34,7 +34,8 @@ def linked_groups(events: DataFrame) -> DataFrame:
         caused.groupBy(*_CELL)
         .agg(*named(first_id="min(event_id)", cell_size="count(*)"))
         .repartition(*_FAILURE)
-        # These numbers name runs. They are given out and used up within one task, so a retry is safe.
+        # Sorted first, so that a task that is retried gives out the same numbers.
+        .sortWithinPartitions(*_FAILURE, "event_date", "first_id")
         .select("*", *named(cell_no="monotonically_increasing_id()"))
     )
     has_company = f"cell_size > 1 OR {_is_near('lag', _FAILURE)} OR {_is_near('lead', _FAILURE)}"

@@ -118,4 +118,5 @@ def _cell(name: str, kind: str) -> dict[str, str]:
         whole = f"unix_date({name})" if kind == "date" else name
         return {"text": "string(NULL)", "whole": f"bigint({whole})"}
     # Adding zero makes -0.0 and 0.0 the same text.
-    return {"text": f"string({name} + 0D)" if kind == "double" else f"string({name})", "whole": "bigint(NULL)"}
+    value = f"{name} + 0D" if kind == "double" else name
+    return {"text": f"string({value})", "whole": "bigint(NULL)"}

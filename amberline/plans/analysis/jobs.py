@@ -44,17 +44,13 @@ def kri_trend(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF)
     return trends.kri_trend(RiskBook(spark, data_dir, cutoff).kris)
 
 
-def score_change_drivers(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def score_change_drivers(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Split each monthly change of a score among the KRIs whose light changed."""
     book = RiskBook(spark, data_dir, cutoff)
     return trends.score_changes(book.kris, book.scorecard)
 
 
-def light_transitions(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def light_transitions(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Measure how persistent each KRI's lights are from one month to the next."""
     book = RiskBook(spark, data_dir, cutoff)
     return trends.light_transitions(book.kris, book.scorecard)
@@ -84,21 +80,30 @@ def riskiest_slices(
     return attribution.riskiest_slices(book.kris, book.scorecard, count)
 
 
+def fragile_lights(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Find the Amber and Red lights that hang on a single event, before they are escalated."""
+    book = RiskBook(spark, data_dir, cutoff)
+    return attribution.fragile_lights(book.components, book.scorecard)
+
+
 def red_kri_evidence(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """List the events behind every Red KRI value."""
     book = RiskBook(spark, data_dir, cutoff)
     return attribution.red_evidence(book.kris, book.scorecard, book.events, book.months)
 
 
-def root_cause_pareto(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def root_cause_pareto(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Rank each event type's root causes, to show which few account for most events."""
     return facts.root_cause_pareto(RiskBook(spark, data_dir, cutoff).events)
 
 
-def linked_event_groups(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+def event_spikes(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, baseline_days: int = 28
 ) -> DataFrame:
+    """Find the single days, such as outages, that inflate a location's month, with their main cause."""
+    return facts.spikes(RiskBook(spark, data_dir, cutoff).events, baseline_days)
+
+
+def linked_event_groups(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Group events that probably share one underlying failure, across teams, products and days."""
     return linking.linked_groups(RiskBook(spark, data_dir, cutoff).events)

@@ -25,9 +25,7 @@ def open_snapshot(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUT
     return backlog.open_snapshot(book.events, book.months)
 
 
-def backlog_rollforward(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def backlog_rollforward(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Reconcile each slice's backlog from month to month: opening plus opened less closed."""
     book = RiskBook(spark, data_dir, cutoff)
     return backlog.rollforward(book.events, book.months)
@@ -59,9 +57,7 @@ def exceptions(
     return Store(spark, output_dir).publish(f"exceptions_{as_of.isoformat()}", listed)
 
 
-def exceptions_history(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def exceptions_history(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Count the exceptions at every month end by reason, and those that are new that month."""
     book = RiskBook(spark, data_dir, cutoff)
     return exception_history(book.events, book.months)
@@ -79,9 +75,7 @@ def incident_closure(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_
     return closure.incident_closure(RiskBook(spark, data_dir, cutoff).events)
 
 
-def closure_restatement(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def closure_restatement(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Show how late closings kept changing a month's mean incident closure time."""
     return closure.restatements(RiskBook(spark, data_dir, cutoff).events)
 
@@ -91,9 +85,7 @@ def closure_survival(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_
     return closure.survival(RiskBook(spark, data_dir, cutoff).events, cutoff)
 
 
-def closure_quantiles(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def closure_quantiles(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Give the median and the tail of days to close, per month, region and event type."""
     return closure.closure_quantiles(RiskBook(spark, data_dir, cutoff).events)
 

@@ -47,17 +47,13 @@ def threshold_backtest(
     return calibration.backtest(RiskBook(spark, data_dir, cutoff).kris, history_months)
 
 
-def score_recalibrated(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def score_recalibrated(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Show what each slice would score if the proposed bounds were approved."""
     book = RiskBook(spark, data_dir, cutoff)
     return calibration.rescore(book.kris, book.scorecard)
 
 
-def weight_sensitivity(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def weight_sensitivity(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Show how much the scores depend on each single KRI."""
     book = RiskBook(spark, data_dir, cutoff)
     return calibration.weight_sensitivity(book.kris, book.scorecard)

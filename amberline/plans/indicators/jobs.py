@@ -33,9 +33,7 @@ def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.monthly_volume(RiskBook(spark, data_dir).volume)
 
 
-def monthly_event_counts(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def monthly_event_counts(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Count clean events and total their amounts and flags per month, slice and type."""
     return facts.monthly_event_counts(RiskBook(spark, data_dir, cutoff).events)
 
@@ -75,9 +73,7 @@ def dimension_lookup(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_
     return dimensions.with_dimensions(book.events, *lookups)
 
 
-def calendar_extension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def calendar_extension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a calendar that covers every year in the facts, and return the days that it adds."""
     book = RiskBook(spark, data_dir)
     calendar = book.read(CALENDAR)

@@ -93,7 +93,7 @@ def csv_load_all_or_nothing(
         verdicts = store.upsert("load_verdicts", verdicts, admission.FILE)
         admitted = verdicts.where("loaded").select(*admission.FILE)
         for spec, parsed in ((EVENTS, events), (VOLUME, volume)):
-            store.append(spec.name, lookup(parsed, admitted, admission.FILE, ["line_id"], "semi"))
+            _append_facts(store, spec, lookup(parsed, admitted, admission.FILE, ["line_id"], "semi"))
     return store.read("load_verdicts")
 
 
@@ -151,6 +151,14 @@ def _load_layout(store: Store, lines: DataFrame, layout: str) -> DataFrame:
     return accepted
 
 
+def _append_facts(store: Store, spec: TableSpec, rows: DataFrame) -> None:
+    """Append to a stored fact table in whichever layout the job that made it chose."""
+    layout = store.read(spec.name).columns
+    if "year_month" in layout:
+        rows = _by_month(rows, spec.date_column)
+    store.append(spec.name, versions.as_undelivered(rows) if "delivery_id" in layout else rows)
+
+
 def _by_month(rows: DataFrame, date_column: str) -> DataFrame:
     """Arrange facts for one folder a month, sorted so that file statistics skip other days.
 

@@ -11,9 +11,7 @@ from amberline.plans.book import RiskBook
 from amberline.schemas import DEFAULT_CUTOFF
 
 
-def expected_incidents(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def expected_incidents(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Set each slice's monthly incidents against what is usual for its size, place and kind."""
     return benchmarks.expected_incidents(RiskBook(spark, data_dir, cutoff).components)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amberline.operators import integrity, profiling, quality, versions
 from amberline.plans.book import RiskBook
 from amberline.schemas import (
+    AFFILIATE_KRIS,
     CALENDAR,
     DEFAULT_CUTOFF,
     EVENT_FEED,
@@ -76,9 +77,19 @@ def dq_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.dimension_violations(book.raw_events, book.volume, *lookups)
 
 
-def events_without_volume(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def dq_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the listed location, team or product for values that differ from it only in spelling."""
+    book = RiskBook(spark, data_dir)
+    dimensions = {spec.key: book.read(spec) for spec in (LOCATIONS, TEAMS, PRODUCTS)}
+    return integrity.spelling_repairs(book.raw_events, book.volume, dimensions)
+
+
+def dq_affiliate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months that affiliates skipped, sent again or sent with unusable values."""
+    return integrity.submission_faults(RiskBook(spark, data_dir).read(AFFILIATE_KRIS))
+
+
+def events_without_volume(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Find clean events that no rate shows because their month and slice lack usable volume."""
     book = RiskBook(spark, data_dir, cutoff)
     return integrity.events_without_volume(book.events, book.volume)

@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.operators import indicators, profiling, quality, scoring, versions
+from amberline.operators import (
+    attribution,
+    indicators,
+    profiling,
+    quality,
+    rollups,
+    scoring,
+    trends,
+    versions,
+)
 from amberline.operators.exceptions import exception_list
 from amberline.plans.book import RiskBook
 from amberline.plans.refresh.merging import LiveReport, copy_facts, merge_events
@@ -56,8 +65,31 @@ def refresh_full(
                 "risk_score": scoring.risk_scores(kris, book.scorecard),
             }
         )
-    published = {name: (store.read(name), control) for name, control in RESULT_CONTROLS.items()}
-    return profiling.control_totals(published).withColumnRenamed("table_name", "result_name")
+    return _reconciliation(store, RESULT_CONTROLS)
+
+
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Publish the tables behind the dashboard's pages together, from a single pass over the facts.
+
+    Returns the rows and a control total of each, read back from what was published.
+    """
+    book = RiskBook(spark, data_dir, cutoff)
+    book.check(EVENTS, VOLUME, CALENDAR, THRESHOLDS)
+    with Store(spark, output_dir).publishing() as store:
+        components = store.replace("kri_components", book.components)
+        kris, scorecard = indicators.from_components(components), book.scorecard
+        pages = {
+            "risk_overview": (rollups.overview(kris, scorecard), "red_count"),
+            "risk_trend": (trends.score_trend(kris, scorecard), "risk_score"),
+            "risk_drilldown": (rollups.drilldown(components, scorecard), "risk_score"),
+            "risk_cube": (rollups.cube(components, scorecard), "slice_count"),
+            "top_drivers": (attribution.top_drivers(kris, scorecard), "contribution"),
+            "riskiest_slices": (attribution.riskiest_slices(kris, scorecard), "risk_score"),
+        }
+        store.replace_all({name: rows for name, (rows, _) in pages.items()})
+    return _reconciliation(store, {name: control for name, (_, control) in pages.items()})
 
 
 def refresh_incremental(
@@ -98,3 +130,8 @@ def event_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     book = RiskBook(spark, data_dir)
     trail = versions.history(book.raw_events, book.read(EVENT_FEED))
     return Store(spark, output_dir).publish("event_history", trail)
+
+
+def _reconciliation(store: Store, controls: dict[str, str]) -> DataFrame:
+    published = {name: (store.read(name), control) for name, control in controls.items()}
+    return profiling.control_totals(published).withColumnRenamed("table_name", "result_name")

@@ -27,9 +27,7 @@ def risk_score(
     return Store(spark, output_dir).publish("risk_score", scores)
 
 
-def score_threshold_history(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def score_threshold_history(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Score each month by the bounds and weights that were approved for its last day."""
     book = RiskBook(spark, data_dir, cutoff)
     return scoring.scores_as_approved(book.kris, book.read(THRESHOLD_HISTORY))
@@ -54,9 +52,7 @@ def score_precomputed(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read("score_precomputed")
 
 
-def score_precomputed_long(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def score_precomputed_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score KRI values sent as CSV lines in long layout, setting malformed lines aside."""
     book = RiskBook(spark, data_dir)
     parsed = parse_lines(book.read(INBOX_LINES), "kri_long")

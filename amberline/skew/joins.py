@@ -16,9 +16,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_SHARE = 0.001
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. Keys appear once."""
     right = right.withColumnsRenamed({key: f"_other_{key}" for key in keys})
     same_key = F.expr(all_of(f"{key} <=> _other_{key}" for key in keys))

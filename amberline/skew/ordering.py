@@ -21,9 +21,7 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str
-) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
     """Sum amounts along the ascending `order`, which must have no ties within a group of `keys`.
 
     Each keyword adds two columns: <name>, the sum up to and including the row, and <name>_overall,

@@ -127,6 +127,7 @@ class Store:
         self._tables[name] = {
             "format": "csv" if as_csv else "parquet",
             "schema": rows.schema.toNullable().jsonValue(),
+            "partition_by": list(partition_by),
             "parts": [{"rows": part}],
         }
         return self.read(name)
@@ -186,8 +187,9 @@ class Store:
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         part = self._new_part(name)
         path = (self.folder / part).path
-        rows.write.parquet(path)
-        return part, self.spark.read.schema(rows.schema).parquet(path)
+        folders = [column for column in self._tables[name]["partition_by"] if column in rows.columns]
+        rows.write.parquet(path, partitionBy=folders)
+        return part, self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def _add_part(self, name: str, part: dict[str, str]) -> None:
         self._tables[name]["parts"].append(part)

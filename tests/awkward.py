@@ -25,6 +25,7 @@ _OTHER_SLICE_VALUES = {
     "product": ["Épargne", "Épargne", None],
 }
 _NOTES = ["Outage", "Outage", "Slip", "", None, ' a, "b"\\ ', "two\nlines\r\n", "\\N"]
+_ODD_DAYS = [None, date(1970, 1, 1), date(2025, 12, 31), date(2026, 1, 1), date(2099, 12, 31)]
 _INT_MAX = 2**31 - 1
 _BAD_FIELDS = [
     *['""', '"7"', '"a"b', 'a"b', '"', " 1", "+1", "1.", ".5", "1.234", "1e3", "NaN", "٣", "-0", "007"],
@@ -44,7 +45,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "fact_events_raw": events,
         "fact_volume_daily": volume + volume[:25],
         "dim_date": [row | {"week": maker.choice([1, None])} for row in days if row["date"].day < 30],
-        "dim_booking_location": [HOME, {"booking_location": "Summit"}, {"booking_location": "", "region": ""}],
+        "dim_booking_location": [
+            HOME,
+            {"booking_location": "Summit"},
+            {"booking_location": "", "region": ""},
+        ],
         "dim_team": [HOME, {"team": 'Tax, "Fees"'}],
         "dim_product": [HOME, {"product": "Épargne"}, {"product": ""}],
         "kri_thresholds": [maker.threshold(f"KRI_{n:02}") for n in range(1, 15) if n != 9],
@@ -59,7 +64,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 class _Maker(random.Random):
     def day(self) -> date | None:
         if self.random() < 0.06:
-            return self.choice([None, date(1970, 1, 1), date(2025, 12, 31), date(2026, 1, 1), date(2099, 12, 31)])
+            return self.choice(_ODD_DAYS)
         month = self.randrange(9, 26)
         return date(2024 + month // 12, month % 12 + 1, 1) + timedelta(self.choice([-2, -1, 0, 1, 14]))
 
@@ -102,7 +107,8 @@ class _Maker(random.Random):
             return stored[0] | self.choice([{}, {}, {"status": "Reopened"}])
         known = self.choice(stored)
         new_id = self.choice([known["event_id"], f"N{self.randrange(70)}", "", None])
-        return self.choice([known, known | {"close_date": self.day()}, self.event(new_id), self.event(new_id)])
+        closed = known | {"close_date": self.day()}
+        return self.choice([known, closed, self.event(new_id), self.event(new_id)])
 
     def volume(self) -> dict:
         counts = [1000, 1000, 500, 57, 0, -2000, None]
@@ -129,8 +135,9 @@ class _Maker(random.Random):
 
     def feed(self, rows: list[dict]) -> list[dict]:
         start = datetime(2025, 10, 1, tzinfo=UTC)
+        arrivals = (start + timedelta(hours=self.randrange(99)) for _ in rows)
         deliveries = [
-            row | {"delivery_id": n, "file_name": "f", "received_at": start + timedelta(hours=self.randrange(99))}
+            row | {"delivery_id": n, "file_name": "sent.csv", "received_at": next(arrivals)}
             for n, row in enumerate(rows, start=-5)
         ]
         deliveries += self.choices(deliveries, k=len(rows) // 5)
@@ -139,7 +146,8 @@ class _Maker(random.Random):
 
     def affiliate_row(self) -> dict:
         values = self.choice([[None], [0.0, 0.5, 1.0, 2.0, 1e6, -3.0, math.nan, math.inf, None]])
-        return self.slice() | {"year_month": self.day()} | {f"kri_{n:02}": self.choice(values) for n in range(1, 14)}
+        key = self.slice() | {"year_month": self.day()}
+        return key | {f"kri_{n:02}": self.choice(values) for n in range(1, 14)}
 
     def record(self, layout: str) -> str:
         if layout == "events":

@@ -10,10 +10,13 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each Parquet file of the folder."""
+    """An in-process DuckDB with a table for each Parquet file of the folder.
+
+    Views won't do: Parquet statistics leave out NaN, from which DuckDB concludes that there is none.
+    """
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+        connection.sql(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 

@@ -137,7 +137,20 @@ def test_loaded_tables_equal_their_source_and_feed_other_jobs(spark, tmp_path, a
     for spec in STAR_SCHEMA:
         assert_same_rows(*(Tables(spark, folder).read(spec).collect() for folder in (output, awkward_dir)))
     assert_same_rows(risk_score(spark, output).collect(), risk_score(spark, awkward_dir).collect())
-    assert (Path(Store(spark, output).paths(EVENTS.name)[0]) / "year_month=2025-03-01").is_dir()
+
+
+def test_a_range_of_loaded_and_appended_days_is_read_without_other_months(spark, tmp_path):
+    output = str(tmp_path / "out")
+    first_load = [event("January"), event("early March", "2025-03-01"), event("mid-March", "2025-03-15")]
+    jobs.load_star_schema(spark, write_star_schema(tmp_path / "csv", fact_events_raw=first_load), output)
+    write_csv_file(tmp_path / "in/events_1.csv", EVENTS, [event("April", "2025-04-01"), event("late")])
+    jobs.csv_load_all_or_nothing(spark, output, output, str(tmp_path / "in"))
+    january_files = list(Path(output).rglob("year_month=2025-01-01/*.parquet"))
+    assert len(january_files) == 2
+    for file in january_files:
+        file.write_text("spoilt by the test")
+    rows = Tables(spark, output).read_between(EVENTS, date(2025, 3, 2), date(2025, 4, 1)).collect()
+    assert {row.event_id for row in rows} == {"mid-March", "April"}
 
 
 @pytest.mark.parametrize(

@@ -111,14 +111,16 @@ def test_peer_groups_are_tight_settled_and_repeatable(spark, medium_dir):
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_every_distinct_profile_gets_a_group_while_there_are_enough(spark, tmp_path, kinds):
     days = [f"2025-{month:02}-10" for month in range(1, 7)]
-    places = [(f"L{n}", n % kinds) for n in range(10)]
+    busy_months = {f"L{n}": n % kinds for n in range(10)}
+    events = [event(p + day, day, booking_location=p) for p, n in busy_months.items() for day in days[:n]]
     folder = write_tables(
         tmp_path,
-        fact_events_raw=[event(p + day, day, booking_location=p) for p, busy in places for day in days[:busy]],
-        fact_volume_daily=[volume(day, booking_location=p) for p, _ in places for day in days],
+        fact_events_raw=events,
+        fact_volume_daily=[volume(day, booking_location=p) for p in busy_months for day in days],
         kri_thresholds=thresholds(),
     )
-    found = {(dict(places)[r.booking_location], r.cluster_id) for r in JOBS["slice_clusters"](spark, folder).collect()}
+    rows = JOBS["slice_clusters"](spark, folder).collect()
+    found = {(busy_months[row.booking_location], row.cluster_id) for row in rows}
     assert len(found) == len({cluster for _, cluster in found}) == kinds
 
 

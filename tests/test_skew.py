@@ -29,7 +29,9 @@ def hot_rows(spark):
     return spark.range(6_000).selectExpr("id", "if(id % 3 = 0, id % 50, NULL) AS key")
 
 
-@pytest.mark.parametrize(("how", "size"), [("inner", 4_400), ("left", 6_000), ("semi", 4_400), ("anti", 1_600)])
+@pytest.mark.parametrize(
+    ("how", "size"), [("inner", 4_400), ("left", 6_000), ("semi", 4_400), ("anti", 1_600)]
+)
 def test_a_salted_lookup_loses_and_repeats_nothing(spark, hot_rows, how, size):
     table = spark.range(11).selectExpr("nullif(id, 10) AS key", "id AS found")
     ids = [row.id for row in lookup(hot_rows, table, ["key"], ["id"], how).collect()]
@@ -54,7 +56,9 @@ def test_running_totals_carry_across_ranges(hot_rows):
         assert {row.place_overall for row in group} == {len(group)}
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(st.lists(st.floats(-1e9, 1e9) | st.just(0.0), min_size=1), min_size=5, max_size=20))
 @example([[5.0], [0.0] * 9 + [1.0], [1 + n * 1e-12 for n in range(500)], [-3.0, -2.0, 1e-320, 1e308]])
 def test_percentiles_are_exact_for_any_distribution(spark, samples):

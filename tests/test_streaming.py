@@ -84,7 +84,8 @@ def assert_same(result, expected, columns=None) -> None:
 
 
 def test_folder_refresh(run_with_stops, merged_book, awkward_dir, tmp_path):
-    result, store = run_with_stops(jobs.refresh_folder, data_dir=awkward_dir, progress_dir=str(tmp_path / "p"))
+    progress_dir = str(tmp_path / "progress")
+    result, store = run_with_stops(jobs.refresh_folder, data_dir=awkward_dir, progress_dir=progress_dir)
     book = merged_book(with_stored=True)
     assert_same(result, scoring.with_score(book.kris, book.scorecard))
     assert store.read(WITHOUT_ID).count() == sum(row["event_id"] is None for row in DELIVERED["event_feed"])
@@ -138,8 +139,8 @@ def test_incidents_wait_for_their_volume_and_follow_new_bounds(spark, tmp_path,
 def test_an_empty_inbox_and_then_malformed_records_block_nothing(spark, tmp_path, folders):
     assert jobs.stream_event_counts(spark, **folders).collect() == []
     # The broken records are made up for the test.
-    records = ["cut,off", event("unnumbered"), delivery(1, event("E1", "2025-02-30")), delivery(2, event("E2"))]
-    write_csv_file(tmp_path / "inbox/event_feed/1.csv", EVENT_FEED, records)
+    broken = ["cut,off", event("unnumbered"), delivery(1, event("E1", "2025-02-30"))]
+    write_csv_file(tmp_path / "inbox/event_feed/1.csv", EVENT_FEED, [*broken, delivery(2, event("E2"))])
     assert [row.event_count for row in jobs.stream_event_counts(spark, **folders).collect()] == [1]
     assert Store(spark, folders["output_dir"]).read(MALFORMED).count() == 3
     with pytest.raises(InvalidInput, match="new folder"):

@@ -51,7 +51,9 @@ def run(spark, tmp_path_factory):
             sla_days=60,
             due_date="2025-02-28",
         ),
-        closed("late once", "KYC Review Overdue", "2025-02-01", "2025-03-15", sla_days=20, due_date="2025-02-27"),
+        closed(
+            "late once", "KYC Review Overdue", "2025-02-01", "2025-03-15", sla_days=20, due_date="2025-02-27"
+        ),
         closed("closed before it began", "Processing Error", "2025-03-10", "2025-02-20", sla_days=5),
         event("on the cutoff", "2025-03-31", event_type="High-Risk Transaction", severity="Critical"),
         closed("closed at once", "Reconciliation Break", "2025-03-03", "2025-03-03"),
