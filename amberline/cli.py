@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    parsers = {date: _day, int: int, Decimal: Decimal}
+    parsers = {date: iso_date, int: int, Decimal: Decimal}
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "output_dir"):
             continue
@@ -82,5 +82,6 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def _day(text: str) -> date:
+def iso_date(text: str) -> date:
+    """A date written YYYY-MM-DD, or the word "today"."""
     return date.today() if text == "today" else date.fromisoformat(text)

@@ -14,6 +14,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to any application."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

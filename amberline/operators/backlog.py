@@ -7,6 +7,7 @@ the months in which it was open; totals are running sums of entries and exits.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from amberline.functions.dates import month_end, month_number, month_of, month_start
 from amberline.functions.events import AMOUNT_TOTAL, age, is_aged, is_open, is_over_sla, is_overdue
@@ -164,7 +165,8 @@ def daily_backlog(events: DataFrame, calendar: DataFrame) -> DataFrame:
         .where("open_count > 0")
         .select("*", *named(day="explode(sequence(since, until))"))
         .select(*named(date="date_from_unix_date(day)"), "booking_location", *totals)
-        .join(calendar, "date", "semi")
+        # One row a day, however large the facts are.
+        .join(F.broadcast(calendar), "date", "semi")
     )
 
 

@@ -3,6 +3,7 @@
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from amberline.functions import grading
 from amberline.functions.dates import month_number, quarter_label
@@ -88,17 +89,16 @@ def backtest(
     values = _values(kris.where("year_month IS NOT NULL"))
     month = month_number("year_month")
     following = f"sequence({month} + 1, {month} + {history_months})"
-    bounds = materialize(
-        kri_percentiles(values, following, [green, amber]).select(
-            "kri_id",
-            "period",
-            *named(history_count="value_count", greenmax=f"p{green}_floor", ambermax=f"p{amber}_floor"),
-        )
+    bounds = kri_percentiles(values, following, [green, amber]).select(
+        "kri_id",
+        "period",
+        *named(history_count="value_count", greenmax=f"p{green}_floor", ambermax=f"p{amber}_floor"),
     )
     grade = grading.level("value")
     return (
         values.select("*", *named(period=month))
-        .join(bounds, ["kri_id", "period"])
+        # One row for each KRI and month.
+        .join(F.broadcast(bounds), ["kri_id", "period"])
         .groupBy("kri_id", "year_month", "history_count", "greenmax", "ambermax")
         .agg(
             *named(

@@ -41,6 +41,14 @@ class ReportingMonths:
             return f"({number} >= {self.first} AND {number} <= {self.last})"
         return f"{number} IN {self.numbers}"
 
+    def starting_with(self, start: str, until: str) -> str:
+        """An array of month `start` and the later months up to `until` that the calendar spans.
+
+        A placeholder date decades away therefore adds one month and not hundreds.
+        """
+        first, last = f"greatest({start} + 1, {self.first})", f"least({until}, {self.last})"
+        return f"if({first} <= {last}, concat(array({start}), sequence({first}, {last})), array({start}))"
+
 
 def month_ends(calendar: DataFrame) -> DataFrame:
     """The last day of every month in which the calendar has a date."""

@@ -23,11 +23,7 @@ def event_contributions(events: DataFrame, months: ReportingMonths) -> DataFrame
     Those are the month it began in and the reporting months at whose end it was open. An event
     with a null slice value can match no volume and is left out.
     """
-    later_from = f"greatest(begun_in + 1, {months.first})"
-    its_months = (
-        f"if({later_from} <= open_until,"
-        f" concat(array(begun_in), sequence({later_from}, open_until)), array(begun_in))"
-    )
+    its_months = months.starting_with("begun_in", "open_until")
     return (
         with_lifetime(events.where(all_present(SLICE)), months)
         .select("*", *named(month=f"explode({its_months})"))

@@ -10,6 +10,7 @@ from amberline.functions.dates import month_number, month_of, month_start
 from amberline.functions.events import HIGH_SEVERITY
 from amberline.functions.indicators import INDICATORS, VOLUME_COMPONENTS
 from amberline.functions.sql import all_present, how_many, literal, named, over, sums
+from amberline.operators.dimensions import ReportingMonths
 from amberline.schemas import EVENTS, GRAIN, SLICE, VOLUME
 
 
@@ -138,6 +139,7 @@ def volume_completeness(volume: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(*SLICE, *named(reported_in=month_number("date")))
         .agg(*named(earliest="min(date)", latest="max(date)", **measures))
     )
+    with_silent_months = ReportingMonths.of(calendar).starting_with("reported_in", "silent_until")
     by_month = over(SLICE, "reported_in")
     from_first = f"if(lag(reported_in) {by_month} IS NULL, shiftleft(-1L, day(earliest)), -1L)"
     to_last = f"if(lead(reported_in) {by_month} IS NULL, ~shiftleft(-2L, day(latest)), -1L)"
@@ -149,7 +151,7 @@ def volume_completeness(volume: DataFrame, calendar: DataFrame) -> DataFrame:
                 silent_until=f"coalesce(lead(reported_in) {by_month} - 1, reported_in)",
             ),
         )
-        .select("*", *named(month="explode(sequence(reported_in, silent_until))"))
+        .select("*", *named(month=f"explode({with_silent_months})"))
         .select(
             "month",
             *SLICE,

@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from amberline.functions.sql import UP_TO_THIS_ROW, any_of, named, over
-from amberline.session import materialize
+from amberline.functions.sql import UP_TO_THIS_ROW, any_of, named, over, sums
 from amberline.skew.ordering import running_totals
 
+VALUES_PER_TASK = 2_000_000
+
+_ONE_PERIOD = ["kri_id", "period"]
+_ONE_BAND = [*_ONE_PERIOD, "band"]
 # Bands about 6% wide that never fall as the value rises, with zero in a band of its own. All finite
 # doubles fit in fewer than 25,000 of them.
 _BAND = "int(signum(value) * ceil(16 * log1p(least(abs(value), 1e300) * 1e6)))"
@@ -37,7 +41,9 @@ def day_percentile(percent: int) -> str:
     return f"min(days) FILTER (WHERE 100 * items_so_far >= {percent} * items_overall)"
 
 
-def kri_percentiles(long: DataFrame, periods: str, percents: Sequence[int]) -> DataFrame:
+def kri_percentiles(
+    long: DataFrame, periods: str, percents: Sequence[int], values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """Exact percentiles of long KRI values per `kri_id` and `period`. `long` is read twice.
 
     `periods` is an array expression over `year_month`: the periods that a month's values count for.
@@ -46,42 +52,21 @@ def kri_percentiles(long: DataFrame, periods: str, percents: Sequence[int]) -> D
     before that position.
 
     A first pass counts values per band, which finds the bands that hold the positions. A second pass
-    sorts only those bands' distinct values.
+    sorts only those bands' distinct values, in ranges if a band has more than `values_per_task`.
     """
     before = {p: f"((value_count - 1) * {p} div 100)" for p in percents}
     after = {p: f"(((value_count - 1) * {p} + 99) div 100)" for p in percents}
-    group = ["kri_id", "period"]
     values = long.select("kri_id", "year_month", "value", *named(band=_BAND))
 
-    def counted_per_period(rows: DataFrame, *detail: str) -> DataFrame:
-        counts = rows.groupBy("kri_id", "year_month", *detail).agg(*named(items="count(*)"))
-        return counts.select("*", *named(period=f"explode({periods})"))
-
-    holds_position = any_of(
-        f"below <= {position} AND {position} < below + items"
-        for position in (*before.values(), *after.values())
-    )
-    bands = materialize(
-        counted_per_period(values, "band")
-        .groupBy(*group, "band")
-        .agg(*named(items="sum(items)"))
-        .select(
-            "*",
-            *named(
-                below=f"sum(items) {over(group, 'band', UP_TO_THIS_ROW)} - items",
-                value_count=f"sum(items) {over(group)}",
-            ),
-        )
-        .where(holds_position)
-        .drop("items")
-    )
-    candidates = counted_per_period(values.join(bands, ["kri_id", "band"], "semi"), "band", "value")
-    ranked = running_totals(
-        candidates.join(bands, [*group, "band"]),
-        keys=[*group, "band"],
-        order=["value", "year_month"],
-        seen="items",
-    )
+    # At most one band for each position, KRI and period, however many values there are.
+    found = _bands_holding(values, periods, [*before.values(), *after.values()]).toArrow()
+    bands = F.broadcast(long.sparkSession.createDataFrame(found.drop_columns("items")))
+    candidates = _counted(values.join(bands, ["kri_id", "band"], "semi"), periods, "band", "value")
+    candidates = candidates.join(bands, _ONE_BAND)
+    if any(row["band"] != 0 and row["items"] > values_per_task for row in found.to_pylist()):
+        ranked = running_totals(candidates, _ONE_BAND, ["value", "year_month"], seen="items")
+    else:
+        ranked = candidates.select("*", *named(seen=f"sum(items) {over(_ONE_BAND, 'value')}"))
 
     def value_at(position: str) -> str:
         return f"min(value) FILTER (WHERE below + seen > {position})"
@@ -91,4 +76,27 @@ def kri_percentiles(long: DataFrame, periods: str, percents: Sequence[int]) -> D
         low, high = value_at(before[p]), value_at(after[p])
         results[f"p{p}_floor"] = low
         results[f"p{p}"] = f"{low} + ({high} - {low}) * ((value_count - 1) * {p} % 100 / 100)"
-    return ranked.groupBy(*group, "value_count").agg(*named(**results))
+    return ranked.groupBy(*_ONE_PERIOD, "value_count").agg(*named(**results))
+
+
+def _counted(values: DataFrame, periods: str, *detail: str) -> DataFrame:
+    """Count each month's `items`, and only then copy the counts to the month's periods."""
+    counts = values.groupBy("kri_id", "year_month", *detail).agg(*named(items="count(*)"))
+    return counts.select("*", *named(period=f"explode({periods})"))
+
+
+def _bands_holding(values: DataFrame, periods: str, positions: list[str]) -> DataFrame:
+    """The bands in which the positions lie, each with the number of values `below` it."""
+    return (
+        _counted(values, periods, "band")
+        .groupBy(*_ONE_BAND)
+        .agg(*sums(["items"]))
+        .select(
+            "*",
+            *named(
+                below=f"sum(items) {over(_ONE_PERIOD, 'band', UP_TO_THIS_ROW)} - items",
+                value_count=f"sum(items) {over(_ONE_PERIOD)}",
+            ),
+        )
+        .where(any_of(f"below <= {position} AND {position} < below + items" for position in positions))
+    )

@@ -12,7 +12,7 @@ from amberline.functions.indicators import INDICATORS, IS_KNOWN_KRI
 from amberline.functions.sql import added, how_many, literal, named, over
 from amberline.schemas import GRAIN, SLICE
 from amberline.session import materialize
-from amberline.skew.joins import join_null_safe, sized
+from amberline.skew.joins import join_null_safe, lookup, sized
 
 
 def read_scorecard(thresholds: DataFrame) -> Scorecard:
@@ -54,7 +54,7 @@ def grade(long: DataFrame, thresholds: DataFrame, keep_ungraded: bool = False) -
     """
     gradable = "NOT isnan(value) AND value IS NOT NULL AND weight IS NOT NULL"
     graded = (
-        long.join(_usable(thresholds), "kri_id", "left" if keep_ungraded else "inner")
+        lookup(long, _usable(thresholds), ["kri_id"], long.columns, "left" if keep_ungraded else "inner")
         .select("*", *named(grade=f"if({gradable}, {grading.level('value')}, NULL)"))
         .select(
             *long.columns,

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from amberline.folder import Folder
 from amberline.functions.dates import month_of
 from amberline.functions.indicators import INCIDENT_RATE
 from amberline.operators import backlog, dimensions, facts, indicators, profiling
@@ -123,5 +124,5 @@ def _create_catalog_views(store: Store, database: str, views: dict[str, DataFram
     with store.publishing():
         store.replace_all(views)
     for name in views:
-        files = store.paths(name)[0].replace("`", "``")
+        files = Folder(store.spark, store.paths(name)[0]).uri.replace("`", "``")
         store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")

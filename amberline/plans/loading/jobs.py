@@ -7,6 +7,7 @@ if that is given.
 from datetime import date
 from functools import partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions.dates import month_of
@@ -32,19 +33,8 @@ def load_star_schema(spark: SparkSession, csv_dir: str, output_dir: str | None =
     dates can be read alone. A malformed record or a null or repeated key refuses the load and leaves
     the earlier tables in place. The output folder can serve as any other job's `data_dir`.
     """
-
-    def load(spec: TableSpec) -> None:
-        path = f"{csv_dir}/{spec.name}.csv"
-        if list(spec.columns) == [spec.key] and has_blank_record(spark, path):
-            raise InvalidInput(f"{spec.name} has a null key")
-        rows = read_csv(spark, path, spec.columns)
-        if spec.date_column:
-            store.replace(spec.name, _by_month(rows, spec.date_column), partition_by=["year_month"])
-        else:
-            store.replace(spec.name, rows)
-
     with Store(spark, output_dir).publishing() as store:
-        side_by_side(spark, *(partial(load, spec) for spec in STAR_SCHEMA))
+        side_by_side(spark, *(partial(_load_table, store, spec, csv_dir) for spec in STAR_SCHEMA))
         loaded = {spec.name: store.read(spec.name).select(*spec.columns) for spec in STAR_SCHEMA}
         keys = {spec.name: loaded[spec.name].select(spec.key) for spec in STAR_SCHEMA if spec.key}
         if broken := integrity.key_violations(keys).first():
@@ -139,6 +129,22 @@ def csv_export(
     return profiling.column_totals(read_back).withColumnRenamed("table_name", "export_name")
 
 
+def _load_table(store: Store, spec: TableSpec, csv_dir: str) -> None:
+    path = f"{csv_dir}/{spec.name}.csv"
+    if list(spec.columns) == [spec.key] and has_blank_record(store.spark, path):
+        raise InvalidInput(f"{spec.name} has a null key")
+    rows = read_csv(store.spark, path, spec.columns)
+    try:
+        if spec.date_column:
+            store.replace(spec.name, _by_month(rows, spec.date_column), partition_by=["year_month"])
+        else:
+            store.replace(spec.name, rows)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InvalidInput(error.getMessageParameters()["errorMessage"]) from error
+
+
 def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     return read_lines(spark, csv_dir) if csv_dir else Tables(spark, data_dir).read(INBOX_LINES)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from amberline.functions.sql import named
 from amberline.operators import facts, indicators, versions
@@ -38,7 +39,9 @@ def append_unseen(store: Store, name: str, deliveries: DataFrame) -> DataFrame:
     """Append one row for each delivery_id that the table lacks, and return those rows."""
     unseen = deliveries.distinct()
     if name in store:
-        seen = store.read(name).where("delivery_id IS NOT NULL")
+        # Ids mostly rise, so with this range the files of older batches are skipped unread.
+        lowest, highest = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        seen = store.read(name).where(F.col("delivery_id").between(lowest, highest))
         unseen = unseen.join(seen.hint("merge"), "delivery_id", "anti")
     return store.append(name, unseen)
 

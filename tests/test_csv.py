@@ -6,8 +6,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from amberline.plans.loading import jobs
 from amberline.plans.scoring.jobs import risk_score
@@ -166,7 +164,7 @@ def test_a_range_of_loaded_and_appended_days_is_read_without_other_months(spark,
 def test_a_faulty_load_is_refused_and_leaves_the_tables_alone(spark, tmp_path, rows, message):
     output = str(tmp_path / "out")
     Store(spark, output).publish(TEAMS.name, frame(spark, TEAMS, [{"team": "Earlier"}]))
-    with pytest.raises((InvalidInput, PySparkException, Py4JJavaError), match=message):
+    with pytest.raises(InvalidInput, match=message):
         jobs.load_star_schema(spark, write_star_schema(tmp_path / "csv", **rows), output)
     assert Store(spark, output).names == [TEAMS.name]
     assert Tables(spark, output).read(TEAMS).collect() == [("Earlier",)]

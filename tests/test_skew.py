@@ -56,14 +56,16 @@ def test_running_totals_carry_across_ranges(hot_rows):
         assert {row.place_overall for row in group} == {len(group)}
 
 
+@pytest.mark.parametrize("values_per_task", [0, 1_000])
 @settings(
     max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 @given(st.lists(st.lists(st.floats(-1e9, 1e9) | st.just(0.0), min_size=1), min_size=5, max_size=20))
 @example([[5.0], [0.0] * 9 + [1.0], [1 + n * 1e-12 for n in range(500)], [-3.0, -2.0, 1e-320, 1e308]])
-def test_percentiles_are_exact_for_any_distribution(spark, samples):
+def test_percentiles_are_exact_for_any_distribution(spark, values_per_task, samples):
     rows = [{"kri_id": str(n), "value": value} for n, sample in enumerate(samples) for value in sample]
-    results = kri_percentiles(frame(spark, LONG_KRIS, rows), "array(0)", [0, 50, 85, 100]).collect()
+    long = frame(spark, LONG_KRIS, rows)
+    results = kri_percentiles(long, "array(0)", [0, 50, 85, 100], values_per_task).collect()
     assert len(results) == len(samples)
     for row in results:
         ordered = sorted(samples[int(row.kri_id)])
