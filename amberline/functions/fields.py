@@ -1,4 +1,4 @@
-"""Strict conversion of CSV fields to typed values.
+"""Strict splitting of CSV records, and conversion of their fields to typed values.
 
 Spark's own casts forgive a lot: they trim spaces, take 2025-1-5 for a date and drop surplus
 decimals. A loader must not guess, so a field has to have the exact shape of its type first.
@@ -9,6 +9,8 @@ from collections.abc import Mapping
 
 from amberline.functions.sql import literal
 
+# Possessive quantifiers keep matching linear and off the stack, however long a note is.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)"
 
@@ -30,6 +32,20 @@ def matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE " + literal(rf"\A(?:{pattern})\z")
 
 
+def split_fields(line: str) -> str:
+    """The fields of a line without their quotes, or null if a quote is out of place."""
+    next_field = literal(rf"\G({_FIELD}),")
+    as_written = f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+        WHEN {matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")}
+        THEN regexp_extract_all(concat({line}, ','), {next_field}, 1)
+    END"""
+    return f"""transform({as_written}, field -> CASE
+        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+        WHEN field != '' THEN field
+    END)"""
+
+
 def typed(field: str, sql_type: str, shapes: Mapping[str, str]) -> str:
     """The field's value, or null if the text doesn't fit the type. Times without a zone are UTC."""
     if sql_type == "string":

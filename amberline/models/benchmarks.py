@@ -58,7 +58,12 @@ def _fit_by_segments(rows: DataFrame, segments: pa.Table) -> DataFrame:
             *rows.columns, "segment", *named(expected_incidents=scaled)
         )
 
-    by_location = rows.repartition("booking_location").sortWithinPartitions("booking_location").persist()
+    # Cached partitions aren't merged adaptively, so they follow the number of files that the rows fill.
+    by_location = (
+        rows.repartition(len(rows.inputFiles()), "booking_location")
+        .sortWithinPartitions("booking_location")
+        .persist()
+    )
     try:
         for _ in range(MAX_SWEEPS):
             totals = with_expected(by_location).groupBy("segment").sum("expected_incidents").toArrow()

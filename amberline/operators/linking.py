@@ -30,6 +30,25 @@ _MERGES_IN_FIRST_SWEEP, _MERGES_IN_LATER_SWEEPS = 1, 4
 def linked_groups(events: DataFrame) -> DataFrame:
     """Each event in a group of two or more, with the group's lowest id, size, first and last day."""
     caused = events.where("root_cause IS NOT NULL")
+    cells = _merge_runs(_cells_in_runs(caused))
+    whole_group = over(["by_product"])
+    group = {
+        "group_id": f"min(first_id) {whole_group}",
+        "group_size": f"sum(cell_size) {whole_group}",
+        "first_date": f"min(event_date) {whole_group}",
+        "last_date": f"max(event_date) {whole_group}",
+    }
+    grouped = materialize(
+        cells.select(*_CELL, "first_id", "cell_size", *named(**group)).where("group_size > 1")
+    )
+    # Most cells hold one event and already name it. Only the others are joined back.
+    alone = grouped.where("cell_size = 1").select(*named(event_id="first_id"), *group)
+    shared = grouped.where("cell_size > 1").select(*_CELL, *group)
+    return alone.union(lookup(caused, shared, _CELL, spread_by=["event_id"]).select("event_id", *group))
+
+
+def _cells_in_runs(caused: DataFrame) -> DataFrame:
+    """The cells that may be linked, with their two runs and their `episode` of unbroken days."""
     cells = (
         caused.groupBy(*_CELL)
         .agg(*named(first_id="min(event_id)", cell_size="count(*)"))
@@ -44,22 +63,7 @@ def linked_groups(events: DataFrame) -> DataFrame:
     cells = _with_run(cells, "by_product", within=["episode", "product"])
     cells = _with_run(cells, "by_team", within=["episode", "team"])
     # A cell without a team is linked through its product alone.
-    cells = _with(cells, by_team="if(team IS NULL, cell_no, by_team)")
-
-    whole_group = over(["by_product"])
-    group = {
-        "group_id": f"min(first_id) {whole_group}",
-        "group_size": f"sum(cell_size) {whole_group}",
-        "first_date": f"min(event_date) {whole_group}",
-        "last_date": f"max(event_date) {whole_group}",
-    }
-    grouped = materialize(
-        _merge_runs(cells).select(*_CELL, "first_id", "cell_size", *named(**group)).where("group_size > 1")
-    )
-    # Most cells hold one event and already name it. Only the others are joined back.
-    alone = grouped.where("cell_size = 1").select(*named(event_id="first_id"), *group)
-    shared = grouped.where("cell_size > 1").select(*_CELL, *group)
-    return alone.union(lookup(caused, shared, _CELL, spread_by=["event_id"]).select("event_id", *group))
+    return _with(cells, by_team="if(team IS NULL, cell_no, by_team)")
 
 
 def _with_run(cells: DataFrame, name: str, within: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from amberline.plans.book import RiskBook
 from amberline.schemas import DEFAULT_CUTOFF, EVENTS, INBOX_LINES, STAR_SCHEMA, VOLUME, TableSpec
 from amberline.session import materialize, side_by_side
 from amberline.skew.joins import lookup
-from amberline.sources.csv_files import has_blank_record, read_csv
+from amberline.sources.csv_files import has_blank_record, has_large_file, read_csv
 from amberline.sources.csv_lines import LAYOUTS, parse_lines, read_lines
 from amberline.sources.store import Store
 from amberline.sources.tables import InvalidInput, Tables
@@ -133,7 +133,7 @@ def _load_table(store: Store, spec: TableSpec, csv_dir: str) -> None:
     path = f"{csv_dir}/{spec.name}.csv"
     if list(spec.columns) == [spec.key] and has_blank_record(store.spark, path):
         raise InvalidInput(f"{spec.name} has a null key")
-    rows = read_csv(store.spark, path, spec.columns)
+    rows = read_csv(store.spark, path, spec.columns, split=has_large_file(store.spark, path))
     try:
         if spec.date_column:
             store.replace(spec.name, _by_month(rows, spec.date_column), partition_by=["year_month"])

@@ -2,7 +2,7 @@
 
 Files are UTF-8 with one header line, and fields bind by position. An unquoted empty field is null
 and a quoted one is empty text. Quotes are doubled, backslashes are plain, and nothing is trimmed.
-Quoted text may span lines, so each file is read by one task: spread a large table over many files.
+Quoted text may span lines.
 """
 
 import uuid
@@ -10,10 +10,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.functions.fields import FULL_SHAPES, typed
+from amberline.functions.fields import FULL_SHAPES, split_fields, typed
 from amberline.functions.sql import any_of, computed_once, literal, named
+from amberline.sources.text_lines import csv_records
 
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 250_000
+BYTES_PER_TASK = 256 * 1024 * 1024
 
 _DIALECT = {
     "header": True,
@@ -31,23 +33,30 @@ _READ_OPTIONS = _DIALECT | {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write `rows` to a new folder, with a header in every file."""
     rows.write.options(
         **_DIALECT,
         lineSep="\n",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timeZone="UTC",
-        maxRecordsPerFile=ROWS_PER_FILE,
+        maxRecordsPerFile=rows_per_file,
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The typed rows of a file or folder. Any action on them fails at the first malformed record."""
-    reader = spark.read.schema(_text_schema(columns)).options(**_READ_OPTIONS)
-    rows = _convert(reader.csv(path, unescapedQuoteHandling="RAISE_ERROR"), columns)
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], split: bool = False) -> DataFrame:
+    """The typed rows of a file or folder. Any action on them fails at the first malformed record.
+
+    Spark's own reader gives a whole file to one task once records may span lines. With `split`, files
+    are read in blocks instead, at the price of a further pass; see `has_large_file`.
+    """
+    if split:
+        fields = _fields_of(csv_records(spark, path), columns)
+    else:
+        reader = spark.read.schema(_text_schema(columns)).options(**_READ_OPTIONS)
+        fields = reader.csv(path, unescapedQuoteHandling="RAISE_ERROR")
     refusal = f"raise_error(concat({literal(f'malformed record in {path}: ')}, malformed))"
-    return rows.where(f"if(malformed IS NULL, true, {refusal})").drop("malformed")
+    return _convert(fields, columns).where(f"if(malformed IS NULL, true, {refusal})").drop("malformed")
 
 
 def stream_csv(
@@ -67,6 +76,12 @@ def stream_csv(
     return _convert(reader.csv(folder), columns)
 
 
+def has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task. Only the listing is read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return not files.where(f"length > {BYTES_PER_TASK}").isEmpty()
+
+
 def has_blank_record(spark: SparkSession, path: str) -> bool:
     """Whether a file has an empty line outside quotes.
 
@@ -81,6 +96,14 @@ def _text_schema(columns: Mapping[str, str]) -> str:
     return ", ".join([*(f"{name}_text string" for name in columns), "unparsed string"])
 
 
+def _fields_of(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Whole records split into the columns of `_text_schema`."""
+    texts = {f"{name}_text": f"get(fields, {position})" for position, name in enumerate(columns)}
+    return records.select("*", *named(fields=split_fields("record_text"))).select(
+        *named(**texts, unparsed=f"if(size(fields) = {len(columns)}, NULL, record_text)")
+    )
+
+
 def _convert(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     values = {name: typed(f"{name}_text", kind, FULL_SHAPES) for name, kind in columns.items()}
     misfit = any_of(

@@ -8,17 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.functions.fields import PLAIN_SHAPES, matches, typed
-from amberline.functions.sql import UP_TO_THIS_ROW, computed_once, literal, named, over
+from amberline.functions.fields import PLAIN_SHAPES, split_fields, typed
+from amberline.functions.sql import computed_once, literal, named
 from amberline.schemas import EVENTS, INBOX_LINES, LONG_KRIS, VOLUME, TableSpec
-from amberline.session import materialize
-from amberline.skew.ordering import running_totals
+from amberline.sources.text_lines import numbered_lines
 
 LAYOUTS = {"events": EVENTS, "volume": VOLUME, "kri_long": LONG_KRIS}
 
-# Possessive quantifiers keep matching linear and off the stack, however long a note is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -45,7 +41,7 @@ def parse_lines(lines: DataFrame, layout: str) -> ParsedLines:
     }
     parsed = (
         lines.where(f"layout = {literal(layout)} AND line_no != 1")
-        .select("*", *named(fields=_fields("line_text")))
+        .select("*", *named(fields=split_fields("line_text")))
         .select("*", *named(**values))
         .select(computed_once(*INBOX_LINES.columns, *spec.columns, fault=_first_fault(spec)))
     )
@@ -53,52 +49,16 @@ def parse_lines(lines: DataFrame, layout: str) -> ParsedLines:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of the CSV files in a folder, giving the layout of `inbox_lines`.
+    """The lines of the CSV files in a folder, in the layout of `inbox_lines`.
 
-    A file's name starts with its layout, as in events_0001.csv. Lines are numbered in order of
-    arrival: by the file's modification time, then its path, then their place in it.
+    A file's name starts with its layout, as in events_0001.csv.
     """
-    block = ["arrived", "file_name", "block_start"]
-    lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-            *named(
-                arrived="_metadata.file_modification_time",
-                file_name="_metadata.file_path",
-                block_start="_metadata.file_block_start",
-                layout=f"regexp_extract(_metadata.file_name, '^({'|'.join(LAYOUTS)})')",
-                read_order="monotonically_increasing_id()",
-                line_text="value",
-            )
-        )
-    )
-    blocks = lines.groupBy(*block).agg(*named(line_count="count(*)", last_read="max(read_order)"))
-    blocks = running_totals(blocks, [], block, last_line_id="line_count").select(
-        "*",
-        *named(last_line_no=f"sum(line_count) {over(['file_name'], 'block_start', UP_TO_THIS_ROW)}"),
-    )
-    return lines.join(blocks, block).select(
-        *named(line_id="last_line_id - (last_read - read_order)"),
-        "file_name",
-        "layout",
-        *named(line_no="int(last_line_no - (last_read - read_order))"),
-        "line_text",
+    layout = f"regexp_extract(file_name, '/({'|'.join(LAYOUTS)})[^/]*$')"
+    return numbered_lines(spark, folder, pathGlobFilter="*.csv").select(
+        "line_id", "file_name", *named(layout=layout, line_no="int(line_no)"), "line_text"
     )
 
 
-def _fields(line: str) -> str:
-    """The fields of a line without their quotes, or null if a quote is out of place."""
-    next_field = literal(rf"\G({_FIELD}),")
-    as_written = f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")}
-        THEN regexp_extract_all(concat({line}, ','), {next_field}, 1)
-    END"""
-    return f"""transform({as_written}, field -> CASE
-        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
-        WHEN field != '' THEN field
-    END)"""
-
-
 def _first_fault(spec: TableSpec) -> str:
     faults = {
         "misplaced quote": "fields IS NULL",

@@ -1,7 +1,7 @@
 """The drop folder as streams, and applying a stream to a store exactly once.
 
 An inbox has the subfolders `event_feed` and `volume_feed`, holding CSV files in those tables' layouts.
-Senders move complete files into place and never change them afterwards.
+Senders move complete files into place and never change them afterwards. Each is read by one task.
 """
 
 from collections.abc import Callable

@@ -10,6 +10,7 @@ import pytest
 from amberline.plans.loading import jobs
 from amberline.plans.scoring.jobs import risk_score
 from amberline.schemas import EVENTS, INBOX_LINES, STAR_SCHEMA, TEAMS, VOLUME, TableSpec
+from amberline.sources import csv_files
 from amberline.sources.csv_files import read_csv, write_csv
 from amberline.sources.csv_lines import parse_lines, read_lines
 from amberline.sources.store import Store
@@ -35,20 +36,38 @@ def write_star_schema(folder: Path, **rows: list) -> str:
     return str(folder)
 
 
-def test_files_carry_every_value_without_loss(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("split", [False, True])
+def test_files_carry_every_value_without_loss(spark, tmp_path, as_if_large, split):
     columns = {"a": "string", "x": "double", "m": "decimal(18,2)", "t": "timestamp", "z": "string"}
     rows = [{"a": text, "z": text} for text in [*TEXTS, "﻿\U0001f30b", "long " * 9_000]]
     rows += [{"x": x} for x in (0.1 + 0.2, 1e-300, -1e300, float("inf"), float("nan"))]
     rows += [{"m": "-9999999999999999.99", "t": datetime(2025, 10, 26, 0, 30, 0, 123456, UTC)}]
     written = frame(spark, TableSpec("t", columns), rows)
     write_csv(written, str(tmp_path / "t"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "t"), columns).collect(), written.collect())
+    assert_same_rows(read_csv(spark, str(tmp_path / "t"), columns, split).collect(), written.collect())
 
 
-def test_windows_files_and_times_without_a_zone(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("split", [False, True])
+def test_windows_files_and_times_without_a_zone(spark, tmp_path, as_if_large, split):
     (tmp_path / "t.csv").write_bytes('﻿A,B\r\n1970-01-01 00:00:07,""\r\n,x\r\n'.encode())
-    rows = read_csv(spark, str(tmp_path / "t.csv"), {"t": "timestamp", "s": "string"})
-    assert rows.selectExpr("unix_seconds(t)", "s").collect() == [(7, ""), (None, "x")]
+    rows = read_csv(spark, str(tmp_path / "t.csv"), {"t": "timestamp", "s": "string"}, split)
+    assert_same_rows(rows.selectExpr("unix_seconds(t)", "s").collect(), [(7, ""), (None, "x")])
+
+
+def test_one_large_file_is_read_in_blocks_that_cut_through_quoted_text(spark, tmp_path):
+    notes = ['opens "here"\n\nlooks,like,a,record\n""\r\nand ends', "\n", "plain"]
+    events = [event(f"E{n}", root_cause=notes[n % 3], source_system=notes[n % 2]) for n in range(300)]
+    write_csv_file(tmp_path / "events.csv", EVENTS, events)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_csv(spark, str(tmp_path / "events.csv"), EVENTS.columns, split=True)
+    assert_same_rows(rows.collect(), frame(spark, EVENTS, events).collect())
+
+
+def test_a_large_file_with_a_stray_quote_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1_000)
+    rows = [volume()] * 20 + ['2025-01-01,Har"bour,R,T,P,1,2'] + [volume()] * 20
+    with pytest.raises(InvalidInput, match='malformed record.*Har"bour'):
+        jobs.load_star_schema(spark, write_star_schema(tmp_path, fact_volume_daily=rows))
 
 
 def test_each_malformed_line_is_named_with_its_fault(spark):
