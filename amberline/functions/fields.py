@@ -11,6 +11,8 @@ from amberline.functions.sql import literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long a note is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+_NEXT_FIELD = rf"\G({_FIELD}),"
+_RECORD = f"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)"
 
@@ -32,18 +34,27 @@ def matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE " + literal(rf"\A(?:{pattern})\z")
 
 
-def split_fields(line: str) -> str:
-    """The fields of a line without their quotes, or null if a quote is out of place."""
-    next_field = literal(rf"\G({_FIELD}),")
-    as_written = f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")}
-        THEN regexp_extract_all(concat({line}, ','), {next_field}, 1)
-    END"""
-    return f"""transform({as_written}, field -> CASE
+def split_fields(line: str) -> dict[str, str]:
+    """The columns that `field_at` reads. `fields` is null if a quote is out of place.
+
+    Most lines hold no quote at all and take a plain split, which is several times faster.
+    """
+    plain = f"""NOT contains({line}, '"')"""
+    as_written = f"regexp_extract_all(concat({line}, ','), {literal(_NEXT_FIELD)}, 1)"
+    unquoted = """CASE
         WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
         WHEN field != '' THEN field
-    END)"""
+    END"""
+    fields = f"""CASE
+        WHEN {plain} THEN split({line}, ',', -1)
+        WHEN {matches(line, _RECORD)} THEN transform({as_written}, field -> {unquoted})
+    END"""
+    return {"fields": fields, "null_text": f"if({plain}, '', NULL)"}
+
+
+def field_at(position: int) -> str:
+    """The text of a field, counted from 0: null if it is empty and unquoted, or absent."""
+    return f"nullif(get(fields, {position}), null_text)"
 
 
 def typed(field: str, sql_type: str, shapes: Mapping[str, str]) -> str:

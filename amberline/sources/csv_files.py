@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.functions.fields import FULL_SHAPES, split_fields, typed
+from amberline.functions.fields import FULL_SHAPES, field_at, split_fields, typed
 from amberline.functions.sql import any_of, computed_once, literal, named
 from amberline.sources.text_lines import csv_records
 
@@ -98,8 +98,8 @@ def _text_schema(columns: Mapping[str, str]) -> str:
 
 def _fields_of(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Whole records split into the columns of `_text_schema`."""
-    texts = {f"{name}_text": f"get(fields, {position})" for position, name in enumerate(columns)}
-    return records.select("*", *named(fields=split_fields("record_text"))).select(
+    texts = {f"{name}_text": field_at(position) for position, name in enumerate(columns)}
+    return records.select("*", *named(**split_fields("record_text"))).select(
         *named(**texts, unparsed=f"if(size(fields) = {len(columns)}, NULL, record_text)")
     )
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.functions.fields import PLAIN_SHAPES, split_fields, typed
+from amberline.functions.fields import PLAIN_SHAPES, field_at, split_fields, typed
 from amberline.functions.sql import computed_once, literal, named
 from amberline.schemas import EVENTS, INBOX_LINES, LONG_KRIS, VOLUME, TableSpec
 from amberline.sources.text_lines import numbered_lines
@@ -36,12 +36,12 @@ def parse_lines(lines: DataFrame, layout: str) -> ParsedLines:
     """Parse the lines of a layout, skipping each file's header. Fields bind by position."""
     spec = LAYOUTS[layout]
     values = {
-        name: typed(f"get(fields, {position})", kind, PLAIN_SHAPES)
+        name: typed(field_at(position), kind, PLAIN_SHAPES)
         for position, (name, kind) in enumerate(spec.columns.items())
     }
     parsed = (
         lines.where(f"layout = {literal(layout)} AND line_no != 1")
-        .select("*", *named(fields=split_fields("line_text")))
+        .select("*", *named(**split_fields("line_text")))
         .select("*", *named(**values))
         .select(computed_once(*INBOX_LINES.columns, *spec.columns, fault=_first_fault(spec)))
     )
@@ -68,6 +68,6 @@ def _first_fault(spec: TableSpec) -> str:
         faults[f"missing {spec.key}"] = f"{spec.key} IS NULL"
     for position, (name, kind) in enumerate(spec.columns.items()):
         if kind != "string":
-            faults[f"invalid {name}"] = f"{name} IS NULL AND get(fields, {position}) IS NOT NULL"
+            faults[f"invalid {name}"] = f"{name} IS NULL AND {field_at(position)} IS NOT NULL"
     cases = " ".join(f"WHEN {test} THEN {literal(fault)}" for fault, test in faults.items())
     return f"CASE {cases} END"

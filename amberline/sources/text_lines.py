@@ -50,7 +50,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     shows up as malformed.
     """
     lines = numbered_lines(spark, path, lineSep="\n")
-    odd = lines.where("""(length(line_text) - length(replace(line_text, '"'))) % 2 = 1""")
+    odd = lines.where("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1""")
     spanned = materialize(
         running_totals(odd.select("file_name", "line_id"), ["file_name"], ["line_id"], place="1")
         .groupBy("file_name", *named(pair="(place + 1) div 2"))
@@ -65,10 +65,11 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("opened_at")
         .agg(*named(line_no="min(line_no)", line_text=rf"array_join({in_order}, '\n')"))
     )
+    without_cr = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     return (
         placed.where("opened_at IS NULL")
         .select(*joined.columns)
         .union(joined)
         .where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-        .select(*named(record_text=r"trim(TRAILING '\r' FROM line_text)"))
+        .select(*named(record_text=without_cr))
     )
