@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# The dollar sign is escaped because Spark fills in ${...} variables even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for `select` and `agg`."""
@@ -25,7 +28,7 @@ def literal(value: date | float | str) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return f"double('{float(value)!r}')"
 
 
