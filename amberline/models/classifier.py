@@ -12,7 +12,7 @@ from amberline.functions.sql import added, literal, named
 from amberline.session import materialize
 
 # Only the commonest categories get a coefficient, so free text can't swell the model.
-MAX_CATEGORIES, MIN_ROWS_PER_CATEGORY = 1_000, 5
+MAX_CATEGORIES, MIN_ROWS_PER_CATEGORY = 200, 5
 # The inverse variance of the prior on each coefficient; it keeps rare categories near the average.
 PRIOR_STRENGTH = 4.0
 MAX_ITERATIONS = 30

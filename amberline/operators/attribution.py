@@ -7,7 +7,7 @@ from amberline.functions import grading
 from amberline.functions.dates import month_number
 from amberline.functions.grading import RED, Scorecard
 from amberline.functions.indicators import INDICATORS, VOLUME_COMPONENTS, rate
-from amberline.functions.sql import added, literal, named, one_row_each, over
+from amberline.functions.sql import added, computed_once, literal, named, one_row_each, over
 from amberline.operators.dimensions import ReportingMonths
 from amberline.operators.indicators import event_contributions
 from amberline.operators.scoring import with_levels
@@ -97,7 +97,7 @@ def red_evidence(
     reds = reds.where("red != 0").select("*", *named(month=month_number("year_month")))
 
     shown = ["event_id", "event_type", "event_date", "severity", "amount_chf"]
-    feeding = event_contributions(events, months).select("month", *SLICE, *shown, *named(fed=is_fed))
+    feeding = event_contributions(events, months).select(computed_once("month", *SLICE, *shown, fed=is_fed))
     return (
         lookup(feeding.where("fed != 0"), reds, ["month", *SLICE], spread_by=["event_id"])
         .where("(red & fed) != 0")

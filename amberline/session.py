@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Months times slices overflow the small first-level hash map, which then only adds a lookup.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh repeats more plans in every batch than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
