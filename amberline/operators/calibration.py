@@ -39,6 +39,15 @@ def proposed_thresholds(bounds: DataFrame, thresholds: DataFrame) -> DataFrame:
     return new.join(in_force, "kri_id", "left").select(*THRESHOLDS.columns)
 
 
+def reweighted_thresholds(proposal: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The threshold table in force, with each KRI's `proposed_weight` where there is one."""
+    return (
+        thresholds.join(proposal, "kri_id", "left")
+        .withColumn("weight", F.coalesce("proposed_weight", "weight"))
+        .select(*THRESHOLDS.columns)
+    )
+
+
 def calibrate_approximately(
     kris: DataFrame, green: int = GREEN_PERCENTILE, amber: int = AMBER_PERCENTILE
 ) -> DataFrame:

@@ -93,24 +93,6 @@ def scores_as_approved(kris: DataFrame, history: DataFrame) -> DataFrame:
     """
     dated = history.where(f"{IS_KNOWN_KRI} AND valid_from IS NOT NULL")
     newest = dated.agg(F.expr(f"coalesce(max({month_number('valid_from')}), 0)")).first()[0]
-    version = f"if({CAN_GRADE}, struct(greenmax, ambermax, {WEIGHT_UNITS} AS units), NULL)"
-    # A KRI without a usable version gets no weight and bounds that nothing exceeds.
-    ungraded = {"greenmax": literal(math.inf), "ambermax": literal(math.inf), "units": "0L"}
-    terms = {
-        f"{kri.short_name}_{term}": (
-            f"coalesce(max(if(kri_id = '{kri.kri_id}', version.{term}, NULL)), {default})"
-        )
-        for kri in INDICATORS
-        for term, default in ungraded.items()
-    }
-    schedule = (
-        dated.groupBy("kri_id", *named(since=month_number("valid_from")))
-        .agg(*named(version=f"max_by({version}, struct(valid_from, version_id))"))
-        .select("*", *named(until=f"lead(since, 1, {newest + 1}) {over(['kri_id'], 'since')} - 1"))
-        .select("kri_id", "version", *named(month="explode(sequence(since, until))"))
-        .groupBy("month")
-        .agg(*named(graded="count(version)", total_units="sum(version.units)", **terms))
-    )
     levels = {
         kri.level_column: grading.level(
             kri.column, f"{kri.short_name}_greenmax", f"{kri.short_name}_ambermax"
@@ -122,7 +104,7 @@ def scores_as_approved(kris: DataFrame, history: DataFrame) -> DataFrame:
     return (
         kris.select("*", *named(month=f"if({own_month} > {newest}, {newest}, {own_month})"))
         # Twelve rows a year, however many versions there are.
-        .join(F.broadcast(schedule), "month", "left")
+        .join(F.broadcast(_monthly_schedule(dated, newest)), "month", "left")
         .select("*", *named(**levels))
         .select(
             *GRAIN,
@@ -152,5 +134,27 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_schedule(dated: DataFrame, newest: int) -> DataFrame:
+    """One row per `month` up to `newest`, with the bounds and weight units of every KRI at its end."""
+    version = f"if({CAN_GRADE}, struct(greenmax, ambermax, {WEIGHT_UNITS} AS units), NULL)"
+    # A KRI without a usable version gets no weight and bounds that nothing exceeds.
+    ungraded = {"greenmax": literal(math.inf), "ambermax": literal(math.inf), "units": "0L"}
+    terms = {
+        f"{kri.short_name}_{term}": (
+            f"coalesce(max(if(kri_id = '{kri.kri_id}', version.{term}, NULL)), {default})"
+        )
+        for kri in INDICATORS
+        for term, default in ungraded.items()
+    }
+    return (
+        dated.groupBy("kri_id", *named(since=month_number("valid_from")))
+        .agg(*named(version=f"max_by({version}, struct(valid_from, version_id))"))
+        .select("*", *named(until=f"lead(since, 1, {newest + 1}) {over(['kri_id'], 'since')} - 1"))
+        .select("kri_id", "version", *named(month="explode(sequence(since, until))"))
+        .groupBy("month")
+        .agg(*named(graded="count(version)", total_units="sum(version.units)", **terms))
+    )
+
+
 def _usable(thresholds: DataFrame) -> DataFrame:
     return thresholds.where(CAN_GRADE).select("kri_id", "greenmax", "ambermax", "weight")

@@ -65,8 +65,23 @@ def kri_correlation(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_C
 
 
 def weight_calibration(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, horizon_months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    horizon_months: int = 3,
 ) -> DataFrame:
-    """Propose weights under which a slice's score best foretells its losses in the next months."""
+    """Propose weights under which a slice's score best foretells its losses in the next months.
+
+    The proposal is also published in the layout of the threshold table, ready to be approved.
+    """
     book = RiskBook(spark, data_dir, cutoff)
-    return weights.propose_weights(book.components, book.events, book.scorecard, cutoff, horizon_months)
+    proposal = weights.propose_weights(book.components, book.events, book.scorecard, cutoff, horizon_months)
+    with Store(spark, output_dir).publishing() as store:
+        store.replace_all(
+            {
+                "weight_calibration": proposal,
+                "reweighted_kri_thresholds": calibration.reweighted_thresholds(proposal, book.thresholds),
+            }
+        )
+    return store.read("weight_calibration")

@@ -1,6 +1,6 @@
 """Jobs that load CSV files into typed tables and deliver results as CSV files.
 
-Jobs that judge single lines read them from the table `inbox_lines`, or from the files in `csv_dir`
+Jobs that work line by line read the table `inbox_lines`, or the files in `csv_dir`
 if that is given.
 """
 

@@ -11,6 +11,7 @@ from amberline.catalog import JOBS
 from amberline.models import benchmarks, forecast, outcomes, peers
 from amberline.plans.book import RiskBook
 from amberline.schemas import GRAIN, SLICE
+from amberline.sources.store import Store
 from tests.building import calendar, event, settings, thresholds, volume, write_tables
 from tests.comparing import assert_same_rows
 
@@ -153,8 +154,11 @@ def test_weight_moves_to_the_kri_that_foretells_losses(spark, tmp_path):
         dim_date=calendar("2024-01-01", "2025-12-31"),
         kri_thresholds=thresholds(),
     )
-    proposal = {row.kri_id: row for row in JOBS["weight_calibration"](spark, folder).collect()}
+    output = str(tmp_path / "out")
+    proposal = {row.kri_id: row for row in JOBS["weight_calibration"](spark, folder, output).collect()}
     weights = {kri_id: row.proposed_weight for kri_id, row in proposal.items()}
+    published = Store(spark, output).read("reweighted_kri_thresholds")
+    assert dict(published.select("kri_id", "weight").collect()) == weights
     assert sum(weights.values()) == Decimal("1.3") and min(weights.values()) >= 0
     assert (max(weights, key=weights.get), min(weights, key=weights.get)) == ("KRI_11", "KRI_10")
     assert proposal["KRI_11"].proposed_score_correlation > 0.95 > proposal["KRI_11"].current_score_correlation

@@ -1,5 +1,7 @@
 """Streaming jobs reach the batch answer whatever the files, their order and the stops in between."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -145,3 +147,23 @@ def test_an_empty_inbox_and_then_malformed_records_block_nothing(spark, tmp_path
     assert Store(spark, folders["output_dir"]).read(MALFORMED).count() == 3
     with pytest.raises(InvalidInput, match="new folder"):
         jobs.stream_event_counts(spark, **folders, cutoff=date(2026, 1, 31))
+
+
+def test_a_file_far_older_than_those_already_read_still_counts(spark, tmp_path, folders):
+    def drop_and_count(number: int, modified: float) -> int:
+        file = tmp_path / f"inbox/event_feed/{number}.csv"
+        write_csv_file(file, EVENT_FEED, [delivery(number, event(f"E{number}"))])
+        os.utime(file, (modified, modified))
+        return jobs.stream_event_counts(spark, **folders).first().event_count
+
+    assert drop_and_count(1, time.time()) == 1
+    assert drop_and_count(2, time.time() - 400 * 86_400) == 2
+
+
+def test_a_new_progress_folder_reads_everything_again_but_adds_nothing(spark, tmp_path, folders, empty_dir):
+    write_csv_file(tmp_path / "inbox/event_feed/1.csv", EVENT_FEED, [delivery(1, event("E1"))])
+    write_csv_file(tmp_path / "inbox/volume_feed/1.csv", VOLUME_FEED, [delivery(1, volume())])
+    for attempt in ("first", "second"):
+        rows = jobs.refresh_folder(spark, empty_dir, **folders, progress_dir=str(tmp_path / attempt))
+        assert [row[INCIDENT_RATE.column] for row in rows.collect()] == [1.0]
+    assert Store(spark, folders["output_dir"]).read(VOLUME.name).count() == 1
