@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from amberline.functions.sql import added, all_of, named
 
@@ -55,12 +56,22 @@ def lookup(
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """Roughly the memory that the rows of a table without nested columns take, uncompressed."""
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
-    row_size = added([str(8 * (len(table.columns) + 1)), *texts])
+    """Roughly the memory that the rows of a table take, uncompressed."""
+    row_size = added(["8", *(_value_size(field.name, field.dataType) for field in table.schema)])
     return table.agg(F.expr(f"coalesce(sum({row_size}), 0)")).first()[0]
 
 
+def _value_size(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return added(["16", *(_value_size(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        items = f"aggregate({value}, 0L, (size, item) -> size + {_value_size('item', kind.elementType)})"
+        return f"16 + coalesce({items}, 0)"
+    return "8"
+
+
 def _is_small(table: DataFrame, size: int | None = None) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return (size_in_bytes(table) if size is None else size) <= limit

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from amberline.session import build_session
+from amberline.session import build_session, settings
 from amberline.skew.joins import BROADCAST_SETTING
 from tests.awkward import awkward_tables
-from tests.building import settings, write_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,14 +38,20 @@ def as_if_large(spark):
         yield
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,8 @@ from amberline.sources.csv_lines import parse_lines, read_lines
 from amberline.sources.store import Store
 from amberline.sources.tables import InvalidInput, Tables
 from tests.awkward import awkward_tables
-from tests.building import csv_line, event, frame, settings, volume, write_csv_file, write_tables
+from amberline.session import settings
+from tests.building import csv_line, event, frame, volume, write_csv_file, write_tables
 from tests.comparing import assert_same_rows
 
 TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "\\", '\\"', "\\N", "#", "\r", "a\r\nb", "a\nb", "\0"]

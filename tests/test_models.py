@@ -12,7 +12,8 @@ from amberline.models import benchmarks, forecast, outcomes, peers
 from amberline.plans.book import RiskBook
 from amberline.schemas import GRAIN, SLICE
 from amberline.sources.store import Store
-from tests.building import calendar, event, settings, thresholds, volume, write_tables
+from amberline.session import settings
+from tests.building import calendar, event, thresholds, volume, write_tables
 from tests.comparing import assert_same_rows
 
 SPLIT = outcomes.DEFAULT_SPLIT
