@@ -13,29 +13,25 @@ from pyspark.sql import functions as F
 from amberline.functions.sql import all_present, named, over, sums
 from amberline.schemas import GRAIN
 from amberline.session import materialize
-from amberline.skew.joins import lookup
 
 # Totals agree when they differ by no more than this share plus this many incidents.
 RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 0.0004, 0.04
 MAX_SWEEPS = 2_000
-MAX_SEGMENTS = 200_000
 _PASSES_PER_SWEEP = 20
 
-# Locations grow with the business. The combinations of the other three, its segments, normally don't.
+# Locations grow with the business. The combinations of the other three, its segments, don't.
 _SEGMENT = ["team", "product", "year_month"]
 
 
-def expected_incidents(components: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+def expected_incidents(components: DataFrame) -> DataFrame:
     """Add `expected_incidents` to each month and slice that has transactions and no null key."""
     rows = materialize(
         components.where(f"{all_present(GRAIN)} AND transactions_count > 0").select(
             *GRAIN, "transactions_count", "incidents"
         )
     )
-    segments = rows.groupBy(*_SEGMENT).agg(*sums(["incidents"])).limit(max_segments + 1).toArrow()
-    if 0 < segments.num_rows <= max_segments:
-        return _fit_by_segments(rows, segments)
-    return _fit_by_joins(rows)
+    segments = rows.groupBy(*_SEGMENT).agg(*sums(["incidents"])).toArrow()
+    return _fit_by_segments(rows, segments) if segments.num_rows else rows.selectExpr("*", "0D AS expected_incidents")
 
 
 def _fit_by_segments(rows: DataFrame, segments: pa.Table) -> DataFrame:
@@ -50,7 +46,7 @@ def _fit_by_segments(rows: DataFrame, segments: pa.Table) -> DataFrame:
     )
     numbered = segments.select(_SEGMENT).append_column("segment", pa.array(range(segments.num_rows)))
     location, exposure = over(["booking_location"]), "transactions_count * factor"
-    scaled = _scaled(exposure, f"sum(incidents) {location}", f"sum({exposure}) {location}")
+    scaled = f"coalesce(try_divide({exposure}, sum({exposure}) {location}) * sum(incidents) {location}, 0D)"
 
     def with_expected(source: DataFrame) -> DataFrame:
         factors = rows.sparkSession.createDataFrame(numbered.append_column("factor", [fit.factors]))
@@ -108,31 +104,5 @@ class SegmentFit:
         self._last_fit = fitted
 
 
-def _fit_by_joins(rows: DataFrame) -> DataFrame:
-    """Fit with all four factors kept in tables. Slower, but for any number of segments."""
-    columns = rows.columns
-    rows = rows.select("*", *named(expected_incidents="double(transactions_count)"))
-    off = f"abs(expected - actual) > greatest({RELATIVE_TOLERANCE} * actual, {ABSOLUTE_TOLERANCE})"
-    for _ in range(MAX_SWEEPS):
-        settled = True
-        for key in ("booking_location", *_SEGMENT):
-            totals = materialize(
-                rows.groupBy(key).agg(*named(actual="sum(incidents)", expected="sum(expected_incidents)"))
-            )
-            if not totals.where(off).isEmpty():
-                settled = False
-                rows = lookup(rows, totals, [key], spread_by=GRAIN).select(
-                    *columns, *named(expected_incidents=_scaled("expected_incidents", "actual", "expected"))
-                )
-        if settled:
-            return rows
-        rows = materialize(rows)
-    raise RuntimeError(f"expected incidents did not settle in {MAX_SWEEPS} sweeps")
-
-
-def _scaled(amount: str, actual: str, expected: str) -> str:
-    return f"coalesce(try_divide({amount}, {expected}) * {actual}, 0D)"
-
-
 def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
     return np.divide(above, below, out=np.zeros_like(below), where=below > 0)

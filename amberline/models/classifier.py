@@ -1,29 +1,29 @@
 """A logistic regression on categories, shared by the outcome models."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amberline.functions.sql import added, literal, named
+from amberline.functions.sql import literal, named
 from amberline.session import materialize
 
-# Only the commonest categories get a coefficient, so free text can't swell the model.
-MAX_CATEGORIES, MIN_ROWS_PER_CATEGORY = 200, 5
+# Categories are hashed to this many coefficients, so free text can neither swell the model nor crowd others out.
+COEFFICIENTS = 1 << 15
 # The inverse variance of the prior on each coefficient; it keeps rare categories near the average.
 PRIOR_STRENGTH = 4.0
 MAX_ITERATIONS = 30
 
 
-def learn_probability(past: DataFrame, traits: Mapping[str, str], outcome: str) -> str:
-    """An expression for the probability that boolean `outcome` is true, as learned from `past`.
+def with_probability(past: DataFrame, cases: DataFrame, traits: Mapping[str, str], outcome: str) -> DataFrame:
+    """Add to `cases` the `probability` that boolean `outcome` is true, as learned from `past`.
 
-    `traits` are expressions whose values are taken as categories, null included. A rare or unseen value
-    adds nothing. Past rows with equal traits are counted once and weighted, so the iterations don't run
-    over the raw rows, and the result is plain SQL that scores new rows within their scan.
+    `traits` are expressions whose values are taken as categories, null included. Every category counts,
+    however rare. Past rows with equal traits are counted once and weighted, so the iterations don't run
+    over the raw rows.
     """
     labels = {
         name: f"concat({literal(name + ':')}, coalesce(concat('=', string({sql})), ''))"
@@ -35,11 +35,10 @@ def learn_probability(past: DataFrame, traits: Mapping[str, str], outcome: str)
         .agg(*named(weight="double(count(*))"))
     ).select("label", "weight", *named(categories=f"array({', '.join(labels)})"))
     total, positive = counts.agg(F.sum("weight"), F.expr("sum(weight * label)")).fillna(0).first()
-    categories = _commonest(counts)
-    if positive in (0, total) or not categories:
-        return literal((positive + 1) / (total + 2))
+    if positive in (0, total):
+        return cases.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 
-    encoder = CountVectorizerModel.from_vocabulary(categories, "categories", "features")
+    encoder = HashingTF(numFeatures=COEFFICIENTS, inputCol="categories", outputCol="features")
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -48,20 +47,6 @@ def learn_probability(past: DataFrame, traits: Mapping[str, str], outcome: str)
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     ).fit(encoder.transform(counts))
-
-    effects = defaultdict(list)
-    for category, effect in zip(categories, model.coefficients.toArray()):
-        effects[category.partition(":")[0]] += [literal(category), literal(effect)]
-    log_odds = [literal(model.intercept)]
-    log_odds += [f"coalesce(map({', '.join(own)})[{labels[name]}], 0D)" for name, own in effects.items()]
-    return f"1 / (1 + exp(-{added(log_odds)}))"
-
-
-def _commonest(counts: DataFrame) -> list[str]:
-    frequencies = (
-        counts.select("weight", *named(category="explode(categories)"))
-        .groupBy("category")
-        .agg(*named(rows="sum(weight)"))
-        .where(f"rows >= {MIN_ROWS_PER_CATEGORY}")
-    )
-    return [row.category for row in frequencies.orderBy(F.desc("rows"), "category").take(MAX_CATEGORIES)]
+    described = cases.select("*", *named(categories=f"array({', '.join(labels.values())})"))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(encoder.transform(described)).select(*cases.columns, chance.alias("probability"))

@@ -13,7 +13,7 @@ from amberline.functions.events import DAYS_TO_CLOSE, is_over_sla
 from amberline.functions.grading import RED, Scorecard
 from amberline.functions.indicators import INDICATORS
 from amberline.functions.sql import UP_TO_THIS_ROW, literal, named, one_row_each, over
-from amberline.models.classifier import learn_probability
+from amberline.models.classifier import with_probability
 from amberline.operators.scoring import with_levels
 from amberline.schemas import DEFAULT_CUTOFF, GRAIN, SLICE
 from amberline.session import materialize
@@ -51,9 +51,8 @@ def sla_breaches(events: DataFrame, split: date = DEFAULT_SPLIT, cutoff: date =
     decided = events.where(is_over_sla(literal(cutoff))).select(
         "*", *named(breached=f"close_date IS NULL OR {DAYS_TO_CLOSE} > sla_days")
     )
-    past, cases = _split(decided, "event_date", split)
-    chance = learn_probability(past, _BREACH_TRAITS, "breached")
-    return cases.select("event_id", "breached", *named(breach_probability=chance))
+    scored = with_probability(*_split(decided, "event_date", split), _BREACH_TRAITS, "breached")
+    return scored.select("event_id", "breached", *named(breach_probability="probability"))
 
 
 def complaint_outcomes(events: DataFrame, split: date = DEFAULT_SPLIT) -> DataFrame:
@@ -61,9 +60,8 @@ def complaint_outcomes(events: DataFrame, split: date = DEFAULT_SPLIT) -> DataFr
     complaints = events.where("event_type = 'Complaint'").select(
         "*", *named(substantiated="CASE is_substantiated WHEN 1 THEN true WHEN 0 THEN false END")
     )
-    past, cases = _split(complaints, "event_date", split)
-    chance = learn_probability(past, _COMPLAINT_TRAITS, "substantiated")
-    return cases.select("event_id", "substantiated", *named(probability=chance))
+    scored = with_probability(*_split(complaints, "event_date", split), _COMPLAINT_TRAITS, "substantiated")
+    return scored.select("event_id", "substantiated", "probability")
 
 
 def red_next_month(
@@ -103,9 +101,8 @@ def red_next_month(
             ),
         )
     )
-    past, cases = _split(record, "year_month", split)
-    chance = learn_probability(past, _RED_TRAITS, "red_next_month")
-    return cases.select(*GRAIN, "kri_id", "red_next_month", *named(red_probability=chance))
+    scored = with_probability(*_split(record, "year_month", split), _RED_TRAITS, "red_next_month")
+    return scored.select(*GRAIN, "kri_id", "red_next_month", *named(red_probability="probability"))
 
 
 def _split(rows: DataFrame, day: str, split: date) -> tuple[DataFrame, DataFrame]:

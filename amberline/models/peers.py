@@ -12,7 +12,7 @@ from amberline.operators.scoring import with_levels
 from amberline.schemas import GRAIN, SLICE
 from amberline.session import materialize
 
-PROFILES_PER_TASK = 100_000
+TASKS = 16
 MAX_STARTS = 10
 
 
@@ -25,15 +25,15 @@ def peer_groups(kris: DataFrame, scorecard: Scorecard, groups: int = 5, min_mont
         .agg(*named(month_count="count(*)", profile=f"array({mean_points})"))
         .where(f"month_count >= {min_months}")
     )
-    if size := slices.count():
-        model = _fit(slices, groups, tasks=size // PROFILES_PER_TASK + 1)
+    if not slices.isEmpty():
+        model = _fit(slices, groups)
         slices = model.transform(slices.withColumn("features", array_to_vector(F.col("profile"))))
     else:
         slices = slices.withColumn("cluster_id", F.lit(0))
     return slices.select(*SLICE, "month_count", "cluster_id")
 
 
-def _fit(slices: DataFrame, groups: int, tasks: int) -> KMeansModel:
+def _fit(slices: DataFrame, groups: int) -> KMeansModel:
     """Run k-means until nothing moves, starting afresh if a group ends up empty.
 
     Starting points are drawn by position, so the profiles are laid out by their values alone. That
@@ -42,7 +42,7 @@ def _fit(slices: DataFrame, groups: int, tasks: int) -> KMeansModel:
     profiles = (
         slices.groupBy("profile")
         .agg(*named(weight="double(count(*))"))
-        .repartition(tasks, "profile")
+        .repartition(TASKS, "profile")
         .sortWithinPartitions("profile")
         .withColumn("features", array_to_vector(F.col("profile")))
         .persist()
