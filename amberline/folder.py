@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach, for the few things DataFrames can't do."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,16 @@ class Folder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    @contextmanager
+    def for_now(self) -> Iterator["Folder"]:
+        """Make a new folder that is removed at the end of a `with` block."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            file_system, path = self._resolve()
+            file_system.delete(path, True)
+
     def read_text(self, name: str) -> str:
         file_system, path = (self / name)._resolve()
         stream = file_system.open(path)

@@ -1,6 +1,6 @@
 """KRI weights under which the score foretells harm.
 
-A slice's harm after a month is its loss per 1,000 transactions over the following months, on a log
+A slice's harm after a month is its realised loss per 1,000 transactions over the following months, on a log
 scale so that one huge loss doesn't decide everything. Weights are a non-negative regression of harm
 on the KRIs' points, pulled towards the weights in force. The latest months are held out, to show whether
 the proposal does better on months that it has not seen.
@@ -17,11 +17,9 @@ from pyspark.sql import DataFrame
 
 from amberline.functions.dates import month_number
 from amberline.functions.grading import UNITS_PER_WEIGHT, Scorecard
-from amberline.functions.sql import all_present, literal, named, over
-from amberline.schemas import DEFAULT_CUTOFF, GRAIN, SLICE
+from amberline.functions.sql import literal, named
+from amberline.schemas import DEFAULT_CUTOFF
 
-# The types whose amount is money lost, and not just money involved.
-LOSS_TYPES = ("Incident", "Processing Error", "Complaint")
 HELD_OUT_MONTHS = 6
 # The weights in force count as much as this many months of slices.
 PRIOR_ROWS = 200
@@ -43,19 +41,16 @@ _RESULT = pa.schema(
 
 
 def propose_weights(
-    components: DataFrame,
-    events: DataFrame,
-    scorecard: Scorecard,
-    cutoff: date = DEFAULT_CUTOFF,
-    horizon_months: int = 3,
+    harmed: DataFrame, scorecard: Scorecard, cutoff: date = DEFAULT_CUTOFF, horizon_months: int = 3
 ) -> DataFrame:
     """One row per graded KRI, with its weight in force and the proposed one; both have the same total.
 
+    `harmed` has each case's components and later harm, as `operators.losses.with_later_harm` gives them.
     `harm_correlation` is that of the KRI's own points in the learning months. The two score correlations
     are those of the whole score in the held-out months, and are the same on every row.
     """
     levels = [kri.level_column for kri in scorecard.graded]
-    cases = _cases(components, events, scorecard, cutoff, horizon_months)
+    cases = _cases(harmed, scorecard, cutoff, horizon_months)
     learning, held_out = _Moments.of(cases, [*levels, "harm"])
     current = np.array([scorecard.units(kri) for kri in scorecard.graded], dtype=float)
     proposed = _fit(learning, current)
@@ -75,32 +70,16 @@ def propose_weights(
     return components.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
-def _cases(
-    components: DataFrame, events: DataFrame, scorecard: Scorecard, cutoff: date, horizon: int
-) -> DataFrame:
-    """Levels and later harm of each month and slice whose horizon has passed by the cutoff."""
-    losses = (
-        events.where(f"event_type IN {LOSS_TYPES} AND amount_chf > 0")
-        .groupBy(*named(month=month_number("event_date")), *SLICE)
-        .agg(*named(loss="double(sum(amount_chf))"))
-    )
+def _cases(harmed: DataFrame, scorecard: Scorecard, cutoff: date, horizon: int) -> DataFrame:
+    """The levels and later harm of each case, and whether it is held out. Net recoveries count as no harm."""
     levels = {kri.level_column: scorecard.level(kri, kri.formula()) for kri in scorecard.graded}
-    ahead = over(SLICE, "month", f"RANGE BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING")
-    age = f"{month_number(literal(cutoff))} - {horizon} - month"
+    harm = "log1p(1000 * greatest(double(later_loss_chf), 0) / later_transactions)"
+    age = f"{month_number(literal(cutoff))} - {horizon} - {month_number('year_month')}"
     return (
-        components.where(f"{all_present(GRAIN)} AND transactions_count > 0")
-        .select(*named(month=month_number("year_month"), **levels), *SLICE, "transactions_count")
-        .join(losses, ["month", *SLICE], "left")
-        .select(
-            *levels,
-            *named(
-                harm=f"log1p(1000 * coalesce(sum(loss) {ahead}, 0) / sum(transactions_count) {ahead})",
-                age=age,
-            ),
-        )
+        harmed.select(*named(**levels, harm=harm, age=age))
         .select("*", *named(held_out=f"age < {HELD_OUT_MONTHS}"))
         # A gap keeps the harm that is learned from apart from the harm that is held out.
-        .where(f"harm IS NOT NULL AND age >= 0 AND (held_out OR age >= {HELD_OUT_MONTHS + horizon - 1})")
+        .where(f"held_out OR age >= {HELD_OUT_MONTHS + horizon - 1}")
     )
 
 

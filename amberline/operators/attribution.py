@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions import grading
-from amberline.functions.dates import month_number
+from amberline.functions.dates import month_number, month_of
 from amberline.functions.grading import RED, Scorecard
-from amberline.functions.indicators import INDICATORS, VOLUME_COMPONENTS, rate
+from amberline.functions.indicators import EVENT_COMPONENTS, INDICATORS, VOLUME_COMPONENTS, rate
 from amberline.functions.sql import added, computed_once, literal, named, one_row_each, over
 from amberline.operators.dimensions import ReportingMonths
-from amberline.operators.indicators import event_contributions
+from amberline.operators.indicators import event_contributions, from_components
 from amberline.operators.scoring import with_levels
 from amberline.schemas import GRAIN, SLICE
 from amberline.session import materialize
@@ -57,13 +57,22 @@ def riskiest_slices(kris: DataFrame, scorecard: Scorecard, count: int = 10) -> D
     )
 
 
-def fragile_lights(components: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """The Amber and Red rates that would show a better light with a single event fewer."""
+def fragile_lights(components: DataFrame, events: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """The Amber and Red rates that would show a better light without the event that adds most to them.
+
+    An event adds 1, except that a substantiated complaint adds its flag, which may be larger.
+    """
+    largest_flags = (
+        events.where("event_type = 'Complaint' AND is_substantiated > 1")
+        .groupBy(*named(year_month=month_of("event_date")), *SLICE)
+        .agg(*named(largest_flag="max(is_substantiated)"))
+    )
     rates = [kri for kri in INDICATORS if kri.denominator in VOLUME_COMPONENTS]
     cases = (
         {
             "kri_id": literal(kri.kri_id),
             "numerator": kri.numerator,
+            "largest": "coalesce(largest_flag, 1)" if kri.numerator == "substantiated_complaints" else "1",
             "denominator": kri.denominator,
             "scale": str(kri.scale),
             **scorecard.bounds(kri),
@@ -72,10 +81,11 @@ def fragile_lights(components: DataFrame, scorecard: Scorecard) -> DataFrame:
     )
     lights = {
         name: grading.light(grading.level(rate(numerator, "denominator", "scale")))
-        for name, numerator in {"traffic_light": "numerator", "light_without": "(numerator - 1)"}.items()
+        for name, numerator in {"traffic_light": "numerator", "light_without": "(numerator - largest)"}.items()
     }
     return (
-        components.select(*GRAIN, one_row_each(cases))
+        components.join(largest_flags, list(GRAIN), "left")
+        .select(*GRAIN, one_row_each(cases))
         .where("numerator > 0 AND greenmax IS NOT NULL")
         .select(*GRAIN, "kri_id", "numerator", "denominator", *named(**lights))
         .where("traffic_light != light_without")
@@ -83,7 +93,7 @@ def fragile_lights(components: DataFrame, scorecard: Scorecard) -> DataFrame:
 
 
 def red_evidence(
-    kris: DataFrame, scorecard: Scorecard, events: DataFrame, months: ReportingMonths
+    components: DataFrame, scorecard: Scorecard, events: DataFrame, months: ReportingMonths
 ) -> DataFrame:
     """One row for each Red KRI value and event that feeds it.
 
@@ -93,13 +103,15 @@ def red_evidence(
     bits = {kri: 1 << position for position, kri in enumerate(INDICATORS)}
     is_red = added(f"if({kri.level_column} = {RED}, {bit}, 0)" for kri, bit in bits.items())
     is_fed = added(f"if({kri.evidence} != 0, {bit}, 0)" for kri, bit in bits.items())
-    reds = materialize(with_levels(kris, scorecard).select(*GRAIN, *named(red=is_red)))
+    counted = added(f"abs({name})" for name in EVENT_COMPONENTS if name != "closure_days")
+    kris = from_components(components.select("*", *named(counted=counted)))
+    reds = materialize(with_levels(kris, scorecard).select(*GRAIN, "counted", *named(red=is_red)))
     reds = reds.where("red != 0").select("*", *named(month=month_number("year_month")))
 
     shown = ["event_id", "event_type", "event_date", "severity", "amount_chf"]
     feeding = event_contributions(events, months).select(computed_once("month", *SLICE, *shown, fed=is_fed))
     return (
-        lookup(feeding.where("fed != 0"), reds, ["month", *SLICE], spread_by=["event_id"])
+        lookup(feeding.where("fed != 0"), reds, ["month", *SLICE], spread_by=["event_id"], weight="counted")
         .where("(red & fed) != 0")
         .select(
             "*",

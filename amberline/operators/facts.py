@@ -76,30 +76,37 @@ def rolling_incident_rate(
     )
 
 
-def spikes(events: DataFrame, baseline_days: int = 28) -> DataFrame:
-    """The days on which a location has far more events than its daily mean over the days before.
+def spikes(events: DataFrame, volume: DataFrame, baseline_days: int = 28) -> DataFrame:
+    """The days on which a location has far more events than on its usual day of business before.
 
-    Daily counts are close to Poisson, so the excess is measured in square roots of that mean. The mean
+    Days of business are those on which it reported volume. Unless they make up half of the `baseline_days`
+    before a day, there is no usual count and so no spike.
+
+    Daily counts are close to Poisson, so the excess is measured in square roots of their mean. That
     is taken as at least 1, which keeps a handful of events at a quiet location from standing out.
     """
     day = ["booking_location", "event_date"]
     baseline = f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
     before = over(["booking_location"], "unix_date(event_date)", baseline)
     commonest = "min(struct(-events AS rarity, root_cause)) FILTER (WHERE root_cause IS NOT NULL)"
+    business = volume.select("booking_location", *named(event_date="date", in_business="true")).dropna().distinct()
     return (
         events.groupBy(*day, "root_cause")
         .agg(*named(events="count(*)"))
         .groupBy(*day)
         .agg(*named(event_count="sum(events)", commonest=commonest))
+        .join(business, day, "full")
         .select(
             *day,
             "event_count",
             *named(
-                usual_count=f"coalesce(sum(event_count) {before}, 0) / {baseline_days}",
+                observed_days=f"count(in_business) {before}",
+                usual_count=f"avg(if(in_business, coalesce(event_count, 0), NULL)) {before}",
                 main_cause="commonest.root_cause",
                 main_cause_count="coalesce(-commonest.rarity, 0)",
             ),
         )
+        .where(f"2 * observed_days >= {baseline_days}")
         .where(f"event_count > usual_count + {SPIKE_DEVIATIONS} * sqrt(greatest(usual_count, 1))")
     )
 

@@ -1,6 +1,7 @@
 """Whether the tables fit together: keys, dimensions, and complete volume and submissions."""
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from amberline.functions.events import HIGH_SEVERITY
 from amberline.functions.indicators import INDICATORS, VOLUME_COMPONENTS
 from amberline.functions.sql import all_present, how_many, literal, named, over, sums
 from amberline.operators.dimensions import ReportingMonths
-from amberline.schemas import EVENTS, GRAIN, SLICE, VOLUME
+from amberline.schemas import DEFAULT_CUTOFF, EVENTS, GRAIN, SLICE, VOLUME
+from amberline.sources.tables import InvalidInput
 
 
 def key_violations(keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,6 +30,13 @@ def key_violations(keys: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def require_keys(keys: Mapping[str, DataFrame]) -> None:
+    """Refuse tables with a null or repeated key."""
+    if broken := key_violations(keys).first():
+        fault = "a null key" if broken.key_value is None else f"key {broken.key_value!r} twice"
+        raise InvalidInput(f"{broken.table_name} has {fault}")
+
+
 def dimension_violations(
     raw: DataFrame,
     volume: DataFrame,
@@ -175,29 +184,38 @@ def volume_completeness(volume: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def submission_faults(submitted: DataFrame) -> DataFrame:
-    """The months and slices of wide KRI submissions that are repeated, unusable or follow a gap."""
+def submission_faults(submitted: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The months and slices of wide KRI submissions that are missing, repeated or unusable.
+
+    A slice without a null value owes every month from its first submission to the last that has ended by the
+    cutoff. One that it didn't send has a `submission_count` of 0.
+    """
     values = [kri.short_name for kri in INDICATORS]
     missing = how_many(f"{value} IS NULL OR isnan({value})" for value in values)
     negative = how_many(f"coalesce({value} < 0, false)" for value in values)
-    month = month_number("year_month")
-    skipped = f"coalesce({month} - lag({month}) {over(SLICE, 'year_month')} - 1, 0)"
-    fault_count = "submission_count - 1 + missing_values + negative_values + months_skipped"
-    return (
+    counts = {
+        "submission_count": "sum(copies)",
+        "version_count": "count(*)",
+        "missing_values": f"sum(copies * {missing})",
+        "negative_values": f"sum(copies * {negative})",
+    }
+    faulty = (
         submitted.groupBy(*named(year_month=month_of("year_month")), *SLICE, *values)
         .agg(*named(copies="count(*)"))
         .groupBy(*GRAIN)
-        .agg(
-            *named(
-                submission_count="sum(copies)",
-                version_count="count(*)",
-                missing_values=f"sum(copies * {missing})",
-                negative_values=f"sum(copies * {negative})",
-            )
-        )
-        .select("*", *named(months_skipped=skipped))
-        .where(f"{fault_count} > 0 OR year_month IS NULL")
+        .agg(*named(**counts))
+        .where("submission_count > 1 OR missing_values + negative_values > 0 OR year_month IS NULL")
+    )
+    last_due = f"{month_number(literal(cutoff + timedelta(1)))} - 1"
+    skipped = (
+        submitted.where(all_present(GRAIN))
+        .groupBy(*SLICE)
+        .agg(*named(sent=f"collect_set({month_number('year_month')})"))
+        .where(f"array_min(sent) <= {last_due}")
+        .select(*SLICE, *named(month=f"explode(array_except(sequence(array_min(sent), {last_due}), sent))"))
+        .select(*named(year_month=month_start("month")), *SLICE, *named(**dict.fromkeys(counts, "0L")))
     )
+    return faulty.union(skipped)
 
 
 def _value_counts(raw: DataFrame, volume: DataFrame, key: str, *others: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Grading KRI values against thresholds and combining the grades into a risk score."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,10 @@ def with_score(kris: DataFrame, scorecard: Scorecard) -> DataFrame:
     return with_levels(kris, scorecard).select(*kris.columns, *named(risk_score=scorecard.score()))
 
 
-def risk_scores(kris: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """The score of each month and slice, with its numbers of Amber and Red KRIs."""
+def risk_scores(kris: DataFrame, scorecard: Scorecard, kept: Sequence[str] = GRAIN) -> DataFrame:
+    """The columns `kept` of each month and slice, with its score and its numbers of Amber and Red KRIs."""
     return with_levels(kris, scorecard).select(
-        *GRAIN,
+        *kept,
         *named(
             risk_score=scorecard.score(),
             amber_count=scorecard.count(AMBER),
@@ -79,6 +80,7 @@ def pooled_scores(graded: DataFrame) -> DataFrame:
         *named(
             graded_count="count(points)",
             ungraded_count="count_if(points IS NULL)",
+            amber_count="count_if(points = 0.5)",
             red_count="count_if(points = 1)",
             risk_score=grading.score(weighted_levels, total_units),
         )

@@ -12,7 +12,7 @@ from amberline.functions.sql import BEFORE_THIS_ROW, named, over, record
 from amberline.operators.percentiles import day_counts, day_percentile
 from amberline.schemas import EVENTS
 from amberline.session import materialize
-from amberline.skew.joins import sized
+from amberline.skew.joins import KeySet, sized
 from amberline.skew.ordering import cut_into_ranges
 
 _VERSION = record(EVENTS.columns)
@@ -117,9 +117,9 @@ def reporting_lateness(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def _with_replaced(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each version the stored row with its event_id, as struct `replaced`.
 
-    The ids first filter the stored table, which a small batch can do without shuffling it.
+    The ids first filter the stored table, of which a small batch reads little and shuffles nothing.
     """
-    known = stored.join(sized(versions.select("event_id")), "event_id", "semi")
+    known = KeySet.of(versions.select("event_id")).among(stored)
     known = known.select("event_id", *named(replaced=record(stored.columns)))
     return versions.join(known, "event_id", "left").select(*versions.columns, "replaced")
 

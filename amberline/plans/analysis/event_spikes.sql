@@ -7,10 +7,14 @@ days AS (
            ifnull(max(n) FILTER (root_cause IS NOT NULL), 0) AS main_cause_count
     FROM causes
     GROUP BY ALL
+),
+business AS (
+    FROM (SELECT DISTINCT booking_location, date AS event_date FROM fact_volume_daily)
+    LEFT JOIN days USING (booking_location, event_date)
 )
-SELECT d.booking_location, d.event_date, d.event_count, ifnull(sum(p.event_count), 0) / 28 AS usual_count,
-       d.main_cause, d.main_cause_count
+SELECT d.booking_location, d.event_date, d.event_count, count(*) AS observed_days,
+       avg(ifnull(p.event_count, 0)) AS usual_count, d.main_cause, d.main_cause_count
 FROM days d
-LEFT JOIN days p ON p.booking_location = d.booking_location AND d.event_date - p.event_date BETWEEN 1 AND 28
+JOIN business p ON p.booking_location = d.booking_location AND d.event_date - p.event_date BETWEEN 1 AND 28
 GROUP BY ALL
-HAVING d.event_count > usual_count + 6 * sqrt(greatest(usual_count, 1))
+HAVING observed_days >= 14 AND d.event_count > usual_count + 6 * sqrt(greatest(usual_count, 1))

@@ -1,6 +1,6 @@
 WITH counts AS (
     SELECT year_month, region, booking_location, team, product, kri_id,
-           CAST(sum(amount) AS BIGINT) AS numerator,
+           CAST(sum(amount) AS BIGINT) AS numerator, max(amount) AS largest,
            kri_id IN ('KRI_01', 'KRI_05', 'KRI_09', 'KRI_10', 'KRI_11', 'KRI_12') AS per_txn
     FROM {kri_inputs}
     WHERE kri_id != 'KRI_13'
@@ -8,7 +8,7 @@ WITH counts AS (
 ),
 reduced AS (
     SELECT *, if(per_txn, transactions_count, clients_count) AS denominator,
-           (numerator - 1) / denominator * if(per_txn, 1000, 10000) AS value_without
+           (numerator - largest) / denominator * if(per_txn, 1000, 10000) AS value_without
     FROM {kri_graded}
     JOIN counts USING (year_month, region, booking_location, team, product, kri_id)
     JOIN {monthly_volume} USING (year_month, region, booking_location, team, product)

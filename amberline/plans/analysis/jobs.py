@@ -83,13 +83,13 @@ def riskiest_slices(
 def fragile_lights(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Find the Amber and Red lights that hang on a single event, before they are escalated."""
     book = RiskBook(spark, data_dir, cutoff)
-    return attribution.fragile_lights(book.components, book.scorecard)
+    return attribution.fragile_lights(book.components, book.events, book.scorecard)
 
 
 def red_kri_evidence(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """List the events behind every Red KRI value."""
     book = RiskBook(spark, data_dir, cutoff)
-    return attribution.red_evidence(book.kris, book.scorecard, book.events, book.months)
+    return attribution.red_evidence(book.components, book.scorecard, book.events, book.months)
 
 
 def root_cause_pareto(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -101,7 +101,8 @@ def event_spikes(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, baseline_days: int = 28
 ) -> DataFrame:
     """Find the single days, such as outages, that inflate a location's month, with their main cause."""
-    return facts.spikes(RiskBook(spark, data_dir, cutoff).events, baseline_days)
+    book = RiskBook(spark, data_dir, cutoff)
+    return facts.spikes(book.events, book.volume, baseline_days)
 
 
 def linked_event_groups(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.models import weights
-from amberline.operators import calibration
+from amberline.operators import calibration, indicators, losses, scoring
 from amberline.plans.book import RiskBook
-from amberline.schemas import DEFAULT_CUTOFF
+from amberline.schemas import DEFAULT_CUTOFF, LOSSES
 from amberline.sources.store import Store
 
 
@@ -71,12 +71,12 @@ def weight_calibration(
     cutoff: date = DEFAULT_CUTOFF,
     horizon_months: int = 3,
 ) -> DataFrame:
-    """Propose weights under which a slice's score best foretells its losses in the next months.
+    """Propose weights under which a slice's score best foretells its realised losses in the next months.
 
     The proposal is also published in the layout of the threshold table, ready to be approved.
     """
     book = RiskBook(spark, data_dir, cutoff)
-    proposal = weights.propose_weights(book.components, book.events, book.scorecard, cutoff, horizon_months)
+    proposal = weights.propose_weights(_harmed(book, horizon_months), book.scorecard, cutoff, horizon_months)
     with Store(spark, output_dir).publishing() as store:
         store.replace_all(
             {
@@ -85,3 +85,16 @@ def weight_calibration(
             }
         )
     return store.read("weight_calibration")
+
+
+def light_loss_backtest(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, horizon_months: int = 3
+) -> DataFrame:
+    """Test whether each KRI's Amber and Red lights were followed by higher realised losses than its Green."""
+    book = RiskBook(spark, data_dir, cutoff)
+    values = indicators.to_long(indicators.from_components(_harmed(book, horizon_months)))
+    return losses.loss_by_light(scoring.grade(values, book.thresholds))
+
+
+def _harmed(book: RiskBook, horizon_months: int) -> DataFrame:
+    return losses.with_later_harm(book.components, book.events, book.read(LOSSES), book.cutoff, horizon_months)

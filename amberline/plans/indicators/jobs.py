@@ -11,6 +11,7 @@ from amberline.operators import backlog, dimensions, facts, indicators, profilin
 from amberline.plans.book import RiskBook
 from amberline.schemas import CALENDAR, DEFAULT_CUTOFF, LOCATIONS, PRODUCTS, TEAMS
 from amberline.sources.store import Store
+from amberline.sources.tables import InvalidInput
 
 # The published views, each with the column whose total reconciles it.
 VIEW_CONTROLS = {
@@ -94,9 +95,12 @@ def sql_views(
 
     By default they are views of this session, worked out whenever they are read. With a `database`
     they are lasting catalog views over results published in `output_dir`, for other applications.
+    That takes a catalog which outlives the application, such as a Hive metastore.
     """
     if bool(database) != bool(output_dir):
-        raise ValueError("lasting views need both a database and an output folder")
+        raise InvalidInput("lasting views need both a database and an output folder")
+    if database and not _is_lasting(spark, database):
+        raise InvalidInput("lasting views need a metastore; set spark.sql.catalogImplementation=hive")
     book = RiskBook(spark, data_dir, cutoff)
     views = {
         "v_events_clean": book.events,
@@ -120,6 +124,13 @@ def sql_views(
     return totals.withColumnRenamed("table_name", "view_name")
 
 
+def _is_lasting(spark: SparkSession, database: str) -> bool:
+    """Whether the database lies anywhere but in Spark's own in-memory catalog."""
+    catalog = database.partition(".")[0] if "." in database else spark.catalog.currentCatalog()
+    is_built_in = spark.conf.get(f"spark.sql.catalog.{catalog}", "builtin") == "builtin"
+    return not is_built_in or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def _create_catalog_views(store: Store, database: str, views: dict[str, DataFrame]) -> None:
     with store.publishing():
         store.replace_all(views)

@@ -7,20 +7,18 @@ if that is given.
 from datetime import date
 from functools import partial
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.functions.dates import month_of
-from amberline.functions.sql import named
+from amberline.folder import Folder
 from amberline.operators import admission, facts, indicators, integrity, profiling, quality, versions
 from amberline.operators.exceptions import exception_list
 from amberline.plans.book import RiskBook
-from amberline.schemas import DEFAULT_CUTOFF, EVENTS, INBOX_LINES, STAR_SCHEMA, VOLUME, TableSpec
-from amberline.session import materialize, side_by_side
+from amberline.schemas import DEFAULT_CUTOFF, EVENTS, STAR_SCHEMA, VOLUME, TableSpec
+from amberline.session import materialize, scratch_path, side_by_side
 from amberline.skew.joins import lookup
-from amberline.sources.csv_files import has_blank_record, has_large_file, read_csv
-from amberline.sources.csv_lines import LAYOUTS, parse_lines, read_lines
-from amberline.sources.store import Store
+from amberline.sources.csv_files import read_csv, write_csv
+from amberline.sources.csv_lines import LAYOUTS, inbox_lines, parse_lines
+from amberline.sources.store import Layout, Store
 from amberline.sources.tables import InvalidInput, Tables
 
 FACT_LAYOUTS = ("events", "volume")
@@ -36,10 +34,8 @@ def load_star_schema(spark: SparkSession, csv_dir: str, output_dir: str | None =
     with Store(spark, output_dir).publishing() as store:
         side_by_side(spark, *(partial(_load_table, store, spec, csv_dir) for spec in STAR_SCHEMA))
         loaded = {spec.name: store.read(spec.name).select(*spec.columns) for spec in STAR_SCHEMA}
-        keys = {spec.name: loaded[spec.name].select(spec.key) for spec in STAR_SCHEMA if spec.key}
-        if broken := integrity.key_violations(keys).first():
-            fault = "a null key" if broken.key_value is None else f"key {broken.key_value!r} twice"
-            raise InvalidInput(f"{broken.table_name} has {fault}")
+        keyed = (spec for spec in STAR_SCHEMA if spec.key)
+        integrity.require_keys({spec.name: loaded[spec.name].select(spec.key) for spec in keyed})
     return profiling.exact_profile(loaded)
 
 
@@ -47,14 +43,14 @@ def csv_load_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Parse event lines into a typed table, and quarantine malformed ones with file and line."""
-    return _load_layout(Store(spark, output_dir), _lines(spark, data_dir, csv_dir), "events")
+    return _load_layout(Store(spark, output_dir), inbox_lines(spark, data_dir, csv_dir), "events")
 
 
 def csv_load_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Parse volume lines into a typed table, and quarantine malformed ones with file and line."""
-    return _load_layout(Store(spark, output_dir), _lines(spark, data_dir, csv_dir), "volume")
+    return _load_layout(Store(spark, output_dir), inbox_lines(spark, data_dir, csv_dir), "volume")
 
 
 def csv_load_all_or_nothing(
@@ -66,14 +62,14 @@ def csv_load_all_or_nothing(
     over the files that they show as loaded, so no file is loaded twice.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
-    lines = _lines(spark, data_dir, csv_dir).where(f"layout IN {FACT_LAYOUTS}")
+    lines = inbox_lines(spark, data_dir, csv_dir).where(f"layout IN {FACT_LAYOUTS}")
     if "load_verdicts" in store:
         done = store.read("load_verdicts").where("loaded").select(*admission.FILE)
         lines = lookup(lines, done, admission.FILE, ["line_id"], "anti")
 
     def prepare(layout: str) -> DataFrame:
-        if LAYOUTS[layout].name not in store:
-            store.replace(LAYOUTS[layout].name, tables.read(LAYOUTS[layout]))
+        if (spec := LAYOUTS[layout]).name not in store:
+            store.replace(spec.name, tables.read(spec), Layout.of(spec))
         return materialize(parse_lines(lines, layout).lines.drop("line_text"))
 
     with store.publishing():
@@ -95,8 +91,10 @@ def csv_folder_to_kri(
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Go from raw CSV lines to typed facts and monthly KRIs; an id sent again keeps its last line."""
-    lines = _lines(spark, data_dir, csv_dir)
-    event_lines, volume_lines = (parse_lines(lines, layout) for layout in FACT_LAYOUTS)
+    lines = inbox_lines(spark, data_dir, csv_dir)
+    event_lines, volume_lines = side_by_side(
+        spark, *(parse_lines(lines, layout).stored for layout in FACT_LAYOUTS)
+    )
     with Store(spark, output_dir).publishing() as store:
         raw, volume, _ = store.replace_all(
             {
@@ -113,7 +111,11 @@ def csv_folder_to_kri(
 def csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Deliver six results as CSV files, and return the figures of every column as read back."""
+    """Deliver six results as CSV files, and return the figures of every column as read back.
+
+    Each result gets the plain folder <output_dir>/<name>, which any CSV tool can read. Earlier files are never
+    removed, so an output folder that already holds an export is refused: name a new one for each delivery.
+    """
     book = RiskBook(spark, data_dir, cutoff)
     kris = materialize(book.kris)
     exports = {
@@ -124,33 +126,25 @@ def csv_export(
         "dq_summary": quality.summary(book.raw_events, cutoff),
         "dq_issues_long": quality.issues(book.raw_events, cutoff),
     }
-    with Store(spark, output_dir).publishing() as store:
-        read_back = dict(zip(exports, store.replace_all(exports, as_csv=True)))
-    return profiling.column_totals(read_back).withColumnRenamed("table_name", "export_name")
+    folder = Folder(spark, output_dir or scratch_path(spark))
+    if used := exports.keys() & folder.names():
+        raise InvalidInput(f"{output_dir} already holds {min(used)}; export to a new folder")
 
+    def deliver(name: str) -> DataFrame:
+        write_csv(exports[name], (folder / name).path)
+        return read_csv(spark, (folder / name).path, dict(exports[name].dtypes))
 
-def _load_table(store: Store, spec: TableSpec, csv_dir: str) -> None:
-    path = f"{csv_dir}/{spec.name}.csv"
-    if list(spec.columns) == [spec.key] and has_blank_record(store.spark, path):
-        raise InvalidInput(f"{spec.name} has a null key")
-    rows = read_csv(store.spark, path, spec.columns, split=has_large_file(store.spark, path))
-    try:
-        if spec.date_column:
-            store.replace(spec.name, _by_month(rows, spec.date_column), partition_by=["year_month"])
-        else:
-            store.replace(spec.name, rows)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise InvalidInput(error.getMessageParameters()["errorMessage"]) from error
+    read_back = dict(zip(exports, side_by_side(spark, *(partial(deliver, name) for name in exports))))
+    return profiling.column_totals(read_back).withColumnRenamed("table_name", "export_name")
 
 
-def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    return read_lines(spark, csv_dir) if csv_dir else Tables(spark, data_dir).read(INBOX_LINES)
+def _load_table(store: Store, spec: TableSpec, csv_dir: str) -> None:
+    rows = read_csv(store.spark, f"{csv_dir}/{spec.name}.csv", spec.columns)
+    store.replace(spec.name, rows, Layout.of(spec))
 
 
 def _load_layout(store: Store, lines: DataFrame, layout: str) -> DataFrame:
-    parsed = parse_lines(lines, layout)
+    parsed = parse_lines(lines, layout).stored()
     with store.publishing():
         tables = {f"accepted_{layout}": parsed.records, f"rejected_{layout}": parsed.rejected}
         accepted, _ = store.replace_all(tables)
@@ -158,20 +152,6 @@ def _load_layout(store: Store, lines: DataFrame, layout: str) -> DataFrame:
 
 
 def _append_facts(store: Store, spec: TableSpec, rows: DataFrame) -> None:
-    """Append to a stored fact table in whichever layout the job that made it chose."""
-    layout = store.read(spec.name).columns
-    if "year_month" in layout:
-        rows = _by_month(rows, spec.date_column)
-    store.append(spec.name, versions.as_undelivered(rows) if "delivery_id" in layout else rows)
-
-
-def _by_month(rows: DataFrame, date_column: str) -> DataFrame:
-    """Arrange facts for one folder a month, sorted so that file statistics skip other days.
-
-    Rebalancing gives a small month one file and splits a large one over many tasks.
-    """
-    return (
-        rows.select("*", *named(year_month=month_of(date_column)))
-        .hint("rebalance", "year_month")
-        .sortWithinPartitions("year_month", date_column, "booking_location", "team", "product")
-    )
+    """Append to a stored fact table, which a refresh may have prepared for deliveries."""
+    takes_deliveries = "delivery_id" in store.read(spec.name).columns
+    store.append(spec.name, versions.as_undelivered(rows) if takes_deliveries else rows)

@@ -9,10 +9,14 @@ months AS (
            CAST(sum(len([v FOR v IN kris IF v < 0])) AS BIGINT) AS negative_values
     FROM sent
     GROUP BY ALL
+),
+owed AS (
+    SELECT CAST(unnest(generate_series(min(year_month), DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS year_month,
+           region, booking_location, team, product
+    FROM months
+    WHERE COLUMNS(*) IS NOT NULL
+    GROUP BY region, booking_location, team, product
 )
-SELECT *, CAST(ifnull(date_diff('month', lag(year_month) OVER one_slice, year_month) - 1, 0) AS INT)
-              AS months_skipped
-FROM months
-WINDOW one_slice AS (PARTITION BY region, booking_location, team, product ORDER BY year_month)
-QUALIFY year_month IS NULL OR submission_count > 1 OR missing_values > 0 OR negative_values > 0
-     OR months_skipped > 0
+FROM months WHERE year_month IS NULL OR submission_count > 1 OR missing_values > 0 OR negative_values > 0
+UNION ALL
+SELECT *, 0, 0, 0, 0 FROM owed ANTI JOIN months USING (year_month, region, booking_location, team, product)

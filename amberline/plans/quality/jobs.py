@@ -84,9 +84,9 @@ def dq_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.spelling_repairs(book.raw_events, book.volume, dimensions)
 
 
-def dq_affiliate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_affiliate_submissions(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Find the months that affiliates skipped, sent again or sent with unusable values."""
-    return integrity.submission_faults(RiskBook(spark, data_dir).read(AFFILIATE_KRIS))
+    return integrity.submission_faults(RiskBook(spark, data_dir).read(AFFILIATE_KRIS), cutoff)
 
 
 def events_without_volume(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -17,22 +17,24 @@ from amberline.operators import facts, indicators, versions
 from amberline.plans.book import RiskBook
 from amberline.schemas import EVENTS, GRAIN, VOLUME, TableSpec
 from amberline.session import materialize, side_by_side
-from amberline.skew.joins import join_null_safe, sized
-from amberline.sources.store import Store
+from amberline.skew.joins import KeySet
+from amberline.sources.store import Layout, Store
 from amberline.sources.tables import Tables
 
 TOTALS = "kri_totals"
 WITHOUT_ID = "deliveries_without_id"
+MONTHLY = Layout("year_month", GRAIN)
 
 
 def copy_facts(store: Store, tables: Tables, *specs: TableSpec) -> None:
     """Give the store its own copy of each fact table, unless it has one that takes deliveries."""
-    copies = {}
-    for spec in specs:
+
+    def copy(spec: TableSpec) -> None:
         rows = store.read(spec.name) if spec.name in store else tables.read(spec)
         if "delivery_id" not in rows.columns:
-            copies[spec.name] = versions.as_undelivered(rows.select(*spec.columns))
-    store.replace_all(copies)
+            store.replace(spec.name, versions.as_undelivered(rows), Layout.of(spec))
+
+    side_by_side(store.spark, *(partial(copy, spec) for spec in specs))
 
 
 def append_unseen(store: Store, name: str, deliveries: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def updated_totals(store: Store, name: str, changes: DataFrame, keys: Sequence[s
     if name not in store:
         return changes
     changes = materialize(changes)
-    stored = join_null_safe(store.read(name), sized(changes.select(*keys)), keys, "semi")
+    stored = KeySet.of(changes.select(*keys)).among(store.read(name))
     amounts = {
         column: f"CAST(sum({column}) AS {kind})"
         for column, kind in changes.dtypes
@@ -98,8 +100,8 @@ class LiveReport:
             copy_facts(store, self.book, EVENTS, VOLUME)
             if store.notes.get(self.name) != self._basis():
                 events = store.read(EVENTS.name).select("*", *named(sign="1"))
-                totals = store.replace(TOTALS, self._changes(events, store.read(VOLUME.name)))
-                store.replace(self.name, self._derived(totals))
+                totals = store.replace(TOTALS, self._changes(events, store.read(VOLUME.name)), MONTHLY)
+                store.replace(self.name, self._derived(totals), MONTHLY)
                 store.notes[self.name] = self._basis()
 
     def apply(self, event_deliveries: DataFrame, volume_deliveries: DataFrame) -> DataFrame:

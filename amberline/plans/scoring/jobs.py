@@ -1,15 +1,28 @@
 """Jobs that grade KRI values and combine them into the 0-100 risk score."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.operators import indicators, scoring
+from amberline.operators import facts, indicators, integrity, scoring
 from amberline.plans.book import RiskBook
-from amberline.schemas import AFFILIATE_KRIS, DEFAULT_CUTOFF, INBOX_LINES, THRESHOLD_HISTORY
-from amberline.sources.csv_lines import parse_lines
+from amberline.schemas import (
+    AFFILIATE_KRIS,
+    DEFAULT_CUTOFF,
+    EVENTS,
+    LONG_KRIS,
+    THRESHOLD_HISTORY,
+    THRESHOLDS,
+    VOLUME,
+)
+from amberline.session import materialize
+from amberline.sources.csv_files import SET_ASIDE, parse_csv, read_csv
+from amberline.sources.csv_lines import inbox_lines, parse_lines
 from amberline.sources.store import Store
-from amberline.sources.tables import Tables
+from amberline.sources.tables import InvalidInput
+
+KRI_FILE_LAYOUTS = {"wide": AFFILIATE_KRIS, "long": LONG_KRIS}
 
 
 def kri_graded(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -27,6 +40,26 @@ def risk_score(
     return Store(spark, output_dir).publish("risk_score", scores)
 
 
+def period_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date = date(2025, 4, 1),
+    last_month: date = date(2025, 6, 1),
+    cutoff: date = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Publish the KRIs and scores of a run of months, each named by any of its days, beside other periods'.
+
+    Only the period's volume is read, and no events that began after it. Earlier ones may still be open.
+    """
+    first, last = first_month.replace(day=1), last_month.replace(day=monthrange(last_month.year, last_month.month)[1])
+    book = RiskBook(spark, data_dir, cutoff)
+    events = facts.clean_events(book.read_between(EVENTS, date.min, last), cutoff)
+    kris = indicators.from_components(indicators.components(events, book.read_between(VOLUME, first, last), book.months))
+    report = scoring.risk_scores(kris, book.scorecard, kept=kris.columns)
+    return Store(spark, output_dir).publish(f"period_report_{first:%Y-%m}_{last:%Y-%m}", report)
+
+
 def score_threshold_history(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Score each month by the bounds and weights that were approved for its last day."""
     book = RiskBook(spark, data_dir, cutoff)
@@ -46,28 +79,56 @@ def score_precomputed(spark: SparkSession, data_dir: str, output_dir: str | None
         store.replace_all(
             {
                 "affiliate_kris_graded": graded.where("traffic_light IS NOT NULL"),
-                "score_precomputed": scoring.pooled_scores(graded).drop("ungraded_count"),
+                "score_precomputed": scoring.pooled_scores(graded).drop("ungraded_count", "amber_count"),
             }
         )
     return store.read("score_precomputed")
 
 
-def score_precomputed_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_precomputed_long(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Score KRI values sent as CSV lines in long layout, setting malformed lines aside."""
     book = RiskBook(spark, data_dir)
-    parsed = parse_lines(book.read(INBOX_LINES), "kri_long")
+    parsed = parse_lines(inbox_lines(spark, data_dir, csv_dir), "kri_long").stored()
     graded = scoring.grade(parsed.records, book.thresholds, keep_ungraded=True)
     with Store(spark, output_dir).publishing() as store:
         store.replace_all(
             {
                 "rejected_kri_long": parsed.rejected,
-                "score_precomputed_long": scoring.pooled_scores(graded).drop("red_count"),
+                "score_precomputed_long": scoring.pooled_scores(graded).drop("amber_count", "red_count"),
             }
         )
     return store.read("score_precomputed_long")
 
 
-def kri_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_csv_files(
+    spark: SparkSession, kri_files: str, layout: str, thresholds_file: str, output_dir: str | None = None
+) -> DataFrame:
+    """Grade and score a CSV file or folder of KRI values, in layout wide or long, against a thresholds file.
+
+    Fields bind by position. Malformed KRI records are set aside with their file and line, whereas a malformed
+    threshold or a null or repeated kri_id refuses the run.
+    """
+    if layout not in KRI_FILE_LAYOUTS:
+        raise InvalidInput(f"the layout is wide or long, not {layout}")
+    thresholds = read_csv(spark, thresholds_file, THRESHOLDS.columns)
+    integrity.require_keys({THRESHOLDS.name: thresholds.select(THRESHOLDS.key)})
+    records = materialize(parse_csv(spark, kri_files, KRI_FILE_LAYOUTS[layout].columns))
+    values = records.where("malformed IS NULL").drop(*SET_ASIDE)
+    graded = scoring.grade(indicators.to_long(values) if layout == "wide" else values, thresholds, keep_ungraded=True)
+    with Store(spark, output_dir).publishing() as store:
+        store.replace_all(
+            {
+                "malformed_kris": records.where("malformed IS NOT NULL").select(*SET_ASIDE),
+                "graded_kris": graded.where("traffic_light IS NOT NULL"),
+                "score_csv_files": scoring.pooled_scores(graded).drop("ungraded_count"),
+            }
+        )
+    return store.read("score_csv_files")
+
+
+def kri_long_to_wide(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Reshape KRI values sent as long CSV lines into one row per month and slice; the last line wins."""
-    parsed = parse_lines(Tables(spark, data_dir).read(INBOX_LINES), "kri_long")
+    parsed = parse_lines(inbox_lines(spark, data_dir, csv_dir), "kri_long")
     return indicators.to_wide(parsed.records, sent_order="line_id")

@@ -118,6 +118,13 @@ THRESHOLD_HISTORY = TableSpec(
     key="version_id",
 )
 
+# Ledger postings on events: positive for a loss, negative for a recovery.
+LOSSES = TableSpec(
+    "event_losses",
+    {"posting_id": "bigint", "event_id": "string", "posted_date": "date", "loss_chf": "decimal(18,2)"},
+    key="posting_id",
+)
+
 # A higher delivery_id is newer, and rows that share one are copies of each other.
 _DELIVERY = {"delivery_id": "bigint", "file_name": "string", "received_at": "timestamp"}
 EVENT_FEED = TableSpec("event_feed", {**_DELIVERY, **EVENTS.columns})

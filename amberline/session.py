@@ -17,11 +17,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Deliveries are never too late, so stream state has no watermark and must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table has a folder a month, and listing a few hundred of those isn't worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Months times slices overflow the small first-level hash map, which then only adds a lookup.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The JVM only interprets longer methods, which is slower than not fusing the operators.
@@ -32,6 +29,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_PROPERTY = "amberline.scratch"
 _scratch_roots: dict[tuple[str, str | None], Folder] = {}
 _scratch_lock = threading.Lock()
 
@@ -67,6 +65,8 @@ def scratch_path(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if short_lived := context.getLocalProperty(_SCRATCH_PROPERTY):
+        return f"{short_lived}/{uuid.uuid4().hex}"
     owner = (context.applicationId, shared)
     with _scratch_lock:
         if owner not in _scratch_roots:
@@ -76,13 +76,26 @@ def scratch_path(spark: SparkSession) -> str:
     return (_scratch_roots[owner] / uuid.uuid4().hex).path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write `rows` to shared scratch space and read them back, in session `spark` if given.
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give this thread and its side-by-side steps scratch space that goes away at the end of the block."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with Folder(spark, scratch_path(spark)).for_now() as folder:
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage: the rows are computed once, survive the loss of any executor, and give
     the planner their true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

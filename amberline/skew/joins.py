@@ -5,8 +5,9 @@ broadcast a table only after measuring it, and sort-merge it otherwise.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -15,6 +16,7 @@ from amberline.functions.sql import added, all_of, named
 BROADCAST_SETTING = "spark.amberline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_SHARE = 0.001
+LISTED_VALUES = 100
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,19 +37,25 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a stored `table` with one row per key.
 
     A small table is broadcast. Otherwise the rows of each hot key are spread over all partitions by the
-    columns `spread_by`, and only those keys' table rows are copied. Null equals null.
+    columns `spread_by`, and only those keys' table rows are copied. Null equals null. If the table knows
+    about how many rows each key has, name that column as `weight`; it saves a pass to find the hot ones.
     """
     if _is_small(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = f"xxhash64({', '.join(keys)})"
-    # A one-pass sketch that returns at most 1 / HOT_SHARE candidates.
-    hot = rows.select(*named(key_hash=key_hash)).freqItems(["key_hash"], HOT_SHARE).first()[0]
+    # Either way there are at most 1 / HOT_SHARE hot keys.
+    if weight:
+        total = table.agg(F.sum(weight)).first()[0] or 0
+        hot = [value for (value,) in table.where(f"{weight} > {total * HOT_SHARE}").selectExpr(key_hash).collect()]
+    else:
+        hot = rows.select(*named(key_hash=key_hash)).freqItems(["key_hash"], HOT_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     salts = f"if({is_hot}, {partitions}, 1)"
     rows = rows.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {salts})"))
@@ -55,10 +63,48 @@ def lookup(
     return join_null_safe(rows, table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """The keys of a stored change, for picking their rows out of a much larger table. Null equals null.
+
+    `nearby` lists the values of the first key column, or gives their range if they are many. It reaches the
+    scan, which then skips most of a table that is sorted by that column.
+    """
+
+    keys: DataFrame
+    size: int
+    nearby: Column
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        first = F.col(keys.columns[0])
+        measures = (F.min(first), F.max(first), F.bool_or(first.isNull()), F.approx_count_distinct(first))
+        size, lowest, highest, has_null, distinct = keys.agg(_total_size(keys), *measures).first()
+        nearby = first.between(lowest, highest)
+        if 1 < distinct <= LISTED_VALUES:
+            nearby = first.isin(keys.agg(F.collect_set(first)).first()[0])
+        return cls(keys, size, nearby | first.isNull() if has_null else nearby)
+
+    def __bool__(self) -> bool:
+        return self.size > 0
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return join_null_safe(rows.where(self.nearby), sized(self.keys, self.size), self.keys.columns, "semi")
+
+    def absent_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return join_null_safe(rows, sized(self.keys, self.size), self.keys.columns, "anti")
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """Roughly the memory that the rows of a table take, uncompressed."""
+    return table.agg(_total_size(table)).first()[0]
+
+
+def _total_size(table: DataFrame) -> Column:
     row_size = added(["8", *(_value_size(field.name, field.dataType) for field in table.schema)])
-    return table.agg(F.expr(f"coalesce(sum({row_size}), 0)")).first()[0]
+    return F.expr(f"coalesce(sum({row_size}), 0)")
 
 
 def _value_size(value: str, kind: DataType) -> str:

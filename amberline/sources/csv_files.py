@@ -2,41 +2,32 @@
 
 Files are UTF-8 with one header line, and fields bind by position. An unquoted empty field is null
 and a quoted one is empty text. Quotes are doubled, backslashes are plain, and nothing is trimmed.
-Quoted text may span lines.
+Quoted text may span lines. A blank line is a record of one null field.
 """
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions.fields import FULL_SHAPES, field_at, split_fields, typed
-from amberline.functions.sql import any_of, computed_once, literal, named
-from amberline.sources.text_lines import csv_records
+from amberline.functions.sql import any_of, computed_once, named
+from amberline.session import materialize
+from amberline.sources.csv_records import csv_records
+from amberline.sources.tables import InvalidInput
 
 ROWS_PER_FILE = 250_000
-BYTES_PER_TASK = 256 * 1024 * 1024
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_READ_OPTIONS = _DIALECT | {
-    "multiLine": True,
-    # Unless the null marker is text that never occurs, a quoted empty field is read as null too.
-    "nullValue": uuid.uuid4().hex,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unparsed",
-    "recursiveFileLookup": True,
-}
+# Where a record that doesn't fit stands, and its text.
+SET_ASIDE = ("source_file", "source_line", "malformed")
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write `rows` to a new folder, with a header in every file."""
     rows.write.options(
-        **_DIALECT,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         lineSep="\n",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timeZone="UTC",
@@ -44,75 +35,31 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], split: bool = False) -> DataFrame:
-    """The typed rows of a file or folder. Any action on them fails at the first malformed record.
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The typed rows of a file or folder, which is refused if any record is malformed."""
+    records = materialize(parse_csv(spark, path, columns))
+    if fault := records.where("malformed IS NOT NULL").select(*SET_ASIDE).sort(*SET_ASIDE).first():
+        raise InvalidInput("malformed record in {}, line {}: {:.200}".format(*fault))
+    return records.select(*columns)
 
-    Spark's own reader gives a whole file to one task once records may span lines. With `split`, files
-    are read in blocks instead, at the price of a further pass; see `has_large_file`.
-    """
-    if split:
-        fields = _fields_of(csv_records(spark, path), columns)
-    else:
-        reader = spark.read.schema(_text_schema(columns)).options(**_READ_OPTIONS)
-        fields = reader.csv(path, unescapedQuoteHandling="RAISE_ERROR")
-    refusal = f"raise_error(concat({literal(f'malformed record in {path}: ')}, malformed))"
-    return _convert(fields, columns).where(f"if(malformed IS NULL, true, {refusal})").drop("malformed")
-
-
-def stream_csv(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int
-) -> DataFrame:
-    """The typed rows of files as they are dropped in a folder.
-
-    Column `malformed` holds the text of a record that doesn't fit and is null otherwise, so that one
-    bad record can be set aside instead of blocking the stream for good.
-    """
-    reader = spark.readStream.schema(_text_schema(columns)).options(
-        **_READ_OPTIONS,
-        maxFilesPerTrigger=files_per_batch,
-        # By default a file that is a week older than the newest one is passed over.
-        maxFileAge="36500d",
-    )
-    return _convert(reader.csv(folder), columns)
-
-
-def has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task. Only the listing is read."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return not files.where(f"length > {BYTES_PER_TASK}").isEmpty()
 
+def parse_csv(spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Every record of the files or folders as a typed row, with the columns `SET_ASIDE`.
 
-def has_blank_record(spark: SparkSession, path: str) -> bool:
-    """Whether a file has an empty line outside quotes.
-
-    The CSV reader skips such lines, but in a list of single keys one stands for a null key.
+    `malformed` holds the text of a record that doesn't fit and is null otherwise, so that a bad record can
+    be set aside without losing those around it.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    unquoted = """regexp_replace(value, '"[^"]*+"', 'text')"""
-    return not files.where(rf"{unquoted} RLIKE r'\n\r?\n'").isEmpty()
-
-
-def _text_schema(columns: Mapping[str, str]) -> str:
-    return ", ".join([*(f"{name}_text string" for name in columns), "unparsed string"])
-
-
-def _fields_of(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Whole records split into the columns of `_text_schema`."""
-    texts = {f"{name}_text": field_at(position) for position, name in enumerate(columns)}
-    return records.select("*", *named(**split_fields("record_text"))).select(
-        *named(**texts, unparsed=f"if(size(fields) = {len(columns)}, NULL, record_text)")
-    )
-
-
-def _convert(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    values = {name: typed(f"{name}_text", kind, FULL_SHAPES) for name, kind in columns.items()}
+    values = {name: typed(field_at(n), kind, FULL_SHAPES) for n, (name, kind) in enumerate(columns.items())}
     misfit = any_of(
-        f"{name}_text IS NOT NULL AND {name} IS NULL"
-        for name, kind in columns.items()
+        f"{field_at(n)} IS NOT NULL AND {name} IS NULL"
+        for n, (name, kind) in enumerate(columns.items())
         if kind != "string"
     )
-    text = f"array_join(array({', '.join(f'{name}_text' for name in columns)}), ',', '')"
-    malformed = f"coalesce(unparsed, if({misfit}, {text}, NULL))"
-    return fields.select("*", *named(**values)).select(
-        computed_once(*columns, malformed=malformed)
+    malformed = f"if(array_size(fields) = {len(columns)} AND NOT {misfit}, NULL, record_text)"
+    return (
+        csv_records(spark, paths, len(columns))
+        .toDF("source_file", "source_line", "record_text")
+        .select("*", *named(**split_fields("record_text")))
+        .select("*", *named(**values))
+        .select(computed_once(*columns, "source_file", "source_line", malformed=malformed))
     )

@@ -7,10 +7,13 @@ Parsing is a projection, so a large file is spread over as many tasks as its lin
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from amberline.functions.fields import PLAIN_SHAPES, field_at, split_fields, typed
 from amberline.functions.sql import computed_once, literal, named
 from amberline.schemas import EVENTS, INBOX_LINES, LONG_KRIS, VOLUME, TableSpec
+from amberline.session import materialize
+from amberline.sources.tables import Tables
 from amberline.sources.text_lines import numbered_lines
 
 LAYOUTS = {"events": EVENTS, "volume": VOLUME, "kri_long": LONG_KRIS}
@@ -23,6 +26,11 @@ class ParsedLines:
     lines: DataFrame
     spec: TableSpec
 
+    def stored(self) -> "ParsedLines":
+        """The same lines parsed once and for all, for jobs that use both the records and the rejected ones."""
+        lines = self.lines.withColumn("line_text", F.expr("if(fault IS NULL, NULL, line_text)"))
+        return ParsedLines(materialize(lines), self.spec)
+
     @property
     def records(self) -> DataFrame:
         return self.lines.where("fault IS NULL").select("line_id", *self.spec.columns)
@@ -48,6 +56,11 @@ def parse_lines(lines: DataFrame, layout: str) -> ParsedLines:
     return ParsedLines(parsed, spec)
 
 
+def inbox_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    """The lines of the files in `csv_dir` if that is given, and otherwise the table `inbox_lines`."""
+    return read_lines(spark, csv_dir) if csv_dir else Tables(spark, data_dir).read(INBOX_LINES)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files in a folder, in the layout of `inbox_lines`.
 

@@ -4,26 +4,46 @@ Each write goes to a new subfolder of the table's folder. A small numbered manif
 lists the subfolders that make up every table. A run that stops early has written no manifest, so
 readers go on seeing the previous tables whole. Nothing is overwritten or removed; `superseded` names
 what a retention policy may clear. One job writes to a folder at a time.
+
+Appending touches no stored file, and an upsert retires just the files that hold one of its keys, so reading
+a table is always one plain scan.
 """
 
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from amberline.folder import Folder
-from amberline.functions.sql import all_of
-from amberline.session import scratch_path, side_by_side
-from amberline.skew.joins import size_in_bytes, sized
-from amberline.sources.csv_files import read_csv, write_csv
+from amberline.functions.dates import month_of
+from amberline.functions.sql import literal, named
+from amberline.schemas import TableSpec
+from amberline.session import materialize, scratch_path, side_by_side
+from amberline.skew.joins import KeySet
+
+# Keeps down what an upsert has to write again for one changed row.
+ROWS_PER_FILE = 1_000_000
+
+_FILE = "concat('_part=', substring_index(_metadata.file_path, '/_part=', -1))"
+
+
+class Layout(NamedTuple):
+    """A folder for each month of a date column, and an order within files, so that reads can skip both."""
 
-# A table that has been changed this often is rewritten whole, which keeps reading it cheap.
-MAX_PARTS = 16
+    by_month: str | None = None
+    order: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, spec: TableSpec) -> "Layout":
+        """Facts by month, and then by their key, or by day if they have none."""
+        return cls(spec.date_column, [spec.key or spec.date_column]) if spec.date_column else cls()
 
 
 class Store:
@@ -53,43 +73,30 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's rows. A table that is only ever replaced has one."""
-        return [(self.folder / part["rows"]).path for part in self._table(name)["parts"]]
+        return [(self.folder / name / part).path for part in self._table(name)["parts"]]
 
     def version(self, name: str) -> str:
         """A token that is new after every change to the table."""
-        return self._table(name)["parts"][-1]["rows"]
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table; within `publishing`, with the changes made so far."""
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        if table["format"] == "csv":
-            columns = {field.name: field.dataType.simpleString() for field in schema}
-            return read_csv(self.spark, self.paths(name)[0], columns)
-
-        def numbered(kind: str, columns: StructType) -> DataFrame:
-            reader = self.spark.read.schema(columns)
-            parts = (
-                reader.parquet((self.folder / part[kind]).path).withColumn("_part", F.lit(number))
-                for number, part in enumerate(table["parts"])
-                if kind in part
-            )
-            return reduce(DataFrame.unionByName, parts).alias(kind)
-
-        rows = numbered("rows", schema)
-        if key := table.get("key"):
-            replaced = numbered("keys", StructType([schema[column] for column in key]))
-            same_key = all_of(f"rows.{column} <=> keys.{column}" for column in key)
-            outdated = F.expr(f"{same_key} AND rows._part < keys._part")
-            rows = rows.join(sized(replaced, table["key_bytes"]), outdated, "anti")
-        return rows.select(*schema.names)
+        return self._table(name)["parts"][-1]
+
+    def read(self, name: str, months: tuple[date, date] | None = None) -> DataFrame:
+        """The current rows of a table; within `publishing`, with the changes made so far.
+
+        Given the first and last day of some `months`, a table that is stored by month opens no others.
+        """
+        rows = self._scan(name)
+        if months and "_month" in rows.columns:
+            rows = rows.where(f"_month BETWEEN {month_of(literal(months[0]))} AND {literal(months[1])}")
+        return rows.select(*self._schema(name).names)
 
     def superseded(self) -> list[str]:
-        """The subfolders of published tables that no longer hold current rows."""
-        parts = (part for table in self._tables.values() for part in table["parts"])
-        in_use = {path for part in parts for path in part.values()}
-        written = (f"{name}/{sub}" for name in self._tables for sub in (self.folder / name).names())
-        return [(self.folder / path).path for path in written if path not in in_use]
+        """The subfolders and files of published tables that no longer hold current rows."""
+        return [
+            (self.folder / name / path).path
+            for name, table in self._tables.items()
+            for path in [*(self.folder / name).names(), *table["retired"]]
+            if path not in table["parts"]
+        ]
 
     @contextmanager
     def publishing(self) -> Iterator["Store"]:
@@ -115,35 +122,25 @@ class Store:
         with self.publishing():
             return self.replace(name, rows)
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), as_csv: bool = False
-    ) -> DataFrame:
-        """Make `rows` the whole table and return them as written."""
-        part = self._new_part(name)
-        if as_csv:
-            write_csv(rows, (self.folder / part).path)
-        else:
-            rows.write.parquet((self.folder / part).path, partitionBy=list(partition_by))
-        self._tables[name] = {
-            "format": "csv" if as_csv else "parquet",
-            "schema": rows.schema.toNullable().jsonValue(),
-            "partition_by": list(partition_by),
-            "parts": [{"rows": part}],
-        }
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Make `rows` the whole table and return them as written. Later changes keep the layout."""
+        schema, part = rows.schema.toNullable().jsonValue(), self._write(name, rows, layout)
+        self._tables[name] = {"schema": schema, "layout": layout, "parts": [part], "retired": []}
         return self.read(name)
 
-    def replace_all(self, tables: dict[str, DataFrame], as_csv: bool = False) -> list[DataFrame]:
+    def replace_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side and return them as written."""
-        steps = (partial(self.replace, name, rows, as_csv=as_csv) for name, rows in tables.items())
-        return side_by_side(self.spark, *steps)
+        return side_by_side(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, creating it if need be, and return them as written."""
         if name not in self:
             return self.replace(name, rows)
-        part, written = self._write(name, self._conformed(name, rows))
+        table = self._tables[name]
+        part = self._write(name, self._conformed(name, rows), Layout(*table["layout"]))
+        written = self._scan(name, [part]).select(*self._schema(name).names)
         if not written.isEmpty():
-            self._add_part(name, {"rows": part})
+            table["parts"].append(part)
         return written
 
     def upsert(
@@ -152,19 +149,20 @@ class Store:
         """Put `rows` in place of the stored rows with the same key, and return them as written.
 
         Null equals null. If `touched` is given, its keys are cleared instead, whether or not `rows`
-        fills them again. Only the change is written, not the table.
+        fills them again. Files that hold none of the keys stay as they are.
         """
         if name not in self:
-            return self.replace(name, rows)
-        table = self._tables[name]
-        if table.get("key", list(key)) != list(key):
-            raise ValueError(f"{name} is keyed by {table['key']}, not {list(key)}")
-        part, written = self._write(name, self._conformed(name, rows))
-        key_part, keys = (part, written) if touched is None else self._write(name, touched.select(*key))
-        if size := size_in_bytes(keys.select(*key)):
-            table.update(key=list(key), key_bytes=table.get("key_bytes", 0) + size)
-            self._add_part(name, {"rows": part, "keys": key_part})
-        return written
+            return self.replace(name, rows, Layout("year_month" if "year_month" in key else None, key))
+        table, rows = self._tables[name], materialize(self._conformed(name, rows))
+        keys = KeySet.of((rows if touched is None else touched).select(*key))
+        if keys:
+            hit = keys.among(self._scan(name).select(*key, *named(_file=_FILE)))
+            files = sorted(file for (file,) in hit.select("_file").distinct().collect())
+            others = keys.absent_from(self._scan(name, files).select(*rows.columns)) if files else rows.limit(0)
+            written = self._write(name, rows.union(others), Layout(*table["layout"]))
+            self._retire(name, files)
+            table["parts"].append(written)
+        return rows
 
     @property
     def _tables(self) -> dict[str, dict]:
@@ -175,23 +173,45 @@ class Store:
             raise FileNotFoundError(f"no table {name} in {self.folder.path}")
         return self._tables[name]
 
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return rows.select(*schema.names).to(schema)
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._table(name)["schema"])
 
-    def _new_part(self, name: str) -> str:
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema(name).names).to(self._schema(name))
+
+    def _scan(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """One scan over the given parts or files of a table, by default over all, that skips retired files."""
+        table, folder, schema = self._table(name), self.folder / name, self._schema(name)
+        if Layout(*table["layout"]).by_month:
+            schema.add("_month", "date")
+        paths = ((folder / path).path for path in paths or table["parts"])
+        rows = self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+        retired = ", ".join(map(literal, table["retired"]))
+        return rows.where(f"{_FILE} NOT IN ({retired})") if retired else rows
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
         if not self._writing:
             raise RuntimeError("tables can only be changed within publishing()")
-        return f"{name}/{self._manifest['number'] + 1:08}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        part = self._new_part(name)
-        path = (self.folder / part).path
-        folders = [column for column in self._tables[name]["partition_by"] if column in rows.columns]
-        rows.write.parquet(path, partitionBy=folders)
-        return part, self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-    def _add_part(self, name: str, part: dict[str, str]) -> None:
-        self._tables[name]["parts"].append(part)
-        if len(self._tables[name]["parts"]) > MAX_PARTS:
-            self.replace(name, self.read(name))
+        part, folders = f"_part={self._manifest['number'] + 1:08}-{uuid.uuid4().hex[:12]}", []
+        if layout.by_month:
+            # Rebalancing gives a small month one file and splits a large one over many tasks.
+            folders = ["_month"]
+            rows = rows.select("*", *named(_month=month_of(layout.by_month))).hint("rebalance", "_month")
+        elif layout.order:
+            rows = rows.repartitionByRange(*layout.order)
+        if order := [*folders, *layout.order]:
+            rows = rows.sortWithinPartitions(*order)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet((self.folder / name / part).path, partitionBy=folders)
+        return part
+
+    def _retire(self, name: str, files: list[str]) -> None:
+        """Take files out of a table, and with its last file a whole part."""
+        table = self._tables[name]
+        retired = {*table["retired"], *files}
+        for part in {file.partition("/")[0] for file in files}:
+            own = {part + path.rpartition(part)[2] for path in self._scan(name, [part]).inputFiles()}
+            if own <= retired:
+                table["parts"].remove(part)
+                retired = {file for file in retired if not file.startswith(part)}
+        table["retired"] = sorted(retired)

@@ -5,9 +5,9 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from amberline.folder import Folder
+from amberline.functions.sql import literal
 from amberline.schemas import TableSpec
 from amberline.sources.store import Store
 
@@ -31,10 +31,9 @@ class Tables:
 
     def read_between(self, spec: TableSpec, first: date, last: date) -> DataFrame:
         """A fact table's rows from `first` to `last`. If it is stored by month, no other month is opened."""
-        rows = self.read(spec) if self._plain(spec).exists() else self._published.read(spec.name)
-        if "year_month" in rows.columns:
-            rows = rows.where(F.col("year_month").between(first.replace(day=1), last))
-        return rows.where(F.col(spec.date_column).between(first, last)).select(*spec.columns)
+        is_plain = self._plain(spec).exists()
+        rows = self.read(spec) if is_plain else self._published.read(spec.name, months=(first, last))
+        return rows.where(f"{spec.date_column} BETWEEN {literal(first)} AND {literal(last)}").select(*spec.columns)
 
     def check(self, *specs: TableSpec) -> None:
         """Refuse tables that lack a declared column or hold it in another type.

@@ -1,4 +1,4 @@
-"""Text files as numbered lines and as whole CSV records, however large a single file is."""
+"""Text files as numbered lines, however large a single file is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,9 +7,6 @@ from amberline.session import materialize
 from amberline.skew.joins import sized
 from amberline.skew.ordering import running_totals
 
-# A quote that stays open for longer than this is taken to be a stray one.
-MAX_LINES_PER_RECORD = 100_000
-
 
 def numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Every line's `line_text` and `file_name`, its `line_no` in the file and its `line_id` overall.
@@ -40,36 +37,3 @@ def numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
         *named(line_no="last_line_no - (last_read - read_order)"),
         "line_text",
     )
-
-
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The `record_text` of every record after the header, with quoted line breaks put back.
-
-    Lines with an odd number of quotes come in pairs: the first opens a record that the second closes.
-    Only the lines within such pairs are shuffled. A line without a partner stays as it is, and so
-    shows up as malformed.
-    """
-    lines = numbered_lines(spark, path, lineSep="\n")
-    odd = lines.where("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1""")
-    spanned = materialize(
-        running_totals(odd.select("file_name", "line_id"), ["file_name"], ["line_id"], place="1")
-        .groupBy("file_name", *named(pair="(place + 1) div 2"))
-        .agg(*named(opened_at="min(line_id)", closed_at="max(line_id)"))
-        .where(f"closed_at - opened_at < {MAX_LINES_PER_RECORD}")
-        .select("opened_at", *named(line_id="explode(sequence(opened_at, closed_at))"))
-    )
-    placed = lines.join(sized(spanned), "line_id", "left")
-    in_order = "sort_array(collect_list(struct(line_id, line_text))).line_text"
-    joined = (
-        placed.where("opened_at IS NOT NULL")
-        .groupBy("opened_at")
-        .agg(*named(line_no="min(line_no)", line_text=rf"array_join({in_order}, '\n')"))
-    )
-    without_cr = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return (
-        placed.where("opened_at IS NULL")
-        .select(*joined.columns)
-        .union(joined)
-        .where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-        .select(*named(record_text=without_cr))
-    )

@@ -1,92 +1,89 @@
-"""The drop folder as streams, and applying a stream to a store exactly once.
+"""The drop folder as a stream, and applying it to a store exactly once.
 
 An inbox has the subfolders `event_feed` and `volume_feed`, holding CSV files in those tables' layouts.
-Senders move complete files into place and never change them afterwards. Each is read by one task.
+Senders move complete files into place and never change them afterwards. Structured Streaming keeps track of
+the files, and each batch of them goes through the same strict, splittable reader as a load.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions.sql import literal, named, record
 from amberline.schemas import TableSpec
-from amberline.session import materialize
-from amberline.sources.csv_files import stream_csv
+from amberline.session import materialize, short_lived_scratch, side_by_side
+from amberline.sources.csv_files import SET_ASIDE, parse_csv
 from amberline.sources.store import Store
 
 FILES_PER_BATCH = 1_000
 MALFORMED = "malformed_deliveries"
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Inbox:
     spark: SparkSession
     path: str
+    feeds: Sequence[TableSpec]
     files_per_batch: int = FILES_PER_BATCH
 
-    def stream(self, *feeds: TableSpec) -> DataFrame:
-        """The records of the feeds as one stream. `feed` names a record's origin.
+    def drain(self, store: Store, apply: Callable[..., object], progress_dir: str | None = None) -> None:
+        """Pass every waiting file to `apply`, batch by batch, and stop. Call again for later files.
+
+        `apply` gets the typed records of each feed. One that doesn't fit its layout or lacks a delivery_id
+        is set aside with its file and line instead.
 
-        A record that doesn't fit its layout or lacks a delivery_id has its text in `malformed`.
+        All that a batch changes is published in one step, together with the batch's number. A batch that
+        Spark replays after a stop is therefore either recognised and skipped, or has left no trace.
         """
 
-        def records(spec: TableSpec) -> DataFrame:
-            folder = f"{self.path}/{spec.name}"
-            unnumbered = f"if(delivery_id IS NULL, string({record(spec.columns)}), NULL)"
-            return stream_csv(self.spark, folder, spec.columns, self.files_per_batch).select(
-                *spec.columns,
-                *named(feed=literal(spec.name), malformed=f"coalesce(malformed, {unnumbered})"),
+        def publish(files: list, number: int) -> None:
+            position = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+            if store.notes.get("batch") == position:
+                return
+            with short_lived_scratch(self.spark), store.publishing():
+                batches = side_by_side(self.spark, *(partial(self._read, feed, files) for feed in self.feeds))
+                malformed = reduce(DataFrame.union, (batch.select("feed", *SET_ASIDE) for batch in batches))
+                if not (malformed := malformed.where("malformed IS NOT NULL")).isEmpty():
+                    store.append(MALFORMED, malformed)
+                apply(*(batch.where("malformed IS NULL").drop("feed", *SET_ASIDE) for batch in batches))
+                store.notes["batch"] = position
+
+        query = (
+            reduce(DataFrame.union, map(self._arrivals, self.feeds))
+            .writeStream.foreachBatch(lambda files, number: publish(files.collect(), number))
+            .option("checkpointLocation", progress_dir or (store.folder / "_progress").path)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if "batch" not in store.notes:
+            # No file has ever come. An empty batch still gives readers their tables.
+            publish([], -1)
+
+    def _arrivals(self, feed: TableSpec) -> DataFrame:
+        """The paths of a feed's new files, `files_per_batch` at a time."""
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTING)
+        # By default a file that is a week older than the newest one is passed over.
+        reader.options(maxFileAge="36500d", maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return reader.load(f"{self.path}/{feed.name}").select("path", *named(feed=literal(feed.name)))
+
+    def _read(self, feed: TableSpec, files: list) -> DataFrame:
+        # Readers take a path for a pattern.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files if file.feed == feed.name]
+        unnumbered = f"if(delivery_id IS NULL, string({record(feed.columns)}), NULL)"
+        return materialize(
+            parse_csv(self.spark, paths, feed.columns).select(
+                *feed.columns,
+                "source_file",
+                "source_line",
+                *named(feed=literal(feed.name), malformed=f"coalesce(malformed, {unnumbered})"),
             )
-
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(records, feeds))
-
-
-def records_of(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The part of a batch that came from one feed, in that feed's columns."""
-    return batch.where(f"feed = {literal(spec.name)}").select(*spec.columns)
-
-
-def drain(
-    stream: DataFrame,
-    store: Store,
-    apply: Callable[[DataFrame], object],
-    progress_dir: str | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Pass every waiting file to `apply`, batch by batch, and stop. Call again for later files.
-
-    All that a batch changes is published in one step, together with the batch's number. A batch that
-    Spark replays after a stop is therefore either recognised and skipped, or has left no trace.
-    Malformed records are set aside and never reach `apply`.
-    """
-    spark = store.spark
-
-    def publish(batch: DataFrame, number: int) -> None:
-        # Written down even if it is to be skipped: stream state only advances when a batch is read.
-        batch = materialize(batch, spark)
-        position = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
-        if store.notes.get("batch") == position:
-            return
-        with store.publishing():
-            malformed = batch.where("malformed IS NOT NULL").select("feed", "malformed")
-            if not malformed.isEmpty():
-                store.append(MALFORMED, malformed)
-            apply(batch.where("malformed IS NULL"))
-            store.notes["batch"] = position
-
-    query = (
-        stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress_dir or (store.folder / "_progress").path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if "batch" not in store.notes:
-        # No file has ever come. An empty batch still gives readers their tables.
-        publish(spark.createDataFrame([], stream.schema).limit(0), -1)
+        )

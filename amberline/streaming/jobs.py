@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions.events import EXCEPTION_FLAGS
-from amberline.functions.sql import named, record
 from amberline.operators import facts, quality, scoring, versions
 from amberline.operators.exceptions import exception_list
 from amberline.plans.book import RiskBook
 from amberline.plans.refresh.merging import (
+    MONTHLY,
     LiveReport,
     append_unseen,
     copy_facts,
@@ -25,10 +25,10 @@ from amberline.plans.refresh.merging import (
 )
 from amberline.schemas import DEFAULT_CUTOFF, EVENT_FEED, GRAIN, SLICE, VOLUME, VOLUME_FEED
 from amberline.session import materialize, side_by_side
-from amberline.sources.store import Store
+from amberline.sources.store import Layout, Store
 from amberline.sources.tables import InvalidInput
 from amberline.streaming import totals
-from amberline.streaming.inbox import FILES_PER_BATCH, Inbox, drain, records_of
+from amberline.streaming.inbox import FILES_PER_BATCH, Inbox
 
 # The columns of an event that each job has to remember between batches.
 _RATE_INPUTS = ("event_id", "delivery_id", "event_type", "event_date", *SLICE)
@@ -49,12 +49,8 @@ def refresh_folder(
     book, store = RiskBook(spark, data_dir, cutoff), Store(spark, output_dir)
     report = LiveReport(book, store, "kri_scores", partial(scoring.with_score, scorecard=book.scorecard))
     report.start()
-
-    def apply(batch: DataFrame) -> None:
-        report.apply(records_of(batch, EVENT_FEED), records_of(batch, VOLUME_FEED))
-
-    stream = Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED, VOLUME_FEED)
-    drain(stream, store, apply, progress_dir)
+    inbox = Inbox(spark, inbox_dir, [EVENT_FEED, VOLUME_FEED], files_per_batch)
+    inbox.drain(store, report.apply, progress_dir)
     return store.read(report.name)
 
 
@@ -70,13 +66,13 @@ def stream_volume_append(
     with Store(spark, output_dir).publishing() as store:
         copy_facts(store, RiskBook(spark, data_dir), VOLUME)
         if name not in store:
-            store.replace(name, totals.volume_totals(store.read(VOLUME.name)))
+            store.replace(name, totals.volume_totals(store.read(VOLUME.name)), MONTHLY)
 
     def apply(batch: DataFrame) -> None:
         added = totals.volume_totals(append_unseen(store, VOLUME.name, batch))
         store.upsert(name, updated_totals(store, name, added, GRAIN), GRAIN)
 
-    drain(Inbox(spark, inbox_dir, files_per_batch).stream(VOLUME_FEED), store, apply)
+    Inbox(spark, inbox_dir, [VOLUME_FEED], files_per_batch).drain(store, apply)
     return store.read(name)
 
 
@@ -97,7 +93,7 @@ def stream_event_counts(
         counts = materialize(updated_totals(store, name, moved, keys))
         store.upsert(name, counts.where("event_count > 0"), keys, touched=counts)
 
-    drain(Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED), store, apply)
+    Inbox(spark, inbox_dir, [EVENT_FEED], files_per_batch).drain(store, apply)
     return store.read(name)
 
 
@@ -111,7 +107,7 @@ def stream_exceptions(
 ) -> DataFrame:
     """Keep the exceptions list current as events are opened, corrected, closed and reopened.
 
-    Stream state holds the newest version of each delivered event, so a batch reads no stored table.
+    All that has to be remembered of a delivered event is the number of its newest delivery.
     """
     name = "exceptions"
 
@@ -122,20 +118,15 @@ def stream_exceptions(
 
     with _store_at(spark, output_dir, as_of).publishing() as store:
         if name not in store:
-            store.replace(name, listed(versions.as_undelivered(RiskBook(spark, data_dir).raw_events)))
+            stored = versions.as_undelivered(RiskBook(spark, data_dir).raw_events)
+            store.replace(name, listed(stored), Layout(order=["event_id"]))
 
     def apply(batch: DataFrame) -> None:
-        current = batch.select("newest.*")
-        store.upsert(name, listed(current), ["event_id"], touched=current)
-
-    newest = (
-        Inbox(spark, inbox_dir, files_per_batch)
-        .stream(EVENT_FEED)
-        .where("event_id IS NOT NULL OR malformed IS NOT NULL")
-        .groupBy("event_id", "feed", "malformed")
-        .agg(*named(newest=f"max_by({record(_EXCEPTION_INPUTS)}, delivery_id)"))
-    )
-    drain(newest, store, apply, output_mode="update")
+        newer = merge_versions(store, "event_versions", batch.select("event_id", "delivery_id"))
+        current = batch.select(*_EXCEPTION_INPUTS).distinct().join(newer, "delivery_id", "semi")
+        store.upsert(name, listed(current), ["event_id"], touched=newer)
+
+    Inbox(spark, inbox_dir, [EVENT_FEED], files_per_batch).drain(store, apply)
     return store.read(name)
 
 
@@ -148,18 +139,17 @@ def stream_dq_monitor(
 ) -> DataFrame:
     """Log each delivery that fails a data-quality rule, and count failures per day of arrival.
 
-    Stream state holds the delivery_ids seen so far, so a record that comes again counts once.
+    The deliveries seen so far are stored, so a record that comes again counts once.
     """
     name, keys = "daily_failures", ["received_date", "source_system"]
     store = _store_at(spark, output_dir, cutoff)
 
     def apply(batch: DataFrame) -> None:
-        store.append("delivery_issues", quality.issues(records_of(batch, EVENT_FEED), cutoff))
-        failures = totals.failures_per_day(batch, cutoff)
-        store.upsert(name, updated_totals(store, name, failures, keys), keys)
+        unseen = append_unseen(store, "event_deliveries", batch)
+        store.append("delivery_issues", quality.issues(unseen, cutoff))
+        store.upsert(name, updated_totals(store, name, totals.failures_per_day(unseen, cutoff), keys), keys)
 
-    stream = Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED)
-    drain(stream.dropDuplicates(["delivery_id", "malformed"]), store, apply)
+    Inbox(spark, inbox_dir, [EVENT_FEED], files_per_batch).drain(store, apply)
     return store.read(name)
 
 
@@ -182,18 +172,17 @@ def stream_incident_rate(
             store.replace(name, totals.with_incident_rate(store.read(name), light))
         store.notes["light"] = light
 
-    def apply(batch: DataFrame) -> None:
-        events = records_of(batch, EVENT_FEED).select(*_RATE_INPUTS)
+    def apply(event_batch: DataFrame, volume_batch: DataFrame) -> None:
         changes, volume = side_by_side(
             spark,
-            partial(merge_versions, store, "event_versions", events),
-            partial(append_unseen, store, "volume_deliveries", records_of(batch, VOLUME_FEED)),
+            partial(merge_versions, store, "event_versions", event_batch.select(*_RATE_INPUTS)),
+            partial(append_unseen, store, "volume_deliveries", volume_batch),
         )
         moved = totals.incident_rate_changes(changes, volume, cutoff)
         rates = totals.with_incident_rate(updated_totals(store, name, moved, GRAIN), light)
         store.upsert(name, rates, GRAIN)
 
-    drain(Inbox(spark, inbox_dir, files_per_batch).stream(EVENT_FEED, VOLUME_FEED), store, apply)
+    Inbox(spark, inbox_dir, [EVENT_FEED, VOLUME_FEED], files_per_batch).drain(store, apply)
     return store.read(name).where("volume_rows > 0").drop("volume_rows")
 
 

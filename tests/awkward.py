@@ -58,10 +58,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "volume_feed": maker.feed([maker.volume() for _ in range(90)] + volume[:10]),
         "inbox_lines": maker.lines(),
         "affiliate_kris": [maker.affiliate_row() for _ in range(120)],
+        "event_losses": [maker.posting(n) for n in range(700)],
     }
 
 
 class _Maker(random.Random):
+    def posting(self, number: int) -> dict:
+        event_id = self.choice([None, "unknown", "E1", *(f"E{self.randrange(900)}" for _ in range(9))])
+        loss = self.choice([None, "0", "-80.25", "12.50", "900", "9999999999999999.99"])
+        return {"posting_id": number, "event_id": event_id, "posted_date": self.day(), "loss_chf": loss}
+
     def day(self) -> date | None:
         if self.random() < 0.06:
             return self.choice(_ODD_DAYS)

@@ -18,6 +18,7 @@ ALL_TABLES = (
     schemas.VOLUME_FEED,
     schemas.INBOX_LINES,
     schemas.AFFILIATE_KRIS,
+    schemas.LOSSES,
 )
 HOME = {"region": "North", "booking_location": "Harbour", "team": "Payments", "product": "Loans"}
 

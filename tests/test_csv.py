@@ -1,6 +1,8 @@
 """CSV in and out. The corrupt records here are made up for the tests."""
 
 import os
+import random
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,13 +12,13 @@ import pytest
 from amberline.plans.loading import jobs
 from amberline.plans.scoring.jobs import risk_score
 from amberline.schemas import EVENTS, INBOX_LINES, STAR_SCHEMA, TEAMS, VOLUME, TableSpec
-from amberline.sources import csv_files
-from amberline.sources.csv_files import read_csv, write_csv
+from amberline.session import settings
+from amberline.sources.csv_files import parse_csv, read_csv, write_csv
 from amberline.sources.csv_lines import parse_lines, read_lines
+from amberline.sources.csv_records import csv_records
 from amberline.sources.store import Store
 from amberline.sources.tables import InvalidInput, Tables
 from tests.awkward import awkward_tables
-from amberline.session import settings
 from tests.building import csv_line, event, frame, volume, write_csv_file, write_tables
 from tests.comparing import assert_same_rows
 
@@ -37,21 +39,19 @@ def write_star_schema(folder: Path, **rows: list) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_files_carry_every_value_without_loss(spark, tmp_path, as_if_large, split):
+def test_files_carry_every_value_without_loss(spark, tmp_path, as_if_large):
     columns = {"a": "string", "x": "double", "m": "decimal(18,2)", "t": "timestamp", "z": "string"}
     rows = [{"a": text, "z": text} for text in [*TEXTS, "﻿\U0001f30b", "long " * 9_000]]
     rows += [{"x": x} for x in (0.1 + 0.2, 1e-300, -1e300, float("inf"), float("nan"))]
     rows += [{"m": "-9999999999999999.99", "t": datetime(2025, 10, 26, 0, 30, 0, 123456, UTC)}]
     written = frame(spark, TableSpec("t", columns), rows)
     write_csv(written, str(tmp_path / "t"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "t"), columns, split).collect(), written.collect())
+    assert_same_rows(read_csv(spark, str(tmp_path / "t"), columns).collect(), written.collect())
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_windows_files_and_times_without_a_zone(spark, tmp_path, as_if_large, split):
+def test_windows_files_and_times_without_a_zone(spark, tmp_path, as_if_large):
     (tmp_path / "t.csv").write_bytes('﻿A,B\r\n1970-01-01 00:00:07,""\r\n,x\r\n'.encode())
-    rows = read_csv(spark, str(tmp_path / "t.csv"), {"t": "timestamp", "s": "string"}, split)
+    rows = read_csv(spark, str(tmp_path / "t.csv"), {"t": "timestamp", "s": "string"})
     assert_same_rows(rows.selectExpr("unix_seconds(t)", "s").collect(), [(7, ""), (None, "x")])
 
 
@@ -60,15 +60,49 @@ def test_one_large_file_is_read_in_blocks_that_cut_through_quoted_text(spark, tm
     events = [event(f"E{n}", root_cause=notes[n % 3], source_system=notes[n % 2]) for n in range(300)]
     write_csv_file(tmp_path / "events.csv", EVENTS, events)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv(spark, str(tmp_path / "events.csv"), EVENTS.columns, split=True)
+        rows = read_csv(spark, str(tmp_path / "events.csv"), EVENTS.columns)
     assert_same_rows(rows.collect(), frame(spark, EVENTS, events).collect())
 
 
-def test_a_large_file_with_a_stray_quote_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1_000)
-    rows = [volume()] * 20 + ['2025-01-01,Har"bour,R,T,P,1,2'] + [volume()] * 20
-    with pytest.raises(InvalidInput, match='malformed record.*Har"bour'):
-        jobs.load_star_schema(spark, write_star_schema(tmp_path, fact_volume_daily=rows))
+def records_one_by_one(text: str, fields: int) -> list[tuple[int, str]]:
+    field = r'(?:"(?:[^"]|"")*+"|[^,"\n]*)'
+    whole = re.compile(",".join([field] * fields) + "\r?")
+    lines, records, first = text.removesuffix("\n").split("\n"), [], 0
+    while first < len(lines):
+        ends = range(first + 1, len(lines) + 1)
+        end = next((end for end in ends if whole.fullmatch("\n".join(lines[first:end]))), first + 1)
+        records.append((first + 1, "\n".join(lines[first:end]).removesuffix("\r")))
+        first = end
+    return records[1:]
+
+
+@pytest.mark.parametrize("block_bytes", [40, 1_000_000])
+def test_random_quotes_give_the_same_records_however_files_are_cut(spark, tmp_path, block_bytes):
+    pieces = ['a,"\n', '",b\n', '"\n', 'x","y\n', "a,b\n", 'é,"q""\r\n', "\n", 'z"\r\n', "no quote\n" * 9]
+    texts = {f"{n}.csv": "A,B\n" + "".join(random.Random(n).choices(pieces, k=70)) for n in range(4)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    sizes = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.maxPartitionNum": "4"}
+    with settings(spark, sizes):
+        found = [(Path(name).name, *rest) for name, *rest in csv_records(spark, str(tmp_path), 2).collect()]
+    assert sorted(found) == [(name, *row) for name, text in texts.items() for row in records_one_by_one(text, 2)]
+
+
+def test_only_records_that_cross_a_block_are_shuffled(spark, tmp_path, as_if_large, capsys):
+    write_csv_file(tmp_path / "volume.csv", VOLUME, [volume()])
+    parse_csv(spark, str(tmp_path), VOLUME.columns).explain()
+    _, below_exchange = capsys.readouterr().out.split("Exchange")
+    assert "NOT is_whole" in below_exchange.partition("FileScan")[0]
+
+
+def test_quoted_line_ends_and_a_note_of_very_many_lines_survive_a_load(spark, tmp_path):
+    notes = ["x\r\ny", "line\n" * 150_000]
+    csv_dir, output = write_star_schema(tmp_path / "csv"), str(tmp_path / "out")
+    lines = ["header", *(csv_line(EVENTS, event(f"E{n}", root_cause=note)) for n, note in enumerate(notes))]
+    Path(csv_dir, f"{EVENTS.name}.csv").write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        jobs.load_star_schema(spark, csv_dir, output)
+    assert [row.root_cause for row in sorted(Tables(spark, output).read(EVENTS).collect())] == notes
 
 
 def test_each_malformed_line_is_named_with_its_fault(spark):
@@ -163,7 +197,7 @@ def test_a_range_of_loaded_and_appended_days_is_read_without_other_months(spark,
     jobs.load_star_schema(spark, write_star_schema(tmp_path / "csv", fact_events_raw=first_load), output)
     write_csv_file(tmp_path / "in/events_1.csv", EVENTS, [event("April", "2025-04-01"), event("late")])
     jobs.csv_load_all_or_nothing(spark, output, output, str(tmp_path / "in"))
-    january_files = list(Path(output).rglob("year_month=2025-01-01/*.parquet"))
+    january_files = list(Path(output).rglob("_month=2025-01-01/*.parquet"))
     assert len(january_files) == 2
     for file in january_files:
         file.write_text("spoilt by the test")
@@ -178,6 +212,9 @@ def test_a_range_of_loaded_and_appended_days_is_read_without_other_months(spark,
         ({EVENTS.name: [event(None)]}, "null key"),
         ({TEAMS.name: [{"team": "A"}, {"team": None}]}, "null key"),
         ({VOLUME.name: ["2025-01-01,too,few"]}, "malformed record"),
+        ({VOLUME.name: [volume(), '2025-01-01,Har"bour,R,T,P,1,2']}, 'line 3: .*Har"bour'),
+        ({VOLUME.name: [volume(), "", volume()]}, "malformed record.*line 3"),
+        ({EVENTS.name: [csv_line(EVENTS, event("E1")) + '"cut', event("E2"), event("E3")]}, "line 2"),
         ({EVENTS.name: [event("E1", amount_chf="0.125")]}, "malformed record"),
     ],
 )
@@ -190,10 +227,11 @@ def test_a_faulty_load_is_refused_and_leaves_the_tables_alone(spark, tmp_path, r
     assert Tables(spark, output).read(TEAMS).collect() == [("Earlier",)]
 
 
-def test_exports_have_headers_and_replace_earlier_ones(spark, tmp_path, awkward_dir):
+def test_an_export_folder_holds_the_plain_files_of_one_run(spark, tmp_path, awkward_dir):
     output = str(tmp_path / "out")
-    jobs.csv_export(spark, awkward_dir, output)
     jobs.csv_export(spark, write_tables(tmp_path / "data", fact_events_raw=[event("only")]), output)
-    (folder,) = Store(spark, output).paths("events_clean")
-    (file,) = Path(folder).glob("*.csv")
+    with pytest.raises(InvalidInput, match="new folder"):
+        jobs.csv_export(spark, awkward_dir, output)
+    (file,) = Path(output, "events_clean").rglob("*.csv")
+    assert file.parent.name == "events_clean"
     assert file.read_text().splitlines() == [",".join(EVENTS.columns), csv_line(EVENTS, event("only"))]

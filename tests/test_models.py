@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from amberline.catalog import JOBS
 from amberline.models import benchmarks, forecast, outcomes, peers
+from amberline.models.classifier import with_probability
 from amberline.plans.book import RiskBook
 from amberline.schemas import GRAIN, SLICE
-from amberline.sources.store import Store
 from amberline.session import settings
+from amberline.sources.store import Store
 from tests.building import calendar, event, thresholds, volume, write_tables
 from tests.comparing import assert_same_rows
 
@@ -45,6 +46,15 @@ def test_event_models_beat_the_best_constant_guess(spark, medium_dir, job, outco
     assert squared_error(rows, outcome, guess) < 0.9 * squared_error(rows, outcome, constant)
 
 
+def test_a_rare_strong_category_counts_beside_hundreds_of_frequent_notes(spark):
+    past = spark.range(12_004).selectExpr(
+        "if(id < 4, 'rare', concat('note ', id % 300)) AS note", "id < 4 OR id div 300 % 5 = 0 AS upheld"
+    )
+    cases = spark.sql("SELECT explode(array('rare', 'note 7', 'unseen')) AS note")
+    chances = dict(with_probability(past, cases, {"note": "note"}, "upheld").collect())
+    assert chances["rare"] > 1.5 * max(chances["note 7"], chances["unseen"])
+
+
 def test_the_red_model_beats_each_kris_own_share(spark, medium_dir):
     rows = JOBS["red_next_month_model"](spark, medium_dir).toPandas()
     rows["share"] = rows.red_next_month.astype(float).groupby(rows.kri_id).transform("mean")
@@ -84,11 +94,11 @@ def test_expected_incidents_meet_every_total_with_one_factor_each(spark, request
     assert design @ np.linalg.lstsq(design * 1.0, log_rate)[0] == pytest.approx(log_rate, abs=1e-6)
 
 
-def test_expected_incidents_with_too_many_segments_to_hold(spark, tmp_path):
+def test_expected_incidents_of_a_hand_worked_table(spark, tmp_path):
     places = [{"booking_location": place, "team": team} for place in "AB" for team in "XY"]
     events = [event(f"E{i}{n}", **place) for i, place in enumerate(places) for n in range(1 + 2 * i)]
     folder = write_tables(tmp_path, fact_events_raw=events, fact_volume_daily=[volume(**p) for p in places])
-    fitted = benchmarks.expected_incidents(RiskBook(spark, folder).components, max_segments=1)
+    fitted = benchmarks.expected_incidents(RiskBook(spark, folder).components)
     assert [row.expected_incidents for row in fitted.orderBy(*GRAIN).collect()] == pytest.approx(
         [4 * 6 / 16, 4 * 10 / 16, 12 * 6 / 16, 12 * 10 / 16]
     )
@@ -146,12 +156,13 @@ def test_weight_moves_to_the_kri_that_foretells_losses(spark, tmp_path):
     events = []
     for n, day in ((n, day) for n in range(60) for day in days):
         kinds = {"Limit Breach": n % 2, "Reconciliation Break": n % 3, "Processing Error": True}
-        columns = {"booking_location": f"L{n}", "amount_chf": "9000" if n % 2 else "10"}
+        columns = {"booking_location": f"L{n}", "loss_chf": "9000" if n % 2 else "10"}
         events += [event(f"{n}{day}{kind}", day, event_type=kind, **columns) for kind in kinds if kinds[kind]]
     folder = write_tables(
         tmp_path,
         fact_events_raw=events,
         fact_volume_daily=[volume(day, booking_location=f"L{n}") for n in range(60) for day in days],
+        event_losses=[row for row in events if row["event_type"] == "Processing Error"],
         dim_date=calendar("2024-01-01", "2025-12-31"),
         kri_thresholds=thresholds(),
     )

@@ -1,10 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from amberline.session import materialize, scratch_path, side_by_side
-from amberline.sources import store as store_module
-from amberline.sources.store import Store
+from amberline.session import materialize, scratch_path, short_lived_scratch, side_by_side
+from amberline.sources.store import Layout, Store
 
 
 def pairs(spark, *rows: str):
@@ -46,13 +46,32 @@ def test_upserts_replace_add_and_remove_by_key(spark, tmp_path):
     assert contents(spark, tmp_path) == [("a", 3), ("a", 4), ("c", 1), ("d", 2), (None, 2)]
 
 
-def test_a_much_changed_table_is_rewritten_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+def test_many_small_changes_rewrite_no_untouched_file_and_leave_a_plain_scan(spark, tmp_path, as_if_large, capsys):
+    def days(*rows: tuple[int, int]):
+        values = ", ".join(f"({key}, DATE '2025-{month:02}-10')" for key, month in rows)
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t(k, day)")
+
     with Store(spark, str(tmp_path)).publishing() as store:
-        for n in range(3):
-            store.upsert("t", pairs(spark, f"('same', {n})", f"('{n}', {n})"), ["k"])
-    assert len(store.paths("t")) == 1
-    assert contents(spark, tmp_path) == [("0", 0), ("1", 1), ("2", 2), ("same", 2)]
+        store.replace("t", days((-1, 1), (-2, 2), (-3, 3), (-4, 3)), Layout("day", ["k"]))
+        (base,) = store.paths("t")
+        for n in range(10):
+            store.append("t", days((n, 1)))
+            store.upsert("t", days((-3, 3 + n)), ["k"])
+    assert [Path(path).parent.name for path in store.superseded() if path.startswith(base)] == ["_month=2025-03-01"]
+    assert len(list(tmp_path.rglob("_month=2025-02-01/*.parquet"))) == 1
+    months = {key: day.month for key, day in contents(spark, tmp_path)}
+    assert months == {-1: 1, -2: 2, -3: 12, -4: 3} | dict.fromkeys(range(10), 1) and store.read("t").count() == 14
+    store.read("t").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_short_lived_scratch_space_takes_only_its_own_files_along(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (files,) = side_by_side(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert lasting.count() == materialize(lasting).count() == 3
 
 
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):

@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import date
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,13 +15,13 @@ from amberline.operators import facts, quality, scoring
 from amberline.operators.exceptions import exception_list
 from amberline.plans.book import RiskBook
 from amberline.plans.refresh.merging import WITHOUT_ID
-from amberline.schemas import DEFAULT_CUTOFF, EVENT_FEED, GRAIN, VOLUME, VOLUME_FEED
+from amberline.schemas import DEFAULT_CUTOFF, EVENT_FEED, EVENTS, GRAIN, VOLUME, VOLUME_FEED
 from amberline.sources.store import Store
 from amberline.sources.tables import InvalidInput
 from amberline.streaming import jobs, totals
 from amberline.streaming.inbox import MALFORMED
 from tests.awkward import awkward_tables
-from tests.building import delivery, event, frame, thresholds, volume, write_csv_file, write_tables
+from tests.building import csv_line, delivery, event, frame, thresholds, volume, write_csv_file, write_tables
 from tests.comparing import assert_same_rows
 
 TABLES = awkward_tables(seed=1)
@@ -149,6 +150,20 @@ def test_an_empty_inbox_and_then_malformed_records_block_nothing(spark, tmp_path
         jobs.stream_event_counts(spark, **folders, cutoff=date(2026, 1, 31))
 
 
+@pytest.mark.parametrize("job", [jobs.refresh_folder, jobs.stream_exceptions])
+def test_a_record_cut_inside_a_quote_takes_no_good_one_along(spark, tmp_path, folders, empty_dir, job):
+    notes = ["plain", "a, b", "two\nlines"]
+    good = [delivery(n, event(f"E{n}", severity="High", root_cause=notes[n % 3])) for n in range(9)]
+    # The cut-off record is made up for the test.
+    cut = csv_line(EVENT_FEED, delivery(99, event("cut", root_cause="it ends, here"))).partition(" here")[0]
+    write_csv_file(tmp_path / "inbox/event_feed/day [1].csv", EVENT_FEED, [*good[:2], cut, *good[2:]])
+    job(spark, empty_dir, **folders)
+    store = Store(spark, folders["output_dir"])
+    assert store.read(EVENTS.name if EVENTS.name in store else "exceptions").count() == 9
+    (aside,) = store.read(MALFORMED).collect()
+    assert (unquote(aside.source_file).endswith("day [1].csv"), aside.source_line, aside.malformed) == (True, 4, cut)
+
+
 def test_a_file_far_older_than_those_already_read_still_counts(spark, tmp_path, folders):
     def drop_and_count(number: int, modified: float) -> int:
         file = tmp_path / f"inbox/event_feed/{number}.csv"
