@@ -13,12 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from amberline.functions.sql import named
 from amberline.llm.arrays import GOLDEN, Ragged, eight_bytes_from, run_starts
 from amberline.llm.batches import CHUNK_BYTES, chunks, map_documents
-from amberline.llm.expressions import TEXT
 from amberline.llm.shuffles import bounded_sample
 
 BLOCK_BYTES = 256
@@ -27,11 +26,14 @@ MIXER_RATE, MIXER_STEP, REFINER_RATE = 0.003, 0.1, 0.02
 GATES, LEVELS = 8, 32
 LOGIT_UNIT = 1 / 16
 
-_TEXTS_SIDE_BY_SIDE = 16
+_TEXTS_SIDE_BY_SIDE = 32
 _SCORED_AT_ONCE = 4 << 20
 _PAGE_CELLS = 4096
 _PAGE = "page int, counts binary"
 
+_ONE_HOT = np.eye(GATES, dtype=np.float32)
+_FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, axis=1)
+
 
 @dataclass(frozen=True)
 class Contexts:
@@ -83,55 +85,80 @@ class MixingModel:
 
     def bits(self, texts: Ragged) -> np.ndarray:
         """The code length of each text."""
-        grams, longest_first = self.contexts.grams(texts), np.argsort(-texts.lengths)
+        evidence, longest_first = self._evidence(texts), np.argsort(-texts.lengths)
         total = np.zeros(len(texts))
         for rows in np.split(longest_first, range(_TEXTS_SIDE_BY_SIDE, len(texts), _TEXTS_SIDE_BY_SIDE)):
-            total[rows] = self._read(grams, texts.offsets[rows], texts.offsets[rows + 1])[0]
+            total[rows] = self._read(evidence, texts.offsets[rows], texts.offsets[rows + 1])[0]
         return total
 
     def warmed_up(self, texts: Ragged) -> "MixingModel":
         """The model that starts where reading the texts, four at a time, has led."""
-        model, grams = self, self.contexts.grams(texts)
+        model, evidence = self, self._evidence(texts)
         for first in range(0, len(texts), 4):
             rows = first + np.argsort(-texts.lengths[first : first + 4])
-            _, weights, corrections = model._read(grams, texts.offsets[rows], texts.offsets[rows + 1])
+            _, weights, corrections = model._read(evidence, texts.offsets[rows], texts.offsets[rows + 1])
             model = MixingModel(self.contexts, self.logits, weights.mean(axis=0), corrections.mean(axis=0))
         return model
 
-    def _read(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Read texts side by side, the longest first: their bits, and the weights and corrections they end with."""
-        weights, corrections = (np.repeat(start[None], len(starts), 0) for start in (self.weights, self.corrections))
+    def _evidence(self, texts: Ragged) -> "_Evidence":
+        numbered = pa.array(self.contexts.grams(texts)).dictionary_encode()
+        grams = numbered.dictionary.to_numpy()
+        halves = [self.logits.take(cells) for cells in self.contexts.cells(grams)]
+        bits = np.unpackbits((grams >> 56).astype(np.uint8))
+        return _Evidence(
+            numbers=numbered.indices.to_numpy(),
+            inputs=np.stack([halves[0::2], halves[1::2]], axis=2).view(np.uint64)[..., 0],
+            signs=(bits.view(np.int8) * 2 - 1).view(np.uint64),
+            gates=(grams >> 53).astype(np.uint8) & GATES - 1,
+        )
+
+    def _read(self, evidence: "_Evidence", starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Read texts side by side, the longest first: their bits, and their last weights and corrections."""
+        # Naming the type matters: on an array whose type came out of a pickle, `np.add.at` is many times slower.
+        weights = np.full((len(starts), *self.weights.shape), self.weights, np.float32)
+        corrections = np.full((len(starts), *self.corrections.shape), self.corrections, np.float32)
         total = np.zeros(len(starts))
         for done in range(0, ends[0] - starts[0], BLOCK_BYTES):
             going = np.count_nonzero(starts + done < ends)
             places = starts[:going, None] + np.arange(done, done + BLOCK_BYTES)
-            block, present = grams.take(places, mode="clip"), places < ends[:going, None]
-            total[:going] += self._predict_and_learn(block, present, weights[:going], corrections[:going])
+            past_end = places >= ends[:going, None]
+            total[:going] += evidence.predict_and_learn(places, past_end, weights[:going], corrections[:going])
         return total, weights, corrections
 
-    def _predict_and_learn(
-        self, grams: np.ndarray, present: np.ndarray, weights: np.ndarray, corrections: np.ndarray
+
+@dataclass(frozen=True)
+class _Evidence:
+    """What the predictors say, worked out once for each distinct gram; `numbers` has every byte's gram.
+
+    `inputs` has each predictor's log odds and `signs` the true bits as 1 or -1, eight signed bytes to a number.
+    """
+
+    numbers: np.ndarray
+    inputs: np.ndarray
+    signs: np.ndarray
+    gates: np.ndarray
+
+    def predict_and_learn(
+        self, places: np.ndarray, past_end: np.ndarray, weights: np.ndarray, corrections: np.ndarray
     ) -> np.ndarray:
-        """The bits of one block of each text. Arrays run over text, (predictor,) bit of the byte, and byte."""
-        texts, shape = len(grams), (len(grams), len(self.contexts.orders), 8, BLOCK_BYTES)
-        packed = np.stack([self.logits.take(cells) for cells in self.contexts.cells(grams)], axis=1)
-        inputs = packed[..., None].view(np.int8).swapaxes(2, 3).astype(np.float32, order="C").reshape(shape)
-        previous_kind = (grams >> 53).astype(np.uint8) & GATES - 1
-        gates = (previous_kind[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-
-        mixed = np.einsum("tpbn,tpbn->tbn", (weights * LOGIT_UNIT @ gates).reshape(shape), inputs)
-        levels = np.clip(2 * mixed + LEVELS // 2, 0, LEVELS - 1).astype(np.intp)
-        levels += np.arange(0, corrections.size, LEVELS).reshape(texts, 8, 1)
-        refined = np.clip(mixed + corrections.take(levels), -15, 15)
-
-        masks = np.uint8(128) >> np.arange(8, dtype=np.uint8)[:, None]
-        signs = ((grams >> 56).astype(np.uint8)[:, None] & masks > 0) * np.float32(2) - 1
-        surprise = 1 + np.exp(-signs * refined) * present[:, None].astype(np.float32)
+        """The bits of one block of each text, after which its weights and corrections take a step."""
+        texts, grams = len(places), self.numbers.take(places, mode="clip").astype(np.intp)
+        inputs, signs = _unpacked(self.inputs.take(grams, axis=1)), _unpacked(self.signs.take(grams))
+        gates = _ONE_HOT.take(self.gates.take(grams), axis=0)
+        weights = weights.swapaxes(0, 1)
+
+        mixed = np.einsum("p...,p...->...", gates @ (weights * LOGIT_UNIT), inputs)
+        levels = (2 * mixed + LEVELS // 2).clip(0, LEVELS - 1).astype(np.int32) + _FIRST_LEVELS[:texts]
+        levels = levels.astype(np.intp)
+        mixed += corrections.take(levels, mode="clip")
+
+        surprise = 1 + np.exp(mixed.clip(-15, 15) * -signs)
+        if past_end[-1, -1]:
+            surprise[past_end] = 1
         errors = signs - signs / surprise
 
-        inputs *= errors[:, None]
-        slopes = inputs.reshape(texts, -1, BLOCK_BYTES) @ gates.swapaxes(1, 2)
-        weights += np.clip(MIXER_RATE * LOGIT_UNIT * slopes, -MIXER_STEP, MIXER_STEP)
+        inputs *= errors
+        weights += (MIXER_RATE * LOGIT_UNIT * (gates.swapaxes(1, 2) @ inputs)).clip(-MIXER_STEP, MIXER_STEP)
         np.add.at(corrections.reshape(-1), levels.ravel(), REFINER_RATE * errors.ravel())
         return np.log2(surprise).reshape(texts, -1).sum(axis=1)
 
@@ -145,16 +172,16 @@ def train_mixing_model(
     own counts are left out meanwhile, or the mixer would learn to trust contexts seen only there. Without
     training texts, every bit starts at even odds.
     """
-    texts = _terminated(training)
+    texts = training.select("doc_id", "text")
     pages = texts.select("text").mapInArrow(partial(_count_pages, contexts), _PAGE)
     counts = np.zeros(contexts.size, np.int64)
     for batch in pages.repartition("page").mapInArrow(partial(_sum_pages, contexts), _PAGE).toArrow().to_batches():
         _add_pages(counts, batch)
     logits = _bit_logits(counts)
 
-    sample = Ragged.of_bytes(bounded_sample(texts, warmup_docs, warmup_bytes)["text"].combine_chunks())
+    sample = _terminated(bounded_sample(texts, warmup_docs, warmup_bytes)["text"].combine_chunks())
     contexts.count(sample, counts, sign=-1)
-    weights = np.full((len(contexts.orders) * 8, GATES), 1 / len(contexts.orders), np.float32)
+    weights = np.full((len(contexts.orders), GATES, 8), 1 / len(contexts.orders), np.float32)
     warm = MixingModel(contexts, _bit_logits(counts), weights, np.zeros((8, LEVELS), np.float32)).warmed_up(sample)
     return MixingModel(contexts, logits, warm.weights, warm.corrections)
 
@@ -166,22 +193,23 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     """
 
     def kernel(chunk: pa.RecordBatch) -> dict:
-        texts = Ragged.of_bytes(chunk["text"])
+        texts = _terminated(chunk["text"])
         bits = model.bits(texts)
         return {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / texts.lengths}
 
     columns = "log10_probability double, bits_per_byte double"
-    return map_documents(_terminated(docs), kernel, columns, _SCORED_AT_ONCE)
+    return map_documents(docs.select("doc_id", "text"), kernel, columns, _SCORED_AT_ONCE)
 
 
-def _terminated(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", *named(text=f"concat(binary({TEXT}), X'FF')"))
+def _terminated(texts: pa.Array) -> Ragged:
+    """The bytes of each text, and then one that UTF-8 never uses."""
+    return Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"\xff", b""))
 
 
 def _count_pages(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(contexts.size, np.int64)
     for chunk in chunks(batches, CHUNK_BYTES):
-        contexts.count(Ragged.of_bytes(chunk["text"]), counts)
+        contexts.count(_terminated(chunk["text"]), counts)
     return _pages(counts)
 
 
@@ -218,5 +246,9 @@ def _bit_logits(counts: np.ndarray) -> np.ndarray:
     return logits.view(np.uint32).ravel()
 
 
+def _unpacked(numbers: np.ndarray) -> np.ndarray:
+    return numbers[..., None].view(np.int8).astype(np.float32)
+
+
 def _top(count: int) -> np.uint64:
     return np.uint64((1 << 64) - (1 << 64 - 8 * count))

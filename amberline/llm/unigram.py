@@ -1,5 +1,7 @@
 """An add-one unigram model of words: the baseline that richer language models are read against."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from amberline.functions.sql import named
 from amberline.llm.arrays import Ragged, word_hashes
-from amberline.llm.batches import map_documents
+from amberline.llm.batches import chunks, map_documents
 from amberline.llm.shuffles import settle
 
-_COUNTED_AT_ONCE = 4 << 20
+_HASHED_AT_ONCE = 1 << 18
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 1 << 21) -> DataFrame:
@@ -23,11 +25,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 1
     Words with more than one in `frequent_words` of all tokens, so at most that many, are broadcast. The
     others are joined, and none of them can be a hot key.
     """
-    counts = settle(
-        map_documents(training.select("doc_id", "text"), _count_words, "word long, n long", _COUNTED_AT_ONCE)
-        .groupBy("word")
-        .agg(*named(n="sum(n)"))
-    )
+    per_task = training.select("text").mapInArrow(_count_words, "word long, n long")
+    counts = settle(per_task.groupBy("word").agg(*named(n="sum(n)")))
     ends = training.count()
     words, kinds = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     tokens, kinds = words + ends, kinds + (ends > 0)
@@ -61,9 +60,10 @@ def _words(docs: pa.RecordBatch) -> Ragged:
     return Ragged(words.values.view(np.int64), words.offsets)
 
 
-def _count_words(docs: pa.RecordBatch) -> dict:
-    words, counts = np.unique(_words(docs).values, return_counts=True)
-    return {"row": np.zeros(len(words), int), "word": words, "n": counts}
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = np.concatenate([_words(chunk).values for chunk in chunks([batch], _HASHED_AT_ONCE)])
+        yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
 
 
 def _look_up(docs: pa.RecordBatch, known_words: np.ndarray, counts: np.ndarray) -> dict:

@@ -33,7 +33,7 @@ def unigram_brute_force(texts, training):
 def bits_one_at_a_time(model, text):
     grams = model.contexts.grams(Ragged.of_bytes(pa.array([text])))
     logits = [model.logits[cells].view(np.int8).reshape(-1, 4) for cells in model.contexts.cells(grams)]
-    weights = model.weights.reshape(-1, 8, context_mixing.GATES).astype(float)
+    weights = model.weights.swapaxes(1, 2).astype(float)
     corrections, total = model.corrections.astype(float), 0.0
     for block in range(0, len(text), context_mixing.BLOCK_BYTES):
         slopes, errors = np.zeros_like(weights), np.zeros_like(corrections)
