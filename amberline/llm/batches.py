@@ -46,7 +46,7 @@ def map_groups(rows: DataFrame, key: str, kernel: Kernel, columns: str, rows_at_
         for batch in _ending_with_groups(batches, key):
             starts = run_starts(batch[key].to_numpy())
             results = [kernel(part) for part in _slices(batch, starts[run_starts(starts // rows_at_once)])]
-            joined = {name: np.concatenate([result[name] for result in results]) for name in layout.names}
+            joined = {name: _joined([result[name] for result in results]) for name in layout.names}
             yield _to_batch(joined, layout)
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
@@ -75,5 +75,9 @@ def _slices(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatc
     return (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
 
 
+def _joined(parts: list) -> Sequence:
+    return pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
+
+
 def _to_batch(columns: Mapping[str, Sequence], layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[name] for name in layout.names], schema=layout)

@@ -19,13 +19,12 @@ from amberline.llm.expressions import DOCUMENT_KEY, let
 from amberline.llm.shuffles import attach, join_hot, settle
 
 _PIECE = "start int, length int, anchor long, digest long"
-_SPANS = "array<struct<start: long, end: long>>"
 _HASHED_AT_ONCE = 1 << 17
 _PIECES_SORTED_AT_ONCE = 64
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 200, keep_first: bool = True, pieces_per_anchor: int = 512
+    docs: DataFrame, min_length: int = 200, keep_first: bool = True, pieces_per_block: int = 512
 ) -> DataFrame:
     """Cut every byte that lies in a string of `min_length` bytes which also starts at an earlier place.
 
@@ -36,26 +35,26 @@ def remove_repeats(
     Returns for every row `doc_id`, `n_bytes`, the maximal removed `spans` (UTF-8 offsets, end exclusive), the
     remaining bytes `kept`, and those as `text`, where a character cut in two becomes U+FFFD.
 
-    Equal pieces, known by two 64-bit hashes, enter the suffix order once. An anchor with more than
-    `pieces_per_anchor` different pieces is dealt out anew, suffix by suffix, so every sort is small.
+    Equal pieces, known by two 64-bit hashes, enter the suffix order once. No sort gets much more than
+    `pieces_per_block` pieces, however many share an anchor.
     """
     texts = docs.select(*named(doc_id=DOCUMENT_KEY), "text")
     pieces = _recurring(map_documents(texts, partial(_cut_pieces, min_length), _PIECE, _HASHED_AT_ONCE))
-    pieces = _split_crowded(pieces, texts, min_length, pieces_per_anchor)
-    originals = settle(
-        pieces.groupBy("anchor", "digest").agg(*named(copies="count(*)", first="min(struct(doc_id, start, length))"))
-    )
+    place = "struct(doc_id, start, length)"
+    originals = settle(pieces.groupBy("anchor", "digest").agg(*named(copies="count(*)", first=f"min({place})")))
     copies = join_hot(pieces, originals.where("copies > 1"), ["anchor", "digest"])
     if keep_first:
-        copies = copies.where("struct(doc_id, start, length) != first")
-    spans = (
-        _matches_in_suffix_order(originals, texts, min_length, keep_first)
+        copies = copies.where(f"{place} != first")
+    spans = settle(
+        _matches_in_suffix_order(_contested(originals, texts, pieces_per_block), min_length, keep_first)
         .union(copies.select("doc_id", "start", "length"))
         .groupBy("doc_id")
-        .agg(*named(spans="collect_set(struct(start, length))"))
+        .agg(*named(spans="collect_list(struct(start, length))"))
+    )
+    columns = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    return map_documents(texts.join(spans.hint("merge"), "doc_id", "left"), _cut_spans, columns).select(
+        "doc_id.doc_id", "n_bytes", "spans", "kept", *named(text="make_valid_utf8(string(kept))")
     )
-    cut = map_documents(attach(texts, spans, "doc_id", "left"), _cut_spans, f"n_bytes long, spans {_SPANS}, kept binary")
-    return cut.select("doc_id.doc_id", "n_bytes", "spans", "kept", *named(text="make_valid_utf8(string(kept))"))
 
 
 def longest_previous_factors(positions: np.ndarray, common: np.ndarray, at_least: int = 1) -> np.ndarray:
@@ -95,19 +94,7 @@ def _cut_pieces(min_length: int, docs: pa.RecordBatch) -> dict:
     firsts = run_starts(places)
     anchors = span_hashes(texts.values, places[firsts], np.full(len(firsts), anchor_length))
     lengths = np.diff(firsts, append=len(suffixes)) + min_length - 1
-    return _describe_pieces(texts, suffixes[firsts], lengths, anchors)
-
-
-def _single_suffixes(min_length: int, docs: pa.RecordBatch) -> dict:
-    """One piece for each suffix of the listed `spans`, anchored on all its first `min_length` bytes."""
-    texts = Ragged.of_bytes(docs["text"])
-    rows, starts, lengths = _listed_spans(docs)
-    suffixes = ranges(texts.offsets[rows] + starts, lengths - min_length + 1)
-    anchors = window_hashes(texts.values, min_length)[suffixes]
-    return _describe_pieces(texts, suffixes, np.full(len(suffixes), min_length), anchors)
-
-
-def _describe_pieces(texts: Ragged, starts: np.ndarray, lengths: np.ndarray, anchors: np.ndarray) -> dict:
+    starts = suffixes[firsts]
     rows = texts.row_at(starts)
     return {
         "row": rows,
@@ -125,37 +112,44 @@ def _recurring(pieces: DataFrame) -> DataFrame:
     return settle(attach(pieces, shared, "anchor", "semi"))
 
 
-def _split_crowded(pieces: DataFrame, texts: DataFrame, min_length: int, pieces_per_anchor: int) -> DataFrame:
-    variety = pieces.select("anchor", "digest").distinct().groupBy("anchor").count()
-    crowded = settle(variety.where(f"count > {pieces_per_anchor}"))
-    if crowded.isEmpty():
-        return pieces
-    spans = join_hot(pieces, crowded, ["anchor"], "semi").groupBy("doc_id")
-    listed = attach(texts, spans.agg(*named(spans="collect_set(struct(start, length))")), "doc_id")
-    singles = map_documents(listed, partial(_single_suffixes, min_length), _PIECE, _HASHED_AT_ONCE)
-    return join_hot(pieces, crowded, ["anchor"], "anti").union(_recurring(singles))
+def _contested(originals: DataFrame, texts: DataFrame, pieces_per_block: int) -> DataFrame:
+    """The `content` of the distinct pieces that share an anchor, and which of its `blocks` each falls in."""
+    blocks = originals.groupBy("anchor").count().where("count > 1")
+    blocks = blocks.select("anchor", *named(blocks=f"ceil(count / {pieces_per_block})"))
+    wanted = (
+        join_hot(originals, blocks, ["anchor"])
+        .select("first.*", "anchor", "blocks", *named(block="pmod(digest, blocks)"))
+        .groupBy("doc_id")
+        .agg(*named(pieces="collect_list(struct(anchor, blocks, block, start, length))"))
+    )
+    piece = "struct(p.anchor, p.blocks, p.block, p.start, substring(bytes, p.start + 1, p.length) AS content)"
+    contents = let("bytes", "binary(text)", f"transform(pieces, p -> {piece})")
+    return settle(texts.join(wanted.hint("merge"), "doc_id").selectExpr("doc_id", f"inline({contents})"))
+
 
+def _matches_in_suffix_order(pieces: DataFrame, min_length: int, keep_first: bool) -> DataFrame:
+    """The spans (`doc_id`, `start`, `length`) of pieces that match within another piece.
 
-def _matches_in_suffix_order(originals: DataFrame, texts: DataFrame, min_length: int, keep_first: bool) -> DataFrame:
-    """Spans (`doc_id`, `start`, `length`) of the distinct pieces that match within another piece."""
-    contested = originals.groupBy("anchor").count().where("count > 1")
-    originals = originals.join(contested, "anchor", "semi").select("anchor", "digest", "first.*")
-    wanted = originals.groupBy("doc_id").agg(*named(pieces="collect_list(struct(anchor, digest, start, length))"))
-    piece = "struct(p.anchor, p.digest, p.start, substring(bytes, p.start + 1, p.length) AS content)"
-    contents = let("bytes", "binary(text)", f"transform(pieces, p -> {piece})")
-    matches = map_groups(
-        attach(texts, wanted, "doc_id").selectExpr("doc_id.*", f"inline({contents})"),
-        "anchor",
-        partial(_match_suffixes, min_length, keep_first),
-        "anchor long, digest long, offset int, matched int",
-        _PIECES_SORTED_AT_ONCE,
+    Every block is sorted by itself. Where an anchor has several, the suffixes that were the first of their
+    kind in their block are dealt out once more, by their content, which leaves no hot key among them.
+    """
+    place = f"doc_id {pieces.schema['doc_id'].dataType.simpleString()}, start int"
+    match, spans = partial(_match_suffixes, min_length, keep_first), f"{place}, length int"
+    pieces = pieces.select("*", *named(task="xxhash64(anchor, block)"))
+    parcels = map_groups(
+        pieces.where("blocks > 1"),
+        "task",
+        partial(_deal_first_suffixes, min_length),
+        f"anchor long, block long, suffixes array<struct<{place}, content binary>>",
+    ).select("suffixes", *named(task="xxhash64(anchor, block)"))
+    across_blocks = map_groups(
+        parcels, "task", lambda dealt: match(pa.RecordBatch.from_struct_array(dealt["suffixes"].flatten())), spans
     )
-    return matches.join(originals, ["anchor", "digest"]).selectExpr("doc_id", "start + offset AS start", "matched AS length")
+    return map_groups(pieces, "task", match, spans, _PIECES_SORTED_AT_ONCE).union(across_blocks)
 
 
 def _match_suffixes(min_length: int, keep_first: bool, pieces: pa.RecordBatch) -> dict:
-    order = [("doc_id", "ascending"), ("text_hash", "ascending"), ("start", "ascending")]
-    pieces = pieces.sort_by(order, null_placement="at_start")
+    pieces = _in_corpus_order(pieces)
     contents = Ragged.of_bytes(pieces["content"])
     positions, common = _suffix_array(contents, min_length)
     factors = longest_previous_factors(positions, common, min_length)
@@ -164,8 +158,40 @@ def _match_suffixes(min_length: int, keep_first: bool, pieces: pa.RecordBatch) -
     matched = positions[factors > 0]
     rows = contents.row_at(matched)
     rows, starts, ends = _merged_in_rows(contents, rows, matched - contents.offsets[rows], factors[factors > 0])
-    keys = {name: pieces[name].to_numpy()[rows] for name in ("anchor", "digest")}
-    return keys | {"offset": starts, "matched": ends - starts}
+    return _places(pieces, rows, starts) | {"length": ends - starts}
+
+
+def _deal_first_suffixes(min_length: int, pieces: pa.RecordBatch) -> dict:
+    """A parcel for each block of the anchor, with the start of every suffix that has no previous factor."""
+    pieces = _in_corpus_order(pieces)
+    contents = Ragged.of_bytes(pieces["content"])
+    positions, common = _suffix_array(contents, min_length)
+    firsts = positions[longest_previous_factors(positions, common, min_length) == 0]
+    blocks = (window_hashes(contents.values, min_length)[firsts] >> 32) % pieces["blocks"][0].as_py()
+    order = np.argsort(blocks, kind="stable")
+    firsts, blocks = firsts[order], blocks[order]
+    rows, parcels = contents.row_at(firsts), run_starts(blocks)
+    windows = sliding_window_view(contents.values, min_length)[firsts].ravel()
+    fields = _places(pieces, rows, firsts - contents.offsets[rows])
+    fields["content"] = Ragged.of_lengths(windows, np.full(len(firsts), min_length)).to_binary()
+    suffixes = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return {
+        "anchor": np.full(len(parcels), pieces["anchor"][0].as_py()),
+        "block": blocks[parcels],
+        "suffixes": pa.ListArray.from_arrays(np.append(parcels, len(firsts)).astype(np.int32), suffixes),
+    }
+
+
+def _in_corpus_order(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces by document and offset. A repeated row brings its pieces again, which count once."""
+    places = pa.table([*pieces["doc_id"].flatten(), pieces["start"]], ["id", "text_hash", "start"])
+    order = [(name, "ascending") for name in places.column_names]
+    firsts = places.append_column("row", [np.arange(len(places))]).group_by(places.column_names, use_threads=False)
+    return pieces.take(firsts.aggregate([("row", "min")]).sort_by(order, null_placement="at_start")["row_min"].to_numpy())
+
+
+def _places(pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> dict:
+    return {"doc_id": pieces["doc_id"].take(rows), "start": pieces["start"].to_numpy()[rows] + offsets}
 
 
 def _suffix_array(pieces: Ragged, min_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,7 +56,7 @@ def test_dense_repeats_with_crowded_anchors(spark, as_if_large, keep_first):
     draw = random.Random(0)
     texts = ["".join(draw.choices("abé", k=draw.randrange(150))) for _ in range(60)]
     texts += [f"{prose(n, 3)}{prose(0, 5)}{prose(n + 100, 3)}" for n in range(40)] + texts[:5] + ["ab" * 50]
-    rows = by_id(remove_repeats(frame(spark, texts), 12, keep_first, pieces_per_anchor=20))
+    rows = by_id(remove_repeats(frame(spark, texts), 12, keep_first, pieces_per_block=20))
     assert [(row.spans, row.kept) for row in rows] == brute_force(texts, 12, keep_first)
     assert all(row.text == row.kept.decode(errors="replace") for row in rows)
 
