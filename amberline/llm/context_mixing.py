@@ -32,7 +32,7 @@ _PAGE_CELLS = 4096
 _PAGE = "page int, counts binary"
 
 _ONE_HOT = np.eye(GATES, dtype=np.float32)
-_FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, axis=1)
+_FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, 1)
 
 
 @dataclass(frozen=True)

@@ -186,8 +186,9 @@ def _in_corpus_order(pieces: pa.RecordBatch) -> pa.RecordBatch:
     """The pieces by document and offset. A repeated row brings its pieces again, which count once."""
     places = pa.table([*pieces["doc_id"].flatten(), pieces["start"]], ["id", "text_hash", "start"])
     order = [(name, "ascending") for name in places.column_names]
-    firsts = places.append_column("row", [np.arange(len(places))]).group_by(places.column_names, use_threads=False)
-    return pieces.take(firsts.aggregate([("row", "min")]).sort_by(order, null_placement="at_start")["row_min"].to_numpy())
+    numbered = places.append_column("row", [np.arange(len(places))])
+    firsts = numbered.group_by(places.column_names, use_threads=False).aggregate([("row", "min")])
+    return pieces.take(firsts.sort_by(order, null_placement="at_start")["row_min"].to_numpy())
 
 
 def _places(pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> dict:

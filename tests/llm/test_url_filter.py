@@ -44,7 +44,8 @@ def test_odd_urls_and_ties_with_colliding_prefixes_and_no_broadcast(spark, as_if
 
 def test_nulls_repeats_and_empty_tables(spark):
     pages = spark.createDataFrame([(None, "http://a.net/x", None)] * 2, PAGE_COLUMNS)
-    rules = spark.createDataFrame([("block", "NET", None)] * 2 + [(None, "a.net", "/"), ("allow", None, "/")], RULE_COLUMNS)
+    incomplete = [(None, "a.net", "/"), ("allow", None, "/")]
+    rules = spark.createDataFrame([("block", "NET", None)] * 2 + incomplete, RULE_COLUMNS)
     assert judge_urls(pages, rules).collect() == [(None, "a.net", "/x", "net", "block")] * 2
     assert judge_urls(pages, rules.limit(0), "block").collect() == [(None, "a.net", "/x", None, "block")] * 2
     assert judge_urls(pages.limit(0), rules).collect() == []
