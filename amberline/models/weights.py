@@ -67,7 +67,7 @@ def propose_weights(
         }
         for i, kri in enumerate(scorecard.graded)
     ]
-    return components.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
+    return harmed.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
 def _cases(harmed: DataFrame, scorecard: Scorecard, cutoff: date, horizon: int) -> DataFrame:

@@ -55,7 +55,8 @@ def period_report(
     first, last = first_month.replace(day=1), last_month.replace(day=monthrange(last_month.year, last_month.month)[1])
     book = RiskBook(spark, data_dir, cutoff)
     events = facts.clean_events(book.read_between(EVENTS, date.min, last), cutoff)
-    kris = indicators.from_components(indicators.components(events, book.read_between(VOLUME, first, last), book.months))
+    volume = book.read_between(VOLUME, first, last)
+    kris = indicators.from_components(indicators.components(events, volume, book.months))
     report = scoring.risk_scores(kris, book.scorecard, kept=kris.columns)
     return Store(spark, output_dir).publish(f"period_report_{first:%Y-%m}_{last:%Y-%m}", report)
 
