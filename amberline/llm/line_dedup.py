@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from amberline.functions.sql import added, computed_once, literal, named
+from amberline.functions.sql import added, any_of, computed_once, literal, named
 from amberline.llm.components import union_find
 from amberline.llm.expressions import DOCUMENT_KEY, WHITESPACE, let
 from amberline.llm.shuffles import attach, join_hot, settle
@@ -15,6 +15,7 @@ from amberline.session import settings
 _LOW_32_BITS = (1 << 32) - 1
 _PARITY_WORDS = 16
 _LINES_PER_BLOCK = 512
+_LINES_WITHOUT_BITMAPS = 4
 
 
 @dataclass(frozen=True)
@@ -70,35 +71,36 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def redundant_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """The document key `doc` and `line_no` (from 0) of every line that isn't the first of its component."""
+    spaces = tuple(WHITESPACE.encode())
+    is_padded = any_of([f"ascii(line) IN {spaces}", *(f"endswith(line, char({code}))" for code in spaces)])
     lines = (
         docs.select(computed_once(doc=DOCUMENT_KEY, lines="split(text, '\\n')"))
         .selectExpr("doc", "posexplode(lines) AS (line_no, line)")
-        .select(computed_once("doc", "line_no", line=f"btrim(line, {literal(WHITESPACE)})"))
+        .select(computed_once("doc", "line_no", line=f"if({is_padded}, btrim(line, {literal(WHITESPACE)}), line)"))
         .where("line != ''")
-        .select("*", *named(node="xxhash64(line)"))
+        .select("*", *named(node="xxhash64(line)", place="xxhash64(doc, line_no)"))
     )
     banded = _band_lines(lines, similarity)
-    entries = banded.select("node", "copies", *named(bucket="explode(buckets)"))
+    entries = banded.select("node", "copies", "example", *named(bucket="explode(buckets)"))
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     members = settle(attach(entries, shared, "bucket", "semi"))
 
     involved = (
-        members.selectExpr("node", "true AS is_candidate")
-        .union(banded.where("copies > 1").selectExpr("node", "false"))
+        members.select("node", "example")
+        .union(banded.where("copies > 1").selectExpr("node", "NULL"))
         .groupBy("node")
-        .agg(*named(is_candidate="max(is_candidate)"))
+        .agg(*named(example="max(example)"))
     )
-    places = settle(
-        attach(lines, involved, "node").select("node", "doc", "line_no", *named(line="if(is_candidate, line, NULL)"))
-    )
-    texts = places.where("line IS NOT NULL").select("node", "line").distinct()
+    places = attach(lines, involved, "node")
+    places = settle(places.select("node", "doc", "line_no", *named(line="if(place = example, line, NULL)")))
+    texts = places.where("line IS NOT NULL").select("node", "line")
     placed = _with_root(places.drop("line"), _components(members, texts, similarity))
     firsts = placed.groupBy("root").agg(*named(first="min(struct(doc, line_no))"))
     return join_hot(placed, firsts, ["root"]).where("struct(doc, line_no) != first").select("doc", "line_no")
 
 
 def _band_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's number of `copies` and the `buckets` of its MinHash bands.
+    """Each distinct line's number of `copies`, the place of one `example`, and its MinHash bands' `buckets`.
 
     A shingle's value under each hash function is at least an eighth of one draw that all functions share.
     Every function still orders the shingles at random, but only those with a draw under about 4 / sqrt(n)
@@ -106,29 +108,33 @@ def _band_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     factors = random.Random(0).sample(range(1 << 30 | 1, 1 << 31, 2), similarity.bands * similarity.band_rows)
     minima = {
-        f"minimum_{n}": f"min(greatest(floor, (shingle * {factor}) & {_LOW_32_BITS}))"
+        f"minimum_{n}": f"min(floor | ((shingle * {factor}) & {_LOW_32_BITS}))"
         for n, factor in enumerate(factors)
     }
     bands = (list(minima)[band :: similarity.bands] for band in range(similarity.bands))
     buckets = ", ".join(f"xxhash64({n}, {', '.join(band)})" for n, band in enumerate(bands))
     highest_draw = f"bigint({_LOW_32_BITS} * 4.25D / sqrt(length(chars) / 2))"
-    banded = (
-        lines.select(computed_once("node", chars=_fixed_width("line")))
-        .select(computed_once("node", "chars", highest_draw=highest_draw))
+    shingles = (
+        lines.select(computed_once("node", "place", chars=_fixed_width("line")))
+        .select(computed_once("node", "place", "chars", highest_draw=highest_draw))
         .select("*", *named(start=f"explode({similarity.starts('chars')})"))
         .select("*", *named(hash=similarity.shingle("chars", "start")))
         .where("shiftrightunsigned(hash, 32) <= highest_draw OR start = 1")
-        .select("node", "start", *named(floor="shiftrightunsigned(hash, 35)", shingle=f"hash & {_LOW_32_BITS}"))
-        .groupBy("node")
-        .agg(*named(copies="count_if(start = 1)", **minima))
-        .select("node", "copies", *named(buckets=f"array({buckets})"))
+        .select("*", *named(floor="shiftrightunsigned(hash, 35)", shingle=f"hash & {_LOW_32_BITS}"))
     )
-    # A line's shingles arrive together, which suits the aggregate's fast hash map if a task's lines fit in it.
-    fast_map = {
+    # A 32-bit number times a 31-bit factor can't overflow, so these products are built without the check.
+    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        banded = (
+            shingles.groupBy("node")
+            .agg(*named(copies="count_if(start = 1)", example="min(place)", **minima))
+            .select("node", "copies", "example", *named(buckets=f"array({buckets})"))
+        )
+    tight_loop = {
+        # A line's shingles arrive together, which suits the fast hash map as long as a task's lines fit in it.
         "spark.sql.codegen.aggregate.map.twolevel.enabled": "true",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
     }
-    with settings(lines.sparkSession, fast_map):
+    with settings(lines.sparkSession, tight_loop):
         return settle(banded)
 
 
@@ -138,30 +144,34 @@ def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity
     Each line is first compared with the most copied line that it shares a bucket with, which unites nearly
     all near copies. Only lines that this leaves in different components are then compared with each other.
     """
-    ranked = members.select("*", *named(rank="struct(copies, node)"))
-    pivots = ranked.groupBy("bucket").agg(*named(pivot="max(rank)"))
+    pivots = members.groupBy("bucket").agg(*named(pivot="max(struct(copies, node))"))
     likely = join_hot(members, pivots, ["bucket"]).groupBy("node").agg(*named(other="max(pivot).node"))
-    roots = union_find(_verified(likely.where("node != other"), texts, similarity))
-    remaining = _undecided_pairs(_with_root(members, roots), texts, similarity)
+    likely = settle(_ordered(likely.where("node != other"), "other"))
+    roots = union_find(_verified(likely, texts, similarity))
+    remaining = _undecided_pairs(members, roots, texts, similarity).join(likely, ["node", "other"], "anti")
     return union_find(roots.selectExpr("node", "root AS other").union(_verified(remaining, texts, similarity)))
 
 
-def _undecided_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _undecided_pairs(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     """Pairs that share a bucket but no component, and that their parity bitmaps don't prove unlike.
 
     A bucket's largest component is never paired with itself, and large buckets are joined block by block.
+    Bitmaps are made only for buckets in which they cost less than the comparisons that they may save.
     """
+    members = _with_root(members.select("bucket", "node"), roots)
     mixed = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(*named(roots="count(*)", largest="max(struct(count, root)).root", lines="sum(count)"))
         .where("roots > 1")
-        .select("bucket", "largest", *named(blocks=f"ceil(lines / {_LINES_PER_BLOCK})"))
+        .select("bucket", "largest", "lines", *named(blocks=f"ceil(lines / {_LINES_PER_BLOCK})"))
     )
     members = settle(join_hot(members, mixed, ["bucket"]))
-    bitmaps = _parity_bitmaps(texts.join(members, "node", "semi"), similarity)
-    members = settle(members.join(bitmaps, "node"))
+    crowded = texts.join(members.where(f"lines > {_LINES_WITHOUT_BITMAPS}"), "node", "semi")
+    members = settle(members.join(_parity_bitmaps(crowded.distinct(), similarity), "node", "left"))
     outsiders = members.where("root != largest").select(
         "bucket",
         *named(block="explode(sequence(0, blocks - 1))", outsider="struct(node, root, shingles, parity)"),
@@ -172,18 +182,19 @@ def _undecided_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimil
         members.select("*", *named(block="pmod(node, blocks)"))
         .join(outsiders.hint("merge"), ["bucket", "block"])
         .where("root != outsider.root AND (root = largest OR node < outsider.node)")
-        .where(f"{100 + similarity.percent} * {differing} <= {allowed}")
-        .select(*named(other="least(node, outsider.node)", node="greatest(node, outsider.node)"))
+        .where(f"({100 + similarity.percent} * {differing} <= {allowed}) IS NOT FALSE")
+        .transform(_ordered, "outsider.node")
         .distinct()
     )
 
 
 def _parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each shingle flips one bit, so two lines differ in at least as many shingles as bits."""
-    word = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS})"
-    words = (f"bit_xor(if({word} = {n}, shiftleft(1L, int(shingle & 63)), 0L))" for n in range(_PARITY_WORDS))
+    word, bit = f"shiftright(shingle, 6) & {_PARITY_WORDS - 1}", "int(shingle & 63)"
+    words = (f"bit_xor(shiftleft(bigint(word = {n}), bit))" for n in range(_PARITY_WORDS))
     return (
         texts.select("node", *named(shingle=f"explode(array_distinct({similarity.shingles('line')}))"))
+        .select("node", *named(word=word, bit=bit))
         .groupBy("node")
         .agg(*named(shingles="count(*)", parity=f"array({', '.join(words)})"))
     )
@@ -202,6 +213,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     )
 
 
+def _ordered(pairs: DataFrame, other: str) -> DataFrame:
+    return pairs.select(*named(node=f"greatest(node, {other})", other=f"least(node, {other})"))
+
+
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return join_hot(rows, roots, ["node"], "left").select(*rows.columns, *named(root="coalesce(root, node)"))
 
