@@ -6,13 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from amberline.functions.sql import added, any_of, computed_once, literal, named
+from amberline.functions.sql import added, all_of, any_of, computed_once, how_many, literal, named
 from amberline.llm.components import union_find
 from amberline.llm.expressions import DOCUMENT_KEY, WHITESPACE, let
 from amberline.llm.shuffles import attach, join_hot, settle
 from amberline.session import settings
+from amberline.skew.joins import sized
 
+_FAST_HASH_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 _LOW_32_BITS = (1 << 32) - 1
+_SHINGLES_PER_BIN = 4
+_REPEAT_PROBES = 5
+_LENDERS = 4
 _PARITY_WORDS = 16
 _LINES_PER_BLOCK = 512
 _LINES_WITHOUT_BITMAPS = 4
@@ -36,6 +41,10 @@ class LineSimilarity:
         missed = 1 - (self.percent / 100) ** self.band_rows
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
+    @property
+    def bins(self) -> int:
+        return self.bands * self.band_rows
+
     def starts(self, chars: str) -> str:
         return f"sequence(1, greatest(length({chars}) - {2 * self.shingle_chars - 1}, 1), 2)"
 
@@ -82,8 +91,10 @@ def redundant_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     )
     banded = _band_lines(lines, similarity)
     entries = banded.select("node", "copies", "example", *named(bucket="explode(buckets)"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = settle(attach(entries, shared, "bucket", "semi"))
+    # Nearly all buckets are distinct, so they would overflow the fast hash map at once.
+    with settings(docs.sparkSession, {_FAST_HASH_MAP: "false"}):
+        shared = settle(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = settle(entries.join(sized(shared), "bucket", "semi"))
 
     involved = (
         members.select("node", "example")
@@ -91,7 +102,7 @@ def redundant_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
         .groupBy("node")
         .agg(*named(example="max(example)"))
     )
-    places = attach(lines, involved, "node")
+    places = lines.join(sized(settle(involved)), "node")
     places = settle(places.select("node", "doc", "line_no", *named(line="if(place = example, line, NULL)")))
     texts = places.where("line IS NOT NULL").select("node", "line")
     placed = _with_root(places.drop("line"), _components(members, texts, similarity))
@@ -102,40 +113,47 @@ def redundant_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
 def _band_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's number of `copies`, the place of one `example`, and its MinHash bands' `buckets`.
 
-    A shingle's value under each hash function is at least an eighth of one draw that all functions share.
-    Every function still orders the shingles at random, but only those with a draw under about 4 / sqrt(n)
-    stand a fair chance of being a minimum, so the rest skip the many hash functions.
+    A shingle is hashed once and competes for the minimum of one bin (one-permutation hashing; Li, Owen and Zhang,
+    2012). An empty bin borrows from the first filled one among a few random lenders (Shrivastava, 2017), or else
+    takes the line's lowest hash. Either way, two lines agree in a bin about as often as they overlap.
     """
-    factors = random.Random(0).sample(range(1 << 30 | 1, 1 << 31, 2), similarity.bands * similarity.band_rows)
-    minima = {
-        f"minimum_{n}": f"min(floor | ((shingle * {factor}) & {_LOW_32_BITS}))"
-        for n, factor in enumerate(factors)
-    }
-    bands = (list(minima)[band :: similarity.bands] for band in range(similarity.bands))
-    buckets = ", ".join(f"xxhash64({n}, {', '.join(band)})" for n, band in enumerate(bands))
-    highest_draw = f"bigint({_LOW_32_BITS} * 4.25D / sqrt(length(chars) / 2))"
-    shingles = (
-        lines.select(computed_once("node", "place", chars=_fixed_width("line")))
-        .select(computed_once("node", "place", "chars", highest_draw=highest_draw))
+    bins, draw = [f"bin_{n}" for n in range(similarity.bins)], random.Random(0)
+    minima = {name: f"min(hash) FILTER (WHERE bin = {n})" for n, name in enumerate(bins)}
+    filled = [f"coalesce({name}, {', '.join(draw.choices(bins, k=_LENDERS))}, lowest)" for name in bins]
+    bands = {f"band_{n}": f"xxhash64({n}, {', '.join(filled[n :: similarity.bands])})" for n in range(similarity.bands)}
+    highest = f"bigint({_LOW_32_BITS} * {_competing_share('line', similarity)}) - {1 << 31}"
+    once_a_line = "FILTER (WHERE start = 1)"
+    banded = (
+        lines.select(computed_once("node", "place", chars=_fixed_width("line"), highest=highest))
         .select("*", *named(start=f"explode({similarity.starts('chars')})"))
         .select("*", *named(hash=similarity.shingle("chars", "start")))
-        .where("shiftrightunsigned(hash, 32) <= highest_draw OR start = 1")
-        .select("*", *named(floor="shiftrightunsigned(hash, 35)", shingle=f"hash & {_LOW_32_BITS}"))
+        .where("shiftright(hash, 32) <= highest OR start = 1")
+        .select("*", *named(bin=f"shiftright((hash & {_LOW_32_BITS}) * {len(bins)}, 32)"))
+        .groupBy("node")
+        .agg(*named(copies=f"count(*) {once_a_line}", example=f"min(place) {once_a_line}", **minima))
+        .select("*", *named(lowest=f"least(NULL, {', '.join(bins)})"))
+        .select("node", "copies", "example", *named(**bands))
     )
-    # A 32-bit number times a 31-bit factor can't overflow, so these products are built without the check.
-    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        banded = (
-            shingles.groupBy("node")
-            .agg(*named(copies="count_if(start = 1)", example="min(place)", **minima))
-            .select("node", "copies", "example", *named(buckets=f"array({buckets})"))
-        )
-    tight_loop = {
-        # A line's shingles arrive together, which suits the fast hash map as long as a task's lines fit in it.
-        "spark.sql.codegen.aggregate.map.twolevel.enabled": "true",
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
-    }
+    # A line's shingles arrive together, which suits the fast hash map as long as a task's lines fit in it.
+    tight_loop = {_FAST_HASH_MAP: "true", "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
     with settings(lines.sparkSession, tight_loop):
-        return settle(banded)
+        return settle(banded).select("node", "copies", "example", *named(buckets=f"array({', '.join(bands)})"))
+
+
+def _competing_share(line: str, similarity: LineSimilarity) -> str:
+    """The lowest part of the range of hashes, in which nearly every bin of the line finds its minimum.
+
+    That part shrinks with the number of distinct shingles, for which the length stands in. It can't in a line
+    that repeats itself, so all hashes compete if any of a few evenly spaced shingles also occurs earlier.
+    """
+    utf8, width = f"binary({line})", similarity.shingle_chars
+    starts = (f"int((length({utf8}) - {width}L) * {n + 1} DIV {_REPEAT_PROBES})" for n in range(_REPEAT_PROBES))
+    repeats = any_of(
+        f"contains(substring({utf8}, 1, {start} + {width - 2}), substring({utf8}, {start}, {width}))"
+        for start in starts
+    )
+    wanted = _SHINGLES_PER_BIN * similarity.bins
+    return f"if(octet_length({line}) <= {wanted} OR {repeats}, 1, {wanted}D / length({line}))"
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -191,7 +209,7 @@ def _undecided_pairs(
 def _parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each shingle flips one bit, so two lines differ in at least as many shingles as bits."""
     word, bit = f"shiftright(shingle, 6) & {_PARITY_WORDS - 1}", "int(shingle & 63)"
-    words = (f"bit_xor(shiftleft(bigint(word = {n}), bit))" for n in range(_PARITY_WORDS))
+    words = (f"coalesce(bit_xor(shiftleft(1L, bit)) FILTER (WHERE word = {n}), 0)" for n in range(_PARITY_WORDS))
     return (
         texts.select("node", *named(shingle=f"explode(array_distinct({similarity.shingles('line')}))"))
         .select("node", *named(word=word, bit=bit))
@@ -201,14 +219,18 @@ def _parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs (`node`, `other`) whose whole shingle sets are alike."""
+    """The pairs (`node`, `other`) whose whole shingle sets are alike.
+
+    Two sets have no more in common than the repeats that their union saves, which already rules out most misses.
+    """
     others = texts.select(*named(other="node", other_line="line"))
     shingles = {"ours": similarity.shingles("line"), "theirs": similarity.shingles("other_line")}
-    common, together = "size(array_intersect(ours, theirs))", "size(array_union(ours, theirs))"
+    bounds = ("size(ours) + size(theirs) - together", "size(array_intersect(ours, theirs))")
+    overlaps = all_of(f"100L * ({common}) >= {similarity.percent}L * together" for common in bounds)
     return (
         join_hot(join_hot(pairs, others, ["other"]), texts, ["node"])
         .select(computed_once("node", "other", **shingles))
-        .where(f"100L * {common} >= {similarity.percent}L * {together}")
+        .where(let("together", "size(array_union(ours, theirs))", overlaps))
         .select("node", "other")
     )
 

@@ -51,6 +51,22 @@ def test_production_bands_find_pairs_just_above_the_threshold(spark):
     assert sum(found) >= 0.97 * sum(expected) > 250
 
 
+def test_lines_that_repeat_one_phrase_match_whatever_their_lengths(spark):
+    phrases = [prose(n, 4) + " " for n in range(40)]
+    texts = [phrase * times for times in (3, 40, 2000) for phrase in phrases]
+    rows = by_id(dedup_lines(frame(spark, texts)))
+    assert [row.n_removed_lines for row in rows] == [0] * 40 + [1] * 80
+
+
+def test_short_lines_with_mostly_empty_bins_are_matched(spark):
+    originals = [prose(n, 5)[:16] for n in range(200)]
+    texts = originals + [f"{text}x" for text in originals]
+    found = [row.n_removed_lines for row in by_id(dedup_lines(frame(spark, texts)))]
+    expected = [count for _, count in brute_force(texts)]
+    assert all(got <= wanted for got, wanted in zip(found, expected))
+    assert sum(found) >= 0.98 * sum(expected) > 150
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = dedup_lines(unruly(spark)).select("doc_id", "text").collect()
     assert sorted(rows, key=str) == [(7, ""), (7, ""), (7, prose(2, 60)), (None, prose(1, 60))]
