@@ -7,7 +7,7 @@ step soon fall in again, so few edits give a small Hamming distance, which sampl
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,9 +20,11 @@ from amberline.llm.arrays import Ragged, merged_spans, ranges, scrambled, window
 from amberline.llm.batches import map_documents
 from amberline.llm.shuffles import settle
 
-# Window sizes in words. An item is indexed under the largest that it fills, by windows that cover all of it.
+# Window sizes in words. A unit is indexed under the largest that it fills, by windows that cover all of it.
 WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 32, 40, 50, 64)
 SAMPLED_POSITIONS = 5
+# The parts that give an item away. Shorter lines, such as "None of the above", occur in clean texts by chance.
+PASSAGE_WORDS, LEAST_LINE_WORDS = 13, 8
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PAIR_BITS = 22
@@ -73,65 +75,76 @@ class Walks:
 
 @dataclass(frozen=True)
 class WindowTable:
-    """The sorted keys of all item windows of one `width`, of which one survives with `edits` edits at most."""
+    """The sorted keys of all unit windows of one `width`, of which one survives with `edits` edits at most."""
 
     width: int
     edits: int
     walks: Walks
     keys: np.ndarray
-    items: np.ndarray
+    units: np.ndarray
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The distinct (start, item) for the windows at `starts` that share a key with an item."""
+        """The distinct (start, unit) for the windows at `starts` that share a key with a unit."""
         for some in np.array_split(starts, len(starts) * len(self.walks) // _WALKS_AT_ONCE + 1):
             keys = self.walks.keys(words[some[:, None] + np.arange(self.width)]).ravel()
             first = np.searchsorted(self.keys, keys)
             counts = np.searchsorted(self.keys, keys, "right") - first
             hit_starts = np.repeat(np.repeat(some, len(self.walks)), counts)
-            yield from set(zip(hit_starts.tolist(), self.items[ranges(first, counts)].tolist()))
+            yield from set(zip(hit_starts.tolist(), self.units[ranges(first, counts)].tolist()))
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Items as word hashes. Bit n of `pair_tables` marks the word pairs that occur in table n."""
+    """Items as word hashes, and the units that are searched for: runs of an item's words, as (start, length).
+
+    Bit n of `pair_tables` marks the word pairs that occur in table n.
+    """
 
     items: Ragged
+    units: np.ndarray
+    unit_items: np.ndarray
     allowed_edits: np.ndarray
     tables: list[WindowTable]
     pair_tables: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, edit_percent: int, recall: float) -> "ItemIndex":
+    def of(cls, texts: pa.Array, edit_percent: int, recall: float, parts: Sequence[np.ndarray] = ()) -> "ItemIndex":
+        """Index every item as a whole, and the further units in `parts`."""
         items = _words(texts)
-        allowed = items.lengths * edit_percent // 100
-        widths = np.array([0, *WIDTHS])[np.searchsorted(WIDTHS, items.lengths, "right")]
-        pairs = Ragged(_pair_slots(items.values), items.offsets)
+        units = np.unique(np.concatenate([_spans(items), *parts]), axis=0)
+        firsts, sizes = units.T
+        allowed = sizes * edit_percent // 100
+        widths = np.array([0, *WIDTHS])[np.searchsorted(WIDTHS, sizes, "right")]
+        pairs = _pair_slots(items.values)
         tables, pair_tables = [], np.zeros(1 << _PAIR_BITS, np.uint16)
         for width in sorted(set(widths.tolist()) - {0}):
             members = np.flatnonzero(widths == width)
-            lengths = items.lengths[members]
+            lengths = sizes[members]
             counts = -(-lengths // width)
             owners = np.repeat(members, counts)
-            starts = items.offsets[owners] + width * ranges(np.zeros_like(counts), counts)
-            starts = np.minimum(starts, items.offsets[owners + 1] - width)
+            starts = firsts[owners] + np.minimum(width * ranges(np.zeros_like(counts), counts), sizes[owners] - width)
             edits = int((allowed[members] // (lengths // width)).max())
             walks = Walks.reaching(recall, width, min(edits, math.ceil(width * edit_percent / 100)))
             keys = walks.keys(items.values[starts[:, None] + np.arange(width)]).ravel()
             order = np.argsort(keys)
-            pair_tables[pairs.take(members).values] |= 1 << len(tables)
+            pair_tables[pairs[ranges(firsts[members], lengths)]] |= 1 << len(tables)
             tables.append(WindowTable(width, edits, walks, keys[order], owners[order // len(walks)].astype(np.int32)))
-        return cls(items, allowed, tables, pair_tables)
+        return cls(items, units, items.row_at(firsts), allowed, tables, pair_tables)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        """(row, item, distance) for every item that a text holds within its allowed edits."""
-        words = _words(texts)
-        for (row, item), starts in self._candidates(words).items():
-            wanted, starts = self.items[item].tolist(), np.array(starts) - words.offsets[row]
-            reach = len(wanted) + self.allowed_edits[item]
-            regions = zip(*merged_spans(np.maximum(starts - reach, 0), starts + 2 * reach))
-            distance = min(substring_distance(wanted, words[row][start:end].tolist()) for start, end in regions)
-            if distance <= self.allowed_edits[item]:
-                yield row, item, distance
+        """(row, item, the whole item's distance) wherever a text holds a unit within its allowed edits."""
+        words, found = _words(texts), set()
+        for (row, unit), starts in self._candidates(words).items():
+            item = self.unit_items[unit]
+            if (row, item) not in found and self._holds(words[row], unit, np.array(starts) - words.offsets[row]):
+                found.add((row, item))
+                yield row, item, substring_distance(self.items[item].tolist(), words[row].tolist())
+
+    def _holds(self, words: np.ndarray, unit: int, starts: np.ndarray) -> bool:
+        (first, size), allowed = self.units[unit], self.allowed_edits[unit]
+        wanted, reach = self.items.values[first : first + size].tolist(), size + allowed
+        regions = zip(*merged_spans(np.maximum(starts - reach, 0), starts + 2 * reach))
+        return any(substring_distance(wanted, words[start:end].tolist()) <= allowed for start, end in regions)
 
     def _candidates(self, words: Ragged) -> dict[tuple[int, int], list[int]]:
         """Embed the window at every word, except where too few of its word pairs occur in any item.
@@ -144,9 +157,9 @@ class ItemIndex:
             before = np.concatenate([[0], np.cumsum(known_pairs >> number & 1, dtype=np.int32)], dtype=np.int32)
             known = before[table.width - 1 : -1] - before[: -table.width]
             starts = np.flatnonzero(known >= table.width - 1 - 2 * table.edits)
-            for start, item in table.collisions(spaced, starts[spaced[starts] != 0]):
+            for start, unit in table.collisions(spaced, starts[spaced[starts] != 0]):
                 row = origins.searchsorted(start, "right") - 1
-                found[row, item].append(start - origins[row] + words.offsets[row])
+                found[row, unit].append(start - origins[row] + words.offsets[row])
         return found
 
 
@@ -155,8 +168,12 @@ def find_leaks(
 ) -> DataFrame:
     """`doc_id`, `item_id`, `item_words` and `distance` for each benchmark item that a document contains.
 
-    An item (`item_id`, `text`) is contained if some run of the document's words differs from it by at most
-    `edit_percent` of its words, inserted, deleted or replaced. Case and ASCII punctuation are ignored.
+    An item (`item_id`, `text`) is contained if one of its units is: the whole item, any `PASSAGE_WORDS` successive
+    words of it, or a line of it with `LEAST_LINE_WORDS` or more. A unit is contained if some run of the document's
+    words differs from it by at most `edit_percent` of its words, inserted, deleted or replaced. `distance` counts
+    the edits to the whole item, so it is high where only a part was copied.
+
+    Case and ASCII punctuation are ignored.
     Unchanged copies are always found, copies with the most edits allowed about as often as `recall` says,
     and every result is verified. Items without words match nothing; a repeated document row is reported
     again, a repeated item row is not.
@@ -190,7 +207,7 @@ def substring_distance(wanted: list[int], words: list[int]) -> int:
 
 def _search(docs: DataFrame, items: DataFrame, edit_percent: int, recall: float) -> DataFrame:
     item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    index = ItemIndex.of(texts, edit_percent, recall)
+    index = ItemIndex.of(texts, edit_percent, recall, [_passages(texts), _lines(texts)])
 
     def kernel(chunk: pa.RecordBatch) -> dict:
         rows, found, distances = np.array(list(index.search(chunk["text"])), np.int64).reshape(-1, 3).T
@@ -204,6 +221,21 @@ def _words(texts: pa.Array) -> Ragged:
     return word_hashes(Ragged.of_bytes(pc.utf8_lower(texts)), _IN_WORD)
 
 
+def _spans(words: Ragged) -> np.ndarray:
+    return np.column_stack([words.offsets[:-1], words.lengths])
+
+
+def _passages(texts: pa.Array) -> np.ndarray:
+    starts = np.flatnonzero(_words(texts).window_fits(PASSAGE_WORDS))
+    return np.column_stack([starts, np.full_like(starts, PASSAGE_WORDS)])
+
+
+def _lines(texts: pa.Array) -> np.ndarray:
+    """No word spans a line break, so the words of all lines are numbered like those of all texts."""
+    lines = _words(pc.split_pattern(texts, "\n").flatten())
+    return _spans(lines)[lines.lengths >= LEAST_LINE_WORDS]
+
+
 def _spaced_out(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """All words with a window of zeros after each text, and where each text then begins."""
     origins = words.offsets + WIDTHS[-1] * np.arange(len(words) + 1)

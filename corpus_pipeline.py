@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's `benchmark`. Null and empty texts stay."""
+    """Drop the documents that contain a `benchmark` item of the folder or a part of one. Null and empty texts stay."""
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS doc_id", "text")
     return _without(docs, DOCUMENT_KEY, find_leaks(keyed, read_table(spark, sf_dir, "benchmark")))
 

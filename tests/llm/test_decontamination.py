@@ -23,6 +23,11 @@ def plain(text):
     return f" {' '.join(re.findall(r'[0-9a-z\x80-\U0010ffff]+', (text or '').lower()))} "
 
 
+def units(item):
+    words, lines = plain(item).split(), [plain(line).split() for line in item.split("\n")]
+    return [words, *(words[n : n + 13] for n in range(len(words) - 12)), *(line for line in lines if len(line) >= 8)]
+
+
 def benchmark(spark, texts, ids=None):
     return frame(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
@@ -47,14 +52,28 @@ def test_edited_items_reach_the_recall_and_every_distance_is_exact():
 
 
 def test_copies_in_the_sample_are_found_and_clean_documents_left_alone(spark, medium_dir):
-    items = list(map(plain, sample_texts(medium_dir, "benchmark")))
+    originals = sample_texts(medium_dir, "benchmark")
+    items = list(map(plain, originals))
     expected = [[n for n, item in enumerate(items) if item in text] for text in map(plain, sample_texts(medium_dir))]
     rows = by_id(benchmark_leaks(spark, medium_dir))
     assert any(expected)
     for row, text, copied in zip(rows, sample_texts(medium_dir), expected, strict=True):
         assert set(copied) <= set(row.item_ids) and row.contaminated == bool(row.item_ids)
-        for edited in (items[n].split() for n in set(row.item_ids) - set(copied)):
-            assert table_distance(edited, plain(text).split()) <= 0.15 * len(edited)
+        for edited in (originals[n] for n in set(row.item_ids) - set(copied)):
+            assert any(table_distance(unit, plain(text).split()) <= 0.15 * len(unit) for unit in units(edited))
+        distances = [table_distance(items[n].split(), plain(text).split()) for n in row.item_ids]
+        assert row.min_distance == min(distances, default=None)
+
+
+def test_every_passage_and_long_line_gives_an_item_away_but_no_short_phrase(spark):
+    lines = [prose(1, 20), prose(2, 8), prose(3, 3), prose(4, 17)]
+    words = " ".join(lines).split()
+    passages = [" ".join(words[n : n + 13]) for n in range(len(words) - 12)]
+    leaked = [*passages, lines[1], reworded(lines[0], [9])]
+    harmless = [lines[2], " ".join(words[:11]), " ".join(words[20:26])]
+    texts = [f"{prose(n + 100, 30)} {part} {prose(n + 200, n % 3)}" for n, part in enumerate(leaked + harmless)]
+    leaks = find_leaks(frame(spark, texts), benchmark(spark, [None, f"{prose(5, 9)}\n\n", "\n".join(lines)]))
+    assert by_id(leaks) == [(n, 2, 48, table_distance(words, texts[n].split())) for n in range(len(leaked))]
 
 
 def test_odd_texts_and_items_in_several_blocks(spark):
@@ -63,7 +82,7 @@ def test_odd_texts_and_items_in_several_blocks(spark):
     texts = [f"{prose(2, 200_000)} {reworded(item, [0, 39])}", "!\n".join(words).upper(), *halves, *ODD_TEXTS]
     items = benchmark(spark, [item, item, None, "", "?!", "漢字"], [1, 1, 2, 3, 4, None])
     leaks = find_leaks(frame(spark, texts).coalesce(1).orderBy("doc_id"), items, block_bytes=200)
-    assert by_id(leaks) == [(0, 1, 40, 2), (1, 1, 40, 0), (10, None, 1, 0)]
+    assert by_id(leaks) == [(0, 1, 40, 2), (1, 1, 40, 0), (2, 1, 40, 20), (3, 1, 40, 20), (10, None, 1, 0)]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, tmp_path):

@@ -33,6 +33,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert [row.decoded_sha256 for row in by_id(docs)] == [hashlib.sha256(text.encode()).hexdigest() for text in kept]
 
 
+def test_an_item_is_still_found_after_line_dedup_has_cut_into_it(spark, tmp_path):
+    item = in_lines(prose(1, 48), 16)
+    texts = [f"{prose(2, 60)} {item} {prose(3, 60)}", f"{prose(4, 60)} {item} {prose(5, 60)}", prose(6, 80)]
+    assert [row.doc_id for row in by_id(corpus_pipeline.run(spark, folder(tmp_path, texts, [item])))] == [2]
+
+
 def test_repeated_rows_and_null_ids_run_through(spark, tmp_path):
     unruly(spark).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
