@@ -27,6 +27,12 @@ SAMPLED_POSITIONS = 5
 PASSAGE_WORDS, LEAST_LINE_WORDS = 13, 8
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_UNSPACED_SCRIPTS = (
+    r"\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\x{3006}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}\p{Thai}\p{Lao}"
+    r"\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+)
+_WORD_BY_ITSELF = rf"[{_UNSPACED_SCRIPTS}\p{{Co}}]|[^\x00-\x7F\PS]"
+_NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN\pS\p{Co}]"
 _PAIR_BITS = 22
 _TRIALS = 400
 _WALKS_AT_ONCE = 1 << 16
@@ -173,7 +179,8 @@ def find_leaks(
     words differs from it by at most `edit_percent` of its words, inserted, deleted or replaced. `distance` counts
     the edits to the whole item, so it is high where only a part was copied.
 
-    Case and ASCII punctuation are ignored.
+    Case is ignored, and spaces and punctuation of any script end a word. Each character of a script that is
+    written without spaces is a word by itself, and so is each non-ASCII symbol.
     Unchanged copies are always found, copies with the most edits allowed about as often as `recall` says,
     and every result is verified. Items without words match nothing; a repeated document row is reported
     again, a repeated item row is not.
@@ -218,7 +225,8 @@ def _search(docs: DataFrame, items: DataFrame, edit_percent: int, recall: float)
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(Ragged.of_bytes(pc.utf8_lower(texts)), _IN_WORD)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")
+    return word_hashes(Ragged.of_bytes(pc.replace_substring_regex(spaced, _WORD_BY_ITSELF, r" \0 ")), _IN_WORD)
 
 
 def _spans(words: Ragged) -> np.ndarray:

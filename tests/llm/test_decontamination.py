@@ -82,7 +82,23 @@ def test_odd_texts_and_items_in_several_blocks(spark):
     texts = [f"{prose(2, 200_000)} {reworded(item, [0, 39])}", "!\n".join(words).upper(), *halves, *ODD_TEXTS]
     items = benchmark(spark, [item, item, None, "", "?!", "漢字"], [1, 1, 2, 3, 4, None])
     leaks = find_leaks(frame(spark, texts).coalesce(1).orderBy("doc_id"), items, block_bytes=200)
-    assert by_id(leaks) == [(0, 1, 40, 2), (1, 1, 40, 0), (2, 1, 40, 20), (3, 1, 40, 20), (10, None, 1, 0)]
+    assert by_id(leaks) == [(0, 1, 40, 2), (1, 1, 40, 0), (2, 1, 40, 20), (3, 1, 40, 20), (10, None, 2, 0)]
+
+
+def test_unspaced_scripts_and_unicode_separators(spark):
+    # The items and the texts around them are made up for this test.
+    chinese, japanese, spaced = "小猫每天早上在花园里追蝴蝶", "ねこはコーヒーをのみません", prose(1, 6)
+    texts = [
+        f"据说{chinese}然后睡觉",
+        f"据说{chinese.replace('猫', '狗')}然后睡觉",
+        f"うちの{japanese}でした",
+        spaced.replace(" ", "\xa0"),
+        f"so—«{spaced}»…",
+        f"🙂{spaced}🙂",
+        "小狗每天晚上在家里睡觉",
+    ]
+    leaks = find_leaks(frame(spark, texts), benchmark(spark, [chinese, japanese, spaced]))
+    assert by_id(leaks) == [(0, 0, 13, 0), (1, 0, 13, 1), (2, 1, 13, 0), (3, 2, 6, 0), (4, 2, 6, 0), (5, 2, 6, 0)]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, tmp_path):
