@@ -1,24 +1,27 @@
 """Scoring texts by online logistic context mixing, as the PAQ family of compressors predicts bits.
 
-Each predictor gives the odds of the next bit from corpus counts under a hash of the last few bytes and the
+Each predictor gives the odds of the next bit from corpus counts under exactly the last few bytes and the
 bits of the current one. A mixer adds their log odds with weights that a gate picks by the bit's place and
 the kind of the previous byte, and an adaptive table corrects the sum. Both go on learning within a text,
 after every block of bytes and from the same start for every text, so a score depends on no other row.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from amberline.llm.arrays import GOLDEN, Ragged, eight_bytes_from, run_starts
-from amberline.llm.batches import CHUNK_BYTES, chunks, map_documents
-from amberline.llm.shuffles import bounded_sample
+from amberline.functions.sql import named
+from amberline.llm.arrays import Ragged, eight_bytes_from
+from amberline.llm.batches import CHUNK_BYTES, chunks
+from amberline.llm.shuffles import bounded_sample, join_hot, settle
 
 BLOCK_BYTES = 256
 MIXER_RATE, MIXER_STEP, REFINER_RATE = 0.003, 0.1, 0.02
@@ -28,8 +31,7 @@ LOGIT_UNIT = 1 / 16
 
 _TEXTS_SIDE_BY_SIDE = 32
 _SCORED_AT_ONCE = 4 << 20
-_PAGE_CELLS = 4096
-_PAGE = "page int, counts binary"
+_GROUPS_PER_TASK = 4
 
 _ONE_HOT = np.eye(GATES, dtype=np.float32)
 _FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, 1)
@@ -37,18 +39,16 @@ _FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).resh
 
 @dataclass(frozen=True)
 class Contexts:
-    """Predictors that see the last `orders` bytes (7 at most) and share a table of 2 ** `slot_bits` slots.
+    """Predictors that see the last `orders` bytes (7 at most), and the `keys` of the slots that are at hand.
 
-    A slot has 16 cells, one for each value of half a byte. A context's own slot counts the high half of the
-    next byte, and the 16 slots after it count the low half.
+    A slot has 16 cells, one for each value of half a byte. A context has one slot for the high half of the next
+    byte, and one for the low half after each high half. A key spells all that out, so no slot is shared. At most
+    2 ** `slot_bits` slots, the most used, are broadcast and the others are joined, which changes no result.
     """
 
     orders: Sequence[int] = (1, 2, 3, 4)
     slot_bits: int = 18
-
-    @property
-    def size(self) -> int:
-        return ((16 << self.slot_bits) // _PAGE_CELLS + 1) * _PAGE_CELLS
+    keys: np.ndarray = field(default_factory=partial(np.empty, 0, np.int64))
 
     def grams(self, texts: Ragged) -> np.ndarray:
         """Every byte as the top of a number, with the bytes before it in its text below."""
@@ -58,15 +58,39 @@ class Contexts:
             grams[texts.offsets[:-1][texts.lengths > seen] + seen] &= _top(seen + 1)
         return grams
 
-    def cells(self, grams: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the cells of the high and then of the low half of the grams' top bytes."""
-        byte, history = (grams >> 56).view(np.int64), grams << 8
-        high, low = byte >> 4, byte + 16
+    def slots(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slot keys and cell values of the grams' top bytes: for each order a row of high, then of low halves."""
+        byte, history, keys = grams >> 56, grams << 8, []
         for order in self.orders:
-            context = (history >> (64 - 8 * order)) + np.uint64(order << 56)
-            slot = (context * GOLDEN >> (64 - self.slot_bits) << 4).view(np.int64)
-            yield slot + high
-            yield slot + low
+            context = (history & _top(order)) + np.uint64(order << 5)
+            keys += [context, context + 16 + (byte >> 4)]
+        halves = np.stack([byte >> 4, byte & 15]).astype(np.int8)
+        return np.stack(keys).view(np.int64), np.tile(halves, (len(self.orders), 1))
+
+    def of_texts(self, texts: Ragged) -> "Contexts":
+        """With just the slots at hand that the texts use."""
+        keys, _ = self.slots(pc.unique(self.grams(texts)).to_numpy())
+        return replace(self, keys=pc.unique(keys.ravel()).to_numpy())
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each slot among those at hand. All others get the empty slot after the last."""
+        return pc.index_in(keys, pa.array(self.keys)).fill_null(len(self.keys)).to_numpy().astype(np.int64)
+
+    def cells(self, grams: np.ndarray) -> np.ndarray:
+        """For each order, the cells of the high and then of the low half of the grams' top bytes."""
+        keys, halves = self.slots(grams)
+        return 16 * self.numbers(keys.ravel()).reshape(keys.shape) + halves
+
+    def counts_in(self, *tables: pa.Table) -> np.ndarray:
+        """The count of every cell at hand, from tables like those of `SlotCounts`."""
+        counts = np.zeros(16 * (len(self.keys) + 1), np.int64)
+        for table in tables:
+            numbers = self.numbers(table["slot"].to_numpy())
+            wanted = np.flatnonzero(numbers < len(self.keys))
+            cells = table["cells"].take(wanted).combine_chunks()
+            amounts, halves = np.divmod(cells.flatten().to_numpy(), 16)
+            counts[16 * np.repeat(numbers[wanted], cells.value_lengths().to_numpy()) + halves] = amounts
+        return counts
 
     def count(self, texts: Ragged, counts: np.ndarray, sign: int = 1) -> None:
         grams, times = np.unique(self.grams(texts), return_counts=True)
@@ -74,17 +98,73 @@ class Contexts:
             np.add.at(counts, cells, sign * times)
 
 
+@dataclass(frozen=True)
+class SlotCounts:
+    """Every `slot` of the training texts with its used `cells`, each as 16 times its count plus its value."""
+
+    contexts: Contexts
+    frequent: Broadcast
+    rare: DataFrame
+
+    @classmethod
+    def of(cls, training: DataFrame, contexts: Contexts) -> "SlotCounts":
+        grams = training.select("text").mapInArrow(partial(_count_grams, contexts), "gram long, n long")
+        grams = grams.groupBy("gram").agg(*named(n="sum(n)"))
+        halves = grams.mapInArrow(partial(_count_halves, contexts), "slot long, half byte, n long")
+        cells = ", ".join(f"16 * sum(n) FILTER (WHERE half = {half}) + {half}" for half in range(16))
+        slots = settle(halves.groupBy("slot").agg(*named(uses="sum(n)", cells=f"array_compact(array({cells}))")))
+        # The distinct numbers of uses grow at most as the square root of the corpus.
+        ranks = slots.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+        too_many = np.cumsum(ranks["count"].to_numpy()) > 1 << contexts.slot_bits
+        is_rare = f"uses <= {ranks['uses'].to_numpy()[too_many].max(initial=0)}"
+        frequent = slots.where(f"NOT {is_rare}").drop("uses").toArrow().combine_chunks()
+        return cls(contexts, training.sparkSession.sparkContext.broadcast(frequent), slots.where(is_rare).drop("uses"))
+
+    def map_groups(
+        self,
+        docs: DataFrame,
+        groups: int,
+        kernel: Callable[[pa.Table, Ragged, Contexts, np.ndarray], dict],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Deal documents into random groups, and give a kernel each one's rows, texts, slots and cell counts."""
+        contexts, frequent = self.contexts, self.frequent
+
+        def missing(rows: pa.Table) -> pa.Table:
+            keys = pa.array(contexts.of_texts(_terminated(rows["text"].combine_chunks())).keys)
+            keys = keys.filter(pc.invert(pc.is_in(keys, frequent.value["slot"])))
+            return pa.table({"asked_by": pa.repeat(rows["lot"][0], len(keys)), "slot": keys})
+
+        def run(rows: pa.Table, rare: pa.Table) -> pa.Table:
+            texts = _terminated(rows["text"].combine_chunks())
+            used = contexts.of_texts(texts)
+            return pa.table(kernel(rows, texts, used, used.counts_in(frequent.value, rare)))
+
+        # A task takes the same few groups however large the corpus is.
+        tasks = -(-groups // _GROUPS_PER_TASK)
+        dealt = docs.select("doc_id", "text", *named(lot=f"pmod(xxhash64(doc_id, text), {groups})"))
+        dealt = dealt.repartition(tasks, "lot").groupBy("lot")
+        found = self.rare.limit(0).select("*", *named(asked_by="0L"))
+        if not self.rare.isEmpty():
+            found = settle(join_hot(dealt.applyInArrow(missing, "asked_by long, slot long"), self.rare, ["slot"]))
+        return settle(dealt.cogroup(found.repartition(tasks, "asked_by").groupBy("asked_by")).applyInArrow(run, schema))
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """`logits` holds for every cell the log odds of its four bits; the other arrays are where learning starts."""
+    """`logits` has the log odds of the four bits of every cell at hand; the other arrays are where learning starts.
+
+    A trained model has the broadcast slots at hand, and `mixing_scores` fetches the rest from its `counts`.
+    """
 
     contexts: Contexts
     logits: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    counts: SlotCounts | None = None
 
     def bits(self, texts: Ragged) -> np.ndarray:
-        """The code length of each text."""
+        """The code length of each text under the slots at hand."""
         evidence, longest_first = self._evidence(texts), np.argsort(-texts.lengths)
         total = np.zeros(len(texts))
         for rows in np.split(longest_first, range(_TEXTS_SIDE_BY_SIDE, len(texts), _TEXTS_SIDE_BY_SIDE)):
@@ -173,17 +253,23 @@ def train_mixing_model(
     training texts, every bit starts at even odds.
     """
     texts = training.select("doc_id", "text")
-    pages = texts.select("text").mapInArrow(partial(_count_pages, contexts), _PAGE)
-    counts = np.zeros(contexts.size, np.int64)
-    for batch in pages.repartition("page").mapInArrow(partial(_sum_pages, contexts), _PAGE).toArrow().to_batches():
-        _add_pages(counts, batch)
-    logits = _bit_logits(counts)
-
-    sample = _terminated(bounded_sample(texts, warmup_docs, warmup_bytes)["text"].combine_chunks())
-    contexts.count(sample, counts, sign=-1)
+    counts = SlotCounts.of(texts, contexts)
+    sample = training.sparkSession.createDataFrame(bounded_sample(texts, warmup_docs, warmup_bytes))
     weights = np.full((len(contexts.orders), GATES, 8), 1 / len(contexts.orders), np.float32)
-    warm = MixingModel(contexts, _bit_logits(counts), weights, np.zeros((8, LEVELS), np.float32)).warmed_up(sample)
-    return MixingModel(contexts, logits, warm.weights, warm.corrections)
+    corrections = np.zeros((8, LEVELS), np.float32)
+
+    def kernel(_: pa.Table, own: Ragged, used: Contexts, cell_counts: np.ndarray) -> dict:
+        used.count(own, cell_counts, sign=-1)
+        warm = MixingModel(used, _bit_logits(cell_counts), weights, corrections).warmed_up(own)
+        values = np.append(warm.weights, warm.corrections).astype(np.float64)
+        return {"place": np.arange(len(values)), "value": values}
+
+    learned = counts.map_groups(sample, 1, kernel, "place long, value double").toArrow()
+    values = np.append(weights, corrections)
+    values[learned["place"].to_numpy()] = learned["value"].to_numpy()
+    start = values[: weights.size].reshape(weights.shape), values[weights.size :].reshape(corrections.shape)
+    at_hand = replace(contexts, keys=counts.frequent.value["slot"].to_numpy())
+    return MixingModel(at_hand, _bit_logits(at_hand.counts_in(counts.frequent.value)), *start, counts)
 
 
 def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -191,14 +277,16 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     A text is its UTF-8 bytes and one that marks the end, so empty and null texts have a probability too.
     """
+    weights, corrections = model.weights, model.corrections
 
-    def kernel(chunk: pa.RecordBatch) -> dict:
-        texts = _terminated(chunk["text"])
-        bits = model.bits(texts)
-        return {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / texts.lengths}
+    def kernel(rows: pa.Table, texts: Ragged, used: Contexts, cell_counts: np.ndarray) -> dict:
+        bits = MixingModel(used, _bit_logits(cell_counts), weights, corrections).bits(texts)
+        scores = {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / texts.lengths}
+        return {"doc_id": rows["doc_id"]} | scores
 
-    columns = "log10_probability double, bits_per_byte double"
-    return map_documents(docs.select("doc_id", "text"), kernel, columns, _SCORED_AT_ONCE)
+    size = docs.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 1), 0)").first()[0]
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("log10_probability double, bits_per_byte double")])
+    return model.counts.map_groups(docs, size // _SCORED_AT_ONCE + 1, kernel, schema)
 
 
 def _terminated(texts: pa.Array) -> Ragged:
@@ -206,33 +294,22 @@ def _terminated(texts: pa.Array) -> Ragged:
     return Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"\xff", b""))
 
 
-def _count_pages(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(contexts.size, np.int64)
-    for chunk in chunks(batches, CHUNK_BYTES):
-        contexts.count(_terminated(chunk["text"]), counts)
-    return _pages(counts)
-
-
-def _sum_pages(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(contexts.size, np.int64)
+def _count_grams(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _add_pages(counts, batch)
-    return _pages(counts)
+        texts = (_terminated(chunk["text"]) for chunk in chunks([batch], CHUNK_BYTES))
+        grams, times = zip(*(np.unique(contexts.grams(some), return_counts=True) for some in texts))
+        yield from _summed(np.concatenate(times), gram=np.concatenate(grams).view(np.int64))
 
 
-def _pages(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The used cells of each page of the table, every count packed with the cell's place in its page."""
-    cells = np.flatnonzero(counts)
-    pages, places = np.divmod(cells, _PAGE_CELLS)
-    starts = run_starts(pages)
-    packed = Ragged(counts[cells] * _PAGE_CELLS + places, np.append(starts, len(cells))).to_binary()
-    yield pa.record_batch({"page": pages[starts].astype(np.int32), "counts": packed.cast(pa.binary())})
+def _count_halves(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, halves = contexts.slots(batch["gram"].to_numpy().view(np.uint64))
+        yield from _summed(np.tile(batch["n"].to_numpy(), len(keys)), slot=keys.ravel(), half=halves.ravel())
 
 
-def _add_pages(counts: np.ndarray, pages: pa.RecordBatch) -> None:
-    packed = Ragged.of_bytes(pages["counts"]).viewed_as("i8")
-    amounts, places = np.divmod(packed.values, _PAGE_CELLS)
-    np.add.at(counts, pages["page"].to_numpy().astype(np.int64)[packed.rows] * _PAGE_CELLS + places, amounts)
+def _summed(times: np.ndarray, **keys: np.ndarray) -> list[pa.RecordBatch]:
+    sums = pa.table(keys | {"n": times}).group_by(list(keys), use_threads=False).aggregate([("n", "sum")])
+    return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
 
 
 def _bit_logits(counts: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import median
 
 import numpy as np
@@ -71,6 +71,29 @@ def test_rare_words_are_joined_to_the_same_result(spark, small_dir):
     assert [row[1:] for row in rows] == list(unigram_brute_force(texts, texts[:20]))
 
 
+def test_every_context_keeps_its_own_counts_whether_broadcast_or_joined(spark):
+    texts, expected = [*(prose(n, 100) for n in range(8)), *ODD_TEXTS], defaultdict(Counter)
+    for text in texts:
+        padded = bytes(4) + (text or "").encode() + b"\xff"
+        for at, byte in enumerate(padded[4:], 4):
+            for context in (padded[at - order : at] for order in (1, 2, 3, 4)):
+                expected[context, None][byte >> 4] += 1
+                expected[context, byte >> 4][byte & 15] += 1
+    counts = context_mixing.SlotCounts.of(frame(spark, texts), Contexts(slot_bits=8))
+    frequent, rare = (table["cells"].to_pylist() for table in (counts.frequent.value, counts.rare.toArrow()))
+    assert 0 < len(frequent) <= 256
+    cells = ([16 * count + half for half, count in sorted(slot.items())] for slot in expected.values())
+    assert sorted(frequent + rare) == sorted(cells)
+
+
+def test_scores_are_the_same_however_few_slots_are_broadcast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SCORED_AT_ONCE", 20_000)
+    docs = frame(spark, sample_texts(small_dir)[:40])
+    models = (train_mixing_model(docs.where("doc_id < 30"), Contexts(slot_bits=n), warmup_docs=8) for n in (6, 18))
+    few, many = ([row.bits_per_byte for row in by_id(mixing_scores(docs, model))] for model in models)
+    assert len(few) == 40 and few == pytest.approx(many)
+
+
 def test_batched_mixing_equals_mixing_bit_by_bit(model, small_dir):
     texts = [text.encode()[:size] for text, size in zip(sample_texts(small_dir)[150:], (1, 700, 256, 3, 257))]
     expected = [bits_one_at_a_time(model, text) for text in texts]
