@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from amberline.functions.sql import named
 from amberline.llm.arrays import Ragged, eight_bytes_from
 from amberline.llm.batches import CHUNK_BYTES, chunks
-from amberline.llm.shuffles import bounded_sample, join_hot, settle
+from amberline.llm.shuffles import join_hot, settle
 
 BLOCK_BYTES = 256
 MIXER_RATE, MIXER_STEP, REFINER_RATE = 0.003, 0.1, 0.02
@@ -172,10 +172,10 @@ class MixingModel:
         return total
 
     def warmed_up(self, texts: Ragged) -> "MixingModel":
-        """The model that starts where reading the texts, four at a time, has led."""
-        model, evidence = self, self._evidence(texts)
-        for first in range(0, len(texts), 4):
-            rows = first + np.argsort(-texts.lengths[first : first + 4])
+        """The model that starts where reading the texts has led, four of like length at a time in random order."""
+        model, evidence, longest_first = self, self._evidence(texts), np.argsort(-texts.lengths, kind="stable")
+        for first in np.random.default_rng(len(texts.values)).permutation(range(0, len(texts), 4)):
+            rows = longest_first[first : first + 4]
             _, weights, corrections = model._read(evidence, texts.offsets[rows], texts.offsets[rows + 1])
             model = MixingModel(self.contexts, self.logits, weights.mean(axis=0), corrections.mean(axis=0))
         return model
@@ -248,23 +248,28 @@ def train_mixing_model(
 ) -> MixingModel:
     """Count the contexts of all training texts, and find starting values for the mixer and its corrections.
 
-    Those values come from reading a sample of at most `warmup_docs` texts and `warmup_bytes`. The sample's
-    own counts are left out meanwhile, or the mixer would learn to trust contexts seen only there. Without
-    training texts, every bit starts at even odds.
+    All texts are dealt into groups of about `warmup_docs` texts or `warmup_bytes`, whichever is less. Tasks read
+    every group, and the values that they reach are averaged by bytes read. A group's own counts are left out
+    meanwhile, or the mixer would learn to trust contexts seen only there. Without training texts, every bit
+    starts at even odds.
     """
     texts = training.select("doc_id", "text")
     counts = SlotCounts.of(texts, contexts)
-    sample = training.sparkSession.createDataFrame(bounded_sample(texts, warmup_docs, warmup_bytes))
     weights = np.full((len(contexts.orders), GATES, 8), 1 / len(contexts.orders), np.float32)
     corrections = np.zeros((8, LEVELS), np.float32)
 
-    def kernel(_: pa.Table, own: Ragged, used: Contexts, cell_counts: np.ndarray) -> dict:
+    def kernel(group: pa.Table, own: Ragged, used: Contexts, cell_counts: np.ndarray) -> dict:
+        # Rows leave a shuffle in any order, on which the learned values must not depend.
+        own = own.take(pc.sort_indices(group["text"]).to_numpy().astype(np.int64))
         used.count(own, cell_counts, sign=-1)
         warm = MixingModel(used, _bit_logits(cell_counts), weights, corrections).warmed_up(own)
         values = np.append(warm.weights, warm.corrections).astype(np.float64)
-        return {"place": np.arange(len(values)), "value": values}
+        return {"place": np.arange(len(values)), "value": values, "bytes": np.full(len(values), len(own.values))}
 
-    learned = counts.map_groups(sample, 1, kernel, "place long, value double").toArrow()
+    rows, size = _extent(texts)
+    groups = max(-(-rows // warmup_docs), -(-size // warmup_bytes), 1)
+    learned = counts.map_groups(texts, groups, kernel, "place long, value double, bytes long")
+    learned = learned.groupBy("place").agg(*named(value="sum(value * bytes) / sum(bytes)")).toArrow()
     values = np.append(weights, corrections)
     values[learned["place"].to_numpy()] = learned["value"].to_numpy()
     start = values[: weights.size].reshape(weights.shape), values[weights.size :].reshape(corrections.shape)
@@ -284,11 +289,16 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
         scores = {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / texts.lengths}
         return {"doc_id": rows["doc_id"]} | scores
 
-    size = docs.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 1), 0)").first()[0]
+    _, size = _extent(docs)
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("log10_probability double, bits_per_byte double")])
     return model.counts.map_groups(docs, size // _SCORED_AT_ONCE + 1, kernel, schema)
 
 
+def _extent(docs: DataFrame) -> tuple[int, int]:
+    """The number of texts, and of their bytes with the end marks."""
+    return docs.selectExpr("count(*)", "count(*) + coalesce(sum(octet_length(text)), 0)").first()
+
+
 def _terminated(texts: pa.Array) -> Ragged:
     """The bytes of each text, and then one that UTF-8 never uses."""
     return Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"\xff", b""))

@@ -94,6 +94,13 @@ def test_scores_are_the_same_however_few_slots_are_broadcast(spark, small_dir, m
     assert len(few) == 40 and few == pytest.approx(many)
 
 
+def test_the_mixer_learns_from_texts_beyond_the_size_of_a_group_in_any_order(spark):
+    docs = frame(spark, [prose(n, 200) for n in range(12)])
+    one, other = (train_mixing_model(rows, warmup_bytes=1000) for rows in (docs, docs.orderBy(-docs.doc_id)))
+    assert one.corrections.any() and np.ptp(one.weights) > 0
+    assert one.weights == pytest.approx(other.weights) and one.corrections == pytest.approx(other.corrections)
+
+
 def test_batched_mixing_equals_mixing_bit_by_bit(model, small_dir):
     texts = [text.encode()[:size] for text, size in zip(sample_texts(small_dir)[150:], (1, 700, 256, 3, 257))]
     expected = [bits_one_at_a_time(model, text) for text in texts]
