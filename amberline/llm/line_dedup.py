@@ -15,9 +15,6 @@ from amberline.skew.joins import sized
 
 _FAST_HASH_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 _LOW_32_BITS = (1 << 32) - 1
-_SHINGLES_PER_BIN = 4
-_REPEAT_PROBES = 5
-_LENDERS = 4
 _PARITY_WORDS = 16
 _LINES_PER_BLOCK = 512
 _LINES_WITHOUT_BITMAPS = 4
@@ -42,7 +39,7 @@ class LineSimilarity:
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
     @property
-    def bins(self) -> int:
+    def minima(self) -> int:
         return self.bands * self.band_rows
 
     def starts(self, chars: str) -> str:
@@ -113,49 +110,32 @@ def redundant_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
 def _band_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's number of `copies`, the place of one `example`, and its MinHash bands' `buckets`.
 
-    A shingle is hashed once and competes for the minimum of one bin (one-permutation hashing; Li, Owen and Zhang,
-    2012). An empty bin borrows from the first filled one among a few random lenders (Shrivastava, 2017), or else
-    takes the line's lowest hash. Either way, two lines agree in a bin about as often as they overlap.
+    Every shingle competes for every minimum, each under a hash function of its own. So the bands miss a pair
+    independently of each other, however few shingles its lines have.
     """
-    bins, draw = [f"bin_{n}" for n in range(similarity.bins)], random.Random(0)
-    minima = {name: f"min(hash) FILTER (WHERE bin = {n})" for n, name in enumerate(bins)}
-    filled = [f"coalesce({name}, {', '.join(draw.choices(bins, k=_LENDERS))}, lowest)" for name in bins]
-    bands = {f"band_{n}": f"xxhash64({n}, {', '.join(filled[n :: similarity.bands])})" for n in range(similarity.bands)}
-    highest = f"bigint({_LOW_32_BITS} * {_competing_share('line', similarity)}) - {1 << 31}"
+    factors = random.Random(0).sample(range(1 << 30 | 1, 1 << 31, 2), similarity.minima)
+    minima = {f"minimum_{n}": f"min((hash * {factor}L) & {_LOW_32_BITS})" for n, factor in enumerate(factors)}
+    in_band = (list(minima)[n :: similarity.bands] for n in range(similarity.bands))
+    bands = {f"band_{n}": f"xxhash64({n}, {', '.join(names)})" for n, names in enumerate(in_band)}
     once_a_line = "FILTER (WHERE start = 1)"
-    banded = (
-        lines.select(computed_once("node", "place", chars=_fixed_width("line"), highest=highest))
+    shingles = (
+        lines.select(computed_once("node", "place", chars=_fixed_width("line")))
         .select("*", *named(start=f"explode({similarity.starts('chars')})"))
-        .select("*", *named(hash=similarity.shingle("chars", "start")))
-        .where("shiftright(hash, 32) <= highest OR start = 1")
-        .select("*", *named(bin=f"shiftright((hash & {_LOW_32_BITS}) * {len(bins)}, 32)"))
-        .groupBy("node")
-        .agg(*named(copies=f"count(*) {once_a_line}", example=f"min(place) {once_a_line}", **minima))
-        .select("*", *named(lowest=f"least(NULL, {', '.join(bins)})"))
-        .select("node", "copies", "example", *named(**bands))
+        .select("*", *named(hash=f"{similarity.shingle('chars', 'start')} & {_LOW_32_BITS}"))
     )
+    # A 32-bit number times a 31-bit factor can't overflow, so these products are built without the check.
+    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        banded = (
+            shingles.groupBy("node")
+            .agg(*named(copies=f"count(*) {once_a_line}", example=f"min(place) {once_a_line}", **minima))
+            .select("node", "copies", "example", *named(**bands))
+        )
     # A line's shingles arrive together, which suits the fast hash map as long as a task's lines fit in it.
     tight_loop = {_FAST_HASH_MAP: "true", "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
     with settings(lines.sparkSession, tight_loop):
         return settle(banded).select("node", "copies", "example", *named(buckets=f"array({', '.join(bands)})"))
 
 
-def _competing_share(line: str, similarity: LineSimilarity) -> str:
-    """The lowest part of the range of hashes, in which nearly every bin of the line finds its minimum.
-
-    That part shrinks with the number of distinct shingles, for which the length stands in. It can't in a line
-    that repeats itself, so all hashes compete if any of a few evenly spaced shingles also occurs earlier.
-    """
-    utf8, width = f"binary({line})", similarity.shingle_chars
-    starts = (f"int((length({utf8}) - {width}L) * {n + 1} DIV {_REPEAT_PROBES})" for n in range(_REPEAT_PROBES))
-    repeats = any_of(
-        f"contains(substring({utf8}, 1, {start} + {width - 2}), substring({utf8}, {start}, {width}))"
-        for start in starts
-    )
-    wanted = _SHINGLES_PER_BIN * similarity.bins
-    return f"if(octet_length({line}) <= {wanted} OR {repeats}, 1, {wanted}D / length({line}))"
-
-
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components that verifying all pairs of every bucket would give, from far fewer comparisons.
 

@@ -1,4 +1,5 @@
 import random
+from string import ascii_letters
 
 from amberline.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, components, frame, prose, reworded, sample_texts, unruly
@@ -67,6 +68,15 @@ def test_short_lines_with_mostly_empty_bins_are_matched(spark):
     assert sum(found) >= 0.98 * sum(expected) > 150
 
 
+def test_the_shortest_pairs_on_the_threshold_reach_the_recall(spark):
+    draw, count = random.Random(0), 3000
+    sizes = [(11, 12), (12, 13), (14, 15), (15, 17)]
+    lines = [("".join(draw.sample(ascii_letters, long)), short) for short, long in sizes for _ in range(count)]
+    rows = by_id(dedup_lines(frame(spark, [f"{line}\n{line[:short]}" for line, short in lines])))
+    found = [sum(row.n_removed_lines for row in rows[n : n + count]) for n in range(0, len(rows), count)]
+    assert min(found) >= 0.985 * count, found
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = dedup_lines(unruly(spark)).select("doc_id", "text").collect()
     assert sorted(rows, key=str) == [(7, ""), (7, ""), (7, prose(2, 60)), (None, prose(1, 60))]
