@@ -32,6 +32,9 @@ _SETTINGS = {
 _SCRATCH_PROPERTY = "amberline.scratch"
 _scratch_roots: dict[tuple[str, str | None], Folder] = {}
 _scratch_lock = threading.Lock()
+# For each changed setting, its value before and then the value that each open block asks for.
+_wanted: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -42,18 +45,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session for the time of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Change settings of the session for the time of a `with` block.
+
+    Blocks of steps that run side by side may end in any order; a setting is restored when the last one does.
+    """
+    block = object()
     try:
+        with _settings_lock:
+            for key, value in values.items():
+                _wanted.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+            for key, value in values.items():
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in values:
+                del _wanted[spark, key][block]
+                *earlier, value = _wanted[spark, key].values()
+                if not earlier:
+                    del _wanted[spark, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -6,12 +6,14 @@ broadcast a table only after measuring it, and sort-merge it otherwise.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from amberline.functions.sql import added, all_of, named
+from amberline.skew.bloom import BloomFilter
 
 BROADCAST_SETTING = "spark.amberline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -68,10 +70,12 @@ class KeySet:
     """The keys of a stored change, for picking their rows out of a much larger table. Null equals null.
 
     `nearby` lists the values of the first key column, or gives their range if they are many. It reaches the
-    scan, which then skips most of a table that is sorted by that column.
+    scan, which then skips most of a table that is sorted by that column. Keys too many to broadcast are
+    stood in for by their Bloom filter, so what is shuffled grows with the change and not with the table.
     """
 
     keys: DataFrame
+    count: int
     size: int
     nearby: Column
 
@@ -79,22 +83,41 @@ class KeySet:
     def of(cls, keys: DataFrame) -> "KeySet":
         first = F.col(keys.columns[0])
         measures = (F.min(first), F.max(first), F.bool_or(first.isNull()), F.approx_count_distinct(first))
-        size, lowest, highest, has_null, distinct = keys.agg(_total_size(keys), *measures).first()
+        extent = (F.count("*"), _total_size(keys))
+        count, size, lowest, highest, has_null, distinct = keys.agg(*extent, *measures).first()
         nearby = first.between(lowest, highest)
         if 1 < distinct <= LISTED_VALUES:
             nearby = first.isin(keys.agg(F.collect_set(first)).first()[0])
-        return cls(keys, size, nearby | first.isNull() if has_null else nearby)
+        return cls(keys, count, size, nearby | first.isNull() if has_null else nearby)
 
     def __bool__(self) -> bool:
         return self.size > 0
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys and possibly a few others, found without a shuffle."""
+        return self.among(rows) if self._filter is None else self._filter.passed(rows.where(self.nearby))
+
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return join_null_safe(rows.where(self.nearby), sized(self.keys, self.size), self.keys.columns, "semi")
+        return self._join(rows.where(self.nearby) if self._filter is None else self.candidates(rows), "semi")
 
     def absent_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return join_null_safe(rows, sized(self.keys, self.size), self.keys.columns, "anti")
+        unmoved, shuffled = self.absent_in_two(rows)
+        return unmoved.union(shuffled)
+
+    def absent_in_two(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of `absent_from`: the many that keep their task and order, and the few that are shuffled."""
+        if self._filter is None:
+            return self._join(rows, "anti"), rows.limit(0)
+        return self._filter.ruled_out(rows), self._join(self._filter.passed(rows), "anti")
+
+    @cached_property
+    def _filter(self) -> BloomFilter | None:
+        return None if _is_small(self.keys, self.size) else BloomFilter.of(self.keys, self.count)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, sized(self.keys, self.size), self.keys.columns, how)
 
 
 def size_in_bytes(table: DataFrame) -> int:

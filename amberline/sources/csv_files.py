@@ -21,8 +21,9 @@ ROWS_PER_FILE = 250_000
 SET_ASIDE = ("source_file", "source_line", "malformed")
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write `rows` to a new folder, with a header in every file."""
+
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> None:
+    """Write `rows` to a new folder, with a header in every file. Readers tell a compression by the files' names."""
     rows.write.options(
         header=True,
         escape='"',
@@ -32,6 +33,7 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timeZone="UTC",
         maxRecordsPerFile=rows_per_file,
+        compression=compression,
     ).csv(path)
 
 

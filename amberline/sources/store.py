@@ -24,17 +24,24 @@ from amberline.folder import Folder
 from amberline.functions.dates import month_of
 from amberline.functions.sql import literal, named
 from amberline.schemas import TableSpec
-from amberline.session import materialize, scratch_path, side_by_side
+from amberline.session import materialize, scratch_path, settings, side_by_side
 from amberline.skew.joins import KeySet
 
 # Keeps down what an upsert has to write again for one changed row.
 ROWS_PER_FILE = 1_000_000
 
+# A task keeps a file open for each month, and sorts its rows by month only if it meets more than these.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
 _FILE = "concat('_part=', substring_index(_metadata.file_path, '/_part=', -1))"
 
 
 class Layout(NamedTuple):
-    """A folder for each month of a date column, and an order within files, so that reads can skip both."""
+    """A folder for each month of a date column, and an order within files, so that reads can skip both.
+
+    In a table by month the order is given to the rows that changes bring. A whole table goes into its
+    months' folders in the order that it has, since sorting it would move several times its stored size.
+    """
 
     by_month: str | None = None
     order: Sequence[str] = ()
@@ -123,7 +130,8 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make `rows` the whole table and return them as written. Later changes keep the layout."""
-        schema, part = rows.schema.toNullable().jsonValue(), self._write(name, rows, layout)
+        schema = rows.schema.toNullable().jsonValue()
+        part = self._write(name, _with_month(rows, layout) if layout.by_month else _arranged(rows, layout))
         self._tables[name] = {"schema": schema, "layout": layout, "parts": [part], "retired": []}
         return self.read(name)
 
@@ -136,7 +144,7 @@ class Store:
         if name not in self:
             return self.replace(name, rows)
         table = self._tables[name]
-        part = self._write(name, self._conformed(name, rows), Layout(*table["layout"]))
+        part = self._write(name, _arranged(self._conformed(name, rows), Layout(*table["layout"])))
         written = self._scan(name, [part]).select(*self._schema(name).names)
         if not written.isEmpty():
             table["parts"].append(part)
@@ -148,7 +156,8 @@ class Store:
         """Put `rows` in place of the stored rows with the same key, and return them as written.
 
         Null equals null. If `touched` is given, its keys are cleared instead, whether or not `rows`
-        fills them again. Files that hold none of the keys stay as they are.
+        fills them again. Files that hold none of the keys stay as they are, and the remaining rows of the
+        other files are copied by the tasks that read them.
         """
         if name not in self:
             return self.replace(name, rows, Layout("year_month" if "year_month" in key else None, key))
@@ -157,8 +166,9 @@ class Store:
         if keys:
             hit = keys.among(self._scan(name).select(*key, *named(_file=_FILE)))
             files = sorted(file for (file,) in hit.select("_file").distinct().collect())
-            others = keys.absent_from(self._scan(name, files).select(*rows.columns)) if files else rows.limit(0)
-            written = self._write(name, rows.union(others), Layout(*table["layout"]))
+            stored = self._scan(name, files).select(*rows.columns) if files else rows.limit(0)
+            layout, (unmoved, shuffled) = Layout(*table["layout"]), keys.absent_in_two(stored)
+            written = self._write(name, _with_month(unmoved, layout).union(_arranged(rows.union(shuffled), layout)))
             self._retire(name, files)
             table["parts"].append(written)
         return rows
@@ -188,20 +198,14 @@ class Store:
         retired = ", ".join(map(literal, table["retired"]))
         return rows.where(f"{_FILE} NOT IN ({retired})") if retired else rows
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _write(self, name: str, rows: DataFrame) -> str:
         if not self._writing:
             raise RuntimeError("tables can only be changed within publishing()")
-        part, folders = f"_part={self._manifest['number'] + 1:08}-{uuid.uuid4().hex[:12]}", []
-        if layout.by_month:
-            # Rebalancing gives a small month one file and splits a large one over many tasks.
-            folders = ["_month"]
-            rows = rows.select("*", *named(_month=month_of(layout.by_month))).hint("rebalance", "_month")
-        elif layout.order:
-            rows = rows.repartitionByRange(*layout.order)
-        if order := [*folders, *layout.order]:
-            rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet((self.folder / name / part).path, partitionBy=folders)
+        part = f"_part={self._manifest['number'] + 1:08}-{uuid.uuid4().hex[:12]}"
+        folders = ["_month"] if "_month" in rows.columns else []
+        with settings(self.spark, _OPEN_FILES):
+            writer = rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, compression="zstd")
+            writer.parquet((self.folder / name / part).path, partitionBy=folders)
         return part
 
     def _retire(self, name: str, files: list[str]) -> None:
@@ -214,3 +218,17 @@ class Store:
                 table["parts"].remove(part)
                 retired = {file for file in retired if not file.startswith(part)}
         table["retired"] = sorted(retired)
+
+
+def _with_month(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.select("*", *named(_month=month_of(layout.by_month))) if layout.by_month else rows
+
+
+def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows gathered into few files, and in the layout's order within each."""
+    if layout.by_month:
+        # Rebalancing gives a small month one file and splits a large one over many tasks.
+        return _with_month(rows, layout).hint("rebalance", "_month").sortWithinPartitions("_month", *layout.order)
+    if layout.order:
+        return rows.repartitionByRange(*layout.order).sortWithinPartitions(*layout.order)
+    return rows
