@@ -117,9 +117,9 @@ def reporting_lateness(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def _with_replaced(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each version the stored row with its event_id, as struct `replaced`.
 
-    The ids first filter the stored table, of which a small batch reads little and shuffles nothing.
+    The ids first filter the stored table, so that little more than the matching rows is shuffled, and once.
     """
-    known = KeySet.of(versions.select("event_id")).among(stored)
+    known = KeySet.of(versions.select("event_id")).candidates(stored)
     known = known.select("event_id", *named(replaced=record(stored.columns)))
     return versions.join(known, "event_id", "left").select(*versions.columns, "replaced")
 
