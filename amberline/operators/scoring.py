@@ -13,7 +13,7 @@ from amberline.functions.indicators import INDICATORS, IS_KNOWN_KRI
 from amberline.functions.sql import added, how_many, literal, named, over
 from amberline.schemas import GRAIN, SLICE
 from amberline.session import materialize
-from amberline.skew.joins import join_null_safe, lookup, sized
+from amberline.skew.joins import KeySet, join_null_safe, lookup
 
 
 def read_scorecard(thresholds: DataFrame) -> Scorecard:
@@ -122,8 +122,8 @@ def scores_as_approved(kris: DataFrame, history: DataFrame) -> DataFrame:
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     """The graded long rows of `new` that `old` lacks or gives another value, with both lights."""
     key = [*GRAIN, "kri_id"]
-    # The semi-join lets a small change filter the old table without shuffling it.
-    old = join_null_safe(old, sized(materialize(new.select(*GRAIN).distinct())), GRAIN, "semi")
+    # Months and slices that the change leaves alone are dropped before the old table is shuffled.
+    old = KeySet.of(materialize(new.select(*GRAIN).distinct())).candidates(old)
     return (
         join_null_safe(
             new.select(*key, *named(new_value="value", new_light="traffic_light")),
