@@ -12,7 +12,7 @@ from amberline.functions.sql import BEFORE_THIS_ROW, named, over, record
 from amberline.operators.percentiles import day_counts, day_percentile
 from amberline.schemas import EVENTS
 from amberline.session import materialize
-from amberline.skew.joins import KeySet, sized
+from amberline.skew.joins import KeySet
 from amberline.skew.ordering import cut_into_ranges
 
 _VERSION = record(EVENTS.columns)
@@ -75,9 +75,9 @@ def history(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Every version of each event that differs from the one before, with the deliveries it held between."""
     stored = as_undelivered(stored.where("event_id IS NOT NULL"))
     delivered = feed.where("event_id IS NOT NULL").select(*stored.columns)
-    touched = sized(materialize(delivered.select("event_id").distinct()))
-    versions = stored.join(touched, "event_id", "semi").unionByName(delivered.distinct())
-    never_delivered = stored.join(touched, "event_id", "anti").select(
+    touched = KeySet.of(materialize(delivered.select("event_id").distinct()))
+    versions = touched.among(stored).unionByName(delivered.distinct())
+    never_delivered = touched.absent_from(stored).select(
         "*", *named(version_no="1", to_delivery_id="bigint(NULL)")
     )
     return never_delivered.unionByName(_number_changes(versions)).select(
