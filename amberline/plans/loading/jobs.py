@@ -139,8 +139,8 @@ def csv_export(
 
 
 def _load_table(store: Store, spec: TableSpec, csv_dir: str) -> None:
-    rows = read_csv(store.spark, f"{csv_dir}/{spec.name}.csv", spec.columns)
-    store.replace(spec.name, rows, Layout.of(spec))
+    table = partial(store.replace, spec.name, layout=Layout.of(spec))
+    read_csv(store.spark, f"{csv_dir}/{spec.name}.csv", spec.columns, into=table)
 
 
 def _load_layout(store: Store, lines: DataFrame, layout: str) -> DataFrame:

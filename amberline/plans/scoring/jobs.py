@@ -17,7 +17,7 @@ from amberline.schemas import (
     VOLUME,
 )
 from amberline.session import materialize
-from amberline.sources.csv_files import SET_ASIDE, parse_csv, read_csv
+from amberline.sources.csv_files import SET_ASIDE, parse_csv, parsing, read_csv
 from amberline.sources.csv_lines import inbox_lines, parse_lines
 from amberline.sources.store import Store
 from amberline.sources.tables import InvalidInput
@@ -115,7 +115,8 @@ def score_csv_files(
         raise InvalidInput(f"the layout is wide or long, not {layout}")
     thresholds = read_csv(spark, thresholds_file, THRESHOLDS.columns)
     integrity.require_keys({THRESHOLDS.name: thresholds.select(THRESHOLDS.key)})
-    records = materialize(parse_csv(spark, kri_files, KRI_FILE_LAYOUTS[layout].columns))
+    with parsing(spark):
+        records = materialize(parse_csv(spark, kri_files, KRI_FILE_LAYOUTS[layout].columns))
     values = records.where("malformed IS NULL").drop(*SET_ASIDE)
     graded = scoring.grade(indicators.to_long(values) if layout == "wide" else values, thresholds, keep_ungraded=True)
     with Store(spark, output_dir).publishing() as store:

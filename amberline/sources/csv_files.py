@@ -5,14 +5,15 @@ and a quoted one is empty text. Quotes are doubled, backslashes are plain, and n
 Quoted text may span lines. A blank line is a record of one null field.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions.fields import FULL_SHAPES, field_at, split_fields, typed
 from amberline.functions.sql import any_of, computed_once, named
-from amberline.session import materialize
-from amberline.sources.csv_records import csv_records
+from amberline.session import materialize, settings
+from amberline.sources.csv_records import csv_records, fixed_blocks
 from amberline.sources.tables import InvalidInput
 
 ROWS_PER_FILE = 250_000
@@ -20,6 +21,7 @@ ROWS_PER_FILE = 250_000
 # Where a record that doesn't fit stands, and its text.
 SET_ASIDE = ("source_file", "source_line", "malformed")
 
+_REFUSAL = "malformed CSV record"
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> None:
@@ -37,12 +39,31 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, co
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The typed rows of a file or folder, which is refused if any record is malformed."""
-    records = materialize(parse_csv(spark, path, columns))
-    if fault := records.where("malformed IS NOT NULL").select(*SET_ASIDE).sort(*SET_ASIDE).first():
-        raise InvalidInput("malformed record in {}, line {}: {:.200}".format(*fault))
-    return records.select(*columns)
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], into: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The typed rows of a file or folder, which is refused if any record is malformed.
+
+    The rows flow from the files `into` a step that writes them, or all that is wanted of them, and whose result
+    is returned. A malformed record makes that write fail, and only then is the first such record searched for.
+    """
+    with parsing(spark):
+        records = parse_csv(spark, path, columns)
+        try:
+            return into(records.where(f"assert_true(malformed IS NULL, '{_REFUSAL}') IS NULL").select(*columns))
+        except Exception as failure:
+            if _REFUSAL not in str(failure):
+                raise
+        fault = records.where("malformed IS NOT NULL").select(*SET_ASIDE).sort(*SET_ASIDE).first()
+    raise InvalidInput("malformed record in {}, line {}: {:.200}".format(*fault))
+
+
+@contextmanager
+def parsing(spark: SparkSession) -> Iterator[None]:
+    """The settings under which to call `parse_csv` and use its rows."""
+    # Fused into one method, the conversions of a wide record are too long for the JVM to compile.
+    with fixed_blocks(spark), settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+        yield
 
 
 def parse_csv(spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]) -> DataFrame:

@@ -5,13 +5,14 @@ close it. The two are joined if that gives a well-formed record with the right n
 the first stays a record by itself, a malformed one, and reading goes on with the line after it.
 
 Tasks read the blocks of a file independently. A first pass boils each block down to a few numbers, from
-which follows what runs across its edges. Only those pieces of text are ever shuffled.
+which follows what runs across its edges. Only those pieces of text are ever shuffled or stored.
 """
 
 import math
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from amberline.functions.sql import named
 from amberline.session import materialize, settings
@@ -35,8 +37,19 @@ _SUMMARY = "file_name string, start long, lines long, last_odd long, head double
 _PIECES = "file_name string, start long, line_no long, is_whole boolean, content binary"
 
 
+def fixed_blocks(spark: SparkSession) -> AbstractContextManager:
+    """Have every pass within a `with` block cut files alike, even if executors come or go in between."""
+    parallelism = "spark.sql.files.minPartitionNum"
+    tasks = spark.conf.get(parallelism, None) or spark.sparkContext.defaultParallelism
+    return settings(spark, {parallelism: str(tasks)})
+
+
 def csv_records(spark: SparkSession, paths: str | Sequence[str], fields: int) -> DataFrame:
-    """`file_name`, first `line_no` and `record_text` of every record after each file's header."""
+    """`file_name`, first `line_no` and `record_text` of every record after each file's header.
+
+    The records come straight from the files, so make and use them within `fixed_blocks`. A task that finds
+    a file cut otherwise than in the first pass fails.
+    """
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         *named(
             file_name="_metadata.file_path",
@@ -45,26 +58,26 @@ def csv_records(spark: SparkSession, paths: str | Sequence[str], fields: int) ->
             line=r"binary(concat(value, '\n'))",
         )
     )
-    # Both passes must cut files alike, even if executors come or go in between.
-    parallelism = "spark.sql.files.minPartitionNum"
-    tasks = spark.conf.get(parallelism, None) or spark.sparkContext.defaultParallelism
-    with settings(spark, {parallelism: str(tasks)}):
+    with fixed_blocks(spark):
         # One short row for each block of a split file, so no more than Spark's own list of tasks.
         summaries = lines.where("is_split").mapInArrow(partial(_summarize, fields), _SUMMARY).collect()
-        edges = spark.sparkContext.broadcast(_edges(summaries, fields))
-        pieces = materialize(lines.mapInArrow(partial(_cut, fields, edges), _PIECES)).where("line_no > 1")
+        edges = _edges(summaries, fields)
+        cut = partial(_cut, fields, spark.sparkContext.broadcast(edges))
+        crossed = sorted({file_name for (file_name, _), edge in edges.items() if "runs_out" in edge})
+        parts = lines.where(F.col("file_name").isin(crossed)).mapInArrow(partial(cut, False), _PIECES)
+        parts = materialize(parts)
     in_order = "array_join(sort_array(collect_list(struct(start, string(content) AS text))).text, '')"
-    joined = pieces.where("NOT is_whole").groupBy("file_name", "line_no").agg(*named(content=f"binary({in_order})"))
+    joined = parts.where("NOT is_whole").groupBy("file_name", "line_no").agg(*named(content=f"binary({in_order})"))
     text = "string(substring(content, 1, length(content) - if(endswith(content, X'0D0A'), 2, 1)))"
-    records = pieces.where("is_whole").select(*joined.columns).union(joined)
-    return records.select("file_name", "line_no", *named(record_text=text))
+    records = lines.mapInArrow(partial(cut, True), _PIECES).select(*joined.columns).union(joined)
+    return records.where("line_no > 1").select("file_name", "line_no", *named(record_text=text))
 
 
 class _Block:
     """The lines that begin in one block of a file, each with its line break."""
 
-    def __init__(self, lines: pa.Array, fields: int):
-        self.size, self._fields = len(lines), fields
+    def __init__(self, lines: pa.Array, fields: int, is_split: bool):
+        self.size, self._fields, self.is_split = len(lines), fields, is_split
         self._offsets = np.frombuffer(lines.buffers()[1], np.int64, len(lines) + 1)
         self._data = lines.buffers()[2]
         self.odd = np.flatnonzero(pc.count_substring(lines, '"').to_numpy() % 2).tolist()
@@ -107,7 +120,11 @@ def _blocks(batches: Iterable[pa.RecordBatch], fields: int) -> Iterator[tuple[st
             yield from (batch.slice(start, end - start) for start, end in pairwise([0, *ends]))
 
     for place, parts in groupby(stretches(), lambda part: (part[0][0].as_py(), part[1][0].as_py())):
-        yield *place, _Block(pa.concat_arrays([part["line"].cast(pa.large_binary()) for part in parts]), fields)
+        parts = list(parts)
+        lines = pa.concat_arrays([part["line"].cast(pa.large_binary()) for part in parts])
+        is_split = parts[0]["is_split"][0].as_py()
+        parts.clear()
+        yield *place, _Block(lines, fields, is_split)
 
 
 def _summarize(fields: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +148,8 @@ def _edges(summaries: list[Row], fields: int) -> dict[tuple[str, int], dict]:
     for _, blocks in groupby(sorted(summaries, key=lambda block: block[:2]), lambda block: block.file_name):
         lines_before, separators, crossed = 0, math.nan, []
         for block in blocks:
-            edge = edges[block[:2]] = {"lines_before": lines_before, "last_odd": lines_before + block.last_odd}
+            edge = {"lines": block.lines, "lines_before": lines_before, "last_odd": lines_before + block.last_odd}
+            edges[block[:2]] = edge
             lines_before, separators = lines_before + block.lines, separators + block.head
             crossed.append(edge)
             if block.tails:
@@ -143,9 +161,12 @@ def _edges(summaries: list[Row], fields: int) -> dict[tuple[str, int], dict]:
     return edges
 
 
-def _cut(fields: int, edges: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(fields: int, edges: Broadcast, whole: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Either the `whole` records of each block, or the parts of those that run across its edges."""
     for file_name, start, block in _blocks(batches, fields):
-        edge = edges.value.get((file_name, start), {"lines_before": 0})
+        edge = edges.value.get((file_name, start), {"lines": 0 if block.is_split else block.size, "lines_before": 0})
+        if edge["lines"] != block.size:
+            raise RuntimeError(f"{file_name} was cut into other blocks between two passes over it")
         running_out = [(block.odd[-1], block.size - 1)] if "runs_out" in edge else []
         begins = np.ones(block.size, bool)
         for first, last in block.spans("opened_at" in edge) + running_out:
@@ -157,4 +178,5 @@ def _cut(fields: int, edges: Broadcast, batches: Iterable[pa.RecordBatch]) -> It
             line_numbers[0], is_whole[0] = edge["opened_at"], False
         place = {"file_name": pa.repeat(file_name, len(firsts)), "start": pa.repeat(start, len(firsts))}
         pieces = place | {"line_no": line_numbers, "is_whole": is_whole, "content": block.contents(firsts)}
-        yield from pa.table(pieces).to_batches(max_chunksize=10_000)
+        pieces, first, count = pa.table(pieces), int(not is_whole[0]), int(is_whole.sum())
+        yield from (pieces.slice(first, count) if whole else pieces.filter(~is_whole)).to_batches(max_chunksize=10_000)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amberline.functions.sql import literal, named, record
 from amberline.schemas import TableSpec
 from amberline.session import materialize, short_lived_scratch, side_by_side
-from amberline.sources.csv_files import SET_ASIDE, parse_csv
+from amberline.sources.csv_files import SET_ASIDE, parse_csv, parsing
 from amberline.sources.store import Store
 
 FILES_PER_BATCH = 1_000
@@ -79,11 +79,12 @@ class Inbox:
         # Readers take a path for a pattern.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files if file.feed == feed.name]
         unnumbered = f"if(delivery_id IS NULL, string({record(feed.columns)}), NULL)"
-        return materialize(
-            parse_csv(self.spark, paths, feed.columns).select(
-                *feed.columns,
-                "source_file",
-                "source_line",
-                *named(feed=literal(feed.name), malformed=f"coalesce(malformed, {unnumbered})"),
+        with parsing(self.spark):
+            return materialize(
+                parse_csv(self.spark, paths, feed.columns).select(
+                    *feed.columns,
+                    "source_file",
+                    "source_line",
+                    *named(feed=literal(feed.name), malformed=f"coalesce(malformed, {unnumbered})"),
+                )
             )
-        )
