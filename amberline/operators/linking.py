@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from amberline.functions.sql import UP_TO_THIS_ROW, named, over
-from amberline.session import materialize
+from amberline.session import materialize, settings
 from amberline.skew.joins import lookup
 
 _FAILURE = ["booking_location", "root_cause"]
@@ -25,12 +25,28 @@ _CELL = [*_FAILURE, "event_date", "team", "product"]
 _BY_DAY = "event_date, first_id"
 # Most groups are small and settle at once; the few that remain get longer sweeps.
 _MERGES_IN_FIRST_SWEEP, _MERGES_IN_LATER_SWEEPS = 1, 4
+# A task holds its rows in several sorts at once, so it gets far fewer than Spark would give it.
+EVENTS_PER_TASK, _SHUFFLED_BYTES_PER_EVENT = 200_000, 40
+_TASKS_PER_SALT = 8
 
 
 def linked_groups(events: DataFrame) -> DataFrame:
-    """Each event in a group of two or more, with the group's lowest id, size, first and last day."""
-    caused = events.where("root_cause IS NOT NULL")
-    cells = _merge_runs(_cells_in_runs(caused))
+    """Each event in a group of two or more, with the group's lowest id, size, first and last day.
+
+    More events make more tasks and not larger ones, whatever the session's number of shuffle partitions.
+    """
+    spark, caused = events.sparkSession, events.where("root_cause IS NOT NULL")
+    tasks = max(caused.count() // EVENTS_PER_TASK + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small_tasks = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(EVENTS_PER_TASK * _SHUFFLED_BYTES_PER_EVENT),
+    }
+    with settings(spark, small_tasks):
+        return _grouped_events(caused, salts=tasks // _TASKS_PER_SALT + 1)
+
+
+def _grouped_events(caused: DataFrame, salts: int) -> DataFrame:
+    cells = _merge_runs(_cells_in_runs(caused, salts))
     whole_group = over(["by_product"])
     group = {
         "group_id": f"min(first_id) {whole_group}",
@@ -44,15 +60,22 @@ def linked_groups(events: DataFrame) -> DataFrame:
     # Most cells hold one event and already name it. Only the others are joined back.
     alone = grouped.where("cell_size = 1").select(*named(event_id="first_id"), *group)
     shared = grouped.where("cell_size > 1").select(*_CELL, *group)
-    return alone.union(lookup(caused, shared, _CELL, spread_by=["event_id"]).select("event_id", *group))
+    together = lookup(caused, shared, _CELL, spread_by=["event_id"]).select("event_id", *group)
+    return alone.union(materialize(together))
 
 
-def _cells_in_runs(caused: DataFrame) -> DataFrame:
+def _cells_in_runs(caused: DataFrame, salts: int) -> DataFrame:
     """The cells that may be linked, with their two runs and their `episode` of unbroken days."""
+    # The least of texts is found by sorting, which must come after a shuffle or it would take in a whole
+    # file split. The salt spreads a crowded cell over several tasks.
     cells = (
-        caused.groupBy(*_CELL)
+        caused.select(*_CELL, "event_id", *named(salt=f"pmod(xxhash64(event_id), {salts})"))
+        .repartition(*_CELL, "salt")
+        .groupBy(*_CELL, "salt")
         .agg(*named(first_id="min(event_id)", cell_size="count(*)"))
         .repartition(*_FAILURE)
+        .groupBy(*_CELL)
+        .agg(*named(first_id="min(first_id)", cell_size="sum(cell_size)"))
         # Sorted first, so that a task that is retried gives out the same numbers.
         .sortWithinPartitions(*_FAILURE, "event_date", "first_id")
         .select("*", *named(cell_no="monotonically_increasing_id()"))
