@@ -5,7 +5,7 @@ if that is given.
 """
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,10 +132,15 @@ def csv_export(
 
     def deliver(name: str) -> DataFrame:
         write_csv(exports[name], (folder / name).path)
-        return read_csv(spark, (folder / name).path, dict(exports[name].dtypes))
+        columns = dict(exports[name].dtypes)
+        return read_csv(spark, (folder / name).path, columns, into=partial(_stored_totals, name))
 
-    read_back = dict(zip(exports, side_by_side(spark, *(partial(deliver, name) for name in exports))))
-    return profiling.column_totals(read_back).withColumnRenamed("table_name", "export_name")
+    totals = side_by_side(spark, *(partial(deliver, name) for name in exports))
+    return reduce(DataFrame.union, totals).withColumnRenamed("table_name", "export_name")
+
+
+def _stored_totals(name: str, rows: DataFrame) -> DataFrame:
+    return materialize(profiling.column_totals({name: rows}))
 
 
 def _load_table(store: Store, spec: TableSpec, csv_dir: str) -> None:
