@@ -13,6 +13,7 @@ from amberline.operators.indicators import event_contributions, from_components
 from amberline.operators.scoring import with_levels
 from amberline.schemas import GRAIN, SLICE
 from amberline.session import materialize
+from amberline.skew.bloom import BloomFilter
 from amberline.skew.joins import lookup
 
 
@@ -97,8 +98,8 @@ def red_evidence(
 ) -> DataFrame:
     """One row for each Red KRI value and event that feeds it.
 
-    Which KRIs are Red in a month and which KRIs an event feeds are each a bit set, so an event is
-    joined once per month and not once per KRI.
+    Which KRIs are Red in a month and which KRIs an event feeds are each a bit set. Most events feed no
+    Red value, and a Bloom filter of the Red values drops nearly all of those before the exact join.
     """
     bits = {kri: 1 << position for position, kri in enumerate(INDICATORS)}
     is_red = added(f"if({kri.level_column} = {RED}, {bit}, 0)" for kri, bit in bits.items())
@@ -110,14 +111,13 @@ def red_evidence(
 
     shown = ["event_id", "event_type", "event_date", "severity", "amount_chf"]
     feeding = event_contributions(events, months).select(computed_once("month", *SLICE, *shown, fed=is_fed))
+    each_kri = one_row_each({"kri_id": literal(kri.kri_id), "bit": str(bit)} for kri, bit in bits.items())
+    red_values = reds.select("*", each_kri).where("(red & bit) != 0").select("month", *SLICE, "bit")
+    fed_values = feeding.where("fed != 0").select("*", each_kri).where("(fed & bit) != 0").drop("fed")
+    likely = BloomFilter.of(red_values, red_values.count()).passed(fed_values)
     return (
-        lookup(feeding.where("fed != 0"), reds, ["month", *SLICE], spread_by=["event_id"], weight="counted")
-        .where("(red & fed) != 0")
-        .select(
-            "*",
-            one_row_each({"kri_id": literal(kri.kri_id), "bit": str(bit)} for kri, bit in bits.items()),
-        )
-        .where("(red & fed & bit) != 0")
+        lookup(likely, reds, ["month", *SLICE], spread_by=["event_id"], weight="counted")
+        .where("(red & bit) != 0")
         .select(*GRAIN, "kri_id", *shown)
     )
 
