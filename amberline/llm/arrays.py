@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_BUCKET_BITS = 18
 _NOT_WHITESPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -99,6 +100,42 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each of the 64-bit values once, in no particular order."""
+    _, _, winners, losers = _one_per_bucket(values)
+    return np.append(winners, pc.unique(values[losers]).to_numpy())
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the 64-bit values once, in no particular order, and the place of every value among those."""
+    buckets, filled, winners, losers = _one_per_bucket(values)
+    others = pa.array(values[losers]).dictionary_encode()
+    numbers = (np.cumsum(filled, dtype=np.int32) - 1).take(buckets)
+    numbers[losers] = len(winners) + others.indices.to_numpy()
+    return np.append(winners, others.dictionary.to_numpy()), numbers
+
+
+def _one_per_bucket(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every value's hash bucket, which buckets are filled, one value of each, and where the other values stand.
+
+    Common values mostly win their bucket, so few are left for a search that costs several times as much.
+    """
+
+    def bucket_of(numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64)
+
+    buckets, holders = bucket_of(values), values[:1].repeat(1 << _BUCKET_BITS)
+    holders[buckets] = values
+    filled = bucket_of(holders) == np.arange(len(holders))
+    return buckets, filled, holders[filled], np.flatnonzero(holders.take(buckets) != values)
+
+
+def without_gaps(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The small, non-negative numbers that occur, in order, and the place of every number among those."""
+    occurs = np.bincount(numbers.ravel()) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs, dtype=numbers.dtype) - 1).take(numbers)
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal spans that half-open spans cover; spans that touch become one."""
     starts, ends = np.sort(starts), np.sort(ends)

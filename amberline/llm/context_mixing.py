@@ -10,17 +10,19 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from amberline.functions.sql import named
-from amberline.llm.arrays import Ragged, eight_bytes_from
-from amberline.llm.batches import CHUNK_BYTES, chunks
+from amberline.llm.arrays import Ragged, distinct, eight_bytes_from, numbered, run_starts, without_gaps
+from amberline.llm.batches import chunks
 from amberline.llm.shuffles import join_hot, settle
 
 BLOCK_BYTES = 256
@@ -29,11 +31,17 @@ MIXER_RATE, MIXER_STEP, REFINER_RATE = 0.003, 0.1, 0.02
 GATES, LEVELS = 8, 32
 LOGIT_UNIT = 1 / 16
 
-_TEXTS_SIDE_BY_SIDE = 32
+# More texts or cells at a time would not stay in the processor's cache.
+_TEXTS_SIDE_BY_SIDE = 16
+_CELLS_AT_ONCE = 1 << 16
 _SCORED_AT_ONCE = 4 << 20
-_GROUPS_PER_TASK = 4
+_BUNDLES_PER_TASK = 4
 
+_LEVEL_RANGE = np.float32(0), np.float32(LEVELS - 1)
+_STEP_RANGE = np.float32(-MIXER_STEP), np.float32(MIXER_STEP)
 _ONE_HOT = np.eye(GATES, dtype=np.float32)
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8).repeat(GATES)[:, None], axis=1).astype(np.float32) * 2 - 1
+_FIRST_GATES = GATES * np.arange(_TEXTS_SIDE_BY_SIDE)[:, None].repeat(BLOCK_BYTES, 1)
 _FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, 1)
 
 
@@ -67,10 +75,13 @@ class Contexts:
         halves = np.stack([byte >> 4, byte & 15]).astype(np.int8)
         return np.stack(keys).view(np.int64), np.tile(halves, (len(self.orders), 1))
 
-    def of_texts(self, texts: Ragged) -> "Contexts":
-        """With just the slots at hand that the texts use."""
-        keys, _ = self.slots(pc.unique(self.grams(texts)).to_numpy())
-        return replace(self, keys=pc.unique(keys.ravel()).to_numpy())
+    def of_texts(self, texts: Ragged) -> tuple["Contexts", "_Grams"]:
+        """With just the slots at hand that the texts use, and the texts in terms of those."""
+        grams, numbers = numbered(self.grams(texts))
+        keys, halves = self.slots(grams)
+        used, slots = numbered(keys.ravel())
+        cells = 16 * slots.astype(np.int64).reshape(keys.shape) + halves
+        return replace(self, keys=used), _Grams(Ragged(numbers, texts.offsets), grams, cells)
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The place of each slot among those at hand. All others get the empty slot after the last."""
@@ -92,10 +103,37 @@ class Contexts:
             counts[16 * np.repeat(numbers[wanted], cells.value_lengths().to_numpy()) + halves] = amounts
         return counts
 
-    def count(self, texts: Ragged, counts: np.ndarray, sign: int = 1) -> None:
-        grams, times = np.unique(self.grams(texts), return_counts=True)
-        for cells in self.cells(grams):
-            np.add.at(counts, cells, sign * times)
+
+@dataclass(frozen=True)
+class _Grams:
+    """The distinct grams' `values` and `cells`, and `texts` that have the number of a gram for every byte."""
+
+    texts: Ragged
+    values: np.ndarray
+    cells: np.ndarray
+
+    def left_out(self, first: int, end: int, counts: np.ndarray) -> tuple["_Grams", np.ndarray]:
+        """A run of the texts with just the grams and slots that it uses, and those slots' counts without it."""
+        offsets = self.texts.offsets[first : end + 1]
+        grams, numbers = without_gaps(self.texts.values[offsets[0] : offsets[-1]])
+        cells = self.cells.take(grams, axis=1)
+        used, slots = without_gaps(cells >> 4)
+        cells &= 15
+        cells |= slots << 4
+        counts, times = counts.reshape(-1, 16).take(used, axis=0).ravel(), np.bincount(numbers)
+        for row in cells:
+            np.subtract.at(counts, row, times)
+        return _Grams(Ragged(numbers, offsets - offsets[0]), self.values[grams], cells), counts
+
+    def evidence(self, logits: np.ndarray) -> "_Evidence":
+        numbers = np.pad(self.texts.values, (0, BLOCK_BYTES))
+        halves = logits.take(self.cells)
+        return _Evidence(
+            offsets=self.texts.offsets,
+            numbers=sliding_window_view(numbers, BLOCK_BYTES),
+            heads=sliding_window_view(np.pad(self.values >> 53, (0, 1)).astype(np.uint16)[numbers], BLOCK_BYTES),
+            inputs=np.stack([halves[0::2], halves[1::2]], axis=2).view(np.uint64)[..., 0],
+        )
 
 
 @dataclass(frozen=True)
@@ -124,26 +162,34 @@ class SlotCounts:
         self,
         docs: DataFrame,
         groups: int,
-        kernel: Callable[[pa.Table, Ragged, Contexts, np.ndarray], dict],
+        size: int,
+        kernel: Callable[[pa.Table, _Grams, np.ndarray], dict],
         schema: StructType | str,
     ) -> DataFrame:
-        """Deal documents into random groups, and give a kernel each one's rows, texts, slots and cell counts."""
+        """Deal documents of `size` bytes in all into random groups, and give a kernel rows, grams and cell counts.
+
+        Small groups are handed over together, so that they share the search for their slots. The rows come
+        in the order of their group `lot` and their text.
+        """
         contexts, frequent = self.contexts, self.frequent
 
         def missing(rows: pa.Table) -> pa.Table:
-            keys = pa.array(contexts.of_texts(_terminated(rows["text"].combine_chunks())).keys)
+            keys, _ = contexts.slots(distinct(contexts.grams(_terminated(rows["text"].combine_chunks()))))
+            keys = pa.array(distinct(keys.ravel()))
             keys = keys.filter(pc.invert(pc.is_in(keys, frequent.value["slot"])))
-            return pa.table({"asked_by": pa.repeat(rows["lot"][0], len(keys)), "slot": keys})
+            return pa.table({"asked_by": pa.repeat(rows["bundle"][0], len(keys)), "slot": keys})
 
         def run(rows: pa.Table, rare: pa.Table) -> pa.Table:
-            texts = _terminated(rows["text"].combine_chunks())
-            used = contexts.of_texts(texts)
-            return pa.table(kernel(rows, texts, used, used.counts_in(frequent.value, rare)))
-
-        # A task takes the same few groups however large the corpus is.
-        tasks = -(-groups // _GROUPS_PER_TASK)
+            # Rows leave a shuffle in any order, on which learned values must not depend.
+            rows = rows.sort_by([("lot", "ascending"), ("text", "ascending")])
+            used, grams = contexts.of_texts(_terminated(rows["text"].combine_chunks()))
+            return pa.table(kernel(rows, grams, used.counts_in(frequent.value, rare)))
+
+        # A task takes the same few bundles however large the corpus is.
+        bundles = min(groups, size // _SCORED_AT_ONCE + 1)
+        tasks = -(-bundles // _BUNDLES_PER_TASK)
         dealt = docs.select("doc_id", "text", *named(lot=f"pmod(xxhash64(doc_id, text), {groups})"))
-        dealt = dealt.repartition(tasks, "lot").groupBy("lot")
+        dealt = dealt.select("*", *named(bundle=f"lot % {bundles}")).repartition(tasks, "bundle").groupBy("bundle")
         found = self.rare.limit(0).select("*", *named(asked_by="0L"))
         if not self.rare.isEmpty():
             found = settle(join_hot(dealt.applyInArrow(missing, "asked_by long, slot long"), self.rare, ["slot"]))
@@ -165,82 +211,88 @@ class MixingModel:
 
     def bits(self, texts: Ragged) -> np.ndarray:
         """The code length of each text under the slots at hand."""
-        evidence, longest_first = self._evidence(texts), np.argsort(-texts.lengths)
-        total = np.zeros(len(texts))
-        for rows in np.split(longest_first, range(_TEXTS_SIDE_BY_SIDE, len(texts), _TEXTS_SIDE_BY_SIDE)):
-            total[rows] = self._read(evidence, texts.offsets[rows], texts.offsets[rows + 1])[0]
-        return total
-
-    def warmed_up(self, texts: Ragged) -> "MixingModel":
-        """The model that starts where reading the texts has led, four of like length at a time in random order."""
-        model, evidence, longest_first = self, self._evidence(texts), np.argsort(-texts.lengths, kind="stable")
-        for first in np.random.default_rng(len(texts.values)).permutation(range(0, len(texts), 4)):
-            rows = longest_first[first : first + 4]
-            _, weights, corrections = model._read(evidence, texts.offsets[rows], texts.offsets[rows + 1])
-            model = MixingModel(self.contexts, self.logits, weights.mean(axis=0), corrections.mean(axis=0))
-        return model
-
-    def _evidence(self, texts: Ragged) -> "_Evidence":
-        numbered = pa.array(self.contexts.grams(texts)).dictionary_encode()
-        grams = numbered.dictionary.to_numpy()
-        halves = [self.logits.take(cells) for cells in self.contexts.cells(grams)]
-        bits = np.unpackbits((grams >> 56).astype(np.uint8))
-        return _Evidence(
-            numbers=numbered.indices.to_numpy(),
-            inputs=np.stack([halves[0::2], halves[1::2]], axis=2).view(np.uint64)[..., 0],
-            signs=(bits.view(np.int8) * 2 - 1).view(np.uint64),
-            gates=(grams >> 53).astype(np.uint8) & GATES - 1,
-        )
-
-    def _read(self, evidence: "_Evidence", starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Read texts side by side, the longest first: their bits, and their last weights and corrections."""
-        # Naming the type matters: on an array whose type came out of a pickle, `np.add.at` is many times slower.
-        weights = np.full((len(starts), *self.weights.shape), self.weights, np.float32)
-        corrections = np.full((len(starts), *self.corrections.shape), self.corrections, np.float32)
-        total = np.zeros(len(starts))
-        for done in range(0, ends[0] - starts[0], BLOCK_BYTES):
-            going = np.count_nonzero(starts + done < ends)
-            places = starts[:going, None] + np.arange(done, done + BLOCK_BYTES)
-            past_end = places >= ends[:going, None]
-            total[:going] += evidence.predict_and_learn(places, past_end, weights[:going], corrections[:going])
-        return total, weights, corrections
+        grams, numbers = numbered(self.contexts.grams(texts))
+        evidence = _Grams(Ragged(numbers, texts.offsets), grams, self.contexts.cells(grams)).evidence(self.logits)
+        return evidence.bits(self.weights, self.corrections)
 
 
 @dataclass(frozen=True)
 class _Evidence:
-    """What the predictors say, worked out once for each distinct gram; `numbers` has every byte's gram.
+    """What the predictors say about the texts between `offsets`, worked out once for each distinct gram.
 
-    `inputs` has each predictor's log odds and `signs` the true bits as 1 or -1, eight signed bytes to a number.
+    For the block from every byte on, `numbers` has its grams, and `heads` its true bytes above the three bits of
+    their gates. `inputs` has each predictor's log odds for every gram, eight signed bytes to a number.
     """
 
+    offsets: np.ndarray
     numbers: np.ndarray
+    heads: np.ndarray
     inputs: np.ndarray
-    signs: np.ndarray
-    gates: np.ndarray
-
-    def predict_and_learn(
-        self, places: np.ndarray, past_end: np.ndarray, weights: np.ndarray, corrections: np.ndarray
-    ) -> np.ndarray:
-        """The bits of one block of each text, after which its weights and corrections take a step."""
-        texts, grams = len(places), self.numbers.take(places, mode="clip").astype(np.intp)
-        inputs, signs = _unpacked(self.inputs.take(grams, axis=1)), _unpacked(self.signs.take(grams))
-        gates = _ONE_HOT.take(self.gates.take(grams), axis=0)
-        weights = weights.swapaxes(0, 1)
-
-        mixed = np.einsum("p...,p...->...", gates @ (weights * LOGIT_UNIT), inputs)
-        levels = (2 * mixed + LEVELS // 2).clip(0, LEVELS - 1).astype(np.int32) + _FIRST_LEVELS[:texts]
+
+    def bits(self, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+        """The code length of each text."""
+        longest_first = np.argsort(-np.diff(self.offsets))
+        total = np.zeros(len(longest_first))
+        for first in range(0, len(total), _TEXTS_SIDE_BY_SIDE):
+            rows = longest_first[first : first + _TEXTS_SIDE_BY_SIDE]
+            for block in self._read(rows, *_for_each(len(rows), weights, corrections)):
+                bits = _code_lengths(*block)
+                total[rows[: len(bits)]] += bits
+        return total
+
+    def warmed_up(self, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where reading the texts leads the starting values, four of like length at a time in random order."""
+        longest_first = np.argsort(-np.diff(self.offsets), kind="stable")
+        for first in np.random.default_rng(self.offsets[-1]).permutation(range(0, len(longest_first), 4)):
+            rows = longest_first[first : first + 4]
+            weights, corrections = _for_each(len(rows), weights, corrections)
+            for _ in self._read(rows, weights, corrections):
+                pass
+            weights, corrections = weights.mean(axis=1), corrections.mean(axis=0)
+        return weights, corrections
+
+    def _read(self, rows: np.ndarray, weights: np.ndarray, corrections: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Read texts side by side, the longest first, and yield block by block the predictions for those not ended."""
+        starts = self.offsets[rows]
+        lengths = (self.offsets[rows + 1] - starts).tolist()
+        for done in range(0, lengths[0], BLOCK_BYTES):
+            left = [length - done for length in lengths if length > done]
+            going = len(left)
+            yield self._predict_and_learn(starts[:going] + done, left, weights[:, :going], corrections[:going])
+
+    def _predict_and_learn(
+        self, starts: np.ndarray, left: list[int], weights: np.ndarray, corrections: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Read one block of each text, after which its weights and corrections take a step.
+
+        Returns every true bit as 1 or -1, half its log odds, and their hyperbolic tangent: the sign to be expected.
+        Bits past the end of a text count as certain, so they cost and teach nothing.
+        """
+        texts, heads = len(starts), self.heads[starts].astype(np.intp)
+        inputs = self.inputs.take(self.numbers[starts], axis=1)[..., None].view(np.int8).astype(np.float32)
+        signs, gates = _SIGNS.take(heads, axis=0), heads & GATES - 1
+
+        chosen = (weights * (2 * LOGIT_UNIT)).reshape(len(weights), -1, 8).take(gates + _FIRST_GATES[:texts], axis=1)
+        doubled = np.einsum("p...,p...->...", chosen, inputs)
+        levels = doubled + LEVELS // 2
+        levels = levels.clip(*_LEVEL_RANGE, out=levels).astype(np.int32)
+        levels += _FIRST_LEVELS[:texts]
         levels = levels.astype(np.intp)
-        mixed += corrections.take(levels, mode="clip")
 
-        surprise = 1 + np.exp(mixed.clip(-15, 15) * -signs)
-        if past_end[-1, -1]:
-            surprise[past_end] = 1
-        errors = signs - signs / surprise
+        halved = np.multiply(doubled, 0.25, out=doubled)
+        halved += (0.5 * corrections).take(levels)
+        expected = np.tanh(halved)
+        for text, length in enumerate(left):
+            if length < BLOCK_BYTES:
+                halved[text, length:] = expected[text, length:] = signs[text, length:]
+        twice_errors = signs - expected
 
-        inputs *= errors
-        weights += (MIXER_RATE * LOGIT_UNIT * (gates.swapaxes(1, 2) @ inputs)).clip(-MIXER_STEP, MIXER_STEP)
-        np.add.at(corrections.reshape(-1), levels.ravel(), REFINER_RATE * errors.ravel())
-        return np.log2(surprise).reshape(texts, -1).sum(axis=1)
+        inputs *= twice_errors
+        slopes = _ONE_HOT.take(gates, axis=0).swapaxes(1, 2) @ inputs
+        weights += (MIXER_RATE * LOGIT_UNIT / 2 * slopes).clip(*_STEP_RANGE)
+        twice_errors *= REFINER_RATE / 2
+        np.add.at(corrections.reshape(-1), levels.ravel(), twice_errors.ravel())
+        return signs, halved, expected
 
 
 def train_mixing_model(
@@ -258,18 +310,18 @@ def train_mixing_model(
     weights = np.full((len(contexts.orders), GATES, 8), 1 / len(contexts.orders), np.float32)
     corrections = np.zeros((8, LEVELS), np.float32)
 
-    def kernel(group: pa.Table, own: Ragged, used: Contexts, cell_counts: np.ndarray) -> dict:
-        # Rows leave a shuffle in any order, on which the learned values must not depend.
-        own = own.take(pc.sort_indices(group["text"]).to_numpy().astype(np.int64))
-        used.count(own, cell_counts, sign=-1)
-        warm = MixingModel(used, _bit_logits(cell_counts), weights, corrections).warmed_up(own)
-        values = np.append(warm.weights, warm.corrections).astype(np.float64)
-        return {"place": np.arange(len(values)), "value": values, "bytes": np.full(len(values), len(own.values))}
+    def kernel(rows: pa.Table, grams: _Grams, cell_counts: np.ndarray) -> dict:
+        total = np.zeros(weights.size + corrections.size)
+        for first, end in pairwise([*run_starts(rows["lot"].to_numpy()), len(rows)]):
+            own, other_counts = grams.left_out(first, end, cell_counts)
+            warm = own.evidence(_bit_logits(other_counts)).warmed_up(weights, corrections)
+            total += np.append(*warm).astype(np.float64) * len(own.texts.values)
+        return {"place": np.arange(len(total)), "total": total, "bytes": np.full(len(total), len(grams.texts.values))}
 
     rows, size = _extent(texts)
     groups = max(-(-rows // warmup_docs), -(-size // warmup_bytes), 1)
-    learned = counts.map_groups(texts, groups, kernel, "place long, value double, bytes long")
-    learned = learned.groupBy("place").agg(*named(value="sum(value * bytes) / sum(bytes)")).toArrow()
+    learned = counts.map_groups(texts, groups, size, kernel, "place long, total double, bytes long")
+    learned = learned.groupBy("place").agg(*named(value="sum(total) / sum(bytes)")).toArrow()
     values = np.append(weights, corrections)
     values[learned["place"].to_numpy()] = learned["value"].to_numpy()
     start = values[: weights.size].reshape(weights.shape), values[weights.size :].reshape(corrections.shape)
@@ -284,14 +336,14 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     """
     weights, corrections = model.weights, model.corrections
 
-    def kernel(rows: pa.Table, texts: Ragged, used: Contexts, cell_counts: np.ndarray) -> dict:
-        bits = MixingModel(used, _bit_logits(cell_counts), weights, corrections).bits(texts)
-        scores = {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / texts.lengths}
+    def kernel(rows: pa.Table, grams: _Grams, cell_counts: np.ndarray) -> dict:
+        bits = grams.evidence(_bit_logits(cell_counts)).bits(weights, corrections)
+        scores = {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / grams.texts.lengths}
         return {"doc_id": rows["doc_id"]} | scores
 
     _, size = _extent(docs)
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("log10_probability double, bits_per_byte double")])
-    return model.counts.map_groups(docs, size // _SCORED_AT_ONCE + 1, kernel, schema)
+    return model.counts.map_groups(docs, size // _SCORED_AT_ONCE + 1, size, kernel, schema)
 
 
 def _extent(docs: DataFrame) -> tuple[int, int]:
@@ -306,8 +358,9 @@ def _terminated(texts: pa.Array) -> Ragged:
 
 def _count_grams(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = (_terminated(chunk["text"]) for chunk in chunks([batch], CHUNK_BYTES))
-        grams, times = zip(*(np.unique(contexts.grams(some), return_counts=True) for some in texts))
+        texts = (_terminated(chunk["text"]) for chunk in chunks([batch], _SCORED_AT_ONCE))
+        parts = (numbered(contexts.grams(some)) for some in texts)
+        grams, times = zip(*((grams, np.bincount(numbers)) for grams, numbers in parts))
         yield from _summed(np.concatenate(times), gram=np.concatenate(grams).view(np.int64))
 
 
@@ -324,17 +377,41 @@ def _summed(times: np.ndarray, **keys: np.ndarray) -> list[pa.RecordBatch]:
 
 def _bit_logits(counts: np.ndarray) -> np.ndarray:
     """For every cell, the log odds of a 1 at each of the four bits that lead to it, a signed byte each."""
-    logits = np.empty((len(counts), 4), np.int8)
-    for depth in (3, 2, 1, 0):
-        zeros, ones = counts[0::2], counts[1::2]
-        odds = np.log((ones.astype(np.float32) + 0.2) / (zeros.astype(np.float32) + 0.2))
-        logits[:, depth] = np.repeat(np.clip(np.rint(odds / LOGIT_UNIT), -127, 127).astype(np.int8), 16 >> depth)
-        counts = zeros + ones
-    return logits.view(np.uint32).ravel()
-
-
-def _unpacked(numbers: np.ndarray) -> np.ndarray:
-    return numbers[..., None].view(np.int8).astype(np.float32)
+    logits = np.empty(len(counts), np.uint32)
+    for first in range(0, len(counts), _CELLS_AT_ONCE):
+        sums = counts[first : first + _CELLS_AT_ONCE].reshape(-1, 16).T.copy()
+        packed = np.zeros(sums.shape, np.uint32)
+        for depth in (3, 2, 1, 0):
+            smoothed = sums.astype(np.float32) + 0.2
+            odds = np.rint(np.log(smoothed[1::2] / smoothed[0::2]) / LOGIT_UNIT).clip(-127, 127)
+            below = packed.reshape(len(odds), 16 >> depth, -1)
+            below |= (odds.astype(np.int32).view(np.uint32)[:, None] & 255) << 8 * depth
+            sums = sums[0::2] + sums[1::2]
+        logits[first : first + _CELLS_AT_ONCE].reshape(-1, 16)[:] = packed.T
+    return logits
+
+
+def _code_lengths(signs: np.ndarray, halved: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The bits of each text's block, from what `_Evidence` predicts for it.
+
+    A bit costs what the likelier value would, and its log odds (15 at most) on top if it is the other value.
+    The likelier value has at least even odds, so 64 such probabilities can share one logarithm.
+    """
+    twice_likelier = np.abs(expected, out=expected)
+    twice_likelier += 1
+    likelier = twice_likelier.reshape(len(signs), 64, -1).prod(axis=1) * 2.0**-64
+    halved *= signs
+    missed = halved.clip(-7.5, 0, out=halved).reshape(len(signs), -1)
+    return -np.log2(likelier).sum(axis=1) - 2 / math.log(2) * missed.sum(axis=1)
+
+
+def _for_each(texts: int, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A copy of the starting values for each text: weights by predictor and text, and corrections by text."""
+    # Naming the type matters: on an array whose type came out of a pickle, `np.add.at` is many times slower.
+    return (
+        np.full((len(weights), texts, *weights.shape[1:]), weights[:, None], np.float32),
+        np.full((texts, *corrections.shape), corrections, np.float32),
+    )
 
 
 def _top(count: int) -> np.uint64:

@@ -14,7 +14,8 @@ from amberline.session import settings
 from amberline.skew.joins import sized
 
 _FAST_HASH_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
-_LOW_32_BITS = (1 << 32) - 1
+_SIGN_BIT = 1 << 31
+_SHINGLES_PER_ROW = 16
 _PARITY_WORDS = 16
 _LINES_PER_BLOCK = 512
 _LINES_WITHOUT_BITMAPS = 4
@@ -42,8 +43,11 @@ class LineSimilarity:
     def minima(self) -> int:
         return self.bands * self.band_rows
 
-    def starts(self, chars: str) -> str:
-        return f"sequence(1, greatest(length({chars}) - {2 * self.shingle_chars - 1}, 1), 2)"
+    def last_start(self, chars: str) -> str:
+        return f"greatest(length({chars}) - {2 * self.shingle_chars - 1}, 1)"
+
+    def starts(self, chars: str, every: int = 1) -> str:
+        return f"sequence(1, {self.last_start(chars)}, {2 * every})"
 
     def shingle(self, chars: str, start: str) -> str:
         return f"xxhash64(substring({chars}, {start}, {2 * self.shingle_chars}))"
@@ -114,19 +118,16 @@ def _band_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     independently of each other, however few shingles its lines have.
     """
     factors = random.Random(0).sample(range(1 << 30 | 1, 1 << 31, 2), similarity.minima)
-    minima = {f"minimum_{n}": f"min((hash * {factor}L) & {_LOW_32_BITS})" for n, factor in enumerate(factors)}
+    products = (", ".join(f"hash_{n} * {factor}" for n in range(_SHINGLES_PER_ROW)) for factor in factors)
+    minima = {f"minimum_{n}": f"min(least({row})) + {_SIGN_BIT}L" for n, row in enumerate(products)}
     in_band = (list(minima)[n :: similarity.bands] for n in range(similarity.bands))
     bands = {f"band_{n}": f"xxhash64({n}, {', '.join(names)})" for n, names in enumerate(in_band)}
     once_a_line = "FILTER (WHERE start = 1)"
-    shingles = (
-        lines.select(computed_once("node", "place", chars=_fixed_width("line")))
-        .select("*", *named(start=f"explode({similarity.starts('chars')})"))
-        .select("*", *named(hash=f"{similarity.shingle('chars', 'start')} & {_LOW_32_BITS}"))
-    )
-    # A 32-bit number times a 31-bit factor can't overflow, so these products are built without the check.
+    # Hashes and their products are meant to wrap around at 32 bits, so they are built without the overflow check.
     with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         banded = (
-            shingles.groupBy("node")
+            _shingle_rows(lines, similarity)
+            .groupBy("node")
             .agg(*named(copies=f"count(*) {once_a_line}", example=f"min(place) {once_a_line}", **minima))
             .select("node", "copies", "example", *named(**bands))
         )
@@ -136,6 +137,22 @@ def _band_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return settle(banded).select("node", "copies", "example", *named(buckets=f"array({', '.join(bands)})"))
 
 
+def _shingle_rows(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The 32-bit hashes of every line's shingles, several to a row, since updating a minimum costs more than a hash.
+
+    A line's last row is filled up with its last shingle, which changes no minimum. The sign bit is flipped, so
+    that the hashes and their odd multiples compare as unsigned numbers would.
+    """
+    shingles = (similarity.shingle("chars", f"least(start + {2 * n}, last_start)") for n in range(_SHINGLES_PER_ROW))
+    hashes = {f"hash_{n}": f"int({shingle} ^ {_SIGN_BIT}L)" for n, shingle in enumerate(shingles)}
+    starts = similarity.starts("chars", every=_SHINGLES_PER_ROW)
+    return (
+        lines.select(computed_once("node", "place", chars=_fixed_width("line")))
+        .select("*", *named(last_start=similarity.last_start("chars"), start=f"explode({starts})"))
+        .select("node", "place", "start", *named(**hashes))
+    )
+
+
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components that verifying all pairs of every bucket would give, from far fewer comparisons.
 
