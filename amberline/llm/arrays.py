@@ -1,5 +1,6 @@
 """Many sequences in one flat numpy array, and hashes of their parts."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,9 @@ import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_BUCKET_BITS = 18
+_BUCKET_BITS = 19
+_CACHE_LINE = 64
+_CACHED_VALUES = 1 << 14
 _NOT_WHITESPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -100,40 +103,57 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """Each of the 64-bit values once, in no particular order."""
-    _, _, winners, losers = _one_per_bucket(values)
-    return np.append(winners, pc.unique(values[losers]).to_numpy())
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the values once, and how often it occurs. The given array is sorted in place."""
+    values.sort()
+    starts = run_starts(values)
+    return values[starts], np.diff(starts, append=len(values))
 
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each of the 64-bit values once, in no particular order, and the place of every value among those."""
-    buckets, filled, winners, losers = _one_per_bucket(values)
-    others = pa.array(values[losers]).dictionary_encode()
-    numbers = (np.cumsum(filled, dtype=np.int32) - 1).take(buckets)
+    """Each of the 64-bit values once, in no particular order, and the place of every value among those.
+
+    One value wins each hash bucket. Common ones mostly do, so few are left for a search that costs far more.
+    """
+
+    def bucket_of(some: np.ndarray) -> np.ndarray:
+        return (some.view(np.uint64) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64)
+
+    entrants = values[::8].copy()
+    holders = np.full(1 << _BUCKET_BITS, -1, np.int32)
+    holders[bucket_of(entrants)] = np.arange(len(entrants), dtype=np.int32)
+    winners, places = entrants[holders[holders >= 0]], np.cumsum(holders >= 0, dtype=np.int32) - 1
+    numbers, lost = np.empty(len(values), np.int32), np.empty(len(values), bool)
+    for first in range(0, len(values), _CACHED_VALUES):
+        part = slice(first, first + _CACHED_VALUES)
+        picked(places, bucket_of(values[part]), numbers[part])
+        np.not_equal(picked(winners, numbers[part]), values[part], out=lost[part])
+    losers = np.flatnonzero(lost)
+    others = pa.array(picked(values, losers)).dictionary_encode()
     numbers[losers] = len(winners) + others.indices.to_numpy()
     return np.append(winners, others.dictionary.to_numpy()), numbers
 
 
-def _one_per_bucket(values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every value's hash bucket, which buckets are filled, one value of each, and where the other values stand.
-
-    Common values mostly win their bucket, so few are left for a search that costs several times as much.
-    """
+def without_gaps(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from 0 to below `bound` that occur, in order, and the place of every number among those."""
+    occurs, places = np.zeros(bound, bool), np.empty(bound, numbers.dtype)
+    numbers = numbers.astype(np.intp, copy=False)
+    occurs[numbers.ravel()] = True
+    found = np.flatnonzero(occurs)
+    places[found] = np.arange(len(found))
+    return found, picked(places, numbers)
 
-    def bucket_of(numbers: np.ndarray) -> np.ndarray:
-        return (numbers.view(np.uint64) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64)
 
-    buckets, holders = bucket_of(values), values[:1].repeat(1 << _BUCKET_BITS)
-    holders[buckets] = values
-    filled = bucket_of(holders) == np.arange(len(holders))
-    return buckets, filled, holders[filled], np.flatnonzero(holders.take(buckets) != values)
+def picked(table: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`table[rows]` for rows that are known to exist, in half the time that checking them takes."""
+    return table.take(rows, 0, out, "wrap")
 
 
-def without_gaps(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The small, non-negative numbers that occur, in order, and the place of every number among those."""
-    occurs = np.bincount(numbers.ravel()) > 0
-    return np.flatnonzero(occurs), (np.cumsum(occurs, dtype=numbers.dtype) - 1).take(numbers)
+def aligned(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """An unfilled array that starts on a cache line, so that no vector instruction straddles two."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.empty(size + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE)
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

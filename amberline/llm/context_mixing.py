@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from amberline.functions.sql import named
-from amberline.llm.arrays import Ragged, distinct, eight_bytes_from, numbered, run_starts, without_gaps
+from amberline.llm.arrays import Ragged, aligned, counted, eight_bytes_from, numbered, picked, run_starts, without_gaps
 from amberline.llm.batches import chunks
-from amberline.llm.shuffles import join_hot, settle
+from amberline.llm.shuffles import among_largest, join_hot, settle
 
 BLOCK_BYTES = 256
 MIXER_RATE, MIXER_STEP, REFINER_RATE = 0.003, 0.1, 0.02
@@ -32,17 +32,14 @@ GATES, LEVELS = 8, 32
 LOGIT_UNIT = 1 / 16
 
 # More texts or cells at a time would not stay in the processor's cache.
-_TEXTS_SIDE_BY_SIDE = 16
-_CELLS_AT_ONCE = 1 << 16
+_TEXTS_SIDE_BY_SIDE = 8
+_SLOTS_AT_ONCE = 768
 _SCORED_AT_ONCE = 4 << 20
 _BUNDLES_PER_TASK = 4
+_WARMED_TOGETHER = 4
 
-_LEVEL_RANGE = np.float32(0), np.float32(LEVELS - 1)
 _STEP_RANGE = np.float32(-MIXER_STEP), np.float32(MIXER_STEP)
-_ONE_HOT = np.eye(GATES, dtype=np.float32)
-_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8).repeat(GATES)[:, None], axis=1).astype(np.float32) * 2 - 1
-_FIRST_GATES = GATES * np.arange(_TEXTS_SIDE_BY_SIDE)[:, None].repeat(BLOCK_BYTES, 1)
-_FIRST_LEVELS = LEVELS * np.arange(8 * _TEXTS_SIDE_BY_SIDE, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, 1)
+_FOR_BOTH_LEAVES = np.uint64(1 << 32 | 1)
 
 
 @dataclass(frozen=True)
@@ -75,13 +72,41 @@ class Contexts:
         halves = np.stack([byte >> 4, byte & 15]).astype(np.int8)
         return np.stack(keys).view(np.int64), np.tile(halves, (len(self.orders), 1))
 
+    def of_grams(self, grams: np.ndarray) -> tuple["Contexts", np.ndarray]:
+        """With just the slots at hand that the grams use, and every gram's row of `cells`.
+
+        The grams come in the order of `_by_history`, in which equal contexts of any length stand together.
+        """
+        history, byte = grams << 8, (grams >> 56).view(np.int64)
+        keys, cells, taken = [], {}, 0
+        for order in set(self.orders):
+            starts = run_starts(history & _top(order))
+            contexts = (history[starts] & _top(order)).view(np.int64) + (order << 5)
+            high = np.repeat(16 * np.arange(len(starts)), np.diff(starts, append=len(grams))) + (byte >> 4)
+            used, low = without_gaps(high, 16 * len(starts))
+            keys += [contexts, contexts[used >> 4] + 16 + (used & 15)]
+            cells[order] = high + 16 * taken, 16 * (low + taken + len(starts)) + (byte & 15)
+            taken += len(starts) + len(used)
+        rows = np.array([half for order in self.orders for half in cells[order]]).T.copy()
+        return replace(self, keys=np.concatenate(keys)), rows
+
     def of_texts(self, texts: Ragged) -> tuple["Contexts", "_Grams"]:
         """With just the slots at hand that the texts use, and the texts in terms of those."""
         grams, numbers = numbered(self.grams(texts))
-        keys, halves = self.slots(grams)
-        used, slots = numbered(keys.ravel())
-        cells = 16 * slots.astype(np.int64).reshape(keys.shape) + halves
-        return replace(self, keys=used), _Grams(Ragged(numbers, texts.offsets), grams, cells)
+        ranking = _by_history(grams)
+        used, cells = self.of_grams(grams[ranking])
+        return used, _Grams(texts, picked(np.argsort(ranking).astype(np.int32), numbers), cells)
+
+    def keys_beyond(self, frequent: pa.ChunkedArray, texts: Ragged) -> pa.Array:
+        """The slots that the texts use, other than the most used ones.
+
+        No slot of a gram is used less than the low one of its longest context, so that one clears most grams.
+        """
+        grams, _ = counted(self.grams(texts))
+        (_, narrowest), _ = replace(self, orders=[max(self.orders)]).slots(grams)
+        grams = grams[~np.asarray(pc.is_in(narrowest, frequent))]
+        used, _ = self.of_grams(grams[_by_history(grams)])
+        return pc.filter(used.keys, pc.invert(pc.is_in(used.keys, frequent)))
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The place of each slot among those at hand. All others get the empty slot after the last."""
@@ -94,45 +119,45 @@ class Contexts:
 
     def counts_in(self, *tables: pa.Table) -> np.ndarray:
         """The count of every cell at hand, from tables like those of `SlotCounts`."""
-        counts = np.zeros(16 * (len(self.keys) + 1), np.int64)
+        counts = np.zeros(16 * (len(self.keys) + 1))
         for table in tables:
             numbers = self.numbers(table["slot"].to_numpy())
             wanted = np.flatnonzero(numbers < len(self.keys))
             cells = table["cells"].take(wanted).combine_chunks()
-            amounts, halves = np.divmod(cells.flatten().to_numpy(), 16)
-            counts[16 * np.repeat(numbers[wanted], cells.value_lengths().to_numpy()) + halves] = amounts
+            packed = cells.flatten().to_numpy()
+            counts[np.repeat(16 * numbers[wanted], cells.value_lengths().to_numpy()) + (packed & 15)] = packed >> 4
         return counts
 
 
 @dataclass(frozen=True)
 class _Grams:
-    """The distinct grams' `values` and `cells`, and `texts` that have the number of a gram for every byte."""
+    """For every byte of `texts` the number of its gram, and for each distinct gram a row of `cells`."""
 
     texts: Ragged
-    values: np.ndarray
+    numbers: np.ndarray
     cells: np.ndarray
 
     def left_out(self, first: int, end: int, counts: np.ndarray) -> tuple["_Grams", np.ndarray]:
         """A run of the texts with just the grams and slots that it uses, and those slots' counts without it."""
         offsets = self.texts.offsets[first : end + 1]
-        grams, numbers = without_gaps(self.texts.values[offsets[0] : offsets[-1]])
-        cells = self.cells.take(grams, axis=1)
-        used, slots = without_gaps(cells >> 4)
+        run = slice(offsets[0], offsets[-1])
+        grams, numbers = without_gaps(self.numbers[run], len(self.cells))
+        cells = picked(self.cells, grams)
+        used, slots = without_gaps(cells >> 4, len(counts) // 16)
         cells &= 15
-        cells |= slots << 4
-        counts, times = counts.reshape(-1, 16).take(used, axis=0).ravel(), np.bincount(numbers)
-        for row in cells:
-            np.subtract.at(counts, row, times)
-        return _Grams(Ragged(numbers, offsets - offsets[0]), self.values[grams], cells), counts
+        cells |= np.left_shift(slots, 4, out=slots)
+        counts = picked(counts.reshape(-1, 16), used).ravel()
+        np.subtract.at(counts, cells.ravel(), np.bincount(numbers).astype(np.float64).repeat(cells.shape[1]))
+        return _Grams(Ragged(self.texts.values[run], offsets - offsets[0]), numbers, cells), counts
 
     def evidence(self, logits: np.ndarray) -> "_Evidence":
-        numbers = np.pad(self.texts.values, (0, BLOCK_BYTES))
-        halves = logits.take(self.cells)
+        gates = np.pad(self.texts.values >> 5, (1, 0))
+        gates[self.texts.offsets] = 0
+        by_byte = (np.pad(values, (0, BLOCK_BYTES)) for values in (self.numbers, self.texts.values, gates))
         return _Evidence(
             offsets=self.texts.offsets,
-            numbers=sliding_window_view(numbers, BLOCK_BYTES),
-            heads=sliding_window_view(np.pad(self.values >> 53, (0, 1)).astype(np.uint16)[numbers], BLOCK_BYTES),
-            inputs=np.stack([halves[0::2], halves[1::2]], axis=2).view(np.uint64)[..., 0],
+            blocks=[sliding_window_view(values, BLOCK_BYTES) for values in by_byte],
+            inputs=picked(logits, self.cells, aligned(self.cells.shape, np.uint32)).view(np.int8),
         )
 
 
@@ -151,12 +176,9 @@ class SlotCounts:
         halves = grams.mapInArrow(partial(_count_halves, contexts), "slot long, half byte, n long")
         cells = ", ".join(f"16 * sum(n) FILTER (WHERE half = {half}) + {half}" for half in range(16))
         slots = settle(halves.groupBy("slot").agg(*named(uses="sum(n)", cells=f"array_compact(array({cells}))")))
-        # The distinct numbers of uses grow at most as the square root of the corpus.
-        ranks = slots.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-        too_many = np.cumsum(ranks["count"].to_numpy()) > 1 << contexts.slot_bits
-        is_rare = f"uses <= {ranks['uses'].to_numpy()[too_many].max(initial=0)}"
-        frequent = slots.where(f"NOT {is_rare}").drop("uses").toArrow().combine_chunks()
-        return cls(contexts, training.sparkSession.sparkContext.broadcast(frequent), slots.where(is_rare).drop("uses"))
+        is_frequent = among_largest(slots, "uses", 1 << contexts.slot_bits)
+        frequent, rare = (slots.where(wanted).drop("uses") for wanted in (is_frequent, f"NOT {is_frequent}"))
+        return cls(contexts, training.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks()), rare)
 
     def map_groups(
         self,
@@ -174,9 +196,7 @@ class SlotCounts:
         contexts, frequent = self.contexts, self.frequent
 
         def missing(rows: pa.Table) -> pa.Table:
-            keys, _ = contexts.slots(distinct(contexts.grams(_terminated(rows["text"].combine_chunks()))))
-            keys = pa.array(distinct(keys.ravel()))
-            keys = keys.filter(pc.invert(pc.is_in(keys, frequent.value["slot"])))
+            keys = contexts.keys_beyond(frequent.value["slot"], _terminated(rows["text"].combine_chunks()))
             return pa.table({"asked_by": pa.repeat(rows["bundle"][0], len(keys)), "slot": keys})
 
         def run(rows: pa.Table, rare: pa.Table) -> pa.Table:
@@ -192,7 +212,8 @@ class SlotCounts:
         dealt = dealt.select("*", *named(bundle=f"lot % {bundles}")).repartition(tasks, "bundle").groupBy("bundle")
         found = self.rare.limit(0).select("*", *named(asked_by="0L"))
         if not self.rare.isEmpty():
-            found = settle(join_hot(dealt.applyInArrow(missing, "asked_by long, slot long"), self.rare, ["slot"]))
+            # As parts of one plan, the search and the kernel read the same shuffle of the texts.
+            found = join_hot(dealt.applyInArrow(missing, "asked_by long, slot long"), self.rare, ["slot"])
         return settle(dealt.cogroup(found.repartition(tasks, "asked_by").groupBy("asked_by")).applyInArrow(run, schema))
 
 
@@ -212,7 +233,7 @@ class MixingModel:
     def bits(self, texts: Ragged) -> np.ndarray:
         """The code length of each text under the slots at hand."""
         grams, numbers = numbered(self.contexts.grams(texts))
-        evidence = _Grams(Ragged(numbers, texts.offsets), grams, self.contexts.cells(grams)).evidence(self.logits)
+        evidence = _Grams(texts, numbers, self.contexts.cells(grams).T).evidence(self.logits)
         return evidence.bits(self.weights, self.corrections)
 
 
@@ -220,80 +241,144 @@ class MixingModel:
 class _Evidence:
     """What the predictors say about the texts between `offsets`, worked out once for each distinct gram.
 
-    For the block from every byte on, `numbers` has its grams, and `heads` its true bytes above the three bits of
-    their gates. `inputs` has each predictor's log odds for every gram, eight signed bytes to a number.
+    For the block from every byte on, `blocks` has the numbers of its grams, its true bytes and their gates.
+    `inputs` has a row for every gram, with each predictor's log odds of the eight bits as signed bytes.
     """
 
     offsets: np.ndarray
-    numbers: np.ndarray
-    heads: np.ndarray
+    blocks: Sequence[np.ndarray]
     inputs: np.ndarray
 
     def bits(self, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
         """The code length of each text."""
-        longest_first = np.argsort(-np.diff(self.offsets))
-        total = np.zeros(len(longest_first))
-        for first in range(0, len(total), _TEXTS_SIDE_BY_SIDE):
+        lengths = np.diff(self.offsets)
+        longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
+        total, mixers = np.zeros(len(lengths)), _Mixers(self.inputs, _TEXTS_SIDE_BY_SIDE)
+        for first in range(0, len(longest_first), _TEXTS_SIDE_BY_SIDE):
             rows = longest_first[first : first + _TEXTS_SIDE_BY_SIDE]
-            for block in self._read(rows, *_for_each(len(rows), weights, corrections)):
-                bits = _code_lengths(*block)
-                total[rows[: len(bits)]] += bits
+            mixers.start_from(weights, corrections)
+            likelier, missed = zip(*(mixers.costs(*block) for block in self._read(rows, mixers)))
+            texts = [text for block in missed for text in range(len(block))]
+            bits = _code_lengths(np.concatenate(likelier), np.concatenate(missed))
+            total[rows] = np.bincount(texts, bits)
         return total
 
     def warmed_up(self, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where reading the texts leads the starting values, four of like length at a time in random order."""
+        """Where reading the texts leads the starting values, a few of like length at a time in random order."""
         longest_first = np.argsort(-np.diff(self.offsets), kind="stable")
-        for first in np.random.default_rng(self.offsets[-1]).permutation(range(0, len(longest_first), 4)):
-            rows = longest_first[first : first + 4]
-            weights, corrections = _for_each(len(rows), weights, corrections)
-            for _ in self._read(rows, weights, corrections):
+        firsts, mixers = range(0, len(longest_first), _WARMED_TOGETHER), _Mixers(self.inputs, _WARMED_TOGETHER)
+        for first in np.random.default_rng(self.offsets[-1]).permutation(firsts):
+            rows = longest_first[first : first + _WARMED_TOGETHER]
+            mixers.start_from(weights, corrections)
+            for _ in self._read(rows, mixers):
                 pass
-            weights, corrections = weights.mean(axis=1), corrections.mean(axis=0)
+            weights, corrections = mixers.average(len(rows))
         return weights, corrections
 
-    def _read(self, rows: np.ndarray, weights: np.ndarray, corrections: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _read(self, rows: np.ndarray, mixers: "_Mixers") -> Iterator[tuple[np.ndarray, ...]]:
         """Read texts side by side, the longest first, and yield block by block the predictions for those not ended."""
         starts = self.offsets[rows]
-        lengths = (self.offsets[rows + 1] - starts).tolist()
-        for done in range(0, lengths[0], BLOCK_BYTES):
-            left = [length - done for length in lengths if length > done]
-            going = len(left)
-            yield self._predict_and_learn(starts[:going] + done, left, weights[:, :going], corrections[:going])
-
-    def _predict_and_learn(
-        self, starts: np.ndarray, left: list[int], weights: np.ndarray, corrections: np.ndarray
+        lengths = self.offsets[rows + 1] - starts
+        done = np.arange(0, lengths[0], BLOCK_BYTES)[:, None]
+        places, end = (starts + done)[done < lengths], 0
+        numbers, values, gates = (windows[places] for windows in self.blocks)
+        for remaining in (lengths - done).tolist():
+            left = [length for length in remaining if length > 0]
+            first, end = end, end + len(left)
+            yield mixers.predict_and_learn(numbers[first:end], values[first:end], gates[first:end], left)
+
+
+class _Mixers:
+    """The weights and corrections of up to `texts` texts that are read side by side, and room to work in.
+
+    Every block reuses the same few arrays, so they stay in the processor's cache. All are made in the task: on
+    an array whose type came out of a pickle, `np.add.at` is many times slower.
+    """
+
+    def __init__(self, inputs: np.ndarray, texts: int):
+        width = inputs.shape[1]
+        self._inputs = inputs
+        self._weights = aligned((texts, GATES, width), np.float32)
+        self._half_corrections = aligned((texts * 8 * LEVELS,), np.float32)
+        self._one_hot = np.eye(GATES, dtype=np.float32)
+        self._signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+        # A product with this adds up the predictors, of two bytes at a time so that it fills whole vectors.
+        self._add_up = aligned((2 * width, 16), np.float32)
+        self._add_up[:] = np.kron(np.eye(2), np.tile(np.eye(8), width // 8).T) * 2 * LOGIT_UNIT
+        # Bounds are several times faster to apply as arrays than as single numbers.
+        self._zero, self._top_level, self._worst_miss = bounds = aligned((3, BLOCK_BYTES, 8), np.float32)
+        bounds.T[:] = 0, LEVELS - 1, -7.5
+
+        def room(size: int, kind: type = np.float32) -> np.ndarray:
+            return aligned((texts, BLOCK_BYTES, size), kind)
+
+        def for_fewer(*arrays: np.ndarray) -> list[list[np.ndarray]]:
+            return [[array[:going] for array in arrays] for going in range(texts + 1)]
+
+        first_levels, own_byte = room(8), room(width // 8, np.intp)
+        first_levels[:] = LEVELS * np.arange(8 * texts).reshape(texts, 1, 8)
+        own_byte[:] = np.arange(texts * BLOCK_BYTES).reshape(texts, -1, 1)
+        first_gates = GATES * np.arange(texts, dtype=np.uint8)[:, None].repeat(BLOCK_BYTES, 1)
+        self._by_byte = for_fewer(first_gates, own_byte, room(GATES))
+        self._by_input = for_fewer(self._weights, room(width, np.int8), room(width), room(width))
+        self._by_bit = for_fewer(first_levels, room(8, np.intp), room(8), room(8), room(8), room(8))
+
+    def start_from(self, weights: np.ndarray, corrections: np.ndarray) -> None:
+        self._weights[:] = weights.swapaxes(0, 1).reshape(GATES, -1)
+        self._half_corrections.reshape(-1, 8, LEVELS)[:] = corrections / 2
+
+    def average(self, texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The mean weights and corrections of the first texts."""
+        weights = np.add.reduce(self._weights[:texts]) / texts
+        corrections = np.add.reduce(self._half_corrections.reshape(-1, 8, LEVELS)[:texts]) / (texts / 2)
+        return weights.reshape(GATES, -1, 8).swapaxes(0, 1), corrections
+
+    def predict_and_learn(
+        self, numbers: np.ndarray, values: np.ndarray, gates: np.ndarray, left: list[int]
     ) -> tuple[np.ndarray, ...]:
         """Read one block of each text, after which its weights and corrections take a step.
 
         Returns every true bit as 1 or -1, half its log odds, and their hyperbolic tangent: the sign to be expected.
         Bits past the end of a text count as certain, so they cost and teach nothing.
         """
-        texts, heads = len(starts), self.heads[starts].astype(np.intp)
-        inputs = self.inputs.take(self.numbers[starts], axis=1)[..., None].view(np.int8).astype(np.float32)
-        signs, gates = _SIGNS.take(heads, axis=0), heads & GATES - 1
-
-        chosen = (weights * (2 * LOGIT_UNIT)).reshape(len(weights), -1, 8).take(gates + _FIRST_GATES[:texts], axis=1)
-        doubled = np.einsum("p...,p...->...", chosen, inputs)
-        levels = doubled + LEVELS // 2
-        levels = levels.clip(*_LEVEL_RANGE, out=levels).astype(np.int32)
-        levels += _FIRST_LEVELS[:texts]
-        levels = levels.astype(np.intp)
-
-        halved = np.multiply(doubled, 0.25, out=doubled)
-        halved += (0.5 * corrections).take(levels)
-        expected = np.tanh(halved)
+        texts = len(left)
+        first_gates, own_byte, gated = self._by_byte[texts]
+        weights, packed, inputs, terms = self._by_input[texts]
+        first_levels, levels, signs, halved, expected, errors = self._by_bit[texts]
+        inputs[:] = picked(self._inputs, numbers, packed)
+        picked(weights.reshape(texts * GATES, -1), gates + first_gates, terms)
+        terms *= inputs
+        np.matmul(terms.reshape(texts, BLOCK_BYTES // 2, -1), self._add_up, halved.reshape(texts, -1, 16))
+
+        level = np.add(halved, LEVELS // 2, expected)
+        np.floor(np.minimum(np.maximum(level, self._zero, out=level), self._top_level, out=level), level)
+        levels[:] = np.add(level, first_levels, level)
+        halved *= 0.25
+        halved += picked(self._half_corrections, levels, expected)
+        np.tanh(halved, expected)
+        picked(self._signs, values, signs)
         for text, length in enumerate(left):
             if length < BLOCK_BYTES:
                 halved[text, length:] = expected[text, length:] = signs[text, length:]
-        twice_errors = signs - expected
 
-        inputs *= twice_errors
-        slopes = _ONE_HOT.take(gates, axis=0).swapaxes(1, 2) @ inputs
-        weights += (MIXER_RATE * LOGIT_UNIT / 2 * slopes).clip(*_STEP_RANGE)
-        twice_errors *= REFINER_RATE / 2
-        np.add.at(corrections.reshape(-1), levels.ravel(), twice_errors.ravel())
+        picked(np.subtract(signs, expected, errors).reshape(-1, 8), own_byte.ravel(), terms.reshape(-1, 8))
+        terms *= inputs
+        steps = picked(self._one_hot, gates, gated).swapaxes(1, 2) @ terms
+        steps *= MIXER_RATE * LOGIT_UNIT / 2
+        weights += steps.clip(*_STEP_RANGE, steps)
+        errors *= REFINER_RATE / 4
+        np.add.at(self._half_corrections, levels.ravel(), errors.ravel())
         return signs, halved, expected
 
+    def costs(self, signs: np.ndarray, halved: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's predictions for a block, boiled down to what `_code_lengths` needs."""
+        twice_likelier = np.abs(expected, expected)
+        twice_likelier += 1
+        factors = twice_likelier.reshape(len(signs), 64, -1).swapaxes(0, 1).copy()
+        halved *= signs
+        missed = np.minimum(np.maximum(halved, self._worst_miss, out=halved), self._zero, out=halved)
+        return np.multiply.reduce(factors), np.add.reduce(missed.reshape(len(signs), -1), 1)
+
 
 def train_mixing_model(
     training: DataFrame, contexts: Contexts = Contexts(), warmup_docs: int = 256, warmup_bytes: int = 2 << 20
@@ -359,59 +444,49 @@ def _terminated(texts: pa.Array) -> Ragged:
 def _count_grams(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = (_terminated(chunk["text"]) for chunk in chunks([batch], _SCORED_AT_ONCE))
-        parts = (numbered(contexts.grams(some)) for some in texts)
-        grams, times = zip(*((grams, np.bincount(numbers)) for grams, numbers in parts))
-        yield from _summed(np.concatenate(times), gram=np.concatenate(grams).view(np.int64))
+        grams, times = map(np.concatenate, zip(*(counted(contexts.grams(some)) for some in texts)))
+        merged = np.argsort(grams, kind="stable")
+        starts = run_starts(grams[merged])
+        sums = np.add.reduceat(times[merged], starts)
+        yield pa.record_batch([grams[merged[starts]].view(np.int64), sums], ["gram", "n"])
 
 
 def _count_halves(contexts: Contexts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, halves = contexts.slots(batch["gram"].to_numpy().view(np.uint64))
-        yield from _summed(np.tile(batch["n"].to_numpy(), len(keys)), slot=keys.ravel(), half=halves.ravel())
-
-
-def _summed(times: np.ndarray, **keys: np.ndarray) -> list[pa.RecordBatch]:
-    sums = pa.table(keys | {"n": times}).group_by(list(keys), use_threads=False).aggregate([("n", "sum")])
-    return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+        cells = pa.table({"slot": keys.ravel(), "half": halves.ravel(), "n": np.tile(batch["n"].to_numpy(), len(keys))})
+        sums = cells.group_by(["slot", "half"], use_threads=False).aggregate([("n", "sum")])
+        yield from sums.select(["slot", "half", "n_sum"]).rename_columns(cells.column_names).to_batches()
 
 
 def _bit_logits(counts: np.ndarray) -> np.ndarray:
     """For every cell, the log odds of a 1 at each of the four bits that lead to it, a signed byte each."""
-    logits = np.empty(len(counts), np.uint32)
-    for first in range(0, len(counts), _CELLS_AT_ONCE):
-        sums = counts[first : first + _CELLS_AT_ONCE].reshape(-1, 16).T.copy()
-        packed = np.zeros(sums.shape, np.uint32)
-        for depth in (3, 2, 1, 0):
-            smoothed = sums.astype(np.float32) + 0.2
-            odds = np.rint(np.log(smoothed[1::2] / smoothed[0::2]) / LOGIT_UNIT).clip(-127, 127)
-            below = packed.reshape(len(odds), 16 >> depth, -1)
-            below |= (odds.astype(np.int32).view(np.uint32)[:, None] & 255) << 8 * depth
-            sums = sums[0::2] + sums[1::2]
-        logits[first : first + _CELLS_AT_ONCE].reshape(-1, 16)[:] = packed.T
-    return logits
-
-
-def _code_lengths(signs: np.ndarray, halved: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The bits of each text's block, from what `_Evidence` predicts for it.
+    # The 16 values are the leaves of a tree of 15 forks. Matrices add up each fork's sides and list each leaf's forks.
+    leaves, depths = np.arange(16, 32)[:, None], np.arange(4)
+    forks, sides = leaves >> 4 - depths, np.zeros((2, 16, 16))
+    sides[leaves >> 3 - depths & 1, leaves - 16, forks] = 1
+    paths = np.eye(16, dtype=np.float32).take(forks[::2].ravel(), axis=1)
+    slots = counts.reshape(-1, 16)
+    logits = np.empty((len(slots), 8), np.uint64)
+    for first in range(0, len(slots), _SLOTS_AT_ONCE):
+        zeros, ones = (slots[first : first + _SLOTS_AT_ONCE] @ sides).astype(np.float32) + 0.2
+        odds = np.rint(np.log(ones / zeros) * (1 / LOGIT_UNIT)).clip(-127, 127) @ paths
+        logits[first : first + _SLOTS_AT_ONCE] = odds.astype(np.int8).view(np.uint32) * _FOR_BOTH_LEAVES
+    return logits.view(np.uint32).ravel()
+
+
+def _code_lengths(twice_likelier: np.ndarray, half_missed: np.ndarray) -> np.ndarray:
+    """The bits of each block, from the products and sums of `_Mixers.costs`.
 
     A bit costs what the likelier value would, and its log odds (15 at most) on top if it is the other value.
     The likelier value has at least even odds, so 64 such probabilities can share one logarithm.
     """
-    twice_likelier = np.abs(expected, out=expected)
-    twice_likelier += 1
-    likelier = twice_likelier.reshape(len(signs), 64, -1).prod(axis=1) * 2.0**-64
-    halved *= signs
-    missed = halved.clip(-7.5, 0, out=halved).reshape(len(signs), -1)
-    return -np.log2(likelier).sum(axis=1) - 2 / math.log(2) * missed.sum(axis=1)
-
-
-def _for_each(texts: int, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A copy of the starting values for each text: weights by predictor and text, and corrections by text."""
-    # Naming the type matters: on an array whose type came out of a pickle, `np.add.at` is many times slower.
-    return (
-        np.full((len(weights), texts, *weights.shape[1:]), weights[:, None], np.float32),
-        np.full((texts, *corrections.shape), corrections, np.float32),
-    )
+    return -np.log2(twice_likelier * 2.0**-64).sum(axis=1) - 2 / math.log(2) * half_missed
+
+
+def _by_history(grams: np.ndarray) -> np.ndarray:
+    """The order of grams by the bytes before their top one, the nearest first."""
+    return np.argsort(grams << 8 | grams >> 56)
 
 
 def _top(count: int) -> np.uint64:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def attach(texts: DataFrame, findings: DataFrame, key: str, how: str = "inner")
     return join_null_safe(texts, sized(settle(findings)), [key], how)
 
 
+def among_largest(rows: DataFrame, count: str, limit: int) -> str:
+    """The condition for the at most `limit` rows with the largest values of a positive `count`. Ties stay together."""
+    # The distinct counts grow at most as the square root of their total.
+    ranks = rows.groupBy(count).agg(*named(_rows="count(*)")).toArrow().sort_by([(count, "descending")])
+    too_many = np.cumsum(ranks["_rows"].to_numpy()) > limit
+    return f"{count} > {ranks[count].to_numpy()[too_many].max(initial=0)}"
+
+
 def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """Whole rows in a repeatable random order: at most `max_rows`, with `max_bytes` of text in all."""
     drawn = docs.select("*", *named(_draw="xxhash64(doc_id)"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from amberline.functions.sql import named
 from amberline.llm.arrays import Ragged, word_hashes
 from amberline.llm.batches import chunks, map_documents
-from amberline.llm.shuffles import settle
+from amberline.llm.shuffles import among_largest, settle
 
 _HASHED_AT_ONCE = 1 << 18
 
@@ -22,15 +22,15 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 1
     one end of text, which a null text has too. A token seen c times among N training tokens of V kinds has
     the probability (c + 1) / (N + V + 1).
 
-    Words with more than one in `frequent_words` of all tokens, so at most that many, are broadcast. The
-    others are joined, and none of them can be a hot key.
+    The most used words, `frequent_words` at most, are broadcast. The others are joined, and none of them can
+    be a hot key, since none has more than one in `frequent_words` of all tokens.
     """
     per_task = training.select("text").mapInArrow(_count_words, "word long, n long")
     counts = settle(per_task.groupBy("word").agg(*named(n="sum(n)")))
     ends = training.count()
     words, kinds = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     tokens, kinds = words + ends, kinds + (ends > 0)
-    is_frequent = f"n > {tokens // frequent_words}"
+    is_frequent = among_largest(counts, "n", frequent_words)
     frequent = counts.where(is_frequent).toArrow().sort_by("word")
     shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
 
@@ -70,11 +70,15 @@ def _look_up(docs: pa.RecordBatch, known_words: np.ndarray, counts: np.ndarray)
     words = _words(docs)
     distinct, numbers = np.unique(words.values, return_inverse=True)
     found = np.searchsorted(known_words, distinct)
-    is_known = (np.searchsorted(known_words, distinct, "right") > found)[numbers]
-    known = Ragged(found[numbers], words.offsets).where(is_known)
+    hits = np.flatnonzero(found < len(known_words))
+    hits = hits[known_words[found[hits]] == distinct[hits]]
+    logs = np.zeros(len(distinct))
+    logs[hits] = np.log10(counts[found[hits]] + 1)
+    logs = Ragged(logs[numbers], words.offsets)
+    rare = words.where(logs.values == 0)
     return {
         "n_words": words.lengths,
-        "n_frequent": known.lengths,
-        "frequent_logs": Ragged(np.log10(counts[known.values] + 1), known.offsets).sums(),
-        "rare": words.where(~is_known).to_lists(),
+        "n_frequent": words.lengths - rare.lengths,
+        "frequent_logs": logs.sums(),
+        "rare": rare.to_lists(),
     }

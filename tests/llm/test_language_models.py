@@ -1,19 +1,26 @@
 import math
 import random
+import time
+import timeit
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import median
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from amberline.llm import context_mixing
 from amberline.llm.arrays import Ragged
 from amberline.llm.context_mixing import Contexts, mixing_scores, train_mixing_model
 from amberline.llm.jobs import language_model_scores
+from amberline.llm.shuffles import among_largest
 from amberline.llm.unigram import unigram_scores
+from amberline.session import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, folder, frame, prose, sample_texts, unruly, words
+from tests.traffic import shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +114,32 @@ def test_batched_mixing_equals_mixing_bit_by_bit(model, small_dir):
     assert model.bits(Ragged.of_bytes(pa.array(texts))) == pytest.approx(expected, rel=1e-3)
 
 
+def test_mixing_is_no_slower_after_it_has_travelled_to_a_task(model, small_dir):
+    texts = Ragged.of_bytes(pa.array(sample_texts(small_dir)))
+
+    def seconds(scorer):
+        return min(timeit.repeat(lambda: scorer.bits(texts), timer=time.thread_time, number=1, repeat=5))
+
+    at_home = seconds(model)
+    assert seconds(cloudpickle.loads(cloudpickle.dumps(replace(model, counts=None)))) < 2 * at_home
+
+
+def test_scoring_with_joined_slots_shuffles_the_texts_once(spark, monkeypatch):
+    # Made-up texts of three letters have few slots, so nearly all that is shuffled is text.
+    docs = materialize(frame(spark, ["".join(random.Random(n).choices("abc", k=20_000)) for n in range(30)]))
+    trained = train_mixing_model(docs, Contexts(slot_bits=4))
+    monkeypatch.setattr(context_mixing, "_SCORED_AT_ONCE", 50_000)
+    monkeypatch.setattr(context_mixing, "settle", materialize)
+    once, _ = shuffled_bytes(spark, docs.select("doc_id", "text").repartition(2).collect)
+    moved, scores = shuffled_bytes(spark, lambda: mixing_scores(docs, trained))
+    assert scores.count() == 30 and moved < 1.5 * once
+
+
+def test_the_largest_counts_fill_the_limit_without_splitting_ties(spark):
+    rows = spark.createDataFrame(pa.table({"n": [1000, 3, 2, 2, 1]}))
+    assert [rows.where(among_largest(rows, "n", limit)).count() for limit in (0, 3, 4, 9)] == [0, 2, 4, 5]
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, small_dir):
     start = max(sample_texts(small_dir), key=len).encode()[:300]
     bits = model.bits(Ragged.of_bytes(pa.array([start] + [start + bytes([byte]) for byte in range(256)])))
