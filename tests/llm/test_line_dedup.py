@@ -1,6 +1,7 @@
 import random
 from string import ascii_letters
 
+from amberline.llm import line_dedup
 from amberline.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, components, frame, prose, reworded, sample_texts, unruly
 
@@ -77,6 +78,20 @@ def test_the_shortest_pairs_on_the_threshold_reach_the_recall(spark):
     assert min(found) >= 0.985 * count, found
 
 
+def test_shingles_share_rows_and_give_the_buckets_of_one_shingle_at_a_time(spark):
+    similarity, sizes = LineSimilarity(), [*range(1, 60), 1000]
+    lines = frame(spark, [prose(size, 400)[:size] for size in sizes])
+    lines = lines.selectExpr("doc_id AS node", "doc_id AS place", "text AS line")
+    factors = random.Random(0).sample(range(1 << 30 | 1, 1 << 31, 2), 36)
+    minima = [f"array_min(transform(hashes, h -> pmod(pmod(h, {1 << 32}) * {by}, {1 << 32})))" for by in factors]
+    buckets = ", ".join(f"xxhash64({n}, {', '.join(minima[n::9])})" for n in range(9))
+    expected = lines.selectExpr("node", f"{similarity.shingles('line')} AS hashes")
+    expected = expected.selectExpr("node", f"array({buckets})")
+    banded = line_dedup._band_lines(lines, similarity).select("node", "buckets")
+    assert dict(banded.collect()) == dict(expected.collect())
+    assert line_dedup._shingle_rows(lines, similarity).count() < sum(sizes) / 10
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = dedup_lines(unruly(spark)).select("doc_id", "text").collect()
     assert sorted(rows, key=str) == [(7, ""), (7, ""), (7, prose(2, 60)), (None, prose(1, 60))]
