@@ -1,7 +1,9 @@
 """Many sequences in one flat numpy array, and hashes of their parts."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,12 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def runs(self, size: int) -> Iterator["Ragged"]:
+        """Runs of whole rows with about `size` values each."""
+        for first, end in pairwise([*run_starts(self.offsets[1:] // size), len(self)]):
+            offsets = self.offsets[first : end + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def where(self, keep: np.ndarray) -> "Ragged":
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
@@ -115,18 +123,14 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     One value wins each hash bucket. Common ones mostly do, so few are left for a search that costs far more.
     """
-
-    def bucket_of(some: np.ndarray) -> np.ndarray:
-        return (some.view(np.uint64) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64)
-
     entrants = values[::8].copy()
     holders = np.full(1 << _BUCKET_BITS, -1, np.int32)
-    holders[bucket_of(entrants)] = np.arange(len(entrants), dtype=np.int32)
+    holders[_bucket_of(entrants)] = np.arange(len(entrants), dtype=np.int32)
     winners, places = entrants[holders[holders >= 0]], np.cumsum(holders >= 0, dtype=np.int32) - 1
     numbers, lost = np.empty(len(values), np.int32), np.empty(len(values), bool)
     for first in range(0, len(values), _CACHED_VALUES):
         part = slice(first, first + _CACHED_VALUES)
-        picked(places, bucket_of(values[part]), numbers[part])
+        picked(places, _bucket_of(values[part]), numbers[part])
         np.not_equal(picked(winners, numbers[part]), values[part], out=lost[part])
     losers = np.flatnonzero(lost)
     others = pa.array(picked(values, losers)).dictionary_encode()
@@ -134,6 +138,30 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(winners, others.dictionary.to_numpy()), numbers
 
 
+def sifted(parts: Iterable[np.ndarray], known: np.ndarray, mask: np.uint64) -> np.ndarray:
+    """All unsigned 64-bit values of the parts whose bits under `mask` are not among `known`, and a few that are.
+
+    Only the last known value of each hash bucket is recognized, so the commonest should come last.
+    """
+    # An empty bucket holds a value that belongs in another, and so equals nothing that is looked up in it.
+    holders = np.zeros(1 << _BUCKET_BITS, np.uint64)
+    holders[0] = 1
+    holders[_bucket_of(known)] = known
+    left = [np.empty(0, np.uint64)]
+    for part in parts:
+        for first in range(0, len(part), _CACHED_VALUES):
+            values = part[first : first + _CACHED_VALUES]
+            masked = values & mask
+            left.append(values[picked(holders, _bucket_of(masked)) != masked])
+    return np.concatenate(left)
+
+
+def _bucket_of(values: np.ndarray) -> np.ndarray:
+    hashes = values.view(np.uint64) * GOLDEN
+    hashes >>= 64 - _BUCKET_BITS
+    return hashes.view(np.int64)
+
+
 def without_gaps(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers from 0 to below `bound` that occur, in order, and the place of every number among those."""
     occurs, places = np.zeros(bound, bool), np.empty(bound, numbers.dtype)
@@ -185,9 +213,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     blocks = (lengths + 7) >> 3
     skipped = ranges(np.zeros_like(blocks), blocks) << 3
     remaining = np.repeat(lengths, blocks) - skipped
-    content = eight_bytes_from(data)[np.repeat(starts, blocks) + skipped]
+    return Ragged.of_lengths(_block_hashes(data, np.repeat(starts, blocks) + skipped, remaining), blocks).sums()
+
+
+def _block_hashes(data: np.ndarray, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """What the next eight of the `remaining` bytes of each span add to its hash."""
+    content = eight_bytes_from(data)[starts]
     content &= _LOW_BYTES[np.minimum(remaining, 8)]
-    return Ragged.of_lengths(scrambled(content + remaining.view(np.uint64) * GOLDEN), blocks).sums()
+    return scrambled(content + remaining.view(np.uint64) * GOLDEN)
 
 
 def word_hashes(texts: Ragged, in_word: np.ndarray = _NOT_WHITESPACE) -> Ragged:
@@ -197,7 +230,10 @@ def word_hashes(texts: Ragged, in_word: np.ndarray = _NOT_WHITESPACE) -> Ragged:
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[texts.offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    hashes = span_hashes(texts.values, starts, lasts - starts + 1)
+    lengths = lasts - starts + 1
+    # Most words end within their first block.
+    hashes, longer = _block_hashes(texts.values, starts, lengths), np.flatnonzero(lengths > 8)
+    hashes[longer] += span_hashes(texts.values, starts[longer] + 8, lengths[longer] - 8)
     return Ragged(hashes, np.searchsorted(starts, texts.offsets))
 
 

@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from amberline.functions.sql import named
-from amberline.llm.arrays import Ragged, aligned, counted, eight_bytes_from, numbered, picked, run_starts, without_gaps
+from amberline.llm.arrays import (
+    Ragged,
+    aligned,
+    counted,
+    eight_bytes_from,
+    numbered,
+    picked,
+    run_starts,
+    sifted,
+    without_gaps,
+)
 from amberline.llm.batches import chunks
 from amberline.llm.shuffles import among_largest, join_hot, settle
 
@@ -34,12 +44,16 @@ LOGIT_UNIT = 1 / 16
 # More texts or cells at a time would not stay in the processor's cache.
 _TEXTS_SIDE_BY_SIDE = 8
 _SLOTS_AT_ONCE = 768
+_SIFTED_AT_ONCE = 1 << 16
 _SCORED_AT_ONCE = 4 << 20
 _BUNDLES_PER_TASK = 4
 _WARMED_TOGETHER = 4
 
-_STEP_RANGE = np.float32(-MIXER_STEP), np.float32(MIXER_STEP)
+# Weights are kept times this power of two, so that a mix comes out in levels of the corrections.
+_WEIGHT_SCALE = 2 * LOGIT_UNIT
+_STEP_RANGE = np.float32(-MIXER_STEP * _WEIGHT_SCALE), np.float32(MIXER_STEP * _WEIGHT_SCALE)
 _FOR_BOTH_LEAVES = np.uint64(1 << 32 | 1)
+_BUT_LOW_HALF = ~np.uint64(15 << 56)
 
 
 @dataclass(frozen=True)
@@ -95,18 +109,23 @@ class Contexts:
         grams, numbers = numbered(self.grams(texts))
         ranking = _by_history(grams)
         used, cells = self.of_grams(grams[ranking])
-        return used, _Grams(texts, picked(np.argsort(ranking).astype(np.int32), numbers), cells)
+        ranks = np.empty(len(grams), np.int32)
+        ranks[ranking] = np.arange(len(grams))
+        return used, _Grams(texts, picked(ranks, numbers), cells)
 
     def keys_beyond(self, frequent: pa.ChunkedArray, texts: Ragged) -> pa.Array:
         """The slots that the texts use, other than the most used ones.
 
         No slot of a gram is used less than the low one of its longest context, so that one clears most grams.
         """
-        grams, _ = counted(self.grams(texts))
-        (_, narrowest), _ = replace(self, orders=[max(self.orders)]).slots(grams)
-        grams = grams[~np.asarray(pc.is_in(narrowest, frequent))]
+        longest = max(self.orders)
+        keys = frequent.to_numpy().view(np.uint64)
+        narrowest = keys[keys & 0xF0 == (longest << 5) + 16]
+        as_grams = narrowest << 60 | (narrowest & _top(longest)) >> 8
+        grams, _ = counted(sifted(map(self.grams, texts.runs(_SIFTED_AT_ONCE)), as_grams, _BUT_LOW_HALF))
         used, _ = self.of_grams(grams[_by_history(grams)])
-        return pc.filter(used.keys, pc.invert(pc.is_in(used.keys, frequent)))
+        at_hand = frequent.filter(pc.is_in(frequent, pa.array(used.keys)))
+        return pc.filter(used.keys, pc.invert(pc.is_in(used.keys, at_hand)))
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The place of each slot among those at hand. All others get the empty slot after the last."""
@@ -157,17 +176,21 @@ class _Grams:
         return _Evidence(
             offsets=self.texts.offsets,
             blocks=[sliding_window_view(values, BLOCK_BYTES) for values in by_byte],
-            inputs=picked(logits, self.cells, aligned(self.cells.shape, np.uint32)).view(np.int8),
+            inputs=picked(logits, self.cells, aligned(self.cells.shape, np.uint32)).view(np.uint64),
         )
 
 
 @dataclass(frozen=True)
 class SlotCounts:
-    """Every `slot` of the training texts with its used `cells`, each as 16 times its count plus its value."""
+    """Every `slot` of the training texts with its used `cells`, each as 16 times its count plus its value.
+
+    The `frequent` slots end with the most used. `size` is the number of bytes counted, end marks included.
+    """
 
     contexts: Contexts
     frequent: Broadcast
     rare: DataFrame
+    size: int
 
     @classmethod
     def of(cls, training: DataFrame, contexts: Contexts) -> "SlotCounts":
@@ -177,8 +200,10 @@ class SlotCounts:
         cells = ", ".join(f"16 * sum(n) FILTER (WHERE half = {half}) + {half}" for half in range(16))
         slots = settle(halves.groupBy("slot").agg(*named(uses="sum(n)", cells=f"array_compact(array({cells}))")))
         is_frequent = among_largest(slots, "uses", 1 << contexts.slot_bits)
-        frequent, rare = (slots.where(wanted).drop("uses") for wanted in (is_frequent, f"NOT {is_frequent}"))
-        return cls(contexts, training.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks()), rare)
+        frequent = slots.where(is_frequent).toArrow().sort_by("uses").drop_columns("uses").combine_chunks()
+        rare = slots.where(f"NOT {is_frequent}").drop("uses")
+        size = slots.selectExpr("coalesce(sum(uses), 0)").first()[0] // (2 * len(contexts.orders))
+        return cls(contexts, training.sparkSession.sparkContext.broadcast(frequent), rare, size)
 
     def map_groups(
         self,
@@ -242,7 +267,7 @@ class _Evidence:
     """What the predictors say about the texts between `offsets`, worked out once for each distinct gram.
 
     For the block from every byte on, `blocks` has the numbers of its grams, its true bytes and their gates.
-    `inputs` has a row for every gram, with each predictor's log odds of the eight bits as signed bytes.
+    `inputs` has a row for every gram, with a number per predictor whose signed bytes are the bits' log odds.
     """
 
     offsets: np.ndarray
@@ -296,42 +321,28 @@ class _Mixers:
     """
 
     def __init__(self, inputs: np.ndarray, texts: int):
-        width = inputs.shape[1]
+        orders = inputs.shape[1]
         self._inputs = inputs
-        self._weights = aligned((texts, GATES, width), np.float32)
+        self._weights = aligned((orders, texts, GATES, 8), np.float32)
         self._half_corrections = aligned((texts * 8 * LEVELS,), np.float32)
         self._one_hot = np.eye(GATES, dtype=np.float32)
         self._signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
-        # A product with this adds up the predictors, of two bytes at a time so that it fills whole vectors.
-        self._add_up = aligned((2 * width, 16), np.float32)
-        self._add_up[:] = np.kron(np.eye(2), np.tile(np.eye(8), width // 8).T) * 2 * LOGIT_UNIT
+        self._first_gates = GATES * np.arange(texts)[:, None].repeat(BLOCK_BYTES, 1)
+        self._first_levels = LEVELS * np.arange(8 * texts, dtype=np.int32).reshape(-1, 1, 8).repeat(BLOCK_BYTES, 1)
         # Bounds are several times faster to apply as arrays than as single numbers.
         self._zero, self._top_level, self._worst_miss = bounds = aligned((3, BLOCK_BYTES, 8), np.float32)
         bounds.T[:] = 0, LEVELS - 1, -7.5
-
-        def room(size: int, kind: type = np.float32) -> np.ndarray:
-            return aligned((texts, BLOCK_BYTES, size), kind)
-
-        def for_fewer(*arrays: np.ndarray) -> list[list[np.ndarray]]:
-            return [[array[:going] for array in arrays] for going in range(texts + 1)]
-
-        first_levels, own_byte = room(8), room(width // 8, np.intp)
-        first_levels[:] = LEVELS * np.arange(8 * texts).reshape(texts, 1, 8)
-        own_byte[:] = np.arange(texts * BLOCK_BYTES).reshape(texts, -1, 1)
-        first_gates = GATES * np.arange(texts, dtype=np.uint8)[:, None].repeat(BLOCK_BYTES, 1)
-        self._by_byte = for_fewer(first_gates, own_byte, room(GATES))
-        self._by_input = for_fewer(self._weights, room(width, np.int8), room(width), room(width))
-        self._by_bit = for_fewer(first_levels, room(8, np.intp), room(8), room(8), room(8), room(8))
+        self._rooms = _Room.for_up_to(texts, orders)
 
     def start_from(self, weights: np.ndarray, corrections: np.ndarray) -> None:
-        self._weights[:] = weights.swapaxes(0, 1).reshape(GATES, -1)
+        self._weights[:] = weights[:, None] * _WEIGHT_SCALE
         self._half_corrections.reshape(-1, 8, LEVELS)[:] = corrections / 2
 
     def average(self, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """The mean weights and corrections of the first texts."""
-        weights = np.add.reduce(self._weights[:texts]) / texts
+        weights = np.add.reduce(self._weights[:, :texts], 1) / (texts * _WEIGHT_SCALE)
         corrections = np.add.reduce(self._half_corrections.reshape(-1, 8, LEVELS)[:texts]) / (texts / 2)
-        return weights.reshape(GATES, -1, 8).swapaxes(0, 1), corrections
+        return weights, corrections
 
     def predict_and_learn(
         self, numbers: np.ndarray, values: np.ndarray, gates: np.ndarray, left: list[int]
@@ -342,18 +353,22 @@ class _Mixers:
         Bits past the end of a text count as certain, so they cost and teach nothing.
         """
         texts = len(left)
-        first_gates, own_byte, gated = self._by_byte[texts]
-        weights, packed, inputs, terms = self._by_input[texts]
-        first_levels, levels, signs, halved, expected, errors = self._by_bit[texts]
-        inputs[:] = picked(self._inputs, numbers, packed)
-        picked(weights.reshape(texts * GATES, -1), gates + first_gates, terms)
+        room = self._rooms[texts]
+        inputs, terms, levels = room.inputs, room.terms, room.levels
+        signs, halved, expected = room.predictions
+        picked(self._inputs, numbers, room.by_byte)
+        room.by_order[:] = room.by_byte.transpose(2, 0, 1)
+        inputs[:] = room.packed
+        self._weights.reshape(len(inputs), -1, 8).take(gates + self._first_gates[:texts], 1, terms, "clip")
         terms *= inputs
-        np.matmul(terms.reshape(texts, BLOCK_BYTES // 2, -1), self._add_up, halved.reshape(texts, -1, 16))
-
-        level = np.add(halved, LEVELS // 2, expected)
-        np.floor(np.minimum(np.maximum(level, self._zero, out=level), self._top_level, out=level), level)
-        levels[:] = np.add(level, first_levels, level)
-        halved *= 0.25
+        mixed, *others = terms
+        for term in others:
+            mixed += term
+
+        np.multiply(mixed, 0.25, halved)
+        level = np.add(mixed, LEVELS // 2, expected)
+        room.own_levels[:] = np.minimum(np.maximum(level, self._zero, out=level), self._top_level, out=level)
+        levels[:] = np.add(room.own_levels, self._first_levels[:texts], room.own_levels)
         halved += picked(self._half_corrections, levels, expected)
         np.tanh(halved, expected)
         picked(self._signs, values, signs)
@@ -361,14 +376,14 @@ class _Mixers:
             if length < BLOCK_BYTES:
                 halved[text, length:] = expected[text, length:] = signs[text, length:]
 
-        picked(np.subtract(signs, expected, errors).reshape(-1, 8), own_byte.ravel(), terms.reshape(-1, 8))
-        terms *= inputs
-        steps = picked(self._one_hot, gates, gated).swapaxes(1, 2) @ terms
-        steps *= MIXER_RATE * LOGIT_UNIT / 2
-        weights += steps.clip(*_STEP_RANGE, steps)
+        errors = np.subtract(signs, expected, room.errors)
+        inputs *= errors
+        steps = picked(self._one_hot, gates, room.gated).swapaxes(1, 2) @ inputs
+        steps *= MIXER_RATE * LOGIT_UNIT / 2 * _WEIGHT_SCALE
+        self._weights[:, :texts] += steps.clip(*_STEP_RANGE, steps)
         errors *= REFINER_RATE / 4
         np.add.at(self._half_corrections, levels.ravel(), errors.ravel())
-        return signs, halved, expected
+        return room.predictions
 
     def costs(self, signs: np.ndarray, halved: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's predictions for a block, boiled down to what `_code_lengths` needs."""
@@ -380,6 +395,32 @@ class _Mixers:
         return np.multiply.reduce(factors), np.add.reduce(missed.reshape(len(signs), -1), 1)
 
 
+class _Room:
+    """The arrays for one block of each of `texts` texts. Those that are never needed together share memory.
+
+    Each predictor has a plane of its own, so that adding them up and weighting them by the errors are plain sweeps.
+    """
+
+    def __init__(self, texts: int, orders: int, memory: Sequence[np.ndarray]):
+        inputs, scratch, levels, predictions = memory
+        by_bit = (texts, BLOCK_BYTES, 8)
+        self.by_byte = np.ndarray((texts, BLOCK_BYTES, orders), np.uint64, inputs)
+        self.by_order = np.ndarray((orders, texts, BLOCK_BYTES), np.uint64, scratch)
+        self.packed = np.ndarray((orders, *by_bit), np.int8, scratch)
+        self.inputs = np.ndarray((orders, *by_bit), np.float32, inputs)
+        self.terms = np.ndarray((orders, *by_bit), np.float32, scratch)
+        self.own_levels = np.ndarray(by_bit, np.int32, scratch)
+        self.levels = np.ndarray(by_bit, np.intp, levels)
+        self.errors, self.gated = np.ndarray((2, *by_bit), np.float32, scratch)
+        self.predictions = tuple(np.ndarray((3, *by_bit), np.float32, predictions))
+
+    @classmethod
+    def for_up_to(cls, texts: int, orders: int) -> list["_Room"]:
+        """A room for every number of texts, all in the same memory."""
+        memory = [aligned((planes, texts, BLOCK_BYTES, 8), np.float32) for planes in (orders, max(orders, 2), 2, 3)]
+        return [cls(going, orders, memory) for going in range(texts + 1)]
+
+
 def train_mixing_model(
     training: DataFrame, contexts: Contexts = Contexts(), warmup_docs: int = 256, warmup_bytes: int = 2 << 20
 ) -> MixingModel:
@@ -403,7 +444,7 @@ def train_mixing_model(
             total += np.append(*warm).astype(np.float64) * len(own.texts.values)
         return {"place": np.arange(len(total)), "total": total, "bytes": np.full(len(total), len(grams.texts.values))}
 
-    rows, size = _extent(texts)
+    rows, size = texts.count(), counts.size
     groups = max(-(-rows // warmup_docs), -(-size // warmup_bytes), 1)
     learned = counts.map_groups(texts, groups, size, kernel, "place long, total double, bytes long")
     learned = learned.groupBy("place").agg(*named(value="sum(total) / sum(bytes)")).toArrow()
@@ -426,16 +467,11 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
         scores = {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / grams.texts.lengths}
         return {"doc_id": rows["doc_id"]} | scores
 
-    _, size = _extent(docs)
+    size = docs.selectExpr("count(*) + coalesce(sum(octet_length(text)), 0)").first()[0]
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("log10_probability double, bits_per_byte double")])
     return model.counts.map_groups(docs, size // _SCORED_AT_ONCE + 1, size, kernel, schema)
 
 
-def _extent(docs: DataFrame) -> tuple[int, int]:
-    """The number of texts, and of their bytes with the end marks."""
-    return docs.selectExpr("count(*)", "count(*) + coalesce(sum(octet_length(text)), 0)").first()
-
-
 def _terminated(texts: pa.Array) -> Ragged:
     """The bytes of each text, and then one that UTF-8 never uses."""
     return Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"\xff", b""))

@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from amberline.functions.sql import named
-from amberline.llm.arrays import Ragged, word_hashes
+from amberline.llm.arrays import Ragged, counted, picked, word_hashes
 from amberline.llm.batches import chunks, map_documents
-from amberline.llm.shuffles import among_largest, settle
+from amberline.llm.shuffles import settle
 
 _HASHED_AT_ONCE = 1 << 18
+_LOOKED_UP_AT_ONCE = 8 << 20
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 1 << 21) -> DataFrame:
@@ -22,20 +23,23 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 1
     one end of text, which a null text has too. A token seen c times among N training tokens of V kinds has
     the probability (c + 1) / (N + V + 1).
 
-    The most used words, `frequent_words` at most, are broadcast. The others are joined, and none of them can
-    be a hot key, since none has more than one in `frequent_words` of all tokens.
+    Words with more than one in `frequent_words` of all training tokens, so fewer than that many, are broadcast.
+    The others are joined, a row per use. Since a word's share decides and not its rank, about the same part of
+    the tokens is joined however large the corpus and its vocabulary grow, and the broadcast stays as small.
     """
     per_task = training.select("text").mapInArrow(_count_words, "word long, n long")
     counts = settle(per_task.groupBy("word").agg(*named(n="sum(n)")))
     ends = training.count()
     words, kinds = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     tokens, kinds = words + ends, kinds + (ends > 0)
-    is_frequent = among_largest(counts, "n", frequent_words)
-    frequent = counts.where(is_frequent).toArrow().sort_by("word")
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
+    is_frequent = f"n > {tokens // frequent_words}"
+    frequent = counts.where(is_frequent).toArrow()
+    known = frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     columns = "n_words long, n_frequent long, frequent_logs double, rare array<long>"
-    partly = map_documents(docs.select("doc_id", "text"), lambda chunk: _look_up(chunk, *shared.value), columns)
+    texts = docs.select("doc_id", "text")
+    partly = map_documents(texts, lambda chunk: _look_up(chunk, *shared.value), columns, _LOOKED_UP_AT_ONCE)
     partly = settle(partly.select("*", *named(row="monotonically_increasing_id()")))
     rare = (
         partly.select("row", *named(word="explode(rare)"))
@@ -56,25 +60,20 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 1
 
 
 def _words(docs: pa.RecordBatch) -> Ragged:
-    words = word_hashes(Ragged.of_bytes(pc.ascii_lower(docs["text"])))
-    return Ragged(words.values.view(np.int64), words.offsets)
+    parts = [word_hashes(Ragged.of_bytes(pc.ascii_lower(chunk["text"]))) for chunk in chunks([docs], _HASHED_AT_ONCE)]
+    hashes = np.concatenate([part.values for part in parts]).view(np.int64)
+    return Ragged.of_lengths(hashes, np.concatenate([part.lengths for part in parts]))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = np.concatenate([_words(chunk).values for chunk in chunks([batch], _HASHED_AT_ONCE)])
-        yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
+        yield pa.record_batch(list(counted(_words(batch).values)), ["word", "n"])
 
 
-def _look_up(docs: pa.RecordBatch, known_words: np.ndarray, counts: np.ndarray) -> dict:
+def _look_up(docs: pa.RecordBatch, known_words: np.ndarray, known_logs: np.ndarray) -> dict:
     words = _words(docs)
-    distinct, numbers = np.unique(words.values, return_inverse=True)
-    found = np.searchsorted(known_words, distinct)
-    hits = np.flatnonzero(found < len(known_words))
-    hits = hits[known_words[found[hits]] == distinct[hits]]
-    logs = np.zeros(len(distinct))
-    logs[hits] = np.log10(counts[found[hits]] + 1)
-    logs = Ragged(logs[numbers], words.offsets)
+    found = pc.index_in(words.values, pa.array(known_words)).fill_null(len(known_words)).to_numpy()
+    logs = Ragged(picked(np.append(known_logs, 0), found), words.offsets)
     rare = words.where(logs.values == 0)
     return {
         "n_words": words.lengths,

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from amberline.llm import context_mixing
+from amberline.llm import arrays, context_mixing, unigram
 from amberline.llm.arrays import Ragged
 from amberline.llm.context_mixing import Contexts, mixing_scores, train_mixing_model
 from amberline.llm.jobs import language_model_scores
@@ -78,6 +78,40 @@ def test_rare_words_are_joined_to_the_same_result(spark, small_dir):
     assert [row[1:] for row in rows] == list(unigram_brute_force(texts, texts[:20]))
 
 
+def test_joined_words_grow_in_proportion_when_the_vocabulary_outgrows_the_broadcast(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(unigram, "settle", lambda rows: stored.append(materialize(rows)) or stored[-1])
+
+    def joined_words(count):
+        # Made-up texts with 20 words in common and 10 of their own.
+        docs = frame(spark, [f"{prose(0, 20)} {prose(n + 1, 10)}" for n in range(count)])
+        unigram_scores(docs, docs.where("doc_id % 8 > 0"), frequent_words=100)
+        return stored[-1].selectExpr("sum(size(rare))").first()[0]
+
+    assert 0 < joined_words(40) <= 5 * joined_words(8)
+
+
+@pytest.mark.parametrize("orders", [(1, 2, 3, 4), (0,), (7, 2)])
+@pytest.mark.parametrize("bucket_bits", [3, 19])
+def test_exactly_the_slots_that_are_not_at_hand_are_asked_for(monkeypatch, orders, bucket_bits):
+    monkeypatch.setattr(arrays, "_BUCKET_BITS", bucket_bits)
+    contexts = Contexts(orders)
+    texts = context_mixing._terminated(pa.array([*(prose(n, 3000) for n in range(8)), *ODD_TEXTS, "\0" * 9]))
+    keys, uses = np.unique(contexts.slots(contexts.grams(texts))[0], return_counts=True)
+    for rare in (0, 1, 20, uses.max()):
+        asked = contexts.keys_beyond(pa.chunked_array([keys[uses > rare]]), texts)
+        assert sorted(asked.to_pylist()) == keys[uses <= rare].tolist()
+
+
+def test_the_search_for_missing_slots_sorts_few_of_the_grams_that_are_at_hand(monkeypatch):
+    contexts, sizes = Contexts(), []
+    texts = context_mixing._terminated(pa.array([prose(n, 300) for n in range(8)]))
+    at_hand, _ = contexts.of_texts(texts)
+    monkeypatch.setattr(context_mixing, "counted", lambda grams: sizes.append(len(grams)) or arrays.counted(grams))
+    assert len(contexts.keys_beyond(pa.chunked_array([at_hand.keys]), texts)) == 0
+    assert sum(sizes) < len(texts.values) / 10
+
+
 def test_every_context_keeps_its_own_counts_whether_broadcast_or_joined(spark):
     texts, expected = [*(prose(n, 100) for n in range(8)), *ODD_TEXTS], defaultdict(Counter)
     for text in texts:
@@ -114,6 +148,17 @@ def test_batched_mixing_equals_mixing_bit_by_bit(model, small_dir):
     assert model.bits(Ragged.of_bytes(pa.array(texts))) == pytest.approx(expected, rel=1e-3)
 
 
+@pytest.mark.parametrize("orders", [(2,), (1, 3, 5)])
+def test_any_number_of_predictors_mixes_as_bit_by_bit(orders):
+    texts = [prose(n, 30 * n + 1).encode() for n in range(4)]
+    together = Ragged.of_bytes(pa.array(texts))
+    contexts, grams = Contexts(orders).of_texts(together)
+    logits = context_mixing._bit_logits(np.bincount(grams.cells.ravel(), minlength=16 * (len(contexts.keys) + 1)))
+    weights = np.random.default_rng(0).uniform(0.1, 0.5, (len(orders), context_mixing.GATES, 8))
+    model = context_mixing.MixingModel(contexts, logits, weights, np.zeros((8, context_mixing.LEVELS)))
+    assert model.bits(together) == pytest.approx([bits_one_at_a_time(model, text) for text in texts], rel=1e-3)
+
+
 def test_mixing_is_no_slower_after_it_has_travelled_to_a_task(model, small_dir):
     texts = Ragged.of_bytes(pa.array(sample_texts(small_dir)))
 
